@@ -1,0 +1,69 @@
+"""Regression trees grown from sums over binned features. Runs inside tasks, on bounded input.
+
+Under squared error, a cell's weight and weighted label sum say all there is to know about its rows.
+A forest is a table of nodes whose first rows are the roots. A node sends bins up to ``threshold``
+to node ``left`` and the others to ``left + 1``; a leaf has a ``left`` of -1.
+"""
+
+import numpy as np
+import pandas as pd
+
+BINS = 32
+
+
+def grow(
+    tree: np.ndarray,
+    bins: np.ndarray,
+    weight: np.ndarray,
+    label_sum: np.ndarray,
+    max_depth: int,
+    min_leaf_rows: int,
+) -> pd.DataFrame:
+    """Grow all trees level by level. Each cell has a tree and one column of ``bins`` per feature."""
+    node = np.unique(tree, return_inverse=True)[1]
+    levels, numbered = [], 0
+    for depth in range(max_depth + 1):
+        if not len(node):
+            break
+        left_weight, left_sum = _cumulate(node, bins, weight), _cumulate(node, bins, label_sum)
+        all_weight, all_sum = left_weight[:, :, -1:], left_sum[:, :, -1:]
+        right_weight = all_weight - left_weight
+        allowed = np.minimum(left_weight, right_weight) >= min_leaf_rows
+        excess = left_sum * all_weight - all_sum * left_weight
+        gain = (allowed * excess**2 / np.maximum(left_weight * right_weight, 1)).reshape(-1, bins.shape[1] * BINS)
+        feature, threshold = np.divmod(gain.argmax(axis=1), BINS)
+        splits = (gain.max(axis=1) > 0) & (depth < max_depth)
+        child = 2 * (splits.cumsum() - 1)
+        numbered += len(splits)
+        levels.append(
+            pd.DataFrame(
+                {
+                    "depth": depth,
+                    "feature": feature,
+                    "threshold": threshold,
+                    "left": np.where(splits, numbered + child, -1),
+                    "value": all_sum[:, 0, 0] / all_weight[:, 0, 0],
+                }
+            )
+        )
+        node, bins, weight, label_sum = (a[splits[node]] for a in (node, bins, weight, label_sum))
+        node = child[node] + (bins[np.arange(len(node)), feature[node]] > threshold[node])
+    return pd.concat(levels, ignore_index=True).reset_index(names="node")
+
+
+def predict(nodes: pd.DataFrame, bins: np.ndarray) -> np.ndarray:
+    """Return the trees' mean value for each row of ``bins``."""
+    nodes = nodes.sort_values("node")
+    feature, threshold, left = (nodes[name].to_numpy() for name in ("feature", "threshold", "left"))
+    at = np.tile(np.flatnonzero(nodes["depth"] == 0), (len(bins), 1))
+    for _ in range(nodes["depth"].max()):
+        goes_right = np.take_along_axis(bins, feature[at], axis=1) > threshold[at]
+        at = np.where(left[at] < 0, at, left[at] + goes_right)
+    return nodes["value"].to_numpy()[at].mean(axis=1)
+
+
+def _cumulate(node: np.ndarray, bins: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sum ``values`` by node, feature and bin, cumulatively over the bins."""
+    size = (node.max() + 1) * BINS
+    sums = [np.bincount(node * BINS + column, values, size).reshape(-1, BINS) for column in bins.T]
+    return np.stack(sums, axis=1).cumsum(axis=2)
