@@ -1,8 +1,9 @@
-"""Ways to refer to columns."""
+"""Ways to refer to, combine and add columns."""
 
 from collections.abc import Mapping
+from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -10,9 +11,12 @@ ColumnLike = Column | str
 
 def column(value: ColumnLike) -> Column:
     """Return a column as it is, or the column of exactly this name, dots and backticks included."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    return value if isinstance(value, Column) else F.expr(quoted(value))
+
+
+def quoted(name: str) -> str:
+    """Quote a column name for SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def lookup(value: ColumnLike, mapping: Mapping) -> Column:
@@ -23,4 +27,14 @@ def lookup(value: ColumnLike, mapping: Mapping) -> Column:
 
 def record(**fields: ColumnLike) -> Column:
     """Build a struct whose fields are named by the keywords."""
-    return F.struct(*(column(value).alias(name) for name, value in fields.items()))
+    pairs = ((F.lit(name), column(value)) for name, value in fields.items())
+    return F.named_struct(*chain.from_iterable(pairs))
+
+
+def with_costly(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however they are used afterwards.
+
+    With ``withColumns``, Spark copies an expression into every later filter on it. It cannot do so
+    with the output of a generator, here one that yields exactly one row.
+    """
+    return df.select("*", F.inline(F.array(record(**columns))))

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from corridora.functions.columns import ColumnLike, column
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _LINE_END = r"(?:\r?\n|\z)"
 
 
 def utf8_text(content: ColumnLike) -> Column:
     """Read bytes as UTF-8 text without a leading byte-order mark; null if they are not UTF-8."""
-    text = F.try_validate_utf8(column(content).cast("string"))
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.ltrim(F.try_validate_utf8(column(content).cast("string")), F.lit(BYTE_ORDER_MARK))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ from corridora.functions.columns import ColumnLike, column
 
 # Spark's own cast also accepts "NaN", "Infinity", "12d" and hexadecimal, which are no counts.
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Nearly all cells are of this form, which is quicker to recognise and always finite.
+_PLAIN_COUNT = r"\A[0-9]{1,18}+\z"
 
 
 def parse_decimal(text: ColumnLike) -> Column:
@@ -19,7 +21,8 @@ def parse_decimal(text: ColumnLike) -> Column:
     """
     text = column(text).cast("string")
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    is_finite_decimal = F.rlike(text, F.lit(_DECIMAL)) & (F.abs(number) < float("inf"))
+    return F.when(F.rlike(text, F.lit(_PLAIN_COUNT)) | is_finite_decimal, number)
 
 
 def is_missing(text: ColumnLike) -> Column:

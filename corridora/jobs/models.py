@@ -101,7 +101,7 @@ def build_models(
     return {model.name: ready[model.name] for model in models}
 
 
-def check_models(stock: DataFrame, census: DataFrame, places: DataFrame) -> DataFrame:
+def check_models(stock: DataFrame, census: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """Run all data tests on the staged form of both tables. A failed test is a row, not an error."""
     return check_stock(stage_stock(stock), places).union(check_census(stage_census(census)))
 

@@ -24,6 +24,7 @@ UNKEYED_REVISIONS = "revisions.quarantine"
 
 SORTED_REPORT = "reports.sorted_stock"
 WIDE_REPORT = "reports.wide_stock"
+TEST_RESULTS = "reports.test_results"
 
 OUTFLOW_FOREST = "models.outflow_forest"
 ORIGIN_FORESTS = "models.origin_forests"

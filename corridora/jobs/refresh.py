@@ -1,32 +1,34 @@
-"""Rebuilding every table and model from the raw files."""
+"""Runs that start from the raw files and go all the way."""
 
 from pyspark.sql import DataFrame
 
-from corridora.jobs.ingest import load_census, load_workbooks
+from corridora.jobs.ingest import ingest, load_both
 from corridora.jobs.models import MODELS, build_models
 from corridora.jobs.summaries import summarize_census, summarize_stock
+from corridora.operators.ranking import DEFAULT_LIMIT, top_flows
 from corridora.session import concurrently
 from corridora.storage.warehouse import Warehouse
 
 
+def run_all(
+    census: DataFrame, stock: DataFrame, warehouse: Warehouse, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """Load both sources afresh, build the stock summary, and list its largest flows."""
+    _, loaded_stock = ingest(census, stock, warehouse)
+    return top_flows(summarize_stock(loaded_stock, warehouse), limit)
+
+
 def refresh(
-    census_files: DataFrame, workbooks: DataFrame, warehouse: Warehouse, run_id: str | None = None
+    census: DataFrame, stock: DataFrame, warehouse: Warehouse, run_id: str | None = None
 ) -> dict[str, DataFrame]:
     """Load both sources, then build summaries and models; return each result by its job's name.
 
     Nothing is built until both loads are complete. Started again with the same ``run_id``, a
     stopped run keeps the tables it had finished; without one, it builds them all anew.
     """
-    spark = warehouse.spark
-    census, stock = concurrently(
-        spark,
-        [
-            lambda: load_census(census_files, warehouse, run_id),
-            lambda: load_workbooks(workbooks, warehouse, run_id),
-        ],
-    )
+    census, stock = load_both(census, stock, warehouse, run_id)
     stock_summary, census_summary, models = concurrently(
-        spark,
+        warehouse.spark,
         [
             lambda: summarize_stock(stock, warehouse, run_id),
             lambda: summarize_census(census, warehouse, run_id),

@@ -15,6 +15,7 @@ GROUP = "education_group"
 CODE = "education_code"
 RATIOS = ("male_ratio", "female_ratio")
 FEATURES = (GROUP, *RATIOS)
+HISTORY_COLUMNS = ("year", GROUP, LABEL, *RATIOS)
 
 NO_CODE = -1
 

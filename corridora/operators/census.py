@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corridora.functions.columns import record
+from corridora.functions.columns import record, with_costly
 from corridora.functions.numbers import or_zero, parse_decimal, safe_ratio, sum_if
 from corridora.functions.text import education_group, period_year
 from corridora.operators.growth import period_growth
@@ -18,18 +18,17 @@ def counted_people(census: DataFrame) -> DataFrame:
 
     Labels are lower-cased but not trimmed. Spark computes only the columns that a caller uses.
     """
-    people = census.select(
+    named = census.where((F.col("coub") != "") & (F.col("country") != ""))
+    counted = with_costly(named, people=parse_decimal("number")).where("people IS NOT NULL")
+    return counted.select(
         F.lower("coub").alias("origin"),
         F.lower("country").alias("destination"),
         "data_period",
-        period_year("data_period").alias("year"),
         education_group("edu_lfs").alias("education_group"),
         F.lower("sex").alias("sex"),
         F.lower("overqualified").alias("overqualified"),
-        parse_decimal("number").alias("people"),
+        "people",
     )
-    named = (F.col("coub") != "") & (F.col("country") != "")
-    return people.where(named & F.col("people").isNotNull())
 
 
 def migrants(census: DataFrame) -> DataFrame:
@@ -138,4 +137,5 @@ def column_profile(census: DataFrame, columns: Sequence[str] = CENSUS_COLUMNS) -
 
 
 def _dated(census: DataFrame) -> DataFrame:
-    return counted_people(census).where(F.col("year").isNotNull())
+    dated = with_costly(counted_people(census), year=period_year("data_period"))
+    return dated.where("year IS NOT NULL")

@@ -25,15 +25,21 @@ def readings(value: ColumnLike) -> dict[str, Column]:
     }
 
 
-def infer_types(cells: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Give each group of cells the first type that fits all its values, else ``string``."""
+def inferred_type(value: str) -> Column:
+    """Aggregate texts into the name of the first type that fits them all, else ``string``."""
     filled = F.count(value)
     fitting = [
         F.when((filled > 0) & (F.count(reading) == filled), name)
         for name, reading in readings(value).items()
     ]
-    inferred = F.coalesce(*fitting, F.lit("string"))
-    return cells.groupBy(*keys).agg(inferred.alias("inferred_type"), filled.alias("value_count"))
+    return F.coalesce(*fitting, F.lit("string"))
+
+
+def infer_types(cells: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """Give each group of cells its ``inferred_type`` and its number of values."""
+    return cells.groupBy(*keys).agg(
+        inferred_type(value).alias("inferred_type"), F.count(value).alias("value_count")
+    )
 
 
 def with_typed_values(cells: DataFrame, value: str = "value") -> DataFrame:

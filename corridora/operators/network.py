@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import record
-from corridora.functions.numbers import or_zero, sum_if
+from corridora.functions.numbers import sum_if
 from corridora.operators.corridors import between_places, figures
 from corridora.operators.reshape import require_not_null
-from corridora.operators.sparse import ENTRIES_PER_TASK, SparseMatrix, sum_by_place
+from corridora.operators.sparse import ENTRIES_PER_TASK, SparseMatrix, loop_session, moved_to
 from corridora.schemas import CORRIDOR
 from corridora.session import checkpoint
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 16
 
 
 def links(stock: DataFrame, year: int) -> DataFrame:
@@ -35,25 +35,28 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     corridors = checkpoint(corridors)
-    places = checkpoint(_ends(corridors).groupBy("place").agg(F.sum("total").alias("leaving")))
-    steps = corridors.join(places, F.col("origin_code") == F.col("place")).select(
-        F.col("origin_code").alias("source"),
-        F.col("destination_code").alias("target"),
-        (damping * F.col("total") / F.col("leaving")).alias("weight"),
-    )
-    value = F.col("value")
-    followed = damping * or_zero(sum_if(F.col("leaving").isNotNull(), value))
-    scores = places.withColumns({"value": F.lit(1.0), "change": F.lit(float("inf"))})
-    with SparseMatrix(steps, entries_per_task) as walk:
+    session = loop_session(corridors, entries_per_task)
+    steps = _shares(corridors, "total", "total", per="origin_code")
+    places = checkpoint(_ends(corridors).select("place").distinct())
+    # An entry of no weight from each place to itself keeps those that nobody moves to in the vector.
+    stays = places.select("place", "place", F.lit(0.0))
+    entries = steps.select(*CORRIDOR, F.col("share") * damping).union(stays)
+    inflow = F.sum(F.col("value") * F.col("weight"))
+    loss = (sum_if(F.col("place") == F.col("target"), "value") - inflow).alias("loss")
+    scores = places.withColumn("value", F.lit(1.0))
+    with SparseMatrix(session, entries, entries_per_task) as walk:
         while True:
-            mass, jump, change = scores.agg(
-                F.sum(value), F.try_divide(F.sum(value) - followed, F.count("*")), F.max("change")
-            ).first()
+            losses = walk.times(scores, loss)
+            jump, least, most = losses.agg(F.avg("loss"), F.min("loss"), F.max("loss")).first()
             # Scaling the scores to a sum of 1 can double their relative error.
-            if mass is None or change <= jump * tolerance / (2 + tolerance):
+            if jump is None or max(most - jump, jump - least) <= jump * tolerance / (2 + tolerance):
                 break
-            scores = _walk_on(walk, scores, jump)
-    return scores.select(F.col("place").alias("location_code"), (value / mass).alias("score"))
+            step = (inflow + jump).alias("value")
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = walk.times(scores, step)
+            scores = checkpoint(scores)
+    scores = moved_to(corridors.sparkSession, scores).toDF("location_code", "score")
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
 def migration_systems(corridors: DataFrame) -> DataFrame:
@@ -94,16 +97,20 @@ def balance_matrix(
         .where((F.col("base_total") > 0) & (F.col("actual_total") > 0))
     )
     origin, destination = CORRIDOR
-    by_destination = cells.select(destination, F.lit(1.0)).distinct()
-    with (
-        SparseMatrix(_share_of_target(cells, destination, origin), entries_per_task) as to_origins,
-        SparseMatrix(_share_of_target(cells, origin, destination), entries_per_task) as back,
-    ):
+    session = loop_session(cells, entries_per_task)
+
+    def towards(end: str, other_end: str) -> SparseMatrix:
+        shares = _shares(cells, "base_total", "actual_total", per=end)
+        return SparseMatrix(session, shares.select(other_end, end, "share"), entries_per_task)
+
+    factor = (1 / F.sum(F.col("value") * F.col("weight"))).alias("value")
+    by_destination = cells.select(destination, F.lit(1.0)).distinct().toDF("place", "value")
+    with towards(origin, destination) as to_origins, towards(destination, origin) as to_destinations:
         for sweep in range(1, sweeps + 1):
-            by_origin = _scaling_factors(to_origins, by_destination)
+            by_origin = to_origins.times(by_destination, factor)
             if sweep == sweeps or 2 * sweep % _STEPS_PER_CHECKPOINT == 0:
                 by_origin = checkpoint(by_origin)
-            by_destination = _scaling_factors(back, by_origin)
+            by_destination = to_destinations.times(by_origin, factor)
         by_destination = checkpoint(by_destination)
     estimate = F.col("base_total") * F.col("origin_factor") * F.col("destination_factor")
     return (
@@ -122,26 +129,6 @@ def _ends(corridors: DataFrame) -> DataFrame:
     return corridors.select("destination_code", F.inline(ends))
 
 
-def _walk_on(walk: SparseMatrix, scores: DataFrame, jump: float) -> DataFrame:
-    """Take several PageRank steps and report how much the last of them changed each score."""
-    jumps = scores.select("place", F.lit(jump).alias("value"))
-
-    def step(values: DataFrame) -> DataFrame:
-        return sum_by_place(walk.times(values).union(jumps))
-
-    before = scores.select("place", "value")
-    for _ in range(_STEPS_PER_CHECKPOINT):
-        before = step(before)
-    before = checkpoint(before)
-    compared = (
-        step(before)
-        .join(before.toDF("place", "before"), "place")
-        .join(scores.select("place", "leaving"), "place")
-    )
-    change = F.abs(F.col("value") - F.col("before"))
-    return checkpoint(compared.select("place", "leaving", "value", change.alias("change")))
-
-
 def _follow_to_the_end(places: DataFrame) -> DataFrame:
     """Add as ``end`` the smallest code on the loop or dead end where a place's links lead.
 
@@ -167,12 +154,7 @@ def _follow_to_the_end(places: DataFrame) -> DataFrame:
             return state.select(*kept, "end")
 
 
-def _share_of_target(cells: DataFrame, source: str, target: str) -> DataFrame:
-    """Weigh each corridor by its base over the total that its ``target`` end has to reach."""
-    wanted = cells.groupBy(target).agg(F.sum("actual_total").alias("wanted"))
-    weighted = cells.join(wanted, target).select(source, target, F.col("base_total") / F.col("wanted"))
-    return weighted.toDF("source", "target", "weight")
-
-
-def _scaling_factors(shares: SparseMatrix, opposite_factors: DataFrame) -> DataFrame:
-    return sum_by_place(shares.times(opposite_factors)).selectExpr("place", "1 / value AS value")
+def _shares(corridors: DataFrame, part: str, whole: str, per: str) -> DataFrame:
+    """Add ``share``: a corridor's ``part`` over the sum of ``whole`` at the end named by ``per``."""
+    wholes = corridors.groupBy(per).agg(F.sum(whole).alias("whole"))
+    return corridors.join(wholes, per).withColumn("share", F.col(part) / F.col("whole"))

@@ -46,18 +46,22 @@ def has_full_key() -> Column:
     return origin & destination & year
 
 
-def check_stock(staged: DataFrame, places: DataFrame) -> DataFrame:
-    """Run the data tests of staged stock in one pass. ``places`` lists each ``location_code``."""
-    codes = places.select("location_code").distinct()
+def check_stock(staged: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """Run the data tests of staged stock in one pass.
+
+    Codes are tested only if ``places`` is given, a table of each known ``location_code``.
+    """
     keys = staged.groupBy(*FIGURE).agg(F.count("*").alias("rows"))
     tests = {
         "stock_year_present": F.col("year").isNull(),
         "stock_key_unique": has_full_key() & (F.col("rows") > 1),
     }
-    for end in ("destination", "origin"):
-        code, known = F.col(f"{end}_code"), F.col(f"known_{end}")
-        keys = keys.join(codes.toDF(f"known_{end}"), code == known, "left")
-        tests[f"stock_{end}_known"] = code.isNotNull() & known.isNull()
+    if places is not None:
+        codes = places.select("location_code").distinct()
+        for end in ("destination", "origin"):
+            code, known = F.col(f"{end}_code"), F.col(f"known_{end}")
+            keys = keys.join(codes.toDF(f"known_{end}"), code == known, "left")
+            tests[f"stock_{end}_known"] = code.isNotNull() & known.isNull()
     return count_failures(keys, tests, F.col("rows"))
 
 

@@ -1,58 +1,82 @@
-"""A sparse matrix laid out for being multiplied by a vector again and again."""
+"""Multiplying a sparse matrix by a vector again and again."""
 
 import math
+import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENTRIES_PER_TASK = 500_000
+from corridora.session import checkpoint
+
+ENTRIES_PER_TASK = 250_000
+
+
+def loop_session(entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> SparkSession:
+    """Return a sibling session in which a chain of multiplications runs as one job.
+
+    Every step has the same shape and :class:`SparseMatrix` sees to skew itself, so planning anew
+    after each shuffle would only cost time. The caller's session keeps its own settings.
+    """
+    session = entries.sparkSession.newSession()
+    tasks = max(1, math.ceil(entries.count() / entries_per_task))
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
+    session.conf.set("spark.sql.constraintPropagation.enabled", False)
+    return session
+
+
+def moved_to(session: SparkSession, df: DataFrame) -> DataFrame:
+    """Return the same rows as a DataFrame of a sibling session."""
+    name = f"moved_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
 
 
 class SparseMatrix:
-    """Entries ``(source, target, weight)``, cached for the length of a ``with`` block.
+    """Entries ``(source, target, weight)``, cached in a :func:`loop_session` for a ``with`` block.
 
     The entries are shuffled once and then stay where they are; a multiplication moves only the
-    vector. A source with very many entries is cut into shards that land in different tasks, and
-    only that source's value is sent to several places.
+    vector. A source with too many entries for one task is cut into shards, and its value is sent
+    to each. There are fewer such sources than tasks, so their list can be broadcast.
     """
 
-    def __init__(self, entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK):
-        self._entries = entries.select("source", "target", "weight")
-        self._entries_per_task = entries_per_task
+    def __init__(
+        self, session: SparkSession, entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK
+    ):
+        entries = checkpoint(entries.toDF("place", "target", "weight"))
+        shards = F.ceil(F.count("*") / entries_per_task).cast("int").alias("shards")
+        crowded = checkpoint(entries.groupBy("place").agg(shards).where("shards > 1"))
+        self._crowded = None if crowded.isEmpty() else F.broadcast(crowded)
+        self._keys = ["place"]
+        entries = moved_to(session, entries)
+        if self._crowded is not None:
+            self._keys.append("shard")
+            shard = F.pmod(F.xxhash64("target"), F.col("shards")).cast("int")
+            entries = self._with_shards(entries).withColumn("shard", shard).drop("shards")
+        self._entries = entries.repartition(*self._keys)
 
     def __enter__(self) -> Self:
-        self._tasks = max(1, math.ceil(self._entries.count() / self._entries_per_task))
-        needed = F.ceil(F.count("*") / self._entries_per_task).cast("int").alias("shards")
-        crowded = self._entries.groupBy("source").agg(needed).where(F.col("shards") > 1).persist()
-        self._crowded = crowded
-        self._is_sharded = self._tasks > 1 and crowded.count() > 0
-        shard = F.pmod(F.hash("target"), F.col("shards"))
-        placed = self._place(self._with_shards(self._entries).withColumn("shard", shard))
-        self._placed = placed.drop("shards").persist()
-        self._placed.count()
+        self._entries.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self._placed.unpersist()
-        self._crowded.unpersist()
-
-    def times(self, vector: DataFrame) -> DataFrame:
-        """Send each ``(place, value)`` along its entries: ``(target, value * weight)``, unsummed."""
-        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        copies = self._with_shards(vector.toDF("source", "value")).withColumn("shard", shard)
-        paired = self._placed.join(self._place(copies).hint("shuffle_hash"), ["source", "shard"])
-        return paired.selectExpr("target AS place", "value * weight AS value")
+        self._entries.unpersist()
 
-    def _with_shards(self, rows: DataFrame) -> DataFrame:
-        if not self._is_sharded:
-            return rows.withColumn("shards", F.lit(1))
-        return rows.join(self._crowded, "source", "left").fillna({"shards": 1})
+    def times(self, vector: DataFrame, result: Column) -> DataFrame:
+        """Send each ``(place, value)`` along its entries and aggregate ``result`` per target.
 
-    def _place(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._tasks, "source", "shard")
+        ``result`` sees ``value`` and the entries' columns, and is named ``value`` in turn.
+        """
+        if self._crowded is not None:
+            shards = F.sequence(F.lit(0), F.col("shards") - 1)
+            vector = self._with_shards(vector).withColumn("shard", F.explode(shards))
+        paired = self._entries.join(vector.hint("shuffle_hash"), self._keys)
+        return paired.groupBy(F.expr("target AS place")).agg(result)
 
-
-def sum_by_place(values: DataFrame) -> DataFrame:
-    """Add up ``(place, value)`` rows into a vector."""
-    return values.groupBy("place").agg(F.sum("value").alias("value"))
+    def _with_shards(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._crowded, "place", "left").fillna({"shards": 1})

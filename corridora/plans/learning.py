@@ -7,11 +7,20 @@ from corridora.jobs import scoring, training
 from corridora.jobs.ingest import load_census
 from corridora.jobs.models import build_model
 from corridora.ml.evaluation import feature_importance
-from corridora.ml.features import CODE, GROUP, LABEL, RATIOS, encode_alphabetical, training_set
+from corridora.ml.features import (
+    CODE,
+    GROUP,
+    HISTORY_COLUMNS,
+    LABEL,
+    RATIOS,
+    encode_alphabetical,
+    training_set,
+)
 from corridora.ml.forecast import forecast_latest_year
 from corridora.ml.forest import NothingToLearn
 from corridora.operators.ordering import preview
 from corridora.schemas import HIGH_EDUCATION
+from corridora.sources.inputs import packed_census
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
 
@@ -23,8 +32,7 @@ FROM education_cohorts ORDER BY ALL LIMIT 20
 
 def preview_education_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first rows of the model's historical data in a stable order."""
-    columns = ["year", GROUP, LABEL, *RATIOS]
-    return preview(_cohorts(spark, data_dir).select(*columns), columns)
+    return preview(_cohorts(spark, data_dir).select(*HISTORY_COLUMNS), HISTORY_COLUMNS)
 
 
 FEATURE_MATRIX_SQL = """
@@ -74,7 +82,7 @@ def train_forest_from_census(
 ) -> DataFrame:
     """Go from census files to a saved forest, and try it on highly educated people of both sexes."""
     warehouse = Warehouse(spark, root)
-    census = load_census(read_table(spark, data_dir, "census_files"), warehouse)
+    census = load_census(packed_census(spark, data_dir), warehouse)
     features = build_model("mart_education_features", census, warehouse)
     split = training.hold_out(features, ["year", GROUP])
     facts = split.agg(

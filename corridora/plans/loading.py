@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corridora.jobs import deliveries, ingest, names
 from corridora.jobs.models import row_counts
-from corridora.jobs.refresh import refresh
-from corridora.jobs.summaries import summarize_stock
+from corridora.jobs.refresh import refresh, run_all
 from corridora.operators.marts import outflow_by_destination
-from corridora.operators.ranking import DEFAULT_LIMIT, top_flows
+from corridora.operators.ranking import DEFAULT_LIMIT
 from corridora.operators.staging import known_census_columns, stage_stock
 from corridora.sources.census_tree import census_files, header_union
+from corridora.sources.inputs import packed_census, packed_sources, packed_stock
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
 
 
 def ingest_stock_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the wide stock workbooks into the long stock table and return its rows."""
-    workbooks = read_table(spark, data_dir, "stock_workbooks")
-    return ingest.load_workbooks(workbooks, Warehouse(spark, root))
+    return ingest.load_stock(packed_stock(spark, data_dir), Warehouse(spark, root))
 
 
 def scan_workbook_sheet(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -28,8 +27,8 @@ def scan_workbook_sheet(spark: SparkSession, data_dir: str, root: str | None = N
 
 def ingest_census_tree(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the census files, each by its own header, and return the known columns with lineage."""
-    files = read_table(spark, data_dir, "census_files")
-    return known_census_columns(ingest.load_census(files, Warehouse(spark, root)))
+    census = ingest.load_census(packed_census(spark, data_dir), Warehouse(spark, root))
+    return known_census_columns(census)
 
 
 def census_header_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def upsert_census_deliveries(
 def ingest_all_sources(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Discard the previous load, load both sources, and count what arrived per period."""
     warehouse = Warehouse(spark, root)
-    ingest.ingest(*_source_files(spark, data_dir), warehouse)
+    ingest.ingest(*packed_sources(spark, data_dir), warehouse)
     return ingest.load_report(warehouse)
 
 
@@ -57,9 +56,7 @@ def run_all_top_flows(
     spark: SparkSession, data_dir: str, root: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Load both sources afresh, build the stock summary, and list its largest flows."""
-    warehouse = Warehouse(spark, root)
-    ingest.ingest(*_source_files(spark, data_dir), warehouse)
-    return top_flows(summarize_stock(warehouse.table(names.STOCK).read(), warehouse), limit)
+    return run_all(*packed_sources(spark, data_dir), Warehouse(spark, root), limit)
 
 
 def workbooks_to_outflow_mart(
@@ -67,7 +64,7 @@ def workbooks_to_outflow_mart(
 ) -> DataFrame:
     """Go from workbooks to a stored table of where people from Brazil live each year."""
     warehouse = Warehouse(spark, root)
-    stock = ingest.load_workbooks(read_table(spark, data_dir, "stock_workbooks"), warehouse)
+    stock = ingest.load_stock(packed_stock(spark, data_dir), warehouse)
     mart = warehouse.table(names.mart("mart_outflow_by_destination"))
     return mart.replace(outflow_by_destination(stage_stock(stock)))
 
@@ -76,9 +73,5 @@ def full_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Rebuild every table and model from the raw files and count the rows of each."""
-    built = refresh(*_source_files(spark, data_dir), Warehouse(spark, root), run_id)
+    built = refresh(*packed_sources(spark, data_dir), Warehouse(spark, root), run_id)
     return row_counts(built, "relation")
-
-
-def _source_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("census_files", "stock_workbooks")]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corridora.functions.columns import ColumnLike, column
+from corridora.functions.columns import ColumnLike, column, with_costly
 from corridora.functions.delimited import Dialect, utf8_text
 from corridora.functions.numbers import nearest_int, parse_decimal
 from corridora.functions.text import strip_text
@@ -28,28 +28,32 @@ def open_text(files: DataFrame) -> DataFrame:
     The parts are ``preamble_lines``, ``delimiter``, ``header_line``, the stripped ``header`` names,
     the ``records`` after the header and the number of ``empty_lines`` left out between them.
     """
-    text, lines = F.col("text"), F.col("lines")
-    first_line = F.substring_index(text, "\n", 1)
+    body, lines = F.col("body"), F.col("lines")
+    first_line = F.substring_index(body, "\n", 1)
     counts = F.array(*(F.regexp_count(first_line, F.lit(mark)) for mark in DELIMITERS))
-    commonest = F.array_position("counts", F.array_max("counts")).cast("int")
-    is_record = F.filter(lines, lambda line, index: (index > 0) & (line != ""))
-    return (
+    commonest = F.array_position(counts, F.array_max(counts)).cast("int")
+    trimmed = (
         files.withColumn("text", utf8_text("content"))
-        .withColumn("preamble", F.regexp_extract(text, _PREAMBLE, 0))
-        .withColumn("text", F.substr(text, F.length("preamble") + 1))
-        .withColumn("counts", counts)
-        .withColumn("delimiter", F.element_at(F.lit(list(DELIMITERS)), commonest))
-        .withColumn("lines", _by_delimiter(lambda dialect: dialect.records(text)))
-        .withColumns({"header_line": F.get(lines, 0), "records": is_record})
+        .withColumn("preamble", F.regexp_extract("text", _PREAMBLE, 0))
+        .withColumn("body", F.substr("text", F.length("preamble") + 1))
+    )
+    sniffed = with_costly(
+        trimmed,
+        delimiter=F.element_at(F.lit(list(DELIMITERS)), commonest),
+        problem=F.when(body.isNull(), "unreadable").when(body == "", "no_header"),
+    )
+    records = F.array_remove(F.slice(lines, 2, F.array_size(lines)), "")
+    return (
+        sniffed.withColumn("lines", _by_delimiter(lambda dialect: dialect.records(body)))
+        .withColumns({"header_line": F.get(lines, 0), "records": records})
         .withColumns(
             {
                 "header": F.transform(_cells("header_line"), strip_text),
                 "preamble_lines": F.regexp_count("preamble", F.lit("\n")),
                 "empty_lines": F.size(lines) - F.size("records") - 1,
-                "problem": F.when(text.isNull(), "unreadable").when(text == "", "no_header"),
             }
         )
-        .drop("content", "text", "preamble", "counts", "lines")
+        .drop("content", "text", "preamble", "body", "lines")
     )
 
 
@@ -64,7 +68,7 @@ def export_records(files: DataFrame) -> DataFrame:
 
     A file that cannot be opened gives one rejection instead.
     """
-    records = _explode_records(open_exports(files))
+    records = explode_records(open_exports(files))
     return records.select("path", "record_no", "header", "cells", rejection("problem"))
 
 
@@ -74,7 +78,9 @@ def record_cells(records: DataFrame) -> DataFrame:
     Empty and missing cells are null, and cells beyond the header are ignored.
     """
     others = [name for name in records.columns if name not in ("header", "cells")]
-    return records.select("*", F.posexplode("header").alias("index", "column_name")).select(
+    # The outer variant keeps Spark from deriving a filter that would work out each header twice.
+    spread_out = records.select("*", F.posexplode_outer("header").alias("index", "column_name"))
+    return spread_out.where("index IS NOT NULL").select(
         *others,
         (F.col("index") + 1).alias("position"),
         "column_name",
@@ -84,8 +90,7 @@ def record_cells(records: DataFrame) -> DataFrame:
 
 def column_values(files: DataFrame) -> DataFrame:
     """Return :func:`record_cells` of all usable files; one without records gives a row of nulls."""
-    records = open_exports(files).withColumn("record", F.explode_outer("records"))
-    return record_cells(records.select("path", "header", _cells("record").alias("cells")))
+    return record_cells(with_all_records(open_exports(files)).select("path", "header", "cells"))
 
 
 def header_roles(files: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def export_summary(files: DataFrame) -> DataFrame:
         .withColumn("roles", role_positions("header"))
         .withColumn("problem", F.coalesce("problem", lacks_role))
     )
-    texts = _explode_records(matched).withColumns(
+    texts = explode_records(matched).withColumns(
         {
             role.name: F.nullif(F.get("cells", F.col("roles")[role.name] - 1), F.lit(""))
             for role in STOCK_ROLES
@@ -153,7 +158,7 @@ def cleaned_copies(files: DataFrame) -> DataFrame:
     )
 
 
-def _explode_records(opened: DataFrame) -> DataFrame:
+def explode_records(opened: DataFrame) -> DataFrame:
     """Give one row per record of a usable file, and one row for each other file."""
     usable = F.when(F.col("problem").isNull(), F.col("records"))
     return (
@@ -163,6 +168,12 @@ def _explode_records(opened: DataFrame) -> DataFrame:
     )
 
 
+def with_all_records(opened: DataFrame) -> DataFrame:
+    """Give one row of ``cells`` per record, and a row with null there for a file without any."""
+    records = opened.withColumn("record", F.explode_outer("records"))
+    return records.withColumn("cells", _cells("record"))
+
+
 def _cells(record: ColumnLike) -> Column:
     return _by_delimiter(lambda dialect: dialect.cells(column(record)))
 

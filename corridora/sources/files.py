@@ -2,20 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from corridora.functions.columns import ColumnLike
 from corridora.functions.paths import file_name, parent_name, scanned_path
 
+BYTES_PER_BATCH = 64 << 30
 
-def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_files(
+    spark: SparkSession, root: str, pattern: str = "*", max_bytes: int | None = None
+) -> DataFrame:
     """Read the files at any depth below ``root`` whose names match ``pattern`` as a file table.
 
-    Spark passes over empty files and names that start with ``_`` or ``.``, and holds a file in one
-    value of at most 2 GiB.
+    Spark passes over empty files and names that start with ``_`` or ``.``, and fails on a file of
+    over 2 GiB. Callers that read large files another way leave them out with ``max_bytes``.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at")
-    return reader.load(root).select("path", modified_at, "content")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.format("binaryFile").load(str(root))
+    return _as_file_table(files if max_bytes is None else files.where(F.col("length") <= max_bytes))
+
+
+def stream_files(
+    spark: SparkSession, root: str, pattern: str = "*", bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Read the files that are or will be below ``root`` as a stream, each path once."""
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, bytes_per_batch)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _as_file_table(reader.format("binaryFile").load(str(root)))
+
+
+def file_stream(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
+    """Return a reader that takes every arriving file, in batches of bounded size."""
+    # By default Spark ignores a new file that is over a week older than the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(schema)
 
 
 def require_files(files: DataFrame, kind: str) -> DataFrame:
@@ -32,3 +55,8 @@ def with_lineage(df: DataFrame, path: ColumnLike | None = None) -> DataFrame:
     """
     path = scanned_path() if path is None else path
     return df.withColumns({"data_period": parent_name(path), "source_file": file_name(path)})
+
+
+def _as_file_table(files: DataFrame) -> DataFrame:
+    modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
+    return files.select("path", modified_at.alias("modified_at"), "content")

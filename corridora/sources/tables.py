@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corridora.sources.files import BYTES_PER_BATCH, file_stream
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
@@ -9,10 +11,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, bytes_per_batch: int = 64 << 30
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Read a table's files, present and future, as a stream with a declared schema."""
-    # By default Spark ignores a new file that is over a week older than the newest it has seen.
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     # As a pattern, the path may name a single file as well as a folder.
-    return reader.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, schema, bytes_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")

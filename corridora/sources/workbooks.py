@@ -18,7 +18,7 @@ from corridora.operators.reshape import bind_by_position, measure_columns, tidy_
 from corridora.schemas import MEASURES, SHEET_ID_COLUMNS, SNAPSHOT_YEARS
 from corridora.session import spread
 from corridora.sources.archives import DAMAGE
-from corridora.sources.files import read_files
+from corridora.sources.files import read_files, require_files
 from corridora.sources.xlsx import MissingSheet, sheet_rows
 from corridora.storage.quarantine import REJECTION, rejection
 
@@ -74,6 +74,11 @@ def sheet_cells(files: DataFrame, layout: SheetLayout = SheetLayout()) -> DataFr
     )
 
 
+def read_stock(files: DataFrame, layout: SheetLayout = SheetLayout()) -> DataFrame:
+    """Return :func:`stock_rows`, or raise ``FileNotFoundError`` if there is no file."""
+    return stock_rows(require_files(files, "stock workbooks"), layout)
+
+
 def stock_rows(files: DataFrame, layout: SheetLayout = SheetLayout()) -> DataFrame:
     """Turn stock workbooks into long rows. Columns bind by position; header text plays no role.
 

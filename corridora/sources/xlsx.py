@@ -5,9 +5,10 @@ import posixpath
 import re
 from collections.abc import Iterator
 from functools import cache
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 from zipfile import ZipFile
 
+_CHUNK_BYTES = 16_384
 _MAX_COLUMNS = 16_384
 _MAX_ROWS = 1_048_576
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
@@ -26,10 +27,10 @@ def sheet_rows(
     """
     with ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _locate_parts(archive, sheet)
-        items = _elements(archive, strings_part, "si") if strings_part else ()
+        items = _children(archive, strings_part, "{*}sst") if strings_part else ()
         strings = [_rich_text(item) for item in items]
         number, column_index = 0, cache(_column_index)
-        for row in _elements(archive, sheet_part, "row"):
+        for row in _children(archive, sheet_part, "{*}worksheet/{*}sheetData"):
             number = int(row.get("r", number + 1))
             if not 1 <= number <= _MAX_ROWS:
                 raise ValueError(f"Row {number} lies outside the sheet")
@@ -47,7 +48,7 @@ def _locate_parts(archive: ZipFile, sheet: str) -> tuple[str, str | None]:
     """Follow the package's relationships to the sheet and to the shared strings, if any."""
     workbook = _relationships(archive, "")["officeDocument"]
     parts = _relationships(archive, workbook)
-    for entry in _elements(archive, workbook, "sheet"):
+    for entry in _children(archive, workbook, "{*}workbook/{*}sheets"):
         if entry.get("name") == sheet:
             (link,) = (value for key, value in entry.items() if key.endswith("}id"))
             return parts[link], parts.get("sharedStrings")
@@ -57,28 +58,33 @@ def _locate_parts(archive: ZipFile, sheet: str) -> tuple[str, str | None]:
 def _relationships(archive: ZipFile, part: str) -> dict[str, str]:
     """Map both the id and the kind of each link from ``part`` to the part it leads to."""
     folder, name = posixpath.split(part)
-    targets = {}
-    for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+    links, targets = posixpath.join(folder, "_rels", f"{name}.rels"), {}
+    for link in _children(archive, links, "{*}Relationships"):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
     return targets
 
 
-def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements of one name, in any namespace, freeing each after use."""
-    suffix = "}" + tag
+def _children(archive: ZipFile, part: str, parent: str) -> Iterator[Element]:
+    """Stream the children of the element at the path ``parent``, holding only a few at a time."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(suffix) or element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for growing in document.findall(parent):
+                yield from growing[:-1]
+                del growing[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/*")
 
 
 def _cell_text(cell: Element, strings: list[str], plain_integers: bool) -> str | None:
-    kind = cell.get("t", "n")
+    kind, namespace = cell.get("t", "n"), cell.tag.removesuffix("c")
     if kind == "inlineStr":
-        return "".join(_rich_text(item) for item in cell.iterfind("{*}is"))
-    stored = cell.findtext(cell.tag[:-1] + "v")
+        return "".join(map(_rich_text, cell.findall(namespace + "is")))
+    stored = cell.findtext(namespace + "v")
     if not stored:
         return None
     if kind == "s":
@@ -92,7 +98,9 @@ def _cell_text(cell: Element, strings: list[str], plain_integers: bool) -> str |
 
 def _rich_text(item: Element) -> str:
     """Join a string's runs, leaving out phonetic guides."""
-    text = "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    namespace = item.tag[: item.tag.find("}") + 1]
+    runs = (item, *item.findall(namespace + "r"))
+    text = "".join(run.findtext(namespace + "t", "") for run in runs)
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 

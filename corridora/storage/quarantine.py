@@ -26,3 +26,9 @@ def accepted(rows: DataFrame) -> DataFrame:
 def rejected(rows: DataFrame) -> DataFrame:
     """Keep the bad rows, with the reason and its details as trailing columns."""
     return rows.where(F.col(REJECTION).isNotNull()).select("*", f"{REJECTION}.*").drop(REJECTION)
+
+
+def accepted_or_fail(rows: DataFrame) -> DataFrame:
+    """Keep the good rows, but fail the job that computes them if there is a bad one."""
+    message = F.concat(F.lit("Refused input: "), F.to_json(REJECTION))
+    return rows.where(F.assert_true(F.col(REJECTION).isNull(), message).isNull()).drop(REJECTION)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corridora.functions.columns import quoted
 from corridora.operators.joins import matching, not_matching
 from corridora.session import cached
 from corridora.storage.quarantine import REJECTION, rejected
@@ -103,7 +104,7 @@ class Table:
         stored = reader.parquet(*(f"{self.folder}/{path}" for path in paths or version.paths))
         if stored.columns == schema.names:
             return stored
-        return stored.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+        return stored.selectExpr(*map(quoted, schema.names))
 
     @staticmethod
     def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
