@@ -7,7 +7,6 @@ trees are grown from those.
 
 import math
 from dataclasses import dataclass, fields
-from functools import partial
 from itertools import accumulate
 from typing import Self
 
@@ -75,7 +74,12 @@ def fit_origin_forests(
         .groupBy("origin", "tree", *_CELL)
         .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col(LABEL)).alias("sum"))
     )
-    grow = partial(_grow_forest, settings.max_depth, settings.min_leaf_rows)
+    limits = (settings.max_depth, settings.min_leaf_rows)
+
+    def grow(sums: pd.DataFrame) -> pd.DataFrame:
+        arrays = (sums[name].to_numpy() for name in ("tree", _CELL, "weight", "sum"))
+        return binned_trees.grow(*arrays, *limits).assign(origin=sums["origin"].iloc[0])
+
     return OriginForests(codes, origins, _by_origin(cells).applyInPandas(grow, _NODES))
 
 
@@ -108,11 +112,5 @@ def _by_origin(df: DataFrame):
     return df.repartition(tasks, "origin").groupBy("origin")
 
 
-def _grow_forest(max_depth: int, min_leaf_rows: int, cells: pd.DataFrame) -> pd.DataFrame:
-    arrays = (cells[name].to_numpy() for name in ("tree", _CELL, "weight", "sum"))
-    nodes = binned_trees.grow(*arrays, max_depth, min_leaf_rows)
-    return nodes.assign(origin=cells["origin"].iloc[0])
-
-
 def _predict_cells(cells: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
     return cells.assign(prediction=binned_trees.predict(nodes, cells[_CELL].to_numpy()))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corridora.jobs import reports
 from corridora.operators import audits
 from corridora.operators.reshape import tidy_stock
-from corridora.plans.sql_fragments import STAGED_STOCK, decimal
+from corridora.plans.sql_fragments import STAGED_STOCK, decimal, stripped
 from corridora.schemas import MEASURES, SNAPSHOT_YEARS
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
@@ -20,11 +20,8 @@ LONG_CELLS_SQL = " UNION ALL ".join(
     for year in SNAPSHOT_YEARS
 )
 
-_OUTER_WHITE_SPACE = r"^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$"
-
 TIDY_STOCK_SQL = f"""
-SELECT regexp_replace(destination, '{_OUTER_WHITE_SPACE}', '', 'g') AS destination,
-       destination_code, regexp_replace(origin, '{_OUTER_WHITE_SPACE}', '', 'g') AS origin,
+SELECT {stripped("destination")} AS destination, destination_code, {stripped("origin")} AS origin,
        origin_code, coverage, data_type, year, {decimal("total")} AS total,
        {decimal("male")} AS male, {decimal("female")} AS female, edition, source_file
 FROM ({LONG_CELLS_SQL}) WHERE destination IS NOT NULL AND origin IS NOT NULL

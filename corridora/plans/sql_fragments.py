@@ -8,6 +8,11 @@ def decimal(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{grammar}') AND isfinite({value}) THEN {value} END"
 
 
+def stripped(text: str) -> str:
+    """Return SQL that strips Unicode white space around ``text``."""
+    return rf"regexp_replace({text}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
+
+
 NUMBER = decimal("number")
 NUMBER_IS_MISSING = "coalesce(trim(number, ' '), '') = ''"
 PERIOD_YEAR = "try_cast(regexp_extract(data_period, '[0-9]{4}') AS INTEGER)"

@@ -118,7 +118,7 @@ def stopped_before_publishing(name: str):
     publish = Versions.publish
 
     def failing(versions, version):
-        if f"/{name.replace('.', '/')}/" in versions._folder.toString():
+        if version.paths and f"/{name.replace('.', '/')}/" in versions._folder.toString():
             raise RuntimeError("stopped by the test")
         publish(versions, version)
 

@@ -11,6 +11,7 @@ from corridora.plans import (
     places,
     revisions,
     sheets,
+    steps,
     streams,
     summaries,
 )
@@ -68,6 +69,23 @@ UNORDERED = {
     streams.stream_revision_activity: streams.REVISION_ACTIVITY_SQL,
     learning.prepare_training_set: learning.FEATURE_MATRIX_SQL,
     learning.encode_scenario_labels: learning.CODED_REQUESTS_SQL,
+    steps.census_file_lineage: steps.FILE_LINEAGE_SQL,
+    steps.rows_per_sheet: steps.ROWS_PER_SHEET_SQL,
+    steps.numeric_sheet: steps.NUMERIC_SHEET_SQL,
+    steps.unparsed_long_rows: steps.UNPARSED_LONG_ROWS_SQL,
+    steps.complete_stock_rows: steps.COMPLETE_STOCK_ROWS_SQL,
+    steps.rows_from_brazil: steps.ROWS_FROM_BRAZIL_SQL,
+    steps.previous_figures: steps.PREVIOUS_FIGURES_SQL,
+    steps.figure_deltas: steps.FIGURE_DELTAS_SQL,
+    steps.all_published_rows: steps.ALL_PUBLISHED_ROWS_SQL,
+    steps.stripped_destinations: steps.STRIPPED_DESTINATIONS_SQL,
+    steps.origin_name_matches: steps.ORIGIN_NAME_MATCHES_SQL,
+    steps.typed_census_counts: steps.TYPED_CENSUS_COUNTS_SQL,
+    steps.rows_per_data_type: steps.ROWS_PER_DATA_TYPE_SQL,
+    steps.female_shares: steps.FEMALE_SHARES_SQL,
+    steps.sex_differences: steps.SEX_DIFFERENCES_SQL,
+    steps.high_education_flags: steps.HIGH_EDUCATION_FLAGS_SQL,
+    steps.labelled_cohorts: steps.LABELLED_COHORTS_SQL,
 }
 
 STATEMENTS = ORDERED | UNORDERED
