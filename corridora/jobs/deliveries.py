@@ -41,10 +41,11 @@ def load_deliveries(files: DataFrame, warehouse: Warehouse) -> None:
 
 def backfill_deliveries(files: DataFrame, warehouse: Warehouse, runs: int = 2) -> None:
     """Load a backlog oldest first in ``runs`` loads of similar size, so a stop loses only one."""
-    shares = [run / runs for run in range(1, runs)]
-    cutoffs = files.agg(F.percentile_approx("modified_at", shares)) if shares else None
-    for run in range(len(shares)):
-        load_deliveries(files.where(F.col("modified_at") <= cutoffs.scalar()[run]), warehouse)
+    quantiles = F.percentile_approx("modified_at", [run / runs for run in range(1, runs + 1)])
+    # As text, the times come back free of any time zone.
+    cutoffs = files.agg(quantiles.cast("array<string>")).first()[0] or []
+    for cutoff in cutoffs[:-1]:
+        load_deliveries(files.where(F.col("modified_at") <= cutoff), warehouse)
     load_deliveries(files, warehouse)
 
 
@@ -60,5 +61,6 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
 
 def _winners(entries: DataFrame) -> DataFrame:
     versions = entries.where(F.col("problem").isNull()).groupBy(*_DELIVERY)
-    best = versions.agg(F.max(F.struct(*_VERSION)).alias("best"), F.count("*").alias("version_count"))
+    latest = F.max(F.struct(*_VERSION))
+    best = versions.agg(latest.alias("best"), F.count("*").alias("version_count"))
     return best.select(*_DELIVERY, "best.*", "version_count")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from corridora.functions.paths import copy_name
 from corridora.jobs import names
 from corridora.operators.inference import infer_types, with_typed_values
-from corridora.session import cached, spread
+from corridora.operators.joins import attach
+from corridora.session import cached
 from corridora.sources.archives import is_archive, unpack
 from corridora.sources.exports import cleaned_copies, export_records, export_summary, record_cells
 from corridora.storage.files import write_files
@@ -18,10 +19,13 @@ def load_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Files are decoded once, into a table of records; types are then inferred from all its values.
     """
-    cells = record_cells(warehouse.table(names.EXPORT_RECORDS).replace(export_records(files)))
-    column = ["path", "position"]
-    typed = with_typed_values(cells.join(infer_types(cells, column).drop("value_count"), column))
-    return warehouse.table(names.EXPORT_CELLS).replace(typed)
+    records = warehouse.table(names.EXPORT_RECORDS).replace(export_records(files))
+    by_position = F.map_from_entries(F.collect_list(F.struct("position", "inferred_type")))
+    columns = infer_types(record_cells(records), ["path", "position"])
+    types = columns.groupBy("path").agg(by_position.alias("types"))
+    cells = record_cells(attach(records, types, ["path"]))
+    typed = cells.withColumn("inferred_type", F.col("types")[F.col("position")]).drop("types")
+    return warehouse.table(names.EXPORT_CELLS).replace(with_typed_values(typed))
 
 
 def summarize_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -31,7 +35,7 @@ def summarize_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def extract_archives(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the folder of extracted data files and report what each archive gave."""
-    members = unpack(spread(files.where(is_archive()).select("path", "content"))).withColumns(
+    members = unpack(files.where(is_archive())).withColumns(
         {
             "member_bytes": F.octet_length("content").cast("bigint"),
             "sha256": F.sha2("content", 256),

@@ -27,7 +27,9 @@ class Model:
     source: str
     transform: Callable[[DataFrame], DataFrame]
 
-    def build(self, source: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    def build(
+        self, source: DataFrame, warehouse: Warehouse, run_id: str | None = None
+    ) -> DataFrame:
         """Store the model if it is a table, and let SQL query it under its name."""
         rows = self.transform(source)
         if self.materialization == "table":
@@ -39,11 +41,6 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _education_features_and_rejects(census: DataFrame) -> DataFrame:
-    parts = [marts.education_features(census), marts.unreadable_education_records(census)]
-    return union_by_name(parts)
-
-
 MODELS = (
     Model("raw_stock", "raw", "view", "stock", _unchanged),
     Model("raw_census", "raw", "view", "census", _unchanged),
@@ -51,9 +48,7 @@ MODELS = (
     Model("stage_census", "staging", "view", "raw_census", stage_census),
     Model("mart_stock_features", "marts", "table", "stage_stock", marts.stock_features),
     Model("mart_census_features", "marts", "table", "stage_census", marts.census_features),
-    Model(
-        "mart_education_features", "marts", "table", "stage_census", _education_features_and_rejects
-    ),
+    Model("mart_education_features", "marts", "table", "stage_census", marts.education_features),
     Model("mart_outflow_by_year", "marts", "view", "stage_stock", marts.outflow_by_year),
     Model(
         "mart_outflow_by_destination", "marts", "view", "stage_stock", marts.outflow_by_destination
@@ -102,7 +97,7 @@ def build_models(
 
 
 def check_models(stock: DataFrame, census: DataFrame, places: DataFrame | None = None) -> DataFrame:
-    """Run all data tests on the staged form of both tables. A failed test is a row, not an error."""
+    """Run all data tests on both tables as staged. A failed test is a row, not an error."""
     return check_stock(stage_stock(stock), places).union(check_census(stage_census(census)))
 
 

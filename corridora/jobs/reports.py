@@ -1,4 +1,4 @@
-"""Publishing the stock table: in order, in the wide layout, and split into clean and faulty rows."""
+"""Publishing the stock table: in order, in the wide layout, or as clean and faulty rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

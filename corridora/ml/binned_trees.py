@@ -19,7 +19,7 @@ def grow(
     max_depth: int,
     min_leaf_rows: int,
 ) -> pd.DataFrame:
-    """Grow all trees level by level. Each cell has a tree and one column of ``bins`` per feature."""
+    """Grow all trees level by level. Each cell has a tree, and in ``bins`` a bin per feature."""
     node = np.unique(tree, return_inverse=True)[1]
     levels, numbered = [], 0
     for depth in range(max_depth + 1):
@@ -30,7 +30,8 @@ def grow(
         right_weight = all_weight - left_weight
         allowed = np.minimum(left_weight, right_weight) >= min_leaf_rows
         excess = left_sum * all_weight - all_sum * left_weight
-        gain = (allowed * excess**2 / np.maximum(left_weight * right_weight, 1)).reshape(-1, bins.shape[1] * BINS)
+        gain = allowed * excess**2 / np.maximum(left_weight * right_weight, 1)
+        gain = gain.reshape(len(gain), -1)
         feature, threshold = np.divmod(gain.argmax(axis=1), BINS)
         splits = (gain.max(axis=1) > 0) & (depth < max_depth)
         child = 2 * (splits.cumsum() - 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import lookup
+from corridora.operators.joins import attach, broadcast_if_small
 from corridora.operators.ordering import number_rows
 from corridora.operators.reshape import require_not_null
 from corridora.storage.quarantine import rejection
@@ -31,14 +32,14 @@ def alphabetical_codes(df: DataFrame, label: str = GROUP, code: str = CODE) -> D
     The vocabulary stays a table, so it may be of any size.
     """
     labels = require_not_null(df.select(label), [label]).distinct()
-    return number_rows(labels, [label]).select(label, (F.col("position") - 1).cast("int").alias(code))
+    from_zero = (F.col("position") - 1).cast("int").alias(code)
+    return broadcast_if_small(number_rows(labels, [label]).select(label, from_zero))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the codes of a ``(label, code)`` table; null and unlisted labels get -1."""
     label, code = codes.columns
-    coded = df.join(codes, label, "left")
-    return coded.select(*df.columns, F.coalesce(code, F.lit(NO_CODE)).alias(code))
+    return attach(df, codes, [label], "left").fillna({code: NO_CODE})
 
 
 def encode_alphabetical(df: DataFrame, label: str = GROUP, code: str = CODE) -> DataFrame:

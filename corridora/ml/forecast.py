@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corridora.functions.numbers import or_zero, safe_ratio
 from corridora.ml.features import GROUP, LABEL
+from corridora.operators.joins import attach
 from corridora.operators.reshape import require_not_null
 from corridora.session import checkpoint
 
@@ -62,6 +63,6 @@ def _steps(rows: DataFrame) -> DataFrame:
 
 
 def _vectorise(steps: DataFrame, group_rates: DataFrame) -> DataFrame:
-    rated = steps.join(group_rates, GROUP, "left")
+    rated = attach(steps, group_rates, [GROUP], "left")
     complete = rated.withColumn("group_trend", or_zero("group_rate") * F.col("gap"))
     return VectorAssembler(inputCols=_PREDICTORS, outputCol="features").transform(complete)

@@ -57,7 +57,8 @@ class OutflowForest:
         """Add an unrounded ``prediction``, null where a ratio is null. Works on streams too."""
         has_ratios = F.col(RATIOS[0]).isNotNull() & F.col(RATIOS[1]).isNotNull()
         scored = self.trees.transform(vectorise(df, self.codes))
-        return scored.select(*df.columns, F.when(has_ratios, F.col("prediction")).alias("prediction"))
+        prediction = F.when(has_ratios, F.col("prediction"))
+        return scored.select(*df.columns, prediction.alias("prediction"))
 
     def save(self, folder: str) -> None:
         """Write codes and trees to a new folder."""
@@ -104,5 +105,6 @@ def examples(df: DataFrame, codes: DataFrame) -> Iterator[DataFrame]:
 
 def vectorise(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the ``features`` vector: the group's code and both ratios."""
-    assembler = VectorAssembler(inputCols=[CODE, *RATIOS], outputCol="features", handleInvalid="keep")
+    inputs = [CODE, *RATIOS]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     return assembler.transform(apply_codes(df, codes))

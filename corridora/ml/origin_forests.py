@@ -18,6 +18,7 @@ from corridora.ml import binned_trees
 from corridora.ml.binned_trees import BINS
 from corridora.ml.features import CODE, LABEL, RATIOS, alphabetical_codes, apply_codes
 from corridora.ml.forest import ForestSettings
+from corridora.operators.joins import attach
 from corridora.operators.reshape import require_not_null
 from corridora.session import checkpoint
 
@@ -28,7 +29,7 @@ _PREDICTIONS = "origin string, group_bin int, male_bin int, female_bin int, pred
 
 @dataclass(frozen=True)
 class OriginForests:
-    """Three tables: the group ``codes``, the ``origins`` with their bin edges, and all ``nodes``."""
+    """Three tables: the group ``codes``, the ``origins`` with their bin edges, and ``nodes``."""
 
     codes: DataFrame
     origins: DataFrame
@@ -39,7 +40,8 @@ class OriginForests:
         rows = _binned(require_not_null(df, RATIOS), self.codes, self.origins)
         cells = _by_origin(rows.select("origin", *_CELL).distinct())
         scored = cells.cogroup(_by_origin(self.nodes)).applyInPandas(_predict_cells, _PREDICTIONS)
-        return rows.join(scored, ["origin", *_CELL]).select(*df.columns, "train_rows", "prediction")
+        predicted = attach(rows, scored, ["origin", *_CELL])
+        return predicted.select(*df.columns, "train_rows", "prediction")
 
     def save(self, folder: str) -> None:
         """Write the three tables to a new folder."""
@@ -95,7 +97,7 @@ def _binned(rows: DataFrame, codes: DataFrame, origins: DataFrame) -> DataFrame:
         return F.size(F.filter(f"{ratio}_edges", lambda edge: edge < F.col(ratio)))
 
     bins = [F.col(CODE) + 1, *map(bin_of, RATIOS)]
-    return apply_codes(rows, codes).join(origins, "origin").withColumns(dict(zip(_CELL, bins)))
+    return attach(apply_codes(rows, codes), origins, ["origin"]).withColumns(dict(zip(_CELL, bins)))
 
 
 def _times_drawn(hashed: Column) -> Column:
@@ -108,7 +110,8 @@ def _times_drawn(hashed: Column) -> Column:
 def _by_origin(df: DataFrame):
     """Group by origin over all cores: the rows are few, but each group is much work."""
     spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, spark.sparkContext.defaultParallelism)
     return df.repartition(tasks, "origin").groupBy("origin")
 
 

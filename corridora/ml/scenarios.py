@@ -12,7 +12,7 @@ FORM_CODES = {"high education": 1, "medium education": 0, "low education": 2}
 
 
 def scenario_status() -> Column:
-    """Judge a scenario as ``unknown_group``, else ``bad_ratio``, else ``ok``."""
+    """Classify a scenario as ``unknown_group``, else ``bad_ratio``, else ``ok``."""
     male, female = (F.col(ratio).between(0, 1) for ratio in RATIOS)
     by_ratios = F.when(male & female, "ok").otherwise("bad_ratio")
     return F.when(F.col(GROUP).isin(*EDUCATION_GROUPS), by_ratios).otherwise("unknown_group")

@@ -20,7 +20,7 @@ _BITS_PER_PASS = 12
 def split_train_test(
     df: DataFrame, keys: Sequence[str], test_size: float = 0.2, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``: ``test`` for ``test_size`` of the rows, rounded up, and otherwise ``train``."""
+    """Add ``split``: ``test`` for ``test_size`` of the rows, rounded up, else ``train``."""
     if not 0 < test_size < 1:
         raise ValueError("test_size must lie between 0 and 1")
     part = _part(df, keys, [Fraction(str(test_size))], seed)
@@ -67,4 +67,5 @@ def _ticket_of_rank(tickets: DataFrame, histogram: list, rank: int, shift: int)
 def _histogram(tickets: DataFrame, shift: int) -> list:
     """Return lowest ticket, highest ticket and count of each of at most 4,096 buckets, in order."""
     buckets = tickets.groupBy(F.shiftright("ticket", shift).alias("bucket"))
-    return sorted(buckets.agg(F.min("ticket"), F.max("ticket"), F.count("*")).drop("bucket").collect())
+    described = buckets.agg(F.min("ticket"), F.max("ticket"), F.count("*"))
+    return sorted(described.drop("bucket").collect())

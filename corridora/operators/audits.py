@@ -1,12 +1,11 @@
 """Reports that explain why sources, editions and filters disagree."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.numbers import parse_decimal, safe_ratio, sum_if
 from corridora.functions.text import contains_ci, period_year
+from corridora.operators.joins import attach
 from corridora.operators.marts import is_from
 from corridora.operators.reshape import require_not_null, unpivot_measures
 from corridora.schemas import HOME_CODE, HOME_NAME, MEASURES
@@ -16,11 +15,12 @@ def compare_editions(wide: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """List the totals added, removed or revised between the provisional and the final edition."""
     codes, editions = ["destination_code", "origin_code"], ("provisional", "final")
     rows = require_not_null(wide, codes).where(F.col("edition").isin(*editions))
+    sums = [sum_if(F.col("edition") == name, "total").alias(f"{name}_total") for name in editions]
     figures = (
         unpivot_measures(rows, [*codes, "edition"], ["total"])
         .withColumn("total", parse_decimal("total"))
         .groupBy(*codes, "year")
-        .agg(*(sum_if(F.col("edition") == name, "total").alias(f"{name}_total") for name in editions))
+        .agg(*sums)
     )
     before, after = F.col("provisional_total"), F.col("final_total")
     change = (
@@ -64,7 +64,7 @@ def origin_matches(
 
 def reconcile_sources(stock: DataFrame, census: DataFrame, locations: DataFrame) -> DataFrame:
     """Compare how many people from each country the stock and the census find abroad, per year."""
-    labels = ["origin", "destination", "year"]
+    counts = ["stock_total", "census_total"]
     nothing = F.lit(None).cast("double")
     from_stock = stock.select(
         F.lower("origin_code"), F.lower("destination_code"), "year", "total", nothing
@@ -76,16 +76,17 @@ def reconcile_sources(stock: DataFrame, census: DataFrame, locations: DataFrame)
         nothing,
         parse_decimal("number"),
     )
-    both = from_stock.union(from_census).toDF(*labels, "stock_total", "census_total")
+    both = from_stock.union(from_census).toDF("origin", "destination", "year", *counts)
     countries = _country_labels(locations)
-    abroad = (
-        _sum_sources(require_not_null(both, ["year"]), labels)
-        .where(F.coalesce("stock_total", "census_total").isNotNull())
-        .join(countries.toDF("origin", "location_code"), "origin")
-        .join(countries.toDF("destination", "lives_in"), "destination", "left")
-        .where(~F.col("location_code").eqNullSafe(F.col("lives_in")))
+    counted = require_not_null(both, ["year"])
+    born = attach(counted, countries.toDF("origin", "location_code"), ["origin"])
+    living = attach(born, countries.toDF("destination", "lives_in"), ["destination"], "left")
+    totals = (
+        living.where(~F.col("location_code").eqNullSafe(F.col("lives_in")))
+        .groupBy("location_code", "year")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    return _sum_sources(abroad, ["location_code", "year"]).withColumns(
+    return totals.where(F.coalesce(*counts).isNotNull()).withColumns(
         {
             "difference": F.col("census_total") - F.col("stock_total"),
             "ratio": safe_ratio("census_total", "stock_total"),
@@ -93,16 +94,13 @@ def reconcile_sources(stock: DataFrame, census: DataFrame, locations: DataFrame)
     )
 
 
-def _sum_sources(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in ("stock_total", "census_total")))
-
-
 def _country_labels(locations: DataFrame) -> DataFrame:
     """Map every lower-cased code and name of a country to one location code."""
     spellings = F.array(*(F.lower(name) for name in ("location_code", "alpha_code", "name")))
     return (
         locations.where(F.col("kind") == "country")
         .select(F.explode(spellings).alias("label"), "location_code")
+        .where("label IS NOT NULL")
         .groupBy("label")
         .agg(F.min("location_code"))
     )

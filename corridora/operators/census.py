@@ -9,6 +9,7 @@ from corridora.functions.columns import record, with_costly
 from corridora.functions.numbers import or_zero, parse_decimal, safe_ratio, sum_if
 from corridora.functions.text import education_group, period_year
 from corridora.operators.growth import period_growth
+from corridora.operators.joins import attach
 from corridora.operators.marts import people_by_sex, with_sex_ratios
 from corridora.schemas import CENSUS_COLUMNS, EDUCATION_LEVELS, UNKNOWN
 
@@ -69,17 +70,15 @@ def overqualification_gap(census: DataFrame) -> DataFrame:
         .groupBy(*place, "origin")
         .agg(
             F.sum("people").alias("workers"),
-            safe_ratio(overqualified, F.sum("people")).alias("rate"),
+            overqualified.alias("overqualified"),
             F.bool_and(F.col("origin") == F.col("destination")).alias("native"),
         )
+        .withColumn("rate", safe_ratio("overqualified", "workers"))
     )
-    natives = rates.where("native").select(
-        F.struct(*place).alias("home"), F.col("rate").alias("native_rate")
-    )
+    natives = rates.where("native").select(*place, F.col("rate").alias("native_rate"))
     return (
-        rates.where(~F.col("native"))
-        .join(natives, F.struct(*place) == F.col("home"), "left")
-        .drop("native", "home")
+        attach(rates.where("NOT native"), natives, place, "left")
+        .drop("native", "overqualified")
         .withColumn("gap", F.col("rate") - F.col("native_rate"))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import record
 from corridora.functions.numbers import or_zero, sum_if
 from corridora.operators.corridors import figures
+from corridora.operators.joins import attach
 from corridora.schemas import FIGURE
 from corridora.session import checkpoint
 
@@ -51,9 +52,8 @@ def roll_up(stock: DataFrame, parents: DataFrame) -> DataFrame:
     enclosing = parents.select(F.col("parent").alias("place")).distinct()
     above_leaves = ancestors(parents).join(enclosing, "place", "left_anti")
     return (
-        figures(stock)
-        .join(above_leaves.toDF("destination_code", "location_code"), "destination_code")
-        .groupBy("location_code", "origin_code", "year")
+        _around_destination(figures(stock), above_leaves)
+        .groupBy(F.col("ancestor").alias("location_code"), "origin_code", "year")
         .agg(F.sum("total").alias("total"), F.count("*").alias("leaf_count"))
     )
 
@@ -71,9 +71,9 @@ def net_outflow(stock: DataFrame, parents: DataFrame) -> DataFrame:
         F.col("destination_code").alias("ancestor"),
         F.col("total").alias("ancestor_total"),
     )
+    surrounded = _around_destination(published, ancestors(parents), "left")
     marked = (
-        published.join(ancestors(parents), F.col("destination_code") == F.col("place"), "left")
-        .join(enclosing, ["origin_code", "year", "ancestor"], "left")
+        attach(surrounded, enclosing, ["origin_code", "year", "ancestor"], "left")
         .groupBy(*FIGURE)
         .agg(F.first("total").alias("total"), (F.count("ancestor_total") > 0).alias("covered"))
     )
@@ -92,8 +92,7 @@ def reconcile_parents(stock: DataFrame, parents: DataFrame, tolerance: float = 0
         record(destination_code="parent", own=nothing, member="total"),
     )
     compared = (
-        figures(stock)
-        .join(parents, F.col("destination_code") == F.col("place"), "left")
+        _around_destination(figures(stock), parents, "left")
         .select("origin_code", "year", F.inline(contributions))
         .where(F.col("destination_code").isNotNull())
         .groupBy(*FIGURE)
@@ -111,3 +110,8 @@ def reconcile_parents(stock: DataFrame, parents: DataFrame, tolerance: float = 0
         .otherwise("match")
     )
     return compared.where(difference.isNotNull()).withColumn("status", status)
+
+
+def _around_destination(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
+    key = "destination_code"
+    return attach(rows, places.withColumnRenamed("place", key), [key], how)

@@ -1,21 +1,41 @@
-"""Semi and anti joins in which null is a key value like any other."""
+"""Joins that stay balanced when one key holds much of a table. Null is a key like any other.
+
+Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
+straight from a shuffle. A side that was just aggregated by the same key needs none, and the hot key
+then lands whole in one task. Null-safe keys are hashed differently from grouping keys, so with them
+that side is shuffled again, which is cheap, and the split becomes possible.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 16 << 20
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts``, which has few rows per key, to ``rows``; its other columns come last."""
+    twins = {key: f"other_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
+    return rows.join(facts.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in ``other``."""
-    return _filter_by(rows, other, keys, "left_semi")
+    return attach(rows, other.select(*keys), keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys do not occur in ``other``."""
-    return _filter_by(rows, other, keys, "left_anti")
+    return attach(rows, other.select(*keys), keys, "left_anti")
+
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored result and mark it for broadcast only if it is small.
 
-def _filter_by(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = other.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+    Spark guesses the size of an aggregate from its input. Left to that guess, it shuffles the large
+    side of a join before it finds that it need not have.
+    """
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corridora.functions.numbers import (
     guarded_difference,
-    is_unreadable,
+    is_missing,
     parse_decimal,
     safe_ratio,
     sum_if,
@@ -22,10 +22,11 @@ from corridora.schemas import (
     EDUCATION_LEVELS,
     HOME_CODE,
     HOME_NAME,
+    LINEAGE_COLUMNS,
     MEASURES,
     STAGED_CENSUS_NAMES,
 )
-from corridora.storage.quarantine import rejection
+from corridora.storage.quarantine import REJECTION, rejection
 
 SEX_TOTALS = ("total_migrants", "total_male", "total_female")
 
@@ -116,27 +117,23 @@ def education_features(
     """Total the staged records of one birth country per year and education group.
 
     ``origins`` are that country's spellings, in any case. A blank count is a record without a
-    value. Records with an unreadable count are left to :func:`unreadable_education_records`.
+    value. Records with an unreadable count come out of the same pass as rejections, with their file
+    and the cells read here; ``row_count`` then counts their copies.
     """
-    records = _born_in(census, origins).where(~is_unreadable("total_migrants"))
-    people = records.select(
+    born_there = census.where(F.lower("origin_country_code").isin(*map(str.lower, origins)))
+    reason = F.when(F.col("people").isNull() & ~is_missing("total_migrants"), "unreadable_number")
+    cells = ("origin_country_code", "education_level", "sex", "total_migrants", *LINEAGE_COLUMNS)
+    people = born_there.withColumn("people", parse_decimal("total_migrants")).select(
         period_year("data_period").alias("year"),
         education_group("education_level", level_map).alias("education_group"),
+        rejection(reason, record=F.struct(*cells)),
         F.lower("sex").alias("sex"),
-        parse_decimal("total_migrants").alias("people"),
+        "people",
     )
-    groups = people.groupBy("year", "education_group")
+    groups = people.groupBy("year", "education_group", REJECTION)
     return with_sex_ratios(groups.agg(*people_by_sex(), F.count("*").alias("row_count")))
 
 
-def unreadable_education_records(
-    census: DataFrame, origins: Sequence[str] = (HOME_CODE, HOME_NAME)
-) -> DataFrame:
-    """Return, as rejections, the records that :func:`education_features` cannot count."""
-    records = _born_in(census, origins).where(is_unreadable("total_migrants"))
-    return records.select(rejection(F.lit("unreadable_number"), record=F.struct("*")))
-
-
 def people_by_sex() -> list[Column]:
     """Sum ``people`` overall and for each value of a lower-cased ``sex`` column."""
     return [
@@ -144,7 +141,3 @@ def people_by_sex() -> list[Column]:
         sum_if(F.col("sex") == "male", "people").alias("total_male"),
         sum_if(F.col("sex") == "female", "people").alias("total_female"),
     ]
-
-
-def _born_in(census: DataFrame, origins: Sequence[str]) -> DataFrame:
-    return census.where(F.lower("origin_country_code").isin(*map(str.lower, origins)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import record
 from corridora.functions.numbers import sum_if
 from corridora.operators.corridors import between_places, figures
+from corridora.operators.joins import attach
 from corridora.operators.reshape import require_not_null
 from corridora.operators.sparse import ENTRIES_PER_TASK, SparseMatrix, loop_session, moved_to
 from corridora.schemas import CORRIDOR
@@ -38,7 +39,7 @@ def page_rank(
     session = loop_session(corridors, entries_per_task)
     steps = _shares(corridors, "total", "total", per="origin_code")
     places = checkpoint(_ends(corridors).select("place").distinct())
-    # An entry of no weight from each place to itself keeps those that nobody moves to in the vector.
+    # A weightless entry from each place to itself keeps those nobody moves to in the vector.
     stays = places.select("place", "place", F.lit(0.0))
     entries = steps.select(*CORRIDOR, F.col("share") * damping).union(stays)
     inflow = F.sum(F.col("value") * F.col("weight"))
@@ -60,14 +61,14 @@ def page_rank(
 
 
 def migration_systems(corridors: DataFrame) -> DataFrame:
-    """Link every origin to its main destination and name the groups of places that hang together."""
+    """Link every origin to its main destination and name the groups of linked places."""
     preference = record(minus_total=-F.col("total"), code="destination_code")
     main = F.min(F.when(F.col("total").isNotNull(), preference))["code"].alias("main_destination")
     members = _follow_to_the_end(_ends(corridors).groupBy("place").agg(main))
     systems = members.groupBy("end").agg(
         F.min("place").alias("system_code"), F.count("*").alias("system_size")
     )
-    return members.join(systems, "end").select(
+    return attach(members, systems, ["end"]).select(
         F.col("place").alias("location_code"), "main_destination", "system_code", "system_size"
     )
 
@@ -105,7 +106,10 @@ def balance_matrix(
 
     factor = (1 / F.sum(F.col("value") * F.col("weight"))).alias("value")
     by_destination = cells.select(destination, F.lit(1.0)).distinct().toDF("place", "value")
-    with towards(origin, destination) as to_origins, towards(destination, origin) as to_destinations:
+    with (
+        towards(origin, destination) as to_origins,
+        towards(destination, origin) as to_destinations,
+    ):
         for sweep in range(1, sweeps + 1):
             by_origin = to_origins.times(by_destination, factor)
             if sweep == sweeps or 2 * sweep % _STEPS_PER_CHECKPOINT == 0:
@@ -113,11 +117,9 @@ def balance_matrix(
             by_destination = to_destinations.times(by_origin, factor)
         by_destination = checkpoint(by_destination)
     estimate = F.col("base_total") * F.col("origin_factor") * F.col("destination_factor")
-    return (
-        cells.join(by_origin.toDF(origin, "origin_factor"), origin)
-        .join(by_destination.toDF(destination, "destination_factor"), destination)
-        .select(*cells.columns, estimate.alias("estimate"))
-    )
+    scaled = attach(cells, by_origin.toDF(origin, "origin_factor"), [origin])
+    scaled = attach(scaled, by_destination.toDF(destination, "destination_factor"), [destination])
+    return scaled.select(*cells.columns, estimate.alias("estimate"))
 
 
 def _ends(corridors: DataFrame) -> DataFrame:
@@ -148,13 +150,14 @@ def _follow_to_the_end(places: DataFrame) -> DataFrame:
         there = state.select("place", "ahead", "lowest").toDF("ahead", "further", "lowest_ahead")
         lowest = F.least("lowest", "lowest_ahead")
         settled = (lowest == F.col("lowest")) & F.col("end").eqNullSafe(F.col("lowest_ahead"))
-        moved = state.join(there, "ahead").select(*kept, "further", lowest, "lowest_ahead", settled)
+        seen = attach(state, there, ["ahead"])
+        moved = seen.select(*kept, "further", lowest, "lowest_ahead", settled)
         state = checkpoint(moved.toDF(*kept, "ahead", "lowest", "end", "settled"))
         if state.where(~F.col("settled")).isEmpty():
             return state.select(*kept, "end")
 
 
 def _shares(corridors: DataFrame, part: str, whole: str, per: str) -> DataFrame:
-    """Add ``share``: a corridor's ``part`` over the sum of ``whole`` at the end named by ``per``."""
+    """Add ``share``: a corridor's ``part`` over the sum of ``whole`` at its end ``per``."""
     wholes = corridors.groupBy(per).agg(F.sum(whole).alias("whole"))
-    return corridors.join(wholes, per).withColumn("share", F.col(part) / F.col("whole"))
+    return attach(corridors, wholes, [per]).withColumn("share", F.col(part) / F.col("whole"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import record
 from corridora.functions.numbers import or_zero, parse_decimal, sum_if
 from corridora.functions.text import period_year
+from corridora.operators.joins import attach
 from corridora.operators.reshape import require_not_null
 from corridora.schemas import FIGURE, MEASURES
 from corridora.storage.quarantine import rejection
@@ -34,7 +35,7 @@ def validate_stock(stock: DataFrame, tolerance: float = 0.5) -> DataFrame:
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     return (
-        stock.join(conflicts, list(FIGURE), "left")
+        attach(stock, conflicts, FIGURE, "left")
         .withColumn("reasons", F.nullif(reasons, F.lit("")))
         .select(*stock.columns, rejection("reasons"))
     )
@@ -57,11 +58,11 @@ def check_stock(staged: DataFrame, places: DataFrame | None = None) -> DataFrame
         "stock_key_unique": has_full_key() & (F.col("rows") > 1),
     }
     if places is not None:
-        codes = places.select("location_code").distinct()
+        codes = places.select("location_code", F.lit(True)).distinct()
         for end in ("destination", "origin"):
-            code, known = F.col(f"{end}_code"), F.col(f"known_{end}")
-            keys = keys.join(codes.toDF(f"known_{end}"), code == known, "left")
-            tests[f"stock_{end}_known"] = code.isNotNull() & known.isNull()
+            code, known = f"{end}_code", f"stock_{end}_known"
+            keys = attach(keys, codes.toDF(code, known), [code], "left")
+            tests[known] = F.col(code).isNotNull() & F.col(known).isNull()
     return count_failures(keys, tests, F.col("rows"))
 
 

@@ -7,6 +7,7 @@ and rows that share a ``revision_id`` are copies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corridora.operators.joins import not_matching
 from corridora.operators.ordering import chain_within
 from corridora.operators.quality import has_full_key
 from corridora.schemas import FIGURE, MEASURES, SUMMARY_COLUMNS
@@ -80,6 +81,13 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     )
 
 
+def stock_as_of(stock: DataFrame, revisions: DataFrame, moment: str) -> DataFrame:
+    """Show the stock as it stood at ``moment``, a UTC time such as ``2025-07-01 12:00``."""
+    published = revisions.where(F.col("published_at") <= F.to_timestamp_ntz(F.lit(moment)))
+    winners = latest_revisions(published)
+    return live_figures(as_unrevised(not_matching(stock, winners, FIGURE)).union(winners))
+
+
 def daily_activity(revisions: DataFrame) -> DataFrame:
     """Count revisions, withdrawals and late arrivals per day of publication; batch or stream."""
     waited = (F.col("received_at") - F.col("published_at")).cast("decimal(24, 6)")

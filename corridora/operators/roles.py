@@ -74,7 +74,10 @@ def role_positions(header: ColumnLike, roles: Sequence[Role] = STOCK_ROLES) -> C
 
         return F.transform(F.array(*(F.lit(role.patterns) for role in roles)), position)
 
-    normalised = F.transform(column(header), lambda n: F.translate(F.lower(strip_text(n)), "_", " "))
+    def normalise(name: Column) -> Column:
+        return F.translate(F.lower(strip_text(name)), "_", " ")
+
+    normalised = F.transform(column(header), normalise)
     # Passing the names through a one-element array normalises them once, not once per pattern.
     found = F.transform(F.array(normalised), positions)[0]
     return F.map_from_arrays(F.lit([role.name for role in roles]), found)
@@ -114,4 +117,5 @@ def conform_summary(df: DataFrame) -> DataFrame:
     named = require_not_null(select_by_role(df), ["total"])
     types = dict(named.dtypes)
     mistyped = [role for role in STOCK_ROLES if types[role.name] != role.data_type]
-    return named.withColumns({role.name: strict_cast(role.name, role.data_type) for role in mistyped})
+    casts = {role.name: strict_cast(role.name, role.data_type) for role in mistyped}
+    return named.withColumns(casts)

@@ -96,11 +96,11 @@ def corridor_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NET_STOCK_SQL = f"""
 WITH moves AS (FROM {FIGURES} WHERE origin_code <> destination_code),
-arrived AS (SELECT destination_code AS location_code, year, sum(total) AS n FROM moves GROUP BY ALL),
+came AS (SELECT destination_code AS location_code, year, sum(total) AS n FROM moves GROUP BY ALL),
 gone AS (SELECT origin_code AS location_code, year, sum(total) AS n FROM moves GROUP BY ALL)
-SELECT location_code, year, coalesce(arrived.n, 0) AS immigrants, coalesce(gone.n, 0) AS emigrants,
+SELECT location_code, year, coalesce(came.n, 0) AS immigrants, coalesce(gone.n, 0) AS emigrants,
        immigrants - emigrants AS net_stock
-FROM arrived FULL JOIN gone USING (location_code, year)
+FROM came FULL JOIN gone USING (location_code, year)
 """
 
 
@@ -119,7 +119,8 @@ back AS (
     SELECT destination_code AS place_a, origin_code AS place_b, year, total AS b_to_a
     FROM figures WHERE origin_code > destination_code
 )
-SELECT place_a, place_b, year, a_to_b, b_to_a, coalesce(a_to_b, 0) - coalesce(b_to_a, 0) AS net_to_b,
+SELECT place_a, place_b, year, a_to_b, b_to_a,
+       coalesce(a_to_b, 0) - coalesce(b_to_a, 0) AS net_to_b,
        CASE WHEN a_to_b > 0 AND b_to_a > 0
             THEN least(a_to_b, b_to_a) / greatest(a_to_b, b_to_a) END AS reciprocity
 FROM there FULL JOIN back USING (place_a, place_b, year)

@@ -22,7 +22,9 @@ def summarize_stock_exports(
     return exports.summarize_exports(_deliveries(spark, data_dir), Warehouse(spark, root))
 
 
-def unpack_export_archives(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def unpack_export_archives(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Extract the data file of every archive and report its name, size and checksum."""
     report = exports.extract_archives(_deliveries(spark, data_dir), Warehouse(spark, root))
     return report.drop("stored_at")

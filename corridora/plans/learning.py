@@ -59,10 +59,13 @@ FROM scenario_requests WHERE education_code IS NOT NULL
 """
 
 
-def encode_scenario_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def encode_scenario_labels(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Code the requests' groups as the request form does, quarantining unknown labels."""
     requests = read_table(spark, data_dir, "scenario_requests")
-    return scoring.code_requests(requests, Warehouse(spark, root)).select("request_id", CODE, *RATIOS)
+    coded = scoring.code_requests(requests, Warehouse(spark, root))
+    return coded.select("request_id", CODE, *RATIOS)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,10 @@ def train_outflow_forest(spark: SparkSession, data_dir: str, root: str | None =
 def train_forest_from_census(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Go from census files to a saved forest, and try it on highly educated people of both sexes."""
+    """Go from census files to a saved forest, and try it on a highly educated, evenly mixed group.
+
+    The one result row also tells how much data there was to learn from.
+    """
     warehouse = Warehouse(spark, root)
     census = load_census(packed_census(spark, data_dir), warehouse)
     features = build_model("mart_education_features", census, warehouse)
@@ -105,7 +111,8 @@ def score_scenario_requests(
     """Train and save the forest, then answer every scenario request with the saved copy."""
     warehouse = Warehouse(spark, root)
     model = training.train(_split_cohorts(spark, data_dir), warehouse)
-    return scoring.score_requests(model, read_table(spark, data_dir, "scenario_requests"), warehouse)
+    requests = read_table(spark, data_dir, "scenario_requests")
+    return scoring.score_requests(model, requests, warehouse)
 
 
 def score_scenario_grid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,20 +1,26 @@
 """From census files and workbooks to stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corridora.jobs import deliveries, ingest, names
 from corridora.jobs.models import row_counts
 from corridora.jobs.refresh import refresh, run_all
 from corridora.operators.marts import outflow_by_destination
 from corridora.operators.ranking import DEFAULT_LIMIT
+from corridora.operators.reshape import union_by_name
 from corridora.operators.staging import known_census_columns, stage_stock
 from corridora.sources.census_tree import census_files, header_union
+from corridora.sources.exports import export_summary
 from corridora.sources.inputs import packed_census, packed_sources, packed_stock
 from corridora.sources.tables import read_table
+from corridora.storage.quarantine import count_rejections
 from corridora.storage.warehouse import Warehouse
 
 
-def ingest_stock_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def ingest_stock_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the wide stock workbooks into the long stock table and return its rows."""
     return ingest.load_stock(packed_stock(spark, data_dir), Warehouse(spark, root))
 
@@ -75,3 +81,13 @@ def full_refresh(
     """Rebuild every table and model from the raw files and count the rows of each."""
     built = refresh(*packed_sources(spark, data_dir), Warehouse(spark, root), run_id)
     return row_counts(built, "relation")
+
+
+def refused_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try all deliveries without storing anything, and tell what a load would refuse and why."""
+    census, workbooks = packed_sources(spark, data_dir)
+    exports = export_summary(read_table(spark, data_dir, "stock_exports"))
+    read = {"census_files": census, "stock_workbooks": workbooks, "stock_exports": exports}
+    return union_by_name(
+        [count_rejections(read[name]).select(F.lit(name).alias("source"), "*") for name in read]
+    )

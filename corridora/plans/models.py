@@ -18,6 +18,7 @@ from corridora.plans.sql_fragments import (
 )
 from corridora.schemas import STAGED_CENSUS_NAMES
 from corridora.sources.tables import read_table
+from corridora.storage.quarantine import accepted
 from corridora.storage.warehouse import Warehouse
 
 _FROM_BRAZIL = f"FROM {STAGED_STOCK} WHERE lower(origin) LIKE '%brazil%'"
@@ -146,7 +147,7 @@ ORDER BY year DESC, growth_rate DESC, education_group
 def education_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each education group of people from Brazil grew between periods."""
     census = staging.stage_census(read_table(spark, data_dir, "census_records"))
-    return growth_report(education_features(census))
+    return growth_report(accepted(education_features(census)))
 
 
 MODEL_LAYERS_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corridora.jobs import revisions
+from corridora.operators.revisions import stock_as_of
 from corridora.plans.sql_fragments import HAS_FULL_KEY
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
@@ -45,7 +46,20 @@ FROM (
 """
 
 
-def stock_revision_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stock_revision_history(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store every version of each revised figure with its period of validity."""
     feed = read_table(spark, data_dir, "stock_revisions")
     return revisions.write_history(feed, Warehouse(spark, root))
+
+
+STOCK_AT_MID_2025_SQL = MERGED_STOCK_SQL.replace(
+    "FROM stock_revisions WHERE", "FROM stock_revisions WHERE published_at <= '2025-07-01' AND"
+)
+
+
+def past_stock(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01") -> DataFrame:
+    """Reproduce the stock table of an earlier day: only corrections published by then apply."""
+    tables = (read_table(spark, data_dir, name) for name in ("stock_rows", "stock_revisions"))
+    return stock_as_of(*tables, as_of)

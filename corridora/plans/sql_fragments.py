@@ -5,7 +5,7 @@ def decimal(text: str) -> str:
     """Return SQL that reads ``text`` as a finite decimal number, or as null."""
     grammar = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trim({text}, ' ') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{grammar}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{grammar}') AND isfinite({value}), {value}, NULL)"
 
 
 def stripped(text: str) -> str:

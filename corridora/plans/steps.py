@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridora.functions.numbers import guarded_difference, is_missing, is_unreadable, safe_ratio, strict_cast
+from corridora.functions.numbers import (
+    guarded_difference,
+    is_missing,
+    is_unreadable,
+    safe_ratio,
+    strict_cast,
+)
 from corridora.functions.text import contains_ci, default_label, indicator, strip_text
 from corridora.jobs import names
 from corridora.jobs.ingest import load_stock

@@ -41,7 +41,9 @@ FROM ({LATEST_REVISIONS_SQL}) WHERE NOT withdrawn GROUP BY ALL
 """
 
 
-def stream_revised_outflow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_revised_outflow(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Follow the corrections and return the totals of the valid figures per origin and year."""
     warehouse = Warehouse(spark, root)
     feed = stream_table(spark, data_dir, "stock_revisions", REVISIONS_SCHEMA)
@@ -72,7 +74,9 @@ def stream_revision_activity(
     return warehouse.table(corrections.REVISION_ACTIVITY).read()
 
 
-def stream_score_scenarios(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_score_scenarios(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Score requests as they arrive, training the forest first if none is saved; report per day."""
     warehouse = Warehouse(spark, root)
     if warehouse.holds(names.OUTFLOW_FOREST):

@@ -22,6 +22,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Good and quarantined rows are written side by side instead of being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    "spark.checkpoint.compress": "true",
     # Recording the Python line behind every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +36,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every node can reach, as named by ``spark.checkpoint.dir``.
 
@@ -64,7 +80,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a ``with`` block."""
-    df.persist()
+    # Otherwise a cached result keeps one partition per shuffle task, however small it is.
+    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with preferring(df.sparkSession, merge_small):
+        df.persist()
     try:
         yield df
     finally:

@@ -4,11 +4,15 @@ import io
 import lzma
 import struct
 import zlib
+from collections.abc import Iterator
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from corridora.session import spread
 
 # What the standard library raises for a cut-off, corrupt, encrypted or exotic archive.
 DAMAGE = (
@@ -27,7 +31,10 @@ DAMAGE = (
 # The largest value that Spark can hold.
 MAX_MEMBER_BYTES = 2**31 - 16
 
-_MEMBER = pa.struct({"status": pa.string(), "member_name": pa.string(), "content": pa.binary()})
+_BYTES_PER_BATCH = 32 << 20
+_UNPACKED = pa.schema(
+    {"path": pa.string(), "status": pa.string(), "member_name": pa.string(), "content": pa.binary()}
+)
 
 
 def is_archive() -> Column:
@@ -39,25 +46,27 @@ def is_archive() -> Column:
 def unpack(files: DataFrame) -> DataFrame:
     """Replace each archive's content by its first member, in archive order, named ``*.csv``.
 
-    Adds ``member_name`` and a ``status`` of ``ok``, ``no_csv`` or ``unreadable``; content is null
-    unless that is ``ok``. Other files pass as they are, and their bytes never leave the JVM.
+    The result has ``path``, ``status``, ``member_name`` and ``content``. Content is null unless the
+    status is ``ok`` rather than ``no_csv``, ``unreadable`` or ``too_large``. Other files pass as
+    they are.
     """
-    extract = F.arrow_udf(_first_csv_members, "status string, member_name string, content binary")
-    content = F.col("content").cast("binary")
-    opened = files.withColumn("member", extract(F.when(is_archive(), content)))
-    is_plain = F.col("member.status").isNull()
-    return opened.withColumns(
-        {
-            "content": F.when(is_plain, content).otherwise(F.col("member.content")),
-            "status": F.coalesce("member.status", F.lit("ok")),
-            "member_name": F.col("member.member_name"),
-        }
-    ).drop("member")
+    flagged = files.select("path", F.col("content").cast("binary"), is_archive().alias("zipped"))
+    return spread(flagged).mapInArrow(_unpack_batches, from_arrow_schema(_UNPACKED))
 
 
-def _first_csv_members(archives: pa.Array) -> pa.Array:
-    members = [_first_csv_member(item.as_py()) if item.is_valid else {} for item in archives]
-    return pa.array(members, _MEMBER)
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand on output by its own size, which can be many times that of the input."""
+    rows, size = [], 0
+    for batch in batches:
+        for path, content, zipped in zip(*batch.columns):
+            data = content.as_py()
+            row = _first_csv_member(data) if zipped.as_py() else {"status": "ok", "content": data}
+            if size + len(row.get("content", b"")) > _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+                rows, size = [], 0
+            rows.append({"path": path.as_py(), **row})
+            size += len(row.get("content", b""))
+    yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
 
 
 def _first_csv_member(content: bytes) -> dict:

@@ -1,11 +1,11 @@
-"""Stock deliveries as plain or zipped CSV, with blank preambles, loose headers and any delimiter."""
+"""Stock deliveries as plain or zipped CSV, with blank preambles and loose headers."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corridora.functions.columns import ColumnLike, column, with_costly
+from corridora.functions.columns import ColumnLike, record, with_costly
 from corridora.functions.delimited import Dialect, utf8_text
 from corridora.functions.numbers import nearest_int, parse_decimal
 from corridora.functions.text import strip_text
@@ -59,7 +59,7 @@ def open_text(files: DataFrame) -> DataFrame:
 
 def open_exports(files: DataFrame) -> DataFrame:
     """Unpack the archives among ``files`` and apply :func:`open_text` to all of them."""
-    opened = open_text(unpack(spread(files.select("path", "content"))))
+    opened = open_text(unpack(files))
     return opened.withColumn("problem", F.coalesce(F.nullif("status", F.lit("ok")), "problem"))
 
 
@@ -127,21 +127,26 @@ def export_summary(files: DataFrame) -> DataFrame:
     )
     numbers = {"year": nearest_int(parse_decimal("year"))} | {m: parse_decimal(m) for m in MEASURES}
     unreadable = [
-        F.when(F.col(name).isNotNull() & number.isNull(), f"unreadable_{name}")
-        for name, number in numbers.items()
+        F.when(F.col(name).isNotNull() & F.col(f"read.{name}").isNull(), f"unreadable_{name}")
+        for name in numbers
     ]
-    return texts.where(F.coalesce("total", "problem").isNotNull()).select(
-        "path",
-        *PLACE_COLUMNS,
-        *(number.alias(name) for name, number in numbers.items()),
-        rejection(F.coalesce("problem", *unreadable), record="record"),
+    return (
+        texts.where(F.coalesce("total", "problem").isNotNull())
+        .transform(with_costly, read=record(**numbers))
+        .select(
+            "path",
+            *PLACE_COLUMNS,
+            "read.*",
+            rejection(F.coalesce("problem", *unreadable), record="record"),
+        )
     )
 
 
 def cleaned_copies(files: DataFrame) -> DataFrame:
     """Give each CSV file a ``content`` of only its header and records, and count what went.
 
-    ``status`` is ``ok``, ``no_header`` or ``unreadable``; content and counts are null unless ``ok``.
+    Content and counts are null unless ``status`` is ``ok`` rather than ``no_header`` or
+    ``unreadable``.
     """
     lines = F.concat(F.array("header_line"), "records", F.array(F.lit("")))
     results = {
@@ -164,7 +169,8 @@ def explode_records(opened: DataFrame) -> DataFrame:
     return (
         opened.select("*", F.posexplode_outer(usable).alias("index", "record"))
         .where(F.coalesce("record", "problem").isNotNull())
-        .withColumns({"record_no": F.col("index").cast("bigint") + 1, "cells": _cells("record")})
+        .withColumn("record_no", F.col("index").cast("bigint") + 1)
+        .transform(with_costly, cells=_cells("record"))
     )
 
 
@@ -174,8 +180,8 @@ def with_all_records(opened: DataFrame) -> DataFrame:
     return records.withColumn("cells", _cells("record"))
 
 
-def _cells(record: ColumnLike) -> Column:
-    return _by_delimiter(lambda dialect: dialect.cells(column(record)))
+def _cells(line: ColumnLike) -> Column:
+    return _by_delimiter(lambda dialect: dialect.cells(line))
 
 
 def _by_delimiter(expression: Callable[[Dialect], Column]) -> Column:

@@ -20,7 +20,7 @@ _BLOCK = ["path", "block"]
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str, min_bytes: int = 0) -> DataFrame:
-    """Read the matching files of more than ``min_bytes`` as ``path``, ``block``, ``line``, ``text``.
+    """Read the matching files of over ``min_bytes`` as ``path``, ``block``, ``line``, ``text``.
 
     ``line`` rises within a block. ``text`` is null where a line is not UTF-8.
     """
@@ -77,7 +77,8 @@ def _chain_effects(steps: DataFrame, scope: Sequence[str], order: str) -> DataFr
         return F.pmod(F.coalesce(reset, F.lit(start)) + flips, 2) == 1
 
     counted = steps.withColumn("flips", F.count_if(outside & ~inside).over(so_far))
-    return counted.withColumns({"if_outside": ends_inside(0), "if_inside": ends_inside(1)}).drop("flips")
+    chained = counted.withColumns({"if_outside": ends_inside(0), "if_inside": ends_inside(1)})
+    return chained.drop("flips")
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:

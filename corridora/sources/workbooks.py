@@ -118,7 +118,8 @@ def _decode_batches(
             except (*DAMAGE, SyntaxError):
                 problem = "unreadable"
             if problem:
-                decoded = [pa.RecordBatch.from_pylist([{"path": path, "problem": problem}], _DECODED)]
+                refusal = {"path": path, "problem": problem}
+                decoded = [pa.RecordBatch.from_pylist([refusal], _DECODED)]
             yield from decoded
 
 

@@ -32,3 +32,13 @@ def accepted_or_fail(rows: DataFrame) -> DataFrame:
     """Keep the good rows, but fail the job that computes them if there is a bad one."""
     message = F.concat(F.lit("Refused input: "), F.to_json(REJECTION))
     return rows.where(F.assert_true(F.col(REJECTION).isNull(), message).isNull()).drop(REJECTION)
+
+
+def count_rejections(rows: DataFrame) -> DataFrame:
+    """Count a reader's bad rows and their files per reason, with the first such ``path``."""
+    reasons = rejected(rows).groupBy("reason")
+    return reasons.agg(
+        F.count("*").alias("rejection_count"),
+        F.count_distinct("path").alias("file_count"),
+        F.min("path").alias("first_path"),
+    )

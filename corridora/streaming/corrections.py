@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from corridora.jobs.revisions import apply_revisions
+from corridora.operators.joins import matching
 from corridora.operators.quality import has_full_key
 from corridora.operators.revisions import daily_activity, revised_outflow
 from corridora.session import cached
@@ -33,7 +34,7 @@ def follow_revised_outflow(
         figures = warehouse.table(REVISED_FIGURES)
         apply_revisions(batch, figures, warehouse.table(UNKEYED_REVISIONS))
         touched = batch.where(has_full_key()).select(*keys).distinct()
-        totals = revised_outflow(figures.read().join(touched, keys, "left_semi"))
+        totals = revised_outflow(matching(figures.read(), touched, keys))
         warehouse.table(REVISED_OUTFLOW).upsert(totals, keys, replacing=touched)
 
     return start(revisions, warehouse, "revised_outflow", store, every)
@@ -42,7 +43,7 @@ def follow_revised_outflow(
 def follow_revision_activity(
     revisions: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep volume, withdrawals and lateness per day of publication; late arrivals update old days."""
+    """Keep volume, withdrawals and lateness per day of publication, updating old days too."""
 
     def store(changed_days: DataFrame, _: str) -> None:
         with cached(changed_days) as days:

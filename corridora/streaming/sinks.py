@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corridora.session import preferring
 from corridora.storage.table import Table
 from corridora.storage.warehouse import Warehouse
 
+# No row may be dropped for lateness, so the ids seen are kept for good: more than a heap can hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -23,13 +32,14 @@ def start(
     has arrived and stops. Its progress is kept in the warehouse under ``name``.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{name}-{number}"))
         .outputMode("update")
         .option("checkpointLocation", warehouse.folder(f"checkpoints.{name}"))
         .trigger(**trigger)
-        .start()
     )
+    with preferring(stream.sparkSession, _STATE_ON_DISK):
+        return writer.start()
 
 
 def add_to_totals(totals: Table, sums: DataFrame, keys: Sequence[str], label: str) -> DataFrame:

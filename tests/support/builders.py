@@ -62,7 +62,9 @@ def raw_workbook(sheet_data: str, strings: str = "", sheet: str = "Table 1") ->
                 f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{sheets}</sheets></workbook>'
             ),
             "xl/_rels/workbook.xml.rels": links(
-                ("worksheet", "notes.xml"), ("worksheet", "/xl/data.xml"), ("sharedStrings", "s.xml")
+                ("worksheet", "notes.xml"),
+                ("worksheet", "/xl/data.xml"),
+                ("sharedStrings", "s.xml"),
             ),
             "xl/notes.xml": f'<worksheet xmlns="{_MAIN}"><sheetData/></worksheet>',
             "xl/data.xml": (

@@ -30,7 +30,8 @@ def assert_rows(actual, expected, ordered: bool = False) -> None:
         for side in (actual, expected)
     )
     if not ordered:
-        doubles = {i for row in actual + expected for i, v in enumerate(row) if isinstance(v, float)}
+        cells = (cell for row in actual + expected for cell in enumerate(row))
+        doubles = {index for index, value in cells if isinstance(value, float)}
         actual, expected = (
             sorted(side, key=lambda row: _sort_key(row, doubles)) for side in (actual, expected)
         )

@@ -55,7 +55,7 @@ def census_file(path: str, text: str):
     """Return the header and the fitting records of a usable census file, else ``None``."""
     if not path.endswith(".csv") or posixpath.basename(path).startswith("migration_"):
         return None
-    records, left_open = split_text(text.removeprefix("﻿"), skip_spaces=True)
+    records, left_open = split_text(text.removeprefix("\ufeff"), skip_spaces=True)
     records = [cells for raw, cells in records if raw.strip()]
     if left_open or not records:
         return None
@@ -139,7 +139,8 @@ def sheet(content: bytes) -> dict[tuple[int, int], str]:
         return minidom.parseString(parts.read(part)).getElementsByTagName(tag)
 
     def text(element, tag):
-        return "".join(n.data for found in element.getElementsByTagName(tag) for n in found.childNodes)
+        found = element.getElementsByTagName(tag)
+        return "".join(node.data for parent in found for node in parent.childNodes)
 
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): "xl/" + link.getAttribute("Target") for link in links}
@@ -160,7 +161,8 @@ def stock_rows(files: list[dict]) -> list[dict]:
     for cells in (sheet(file["content"]) for file in files):
         if not any(column > 30 for _, column in cells):
             continue
-        for row in {row for row, _ in cells if row >= 12 and (row, 2) in cells and (row, 6) in cells}:
+        named = {row for row, _ in cells if (row, 2) in cells and (row, 6) in cells}
+        for row in named - set(range(12)):
             for offset, year in enumerate(SNAPSHOT_YEARS):
                 rows.append(
                     {

@@ -17,7 +17,9 @@ from tests.support.compare import assert_matches_sql, assert_rows, table
 
 # Made-up files, several of them damaged on purpose.
 ODD_FILES = {
-    "2000 01/a.csv": '﻿\n country, coub ,number\r\nUSA, "B,""R""\r\nA",10 \r\n \t\r\nPRT,,NA\r\n',
+    "2000 01/a.csv": (
+        '\ufeff\n country, coub ,number\r\nUSA, "B,""R""\r\nA",10 \r\n \t\r\nPRT,,NA\r\n'
+    ),
     "x/y/a+b/b.csv": "number,Sex,sex,number,remark\n1,F,M,2,hello\n3\n4,a,b,c,d,e\n",
     "2010/header only.csv": "number,country",
     "2010/blank.csv": "\n  \n",
@@ -29,7 +31,8 @@ ODD_FILES = {
 
 
 def test_samples_load_as_the_plain_reader_reads_them(spark, data_dir, loaded_dir):
-    assert_matches_sql(loading.ingest_census_tree(spark, data_dir), loaded_dir, "FROM census_records")
+    census = loading.ingest_census_tree(spark, data_dir)
+    assert_matches_sql(census, loaded_dir, "FROM census_records")
 
 
 @pytest.mark.parametrize("source", ["table", "folder", "blocks"])
@@ -88,7 +91,7 @@ def test_there_must_be_a_file_with_a_column(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_period_csvs(spark, tmp_path)
     with pytest.raises(ValueError, match="column"):
-        read_census(file_table(spark, {"2020/a.csv": "", "2020/b.csv": "﻿ \n"}))
+        read_census(file_table(spark, {"2020/a.csv": "", "2020/b.csv": "\ufeff \n"}))
 
 
 def test_lineage_of_a_file_scan_is_not_url_encoded(spark, tmp_path):

@@ -48,7 +48,8 @@ def test_sample_types(spark, data_dir, deliveries):
     for path, header, records in plain_readers.export_tables(deliveries):
         for index, name in enumerate(header):
             values = [cells[index] for cells in records if cells[index]]
-            expected.append((path, index + 1, name, plain_readers.narrowest_type(values), len(values)))
+            kind = plain_readers.narrowest_type(values)
+            expected.append((path, index + 1, name, kind, len(values)))
     assert_rows(exports.infer_export_types(spark, data_dir), expected)
 
 
@@ -101,7 +102,7 @@ def test_header_delimiter_and_member_are_found_per_file(spark):
     zipped = archive({"r.txt": "read me", "B.CSV": "b\n1", "a.csv": "a\n2"})
     # The damage to the last four files is made up for the test.
     files = {
-        "semi": '﻿\r\n , \r\n a ;"b,c";d\r\n1;" x;\ny"\r\n\r\n;;\r\n \r\n1;2;3;4',
+        "semi": '\ufeff\r\n ,\u00a0\r\n a ;"b,c";d\r\n1;" x;\ny"\r\n\r\n;;\r\n \r\n1;2;3;4',
         "tie": "a;b,c\n1;2,3\n",
         "zipped.csv": zipped,
         "blank": ",,\n \n,",
@@ -174,7 +175,8 @@ def test_summary_quarantines_files_and_records(spark, warehouse):
     }
     summary = jobs.summarize_exports(file_table(spark, files), warehouse)
     assert_rows(
-        summary.select("year", "total", "male", "female"), [(2021, 5, None, 2), (None, 10, None, None)]
+        summary.select("year", "total", "male", "female"),
+        [(2021, 5, None, 2), (None, 10, None, None)],
     )
     assert_rows(
         warehouse.table(names.EXPORT_SUMMARY).quarantined().select("reason", "record"),
@@ -189,7 +191,11 @@ def test_summary_quarantines_files_and_records(spark, warehouse):
 def test_members_are_extracted_byte_for_byte_and_replace_earlier_extracts(spark, warehouse):
     data = b"\xef\xbb\xbfa,b\r\n\xff\x00"
     jobs.extract_archives(file_table(spark, {"old.zip": archive({"a.csv": "old"})}), warehouse)
-    files = {"../../up.zip": archive({"../x.csv": data}), "e.zip": archive({"e.csv": b""}), "p": "a"}
+    files = {
+        "../../up.zip": archive({"../x.csv": data}),
+        "e.zip": archive({"e.csv": b""}),
+        "plain.csv": "a",
+    }
     copies = stored(jobs.extract_archives(file_table(spark, files), warehouse))
     assert {path: copy.read_bytes() for path, copy in copies.items()} == {
         "../../up.zip": data,
@@ -208,7 +214,7 @@ def test_only_changed_files_are_cleaned_again(spark, warehouse):
     report = jobs.clean_exports(changed, warehouse)
     assert_rows(
         report.drop("modified_at", "stored_at"),
-        [("kept", "ok", 2, 2, 2), ("new", "ok", 0, 0, 2), ("latin", "unreadable", None, None, None)],
+        [("kept", "ok", 2, 2, 2), ("new", "ok", 0, 0, 2), ("latin", "unreadable", *[None] * 3)],
     )
     second = stored(report)
     assert second["kept"] == first["kept"]
@@ -234,7 +240,8 @@ def test_csv_files_become_one_typed_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "files, reason", [({"a.zip": archive({"r.txt": "x"})}, "no_csv"), ({"a.csv": ",\n"}, "no_header")]
+    "files, reason",
+    [({"a.zip": archive({"r.txt": "x"})}, "no_csv"), ({"a.csv": ",\n"}, "no_header")],
 )
 def test_a_strict_scan_fails_on_a_file_that_cannot_be_opened(spark, tmp_path, files, reason):
     root = write_tree(tmp_path, files | {"good.csv": "a\n1"})

@@ -45,7 +45,9 @@ def test_strict_cast_rounds_ints_and_types_absent_columns(spark):
     assert spark.range(1).select(numbers.strict_cast(None, "double")).dtypes[0][1] == "double"
 
 
-@pytest.mark.parametrize("value, data_type", [("2020/21", "int"), ("3e9", "int"), ("NaN", "double")])
+@pytest.mark.parametrize(
+    "value, data_type", [("2020/21", "int"), ("3e9", "int"), ("NaN", "double")]
+)
 def test_strict_cast_fails_even_without_ansi_mode(spark, configure, value, data_type):
     configure("spark.sql.ansi.enabled", "false")
     with pytest.raises(PySparkException, match=f"Cannot read '{value}'"):
@@ -59,7 +61,7 @@ def test_ratios_and_differences_are_null_without_a_total(spark):
 
 
 def test_strip_text_removes_unicode_white_space_at_the_ends_only(spark):
-    cases = {"\t a  b  \n": "a  b", "  ": "", "a\n\nb": "a\n\nb", None: None}
+    cases = {"\t a  b\u00a0\u2003\n": "a  b", "  ": "", "a\n\nb": "a\n\nb", None: None}
     check(spark, text.strip_text("x"), cases)
 
 
@@ -101,7 +103,8 @@ def test_utf8_text(spark):
 @given(st.lists(st.text('a ,;\t""\r\n\n', max_size=14), min_size=200, max_size=200))
 def test_dialect_agrees_with_reading_character_by_character(spark, dialect, texts):
     records = dialect.records("x")
-    left_open = F.coalesce(dialect.has_open_quote(F.try_element_at(records, F.lit(-1))), F.lit(False))
+    last = F.try_element_at(records, F.lit(-1))
+    left_open = F.coalesce(dialect.has_open_quote(last), F.lit(False))
     results = apply(spark, F.struct(records, F.transform(records, dialect.cells), left_open), texts)
     for source, (raw, cells, is_open) in zip(texts, results):
         expected = plain_readers.split_text(source, dialect.delimiter, dialect.skip_leading_spaces)

@@ -11,10 +11,20 @@ from corridora.jobs.revisions import merge_revisions, store_stock, write_history
 from corridora.operators.revisions import live_figures
 from corridora.plans import loading
 from tests.support import plain_readers
-from tests.support.builders import START, file_table, revision, revision_rows, stopped_before_publishing
+from tests.support.builders import (
+    START,
+    file_table,
+    revision,
+    revision_rows,
+    stopped_before_publishing,
+)
 from tests.support.compare import assert_rows, table
 
-EARLY = [revision(1, "a", 10.0, day=1), revision(2, "b", 20.0, day=1), revision(7, None, 1.0, day=1)]
+EARLY = [
+    revision(1, "a", 10.0, day=1),
+    revision(2, "b", 20.0, day=1),
+    revision(7, None, 1.0, day=1),
+]
 LATE = [
     revision(4, "a", None, day=2),
     revision(3, "a", 12.0, day=2),
@@ -65,7 +75,8 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, stocked):
     with stopped_before_publishing(names.REVISED_STOCK):
         merge_revisions(feed, stocked)
     assert live_figures(stocked.table(names.REVISED_STOCK).read()).where("total = 1").count() == 6
-    assert_rows(merge_revisions(feed, stocked).select("destination_code", "total", "revision_id"), MERGED)
+    merged = merge_revisions(feed, stocked)
+    assert_rows(merged.select("destination_code", "total", "revision_id"), MERGED)
 
 
 def test_history_has_no_gaps_and_only_live_last_versions_are_current(spark, warehouse):
@@ -115,6 +126,7 @@ def test_sample_deliveries(spark, data_dir):
     expected = []
     for delivery, files in versions.items():
         winner = max(files, key=lambda file: (file["modified_at"], file["path"]))
-        counts = [plain_readers.number(row["number"]) for row in plain_readers.census_rows([winner])]
-        expected.append((*delivery, winner["path"], len(files), len(counts), plain_readers.total(counts)))
+        records = plain_readers.census_rows([winner])
+        total = plain_readers.total(plain_readers.number(row["number"]) for row in records)
+        expected.append((*delivery, winner["path"], len(files), len(records), total))
     assert_rows(loading.upsert_census_deliveries(spark, data_dir), expected)

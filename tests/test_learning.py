@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -145,12 +146,16 @@ def test_the_grid_answers_every_input_and_fits_the_cohorts(spark, data_dir, coho
     grid = learning.score_scenario_grid(spark, data_dir).toPandas()
     assert len(grid) == 30_603
     assert grid["predicted_total"].between(cohorts[LABEL].min(), cohorts[LABEL].max()).all()
-    percents = {f"{sex}_percent": (cohorts[f"{sex}_ratio"] * 100).round() for sex in ("male", "female")}
+    percents = {
+        f"{sex}_percent": (cohorts[f"{sex}_ratio"] * 100).round() for sex in ("male", "female")
+    }
     found = cohorts.assign(**percents).merge(grid, validate="m:1")
     assert rmse(found["predicted_total"] - found[LABEL]) <= 0.75 * found[LABEL].std()
 
 
-def test_streamed_requests_equal_one_batch_despite_a_stop(spark, trained, model, rough_dir, tmp_path):
+def test_streamed_requests_equal_one_batch_despite_a_stop(
+    spark, trained, model, rough_dir, tmp_path
+):
     warehouse, requests = trained[0], read_table(spark, rough_dir, "scenario_requests")
     inbox = f"{tmp_path}/scenario_requests.parquet"
     requests.where("request_id > 80").write.parquet(inbox)
@@ -160,7 +165,8 @@ def test_streamed_requests_equal_one_batch_despite_a_stop(spark, trained, model,
         streams.stream_score_scenarios(spark, tmp_path, warehouse.root)
     streamed = streams.stream_score_scenarios(spark, tmp_path, warehouse.root)
     scored = score_scenarios(model, requests.distinct())
-    days = scored.where(F.col(GROUP).isin(*EDUCATION_GROUPS)).groupBy(F.to_date("requested_at"), GROUP)
+    known = scored.where(F.col(GROUP).isin(*EDUCATION_GROUPS))
+    days = known.groupBy(F.to_date("requested_at"), GROUP)
     assert_rows(streamed, days.agg(F.count("*"), F.count("prediction"), F.avg("prediction")))
     stored = warehouse.table(request_stream.PREDICTIONS)
     assert_rows(stored.read(), scored.where("status = 'ok'").drop("status"))
@@ -194,8 +200,9 @@ def test_backtest_beats_the_mean_of_the_earlier_years(spark, data_dir, cohorts,
     report = learning.evaluate_outflow_forest(spark, data_dir, warehouse.root).toPandas()
     usable = cohorts.dropna(subset=["year", *RATIOS])
     earlier, latest = (part for _, part in usable.groupby(usable["year"] == usable["year"].max()))
-    squares = {name: (report[name] ** 2 * report["test_rows"]).sum() for name in ("rmse", "baseline_rmse")}
-    assert squares["baseline_rmse"] == pytest.approx(((latest[LABEL] - earlier[LABEL].mean()) ** 2).sum())
+    squares = (report[["rmse", "baseline_rmse"]] ** 2).mul(report["test_rows"], axis=0).sum()
+    deviations = latest[LABEL] - earlier[LABEL].mean()
+    assert squares["baseline_rmse"] == pytest.approx((deviations**2).sum())
     assert squares["rmse"] < squares["baseline_rmse"]
     assert report["mae"].between(report["bias"].abs(), report["rmse"]).all()
     assert warehouse.table(names.BACKTEST).read().count() == len(latest)
@@ -210,7 +217,7 @@ def test_one_year_alone_cannot_be_backtested(rough_cohorts, warehouse):
 
 def test_tuning_saves_the_setting_with_the_lowest_error(spark, tiny_dir, warehouse):
     report = learning.tune_outflow_forest(spark, tiny_dir, warehouse.root).collect()
-    assert {row[:2] for row in report} == {(depth, leaf) for depth in (4, 8, 12) for leaf in (1, 20)}
+    assert {row[:2] for row in report} == set(product((4, 8, 12), (1, 20)))
     (best,) = (row for row in report if row.is_best)
     assert best == min(report, key=lambda row: (row.cv_rmse, row.max_depth, -row.min_leaf_rows))
     assert best.cv_rmse <= 0.75 * best.label_stddev
@@ -220,11 +227,12 @@ def test_tuning_saves_the_setting_with_the_lowest_error(spark, tiny_dir, warehou
 
 def test_binned_trees_make_the_splits_that_trying_them_all_finds():
     chance = np.random.default_rng(5)
-    bins, labels, weights = chance.integers(0, 32, (80, 3)), chance.random(80), chance.integers(1, 4, 80)
+    bins, labels = chance.integers(0, 32, (80, 3)), chance.random(80)
+    weights = chance.integers(1, 4, 80)
 
     def fitted(members, depth):
         mean = np.average(labels[members], weights=weights[members])
-        sides = [bins[:, feature] <= edge for feature in range(3) for edge in range(32)] if depth else []
+        sides = [column <= edge for column, edge in product(bins.T, range(32))] if depth else []
         splits = [(members & side, members & ~side) for side in sides]
         allowed = [parts for parts in splits if min(weights[part].sum() for part in parts) >= 4]
         if not allowed:
@@ -241,7 +249,8 @@ def test_each_origins_forest_beats_that_origins_mean(spark, data_dir, cohorts, w
     usable = cohorts.dropna(subset=["origin", "year", *RATIOS])
     earlier, latest = (part for _, part in usable.groupby(usable["year"] == usable["year"].max()))
     known = earlier.groupby("origin")[LABEL].describe().query("count >= 10")
-    assert sorted(predicted["cohort_id"]) == sorted(latest.join(known, "origin", "inner")["cohort_id"])
+    expected = latest.join(known, "origin", "inner")
+    assert sorted(predicted["cohort_id"]) == sorted(expected["cohort_id"])
     both = predicted.join(known, "origin")
     assert (both["train_rows"] == both["count"]).all()
     assert both["prediction"].between(both["min"], both["max"]).all()
@@ -272,7 +281,8 @@ def test_the_forecast_beats_repeating_the_previous_total(spark, data_dir):
         QUALIFY year = max(year) OVER () AND previous IS NOT NULL
     """
     assert_rows(result.drop("forecast"), run_sql(data_dir, series).fetchall())
-    errors = [F.avg(F.abs(F.col(guess) - F.col("actual_total"))) for guess in ("forecast", "previous_total")]
+    guesses = (F.col("forecast"), F.col("previous_total"))
+    errors = [F.avg(F.abs(guess - F.col("actual_total"))) for guess in guesses]
     learned, naive = result.agg(*errors).first()
     assert learned < naive
 

@@ -51,7 +51,8 @@ def test_stock_features_are_null_without_a_total(stock):
 def test_yearly_ratios_are_ratios_of_sums(stock):
     expected = [(2020, 160, 88, 64, 0.55, 0.4), (2024, 200, 90, 110, 0.45, 0.55)]
     assert_rows(marts.outflow_by_year(stage_stock(stock)), expected, ordered=True)
-    assert_rows(marts.outflow_by_year(stage_stock(stock), "PERU"), [(2020, 500, 200, 300, 0.4, 0.6)])
+    from_peru = marts.outflow_by_year(stage_stock(stock), "PERU")
+    assert_rows(from_peru, [(2020, 500, 200, 300, 0.4, 0.6)])
 
 
 def test_a_destination_without_a_total_comes_last_in_its_year(stock):
@@ -142,8 +143,9 @@ def test_half_of_an_origin_may_be_reached_among_equal_or_close_destinations(spar
 
 
 def test_validation_lists_every_broken_rule_and_loses_no_row(spark):
-    figures = [("a", "same", 2020, 2)] * 2 + [("a", "other", 2020, total) for total in (2, -1, None)]
-    stock = figure_rows(spark, [*figures, ("a", None, 2020, 2)]).selectExpr("*", "1 male", "1 female")
+    figures = [("a", "other", 2020, total) for total in (2, -1, None)]
+    figures += [("a", "same", 2020, 2), ("a", "same", 2020, 2), ("a", None, 2020, 2)]
+    stock = figure_rows(spark, figures).selectExpr("*", "1 male", "1 female")
     checked = validate_stock(stock)
     assert accepted(checked).count() == 2
     assert sorted(row.reason for row in rejected(checked).collect()) == [

@@ -45,6 +45,7 @@ def test_report_files_keep_the_order_and_share_out_identical_rows(spark, tiny_di
     copies = stock.withColumns({name: F.lit(value) for name, value in alike.items()})
     count = publish_sorted(stock.union(copies), warehouse).count()
     folder = f"{warehouse.folder(names.SORTED_REPORT)}/write_id=*"
-    stored = spark.read.parquet(folder).select("_metadata.file_name", "_metadata.row_index", "position")
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    stored = spark.read.parquet(folder).select(*place, "position")
     assert [row.position for row in sorted(stored.collect())] == list(range(1, count + 1))
     assert stored.groupBy("file_name").count().agg(F.max("count")).first()[0] < count / 4

@@ -33,7 +33,8 @@ def test_strip_headers_keeps_case(spark):
 
 
 def test_bind_by_position_ignores_headers_and_later_columns(spark):
-    sheet = spark.createDataFrame([("a", "1", "2", "x", "f")]).toDF("", "2020", "2020", "id", "file")
+    header = ["", "2020", "2020", "id", "file"]
+    sheet = spark.createDataFrame([("a", "1", "2", "x", "f")]).toDF(*header)
     bound = reshape.bind_by_position(sheet, ["id"], ["m", "f"], [2020], carry=["file"])
     assert bound.first().asDict() == {"id": "a", "m_2020": "1", "f_2020": "2", "file": "f"}
     with pytest.raises(ValueError, match="31 columns"):

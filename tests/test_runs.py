@@ -13,7 +13,14 @@ from corridora.plans import loading, models, summaries
 from corridora.sources.census_tree import scan_period_csvs
 from corridora.sources.inputs import scan_stock
 from corridora.sources.tables import read_table
-from tests.support.builders import archive, sheet_row, stopped_before_publishing, workbook, write_tree
+from tests.support.builders import (
+    archive,
+    file_table,
+    sheet_row,
+    stopped_before_publishing,
+    workbook,
+    write_tree,
+)
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 
 RELATIONS = {
@@ -49,7 +56,8 @@ def command(warehouse, capsys):
     def run(*arguments, status=0):
         assert cli.main([*arguments, "--warehouse", warehouse.root]) == status
         lines = capsys.readouterr().out.splitlines()
-        return [[cell.strip() for cell in line.split("|")[1:-1]] for line in lines if "|" in line][1:]
+        shown = [line.split("|")[1:-1] for line in lines if "|" in line]
+        return [[cell.strip() for cell in cells] for cells in shown[1:]]
 
     return run
 
@@ -79,6 +87,26 @@ def test_full_refresh_of_the_samples(spark, data_dir, loaded_dir):
     assert_rows(loading.full_refresh(spark, data_dir), expected)
 
 
+def test_refused_input_is_counted_per_source_and_reason(spark, tmp_path):
+    # All of these files are made up and faulty on purpose.
+    packed = {
+        "census_files": {"1/a.csv": "sex\n1,2\n3,4\nok", "1/b.csv": "sex\n1,2", "1/c.csv": ""},
+        "stock_workbooks": {"cut": b"PK", "good": workbook({12: sheet_row()})},
+        "stock_exports": {"d.csv": "origin,destination,year,total\na,b,2020,.."},
+    }
+    for name, files in packed.items():
+        file_table(spark, files).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(
+        loading.refused_input(spark, tmp_path),
+        [
+            ("census_files", "too_many_cells", 3, 2, "1/a.csv"),
+            ("census_files", "no_header", 1, 1, "1/c.csv"),
+            ("stock_workbooks", "unreadable", 1, 1, "cut"),
+            ("stock_exports", "unreadable_total", 1, 1, "d.csv"),
+        ],
+    )
+
+
 def test_nothing_of_an_earlier_load_survives_even_a_stopped_ingest(sources, warehouse):
     run_all(*sources, warehouse)
     with stopped_before_publishing(names.STOCK):
@@ -97,10 +125,14 @@ def test_a_stopped_refresh_builds_on_nothing_unfinished_and_resumes(sources, war
     assert [built[name].count() for name in RELATIONS] == [6, 8, 8, 6, 8, 6, 8, 6, 8, 8, 8, 3]
 
 
-def test_models_after_a_failed_one_are_skipped_and_a_rerun_completes_them(spark, tiny_dir, warehouse):
+def test_models_after_a_failed_one_are_skipped_and_a_rerun_completes_them(
+    spark, tiny_dir, warehouse
+):
     tables = [read_table(spark, tiny_dir, name) for name in ("stock_rows", "census_records")]
     broken = [
-        replace(model, transform=lambda df: df.select("absent")) if model.name == "stage_stock" else model
+        replace(model, transform=lambda df: df.select("absent"))
+        if model.name == "stage_stock"
+        else model
         for model in MODELS
     ]
     with pytest.raises(ExceptionGroup, match="stage_stock, mart_stock_features") as raised:
@@ -115,7 +147,8 @@ def test_models_after_a_failed_one_are_skipped_and_a_rerun_completes_them(spark,
 def test_command_line_from_files_to_a_prediction(command, folder):
     assert command("--data", folder, "--limit", "1") == [["Portugal", "Brazil", "2024", "7.0"]]
     assert command("outflow") == [["Portugal", "620", "28.0", "92.0", "156.0"]]
-    assert command("outflow", "--year", "1995") == [["Portugal", "620", "1.0", "9.0", "17.0", "1995"]]
+    in_1995 = command("outflow", "--year", "1995")
+    assert in_1995 == [["Portugal", "620", "1.0", "9.0", "17.0", "1995"]]
     assert len(command("year-summary")) == 6
     assert {row[-1] for row in command("test")} == {"true"}
     assert command("models", "--sql", "SELECT count(*) FROM mart_education_features") == [["3"]]
@@ -133,7 +166,7 @@ def test_command_line_loads_stock_from_a_zipped_csv(command, folder, tmp_path):
     write_tree(tmp_path, {"stock.zip": archive({"stock.csv": long})})
     report = command("ingest", "--data", folder, "--stock", str(tmp_path / "stock.zip"))
     assert report[-1] == ["stock", "2020", "1", "1"]
-    assert command("transform") == [["Peru", "NULL", "Brazil", "NULL", "2020", "5.0", "NULL", "NULL"]]
+    assert command("transform") == ["Peru NULL Brazil NULL 2020 5.0 NULL NULL".split()]
 
 
 def test_command_line_on_packed_tables(spark, command, tiny_dir, tmp_path):

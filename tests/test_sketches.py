@@ -15,7 +15,8 @@ def test_distinct_destinations_are_close_to_the_exact_counts(spark, data_dir):
         WHERE {HAS_FULL_KEY} AND total > 0 GROUP BY origin_code, ROLLUP (year)
     """
     expected = {row[:3]: row[3] for row in run_sql(data_dir, exact).fetchall()}
-    found = {row[:3]: row[3] for row in rows(corridors.approx_distinct_destinations(spark, data_dir))}
+    estimates = corridors.approx_distinct_destinations(spark, data_dir)
+    found = {row[:3]: row[3] for row in rows(estimates)}
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 
 
@@ -41,7 +42,11 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(spark, rough_dir):
 
 def test_sketches_hold_their_error_on_one_large_group(spark):
     stock = spark.range(1, 200_001).selectExpr(
-        "'76' origin_code", "string(id) destination_code", "2020 year", "double(id) total", "'B' data_type"
+        "'76' AS origin_code",
+        "string(id) AS destination_code",
+        "2020 AS year",
+        "double(id) AS total",
+        "'B' AS data_type",
     )
     assert distinct_destinations(stock).first()[-1] == pytest.approx(200_000, rel=0.05)
     assert size_quantiles(stock).first()[-3:] == pytest.approx((100_000, 180_000, 198_000), abs=201)

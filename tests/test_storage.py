@@ -61,6 +61,16 @@ def test_upsert_updates_inserts_deletes_and_spares_other_files(warehouse, pairs)
     assert set(untouched) < set(table.read().inputFiles())
 
 
+def test_only_files_outside_the_current_table_are_listed_as_unused(warehouse, pairs):
+    table = warehouse.table("test.pairs")
+    replaced = table.replace(pairs((1, "a"))).inputFiles()
+    table.replace(pairs((2, "b")))
+    rewritten = table.append(pairs((3, "c"))).inputFiles()
+    table.upsert(pairs((3, "d")), ["key"])
+    unused = [row.path for row in table.unused_files().collect()]
+    assert {Path(path).name for path in unused} == {Path(p).name for p in replaced + rewritten}
+
+
 def test_rejected_rows_are_filed_apart(warehouse, pairs):
     table = warehouse.table("test.pairs")
     marked = pairs((1, "a"), (-1, "b")).select("*", rejection(F.when(F.col("key") < 0, "negative")))
@@ -97,7 +107,7 @@ def test_files_cannot_leave_their_folder(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-_CELLS = st.none() | st.text('aé ,"\\#\t\r\n﻿', max_size=5)
+_CELLS = st.none() | st.text('aé ,"\\#\t\r\n\ufeff', max_size=5)
 
 
 @given(st.lists(st.tuples(_CELLS, _CELLS, st.none() | st.floats(-1e300, 1e300)), min_size=150))

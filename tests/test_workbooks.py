@@ -12,7 +12,14 @@ from corridora.sources.workbooks import (
 )
 from corridora.storage.quarantine import accepted
 from tests.support import plain_readers
-from tests.support.builders import archive, file_table, raw_workbook, sheet_row, workbook, write_tree
+from tests.support.builders import (
+    archive,
+    file_table,
+    raw_workbook,
+    sheet_row,
+    workbook,
+    write_tree,
+)
 from tests.support.compare import assert_matches_sql, assert_rows, table
 
 
@@ -21,7 +28,8 @@ def long_rows(spark, rows, **options):
 
 
 def test_samples_load_as_the_plain_reader_reads_them(spark, data_dir, loaded_dir):
-    assert_matches_sql(loading.ingest_stock_workbooks(spark, data_dir), loaded_dir, "FROM stock_rows")
+    stock = loading.ingest_stock_workbooks(spark, data_dir)
+    assert_matches_sql(stock, loaded_dir, "FROM stock_rows")
 
 
 def test_sample_cells_match_the_plain_reader(spark, data_dir):
@@ -51,7 +59,7 @@ def test_names_are_required_before_they_are_stripped(spark):
         12: sheet_row(None),
         13: sheet_row(origin=""),
         14: sheet_row("  "),
-        20: sheet_row("\tPeru ", measures=[]),
+        20: sheet_row("\tPeru\u00a0", measures=[]),
         21: ["Footnote"],
     }
     assert_rows(long_rows(spark, rows).groupBy("destination").count(), [("", 8), ("Peru", 8)])
