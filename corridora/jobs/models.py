@@ -96,6 +96,24 @@ def build_models(
     return {model.name: ready[model.name] for model in models}
 
 
+def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Let SQL in a new session query the summaries and models as last built, writing nothing.
+
+    What has not been built, or rests on something that has not, is left out.
+    """
+    ready = {}
+    for table in (names.STOCK, names.CENSUS, names.STOCK_SUMMARY, names.CENSUS_SUMMARY):
+        if warehouse.holds(table):
+            view = table.partition(".")[2]
+            ready[view] = warehouse.source_view(table, view)
+    for model in MODELS:
+        if model.materialization == "view" and model.source in ready:
+            ready[model.name] = model.build(ready[model.source], warehouse)
+        elif warehouse.holds(names.mart(model.name)):
+            ready[model.name] = warehouse.source_view(names.mart(model.name), model.name)
+    return ready
+
+
 def check_models(stock: DataFrame, census: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """Run all data tests on both tables as staged. A failed test is a row, not an error."""
     return check_stock(stage_stock(stock), places).union(check_census(stage_census(census)))

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 
 from corridora.jobs import names
+from corridora.operators.joins import matching
+from corridora.operators.reshape import require_not_null
 from corridora.operators.revisions import (
     as_unrevised,
     latest_revisions,
     live_figures,
-    newer_revisions,
     revision_history,
     unkeyed_revisions,
 )
 from corridora.schemas import FIGURE
-from corridora.session import cached, concurrently
+from corridora.session import cached
 from corridora.storage.table import Table
 from corridora.storage.warehouse import Warehouse
 
@@ -23,34 +24,26 @@ def store_stock(stock: DataFrame, warehouse: Warehouse) -> None:
 
 
 def merge_revisions(revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply corrections to the revised stock table and return its live rows."""
-    table = warehouse.table(names.REVISED_STOCK)
-    apply_revisions(revisions, table, warehouse.table(names.UNKEYED_REVISIONS))
-    return live_figures(table.read())
-
-
-def apply_revisions(revisions: DataFrame, table: Table, quarantine: Table) -> None:
-    """Let each figure's latest revision replace its rows, unless a later one already has.
+    """Apply corrections to the revised stock table and return its live rows.
 
-    Repeating a batch or reordering batches changes nothing. Only files with a revised figure are
-    written again.
+    The rows of a corrected figure give way to its latest revision, whether new or already stored,
+    so repeating or reordering batches changes nothing. Only files with such a figure are rewritten.
     """
-
-    def merge() -> None:
-        if not table.exists():
-            table.replace(latest_revisions(revisions))
-            return
-        with cached(newer_revisions(revisions, table.read())) as changes:
-            table.upsert(changes, FIGURE)
-
-    concurrently(table.spark, [merge, lambda: _set_aside(revisions, quarantine)])
+    set_aside_unkeyed(revisions, warehouse.table(names.UNKEYED_REVISIONS))
+    table = warehouse.table(names.REVISED_STOCK)
+    with cached(latest_revisions(revisions)) as offered:
+        if offered.count():
+            applied = matching(require_not_null(table.read(), ["revision_id"]), offered, FIGURE)
+            table.upsert(latest_revisions(applied.union(offered)), FIGURE, replacing=offered)
+    return live_figures(table.read())
 
 
 def write_history(revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the table of all versions of the revised figures."""
-    _set_aside(revisions, warehouse.table(names.UNKEYED_REVISIONS))
+    set_aside_unkeyed(revisions, warehouse.table(names.UNKEYED_REVISIONS))
     return warehouse.table(names.REVISION_HISTORY).replace(revision_history(revisions))
 
 
-def _set_aside(revisions: DataFrame, quarantine: Table) -> None:
+def set_aside_unkeyed(revisions: DataFrame, quarantine: Table) -> None:
+    """Keep each revision that names no figure once, however often it is delivered."""
     quarantine.upsert(unkeyed_revisions(revisions), ["revision_id"])

@@ -21,34 +21,20 @@ def grow(
 ) -> pd.DataFrame:
     """Grow all trees level by level. Each cell has a tree, and in ``bins`` a bin per feature."""
     node = np.unique(tree, return_inverse=True)[1]
-    levels, numbered = [], 0
-    for depth in range(max_depth + 1):
-        if not len(node):
-            break
-        left_weight, left_sum = _cumulate(node, bins, weight), _cumulate(node, bins, label_sum)
-        all_weight, all_sum = left_weight[:, :, -1:], left_sum[:, :, -1:]
-        right_weight = all_weight - left_weight
-        allowed = np.minimum(left_weight, right_weight) >= min_leaf_rows
-        excess = left_sum * all_weight - all_sum * left_weight
-        gain = allowed * excess**2 / np.maximum(left_weight * right_weight, 1)
-        gain = gain.reshape(len(gain), -1)
-        feature, threshold = np.divmod(gain.argmax(axis=1), BINS)
-        splits = (gain.max(axis=1) > 0) & (depth < max_depth)
-        child = 2 * (splits.cumsum() - 1)
-        numbered += len(splits)
-        levels.append(
-            pd.DataFrame(
-                {
-                    "depth": depth,
-                    "feature": feature,
-                    "threshold": threshold,
-                    "left": np.where(splits, numbered + child, -1),
-                    "value": all_sum[:, 0, 0] / all_weight[:, 0, 0],
-                }
-            )
-        )
-        node, bins, weight, label_sum = (a[splits[node]] for a in (node, bins, weight, label_sum))
-        node = child[node] + (bins[np.arange(len(node)), feature[node]] > threshold[node])
+    levels = []
+    while len(node):
+        level = _best_splits(node, bins, weight, label_sum, min_leaf_rows)
+        splits = (level.pop("gain") > 0) & (len(levels) < max_depth)
+        left_child = 2 * (splits.cumsum() - 1)
+        next_level_starts = sum(map(len, levels)) + len(splits)
+        left = np.where(splits, next_level_starts + left_child, -1)
+        levels.append(pd.DataFrame({**level, "left": left, "depth": len(levels)}))
+
+        goes_on = splits[node]
+        node, bins = node[goes_on], bins[goes_on]
+        weight, label_sum = weight[goes_on], label_sum[goes_on]
+        goes_right = bins[np.arange(len(node)), level["feature"][node]] > level["threshold"][node]
+        node = left_child[node] + goes_right
     return pd.concat(levels, ignore_index=True).reset_index(names="node")
 
 
@@ -63,6 +49,26 @@ def predict(nodes: pd.DataFrame, bins: np.ndarray) -> np.ndarray:
     return nodes["value"].to_numpy()[at].mean(axis=1)
 
 
+def _best_splits(
+    node: np.ndarray, bins: np.ndarray, weight: np.ndarray, label_sum: np.ndarray, min_rows: int
+) -> dict[str, np.ndarray]:
+    """Give each node its mean label, and the split that lowers its squared error most."""
+    left_weight, left_sum = _cumulate(node, bins, weight), _cumulate(node, bins, label_sum)
+    all_weight, all_sum = left_weight[:, :, -1:], left_sum[:, :, -1:]
+    right_weight = all_weight - left_weight
+    # The fall in squared error, times the node's weight.
+    gain = (left_sum * all_weight - all_sum * left_weight) ** 2
+    gain /= np.maximum(left_weight * right_weight, 1)
+    gain[np.minimum(left_weight, right_weight) < min_rows] = 0
+    feature, threshold = np.divmod(gain.reshape(len(gain), -1).argmax(axis=1), BINS)
+    return {
+        "feature": feature,
+        "threshold": threshold,
+        "gain": gain.max(axis=(1, 2)),
+        "value": all_sum[:, 0, 0] / all_weight[:, 0, 0],
+    }
+
+
 def _cumulate(node: np.ndarray, bins: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sum ``values`` by node, feature and bin, cumulatively over the bins."""
     size = (node.max() + 1) * BINS

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from corridora.operators.ordering import preview
 from corridora.operators.reshape import require_not_null
 from corridora.session import concurrently
 
+_FITS_AT_ONCE = 8
+
 
 def split_at_latest_year(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the complete rows into those of earlier years and those of the latest."""
@@ -47,16 +50,18 @@ def cross_validate(
     All candidates share one cached copy of the folds, and several forests grow at a time.
     """
     complete = require_not_null(df, [LABEL, *RATIOS])
-    folded = assign_folds(complete, keys, folds).select("fold", *FEATURES, LABEL)
-    with examples(folded, codes) as rows:
+    folded = assign_folds(complete, keys, folds)
+    # The deepest forests take longest, so they start first.
+    trials = sorted(product(candidates, range(folds)), key=lambda trial: -trial[0].max_depth)
+    with examples(folded, codes, ["fold"], _FITS_AT_ONCE) as rows:
         count = rows.count()
         if count < 2:
             raise NothingToLearn("Cross-validation needs at least two complete rows")
-        trials = [(settings, fold) for settings in candidates for fold in range(folds)]
-        errors = concurrently(df.sparkSession, (partial(_held_out_error, rows, *t) for t in trials))
+        fits = [partial(_held_out_error, rows, *trial) for trial in trials]
+        errors = dict(zip(trials, concurrently(df.sparkSession, fits, _FITS_AT_ONCE)))
     return {
-        settings: math.sqrt(sum(errors[index * folds : (index + 1) * folds]) / count)
-        for index, settings in enumerate(candidates)
+        settings: math.sqrt(sum(errors[settings, fold] for fold in range(folds)) / count)
+        for settings in candidates
     }
 
 

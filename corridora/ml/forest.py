@@ -1,7 +1,7 @@
 """The outflow forest: total migrants from an education group and the shares of the sexes."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridora.ml.features import CODE, FEATURES, LABEL, RATIOS, alphabetical_codes, apply_codes
+from corridora.ml.features import CODE, LABEL, RATIOS, alphabetical_codes, apply_codes
 from corridora.ml.splits import SEED
 from corridora.operators.reshape import require_not_null
 from corridora.session import cached
@@ -42,6 +42,8 @@ class ForestSettings:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
+            # Rows remember their nodes, so the growing trees are not sent along with every task.
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -80,26 +82,29 @@ def fit_forest(
     ``codes`` defaults to the alphabetical codes of the groups in ``df``.
     """
     codes = alphabetical_codes(df) if codes is None else codes
-    with examples(df.select(*FEATURES, LABEL), codes) as rows:
+    with examples(df, codes) as rows:
         return OutflowForest(codes, settings.regressor().fit(rows))
 
 
 @contextmanager
-def examples(df: DataFrame, codes: DataFrame) -> Iterator[DataFrame]:
-    """Cache the complete rows of ``df`` with their feature vectors, evenly spread over tasks.
-
-    Bootstrap weights are drawn by a row's place in its partition. Sorting fixes that place, so a
-    partition rebuilt after the loss of an executor draws the same sample.
+def examples(
+    df: DataFrame, codes: DataFrame, carry: Sequence[str] = (), fits_at_once: int = 1
+) -> Iterator[DataFrame]:
+    """Cache ``features``, label and ``carry`` of the complete rows, evenly spread over tasks.
+
+    Bootstrap weights are drawn by a row's place in its partition. Hashing and sorting by all
+    columns, ids included, fixes that place whatever the input's layout, and also when a partition
+    is rebuilt after the loss of an executor.
     """
     complete = require_not_null(df, [LABEL, *RATIOS])
     count = complete.count()
     if not count:
         raise NothingToLearn("No row has a label and both ratios to train on")
     cores = df.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(count / _MIN_ROWS_PER_TASK))
+    busy = math.ceil(min(cores / fits_at_once, count / _MIN_ROWS_PER_TASK))
     tasks = max(busy, math.ceil(count / _MAX_ROWS_PER_TASK))
-    placed = vectorise(complete, codes).repartition(tasks).sortWithinPartitions(*df.columns)
-    with cached(placed) as rows:
+    placed = vectorise(complete, codes).repartition(tasks, *df.columns)
+    with cached(placed.sortWithinPartitions(*df.columns).select("features", LABEL, *carry)) as rows:
         yield rows
 
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 from typing import Self
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from corridora.ml import binned_trees
@@ -107,7 +107,7 @@ def _times_drawn(hashed: Column) -> Column:
     return sum((uniform >= chance).cast("int") for chance in chances)
 
 
-def _by_origin(df: DataFrame):
+def _by_origin(df: DataFrame) -> GroupedData:
     """Group by origin over all cores: the rows are few, but each group is much work."""
     spark = df.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))

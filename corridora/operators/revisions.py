@@ -4,7 +4,7 @@ Revisions of a figure are ordered by ``published_at`` and then ``revision_id``,
 and rows that share a ``revision_id`` are copies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridora.operators.joins import not_matching
@@ -37,22 +37,11 @@ def as_unrevised(stock: DataFrame) -> DataFrame:
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """Keep each figure's latest revision. Tasks pick their own latest before the shuffle."""
     others = [name for name in REVISED_COLUMNS if name not in FIGURE]
-    latest = F.max_by(F.struct(*others), _precedence()).alias("latest")
+    latest = F.max_by(F.struct(*others), F.struct("published_at", "revision_id")).alias("latest")
     winners = revisions.where(has_full_key()).groupBy(*FIGURE).agg(latest)
     return winners.select(*FIGURE, "latest.*").select(*REVISED_COLUMNS)
 
 
-def newer_revisions(revisions: DataFrame, revised: DataFrame) -> DataFrame:
-    """Keep each figure's latest revision if it beats what a revised table already holds."""
-    applied = revised.where(F.col("revision_id").isNotNull())
-    return (
-        latest_revisions(revisions)
-        .join(applied.select(*FIGURE, _precedence().alias("applied")), list(FIGURE), "left")
-        .where(F.col("applied").isNull() | (_precedence() > F.col("applied")))
-        .select(*REVISED_COLUMNS)
-    )
-
-
 def live_figures(revised: DataFrame) -> DataFrame:
     """Show a revised table without its withdrawn figures and its bookkeeping."""
     return revised.where(~F.col("withdrawn")).select(*SUMMARY_COLUMNS, "revision_id")
@@ -103,7 +92,3 @@ def daily_activity(revisions: DataFrame) -> DataFrame:
         F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_count"),
         F.max("delay").alias("max_delay_seconds"),
     )
-
-
-def _precedence() -> Column:
-    return F.struct("published_at", "revision_id")

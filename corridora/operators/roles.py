@@ -2,18 +2,19 @@
 
 Names are compared stripped, lower-cased and with ``_`` as a space. A role takes the first name that
 equals one of its candidates, or failing that the first that contains one. Of several columns with
-that name, the last wins. The rule exists for a DataFrame's own columns and, as an expression, for
-headers that are data because every file has its own.
+that name, the last wins.
+
+The rule is a Spark expression, because every delivered file has its own header. A table's own
+column names go through the same expression.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corridora.functions.columns import ColumnLike, column
+from corridora.functions.columns import ColumnLike, column, record
 from corridora.functions.numbers import strict_cast
 from corridora.functions.text import strip_text
 from corridora.operators.reshape import require_not_null
@@ -23,21 +24,14 @@ from corridora.operators.reshape import require_not_null
 class Role:
     """A canonical column and the normalised names it may come under, best first.
 
-    ``not_after`` is text that rules out a partial match when it directly precedes it.
+    A candidate does not match where it is only part of the word ``not_inside``.
     """
 
     name: str
     candidates: tuple[str, ...]
     data_type: str = "string"
     required: bool = False
-    not_after: str = ""
-
-    @property
-    def patterns(self) -> list[str]:
-        """Return the regular expressions to try on normalised names, in order."""
-        literals = [re.escape(candidate) for candidate in self.candidates]
-        guard = f"(?<!{re.escape(self.not_after)})" if self.not_after else ""
-        return [f"^{text}$" for text in literals] + [guard + text for text in literals]
+    not_inside: str = ""
 
 
 # The header spellings under which publishers deliver each stock column.
@@ -58,28 +52,25 @@ STOCK_ROLES = (
         "double",
         required=True,
     ),
-    Role("male", ("male",), "double", not_after="fe"),
+    Role("male", ("male",), "double", not_inside="female"),
     Role("female", ("female",), "double"),
 )
 
 
 def role_positions(header: ColumnLike, roles: Sequence[Role] = STOCK_ROLES) -> Column:
     """Map each role's name to its position, from 1, in an array of headers; null without one."""
+    rules = F.array(
+        *(
+            record(candidates=F.lit(list(role.candidates)), not_inside=F.lit(role.not_inside))
+            for role in roles
+        )
+    )
 
     def positions(names: Column) -> Column:
-        def position(patterns: Column) -> Column:
-            hits = F.transform(patterns, lambda p: F.filter(names, lambda n: F.regexp_like(n, p)))
-            from_end = F.array_position(F.reverse(names), F.get(F.flatten(hits), 0))
-            return (F.size(names) + 1 - from_end).cast("int")
-
-        return F.transform(F.array(*(F.lit(role.patterns) for role in roles)), position)
+        return F.transform(rules, lambda rule: _last_position(names, _best_name(names, rule)))
 
-    def normalise(name: Column) -> Column:
-        return F.translate(F.lower(strip_text(name)), "_", " ")
-
-    normalised = F.transform(column(header), normalise)
-    # Passing the names through a one-element array normalises them once, not once per pattern.
-    found = F.transform(F.array(normalised), positions)[0]
+    # Passing the names through a one-element array normalises them once, not once per use.
+    found = F.transform(F.array(F.transform(column(header), _normalise)), positions)[0]
     return F.map_from_arrays(F.lit([role.name for role in roles]), found)
 
 
@@ -94,19 +85,19 @@ def select_by_role(df: DataFrame, roles: Sequence[Role] = STOCK_ROLES) -> DataFr
 
     An optional role without a column is a typed null; a required one raises ``ValueError``.
     """
-    names = [name.strip().lower().replace("_", " ") for name in df.columns]
-    last_position = {name: position for position, name in enumerate(names)}
+    # Spark works out an expression over constants while planning, so this starts no job.
+    constant = df.sparkSession.sql("VALUES (1)").select(role_positions(F.lit(df.columns), roles))
+    ((positions,),) = constant.collect()
     selected = []
     for role in roles:
-        hits = (name for pattern in role.patterns for name in names if re.search(pattern, name))
-        position = last_position.get(next(hits, None))
-        if position is not None:
-            selected.append(F.col(f"column_{position}").alias(role.name))
+        if positions[role.name]:
+            selected.append(column(f"column_{positions[role.name]}"))
         elif role.required:
             raise ValueError(f"No column of {df.columns} holds the required {role.name}")
         else:
-            selected.append(strict_cast(None, role.data_type).alias(role.name))
-    return df.toDF(*(f"column_{position}" for position in range(len(names)))).select(*selected)
+            selected.append(strict_cast(None, role.data_type))
+    numbered = df.toDF(*(f"column_{position}" for position, _ in enumerate(df.columns, 1)))
+    return numbered.select(*selected).toDF(*(role.name for role in roles))
 
 
 def conform_summary(df: DataFrame) -> DataFrame:
@@ -119,3 +110,23 @@ def conform_summary(df: DataFrame) -> DataFrame:
     mistyped = [role for role in STOCK_ROLES if types[role.name] != role.data_type]
     casts = {role.name: strict_cast(role.name, role.data_type) for role in mistyped}
     return named.withColumns(casts)
+
+
+def _normalise(name: Column) -> Column:
+    return F.translate(F.lower(strip_text(name)), "_", " ")
+
+
+def _best_name(names: Column, rule: Column) -> Column:
+    def containing(candidate: Column) -> Column:
+        def contains(name: Column) -> Column:
+            return F.contains(F.replace(name, rule["not_inside"], F.lit("_")), candidate)
+
+        return F.filter(names, contains)
+
+    equal = F.array_intersect(rule["candidates"], names)
+    partial = F.flatten(F.transform(rule["candidates"], containing))
+    return F.coalesce(F.get(equal, 0), F.get(partial, 0))
+
+
+def _last_position(names: Column, name: Column) -> Column:
+    return (F.size(names) + 1 - F.array_position(F.reverse(names), name)).cast("int")

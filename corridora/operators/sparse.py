@@ -70,7 +70,7 @@ class SparseMatrix:
     def times(self, vector: DataFrame, result: Column) -> DataFrame:
         """Send each ``(place, value)`` along its entries and aggregate ``result`` per target.
 
-        ``result`` sees ``value`` and the entries' columns, and is named ``value`` in turn.
+        ``result`` sees ``place``, ``value``, ``target`` and ``weight``.
         """
         if self._crowded is not None:
             shards = F.sequence(F.lit(0), F.col("shards") - 1)

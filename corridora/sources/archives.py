@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from corridora.session import spread
-
 # What the standard library raises for a cut-off, corrupt, encrypted or exotic archive.
 DAMAGE = (
     BadZipFile,
@@ -51,7 +49,7 @@ def unpack(files: DataFrame) -> DataFrame:
     they are.
     """
     flagged = files.select("path", F.col("content").cast("binary"), is_archive().alias("zipped"))
-    return spread(flagged).mapInArrow(_unpack_batches, from_arrow_schema(_UNPACKED))
+    return flagged.mapInArrow(_unpack_batches, from_arrow_schema(_UNPACKED))
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corridora.operators.inference import inferred_type, readings
 from corridora.sources.archives import is_archive
-from corridora.sources.exports import explode_records, open_exports, record_cells, with_all_records
+from corridora.sources.exports import explode_records, open_exports, record_cells
 from corridora.sources.files import read_files, require_files
 from corridora.storage.quarantine import rejection
 
@@ -58,8 +58,8 @@ def _distinct_name(name: Column, index: Column) -> Column:
 
 def _columns(opened: DataFrame, infer: bool) -> list[tuple[str, str]]:
     """List the name and type of each column. Without ``infer`` only the headers are looked at."""
-    no_cells = F.array().cast("array<string>")
-    records = with_all_records(opened) if infer else opened.withColumn("cells", no_cells)
+    headers_only = opened.withColumn("cells", F.array().cast("array<string>"))
+    records = explode_records(opened, keep_empty=True) if infer else headers_only
     found = (
         record_cells(records.select("path", "header", "cells"))
         .groupBy(F.lower("column_name"))

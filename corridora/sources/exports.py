@@ -11,8 +11,8 @@ from corridora.functions.numbers import nearest_int, parse_decimal
 from corridora.functions.text import strip_text
 from corridora.operators.roles import STOCK_ROLES, missing_roles, role_positions
 from corridora.schemas import MEASURES, PLACE_COLUMNS
-from corridora.session import spread
 from corridora.sources.archives import unpack
+from corridora.sources.files import one_row_per_record
 from corridora.storage.quarantine import rejection
 
 # The delimiters that a header line is searched for; the earlier wins a tie.
@@ -90,7 +90,8 @@ def record_cells(records: DataFrame) -> DataFrame:
 
 def column_values(files: DataFrame) -> DataFrame:
     """Return :func:`record_cells` of all usable files; one without records gives a row of nulls."""
-    return record_cells(with_all_records(open_exports(files)).select("path", "header", "cells"))
+    records = explode_records(open_exports(files), keep_empty=True)
+    return record_cells(records.select("path", "header", "cells"))
 
 
 def header_roles(files: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def cleaned_copies(files: DataFrame) -> DataFrame:
         "record_count": F.size("records").cast("bigint"),
         "content": F.array_join(lines, "\r\n"),
     }
-    return open_text(spread(files)).select(
+    return open_text(files).select(
         "path",
         "modified_at",
         F.coalesce("problem", F.lit("ok")).alias("status"),
@@ -163,21 +164,9 @@ def cleaned_copies(files: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(opened: DataFrame) -> DataFrame:
-    """Give one row per record of a usable file, and one row for each other file."""
-    usable = F.when(F.col("problem").isNull(), F.col("records"))
-    return (
-        opened.select("*", F.posexplode_outer(usable).alias("index", "record"))
-        .where(F.coalesce("record", "problem").isNotNull())
-        .withColumn("record_no", F.col("index").cast("bigint") + 1)
-        .transform(with_costly, cells=_cells("record"))
-    )
-
-
-def with_all_records(opened: DataFrame) -> DataFrame:
-    """Give one row of ``cells`` per record, and a row with null there for a file without any."""
-    records = opened.withColumn("record", F.explode_outer("records"))
-    return records.withColumn("cells", _cells("record"))
+def explode_records(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Apply ``one_row_per_record`` and cut each record into ``cells``."""
+    return with_costly(one_row_per_record(opened, keep_empty), cells=_cells("record"))
 
 
 def _cells(line: ColumnLike) -> Column:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from corridora.functions.columns import ColumnLike
+from corridora.functions.columns import ColumnLike, record
 from corridora.functions.paths import file_name, parent_name, scanned_path
+from corridora.session import spread
 
 BYTES_PER_BATCH = 64 << 30
 
+_RECORDS_PER_BUNDLE = 2_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -57,6 +59,28 @@ def with_lineage(df: DataFrame, path: ColumnLike | None = None) -> DataFrame:
     return df.withColumns({"data_period": parent_name(path), "source_file": file_name(path)})
 
 
+def one_row_per_record(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Replace each file's ``records`` by rows of ``record_no``, from 1, and ``record``.
+
+    A file with a ``problem`` gives one row with nulls there, and so does a file without records if
+    ``keep_empty`` is set. Records are dealt out in bundles, so that a file which holds much of the
+    input does not keep one task busy while the others wait.
+    """
+    records = F.when(F.col("problem").isNull(), F.col("records"))
+    last = F.greatest(F.array_size(records), F.lit(1))
+    bundles = F.transform(
+        F.sequence(F.lit(1), last, F.lit(_RECORDS_PER_BUNDLE)),
+        lambda first: record(first_no=first, bundle=F.slice(records, first, _RECORDS_PER_BUNDLE)),
+    )
+    others = [name for name in opened.columns if name != "records"]
+    rows = (
+        spread(opened.select(*others, F.inline(bundles)))
+        .select("*", F.posexplode_outer("bundle").alias("offset", "record"))
+        .selectExpr(*others, "CAST(first_no + offset AS BIGINT) AS record_no", "record")
+    )
+    return rows if keep_empty else rows.where("coalesce(record, problem) IS NOT NULL")
+
+
 def _as_file_table(files: DataFrame) -> DataFrame:
     modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
     return files.select("path", modified_at.alias("modified_at"), "content")

@@ -6,15 +6,14 @@ Corrections can be months late and none may be dropped, so these jobs use no wat
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from corridora.jobs.revisions import apply_revisions
+from corridora.jobs.revisions import set_aside_unkeyed
 from corridora.operators.joins import matching
-from corridora.operators.quality import has_full_key
-from corridora.operators.revisions import daily_activity, revised_outflow
+from corridora.operators.revisions import daily_activity, latest_revisions, revised_outflow
 from corridora.session import cached
 from corridora.storage.warehouse import Warehouse
 from corridora.streaming.sinks import start
 
-REVISED_FIGURES = "live.revised_figures"
+REVISION_LOG = "live.revision_log"
 REVISED_OUTFLOW = "live.revised_outflow"
 UNKEYED_REVISIONS = "live.unkeyed_revisions"
 REVISION_ACTIVITY = "live.revision_activity"
@@ -25,17 +24,18 @@ def follow_revised_outflow(
 ) -> StreamingQuery:
     """Keep the totals of the currently valid figures per origin and year.
 
-    The totals that a batch touches are summed afresh from their figures rather than adjusted, so a
-    superseded value leaves no rounding error behind and a replayed batch changes nothing.
+    Each batch's latest revisions are appended to a log, which is never rewritten. The totals that
+    they touch are summed afresh from it rather than adjusted, so a superseded value leaves no
+    rounding error behind and a replayed batch changes nothing.
     """
     keys = ["origin_code", "year"]
 
-    def store(batch: DataFrame, _: str) -> None:
-        figures = warehouse.table(REVISED_FIGURES)
-        apply_revisions(batch, figures, warehouse.table(UNKEYED_REVISIONS))
-        touched = batch.where(has_full_key()).select(*keys).distinct()
-        totals = revised_outflow(matching(figures.read(), touched, keys))
-        warehouse.table(REVISED_OUTFLOW).upsert(totals, keys, replacing=touched)
+    def store(batch: DataFrame, label: str) -> None:
+        set_aside_unkeyed(batch, warehouse.table(UNKEYED_REVISIONS))
+        log = warehouse.table(REVISION_LOG)
+        touched = log.append(latest_revisions(batch), label).select(*keys).distinct()
+        current = latest_revisions(matching(log.read(), touched, keys))
+        warehouse.table(REVISED_OUTFLOW).upsert(revised_outflow(current), keys, replacing=touched)
 
     return start(revisions, warehouse, "revised_outflow", store, every)
 

@@ -12,6 +12,7 @@ from corridora.operators.roles import STOCK_ROLES
 from corridora.plans import exports
 from corridora.sources import csv_tables
 from corridora.sources.exports import export_records
+from corridora.sources.files import read_files
 from corridora.storage.quarantine import accepted, accepted_or_fail, rejected
 from tests.support import plain_readers
 from tests.support.builders import archive, file_table, stopped_before_publishing, write_tree
@@ -134,6 +135,13 @@ def test_header_delimiter_and_member_are_found_per_file(spark):
     )
 
 
+def test_a_long_file_is_shared_out_and_keeps_its_numbering(spark, tmp_path):
+    content = "n\n" + "".join(f"{number}\n" for number in range(1, 6002))
+    records = export_records(read_files(spark, write_tree(tmp_path, {"long.csv": content})))
+    numbered = records.where("record_no = cells[0]").selectExpr("spark_partition_id()").collect()
+    assert len(numbered) == 6001 and len(set(numbered)) == 3
+
+
 def test_a_type_must_fit_every_value(spark):
     columns = [
         ("boolean", ["TRUE", " false "]),

@@ -105,9 +105,9 @@ def test_the_saved_forest_beats_the_mean_on_held_out_cohorts(trained, model, coh
     assert rmse(test["prediction"] - test[LABEL]) <= 0.75 * rmse(train[LABEL].mean() - test[LABEL])
 
 
-def test_held_out_labels_never_reach_the_forest(rough_cohorts, warehouse):
+def test_neither_held_out_labels_nor_the_layout_reach_the_forest(rough_cohorts, warehouse):
     split = training.hold_out(rough_cohorts, ["cohort_id"])
-    changed = with_labels_changed(split, F.col("split") == "test")
+    changed = with_labels_changed(split, F.col("split") == "test").repartition(5)
     first, second = (training.train(df, warehouse, SMALL_FOREST) for df in (split, changed))
     assert_rows(first.predict(rough_cohorts), second.predict(rough_cohorts))
 

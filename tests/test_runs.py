@@ -7,12 +7,13 @@ import pytest
 from corridora import cli
 from corridora.jobs import names
 from corridora.jobs.ingest import ingest
-from corridora.jobs.models import MODELS, build_models
+from corridora.jobs.models import MODELS, build_models, open_models
 from corridora.jobs.refresh import refresh, run_all
 from corridora.plans import loading, models, summaries
 from corridora.sources.census_tree import scan_period_csvs
 from corridora.sources.inputs import scan_stock
 from corridora.sources.tables import read_table
+from corridora.storage.warehouse import Warehouse
 from tests.support.builders import (
     archive,
     file_table,
@@ -144,6 +145,14 @@ def test_models_after_a_failed_one_are_skipped_and_a_rerun_completes_them(
     assert not any(spark.sql(f"SELECT * FROM {model.name}").isEmpty() for model in MODELS)
 
 
+def test_a_new_session_can_query_the_built_models(spark, sources, warehouse):
+    built = refresh(*sources, warehouse)
+    later = spark.newSession()
+    open_models(Warehouse(later, warehouse.root))
+    for name in ("mart_education_features", "mart_outflow_by_year"):
+        assert_rows(later.sql(f"SELECT * FROM {name}"), built[name])
+
+
 def test_command_line_from_files_to_a_prediction(command, folder):
     assert command("--data", folder, "--limit", "1") == [["Portugal", "Brazil", "2024", "7.0"]]
     assert command("outflow") == [["Portugal", "620", "28.0", "92.0", "156.0"]]
@@ -151,7 +160,8 @@ def test_command_line_from_files_to_a_prediction(command, folder):
     assert in_1995 == [["Portugal", "620", "1.0", "9.0", "17.0", "1995"]]
     assert len(command("year-summary")) == 6
     assert {row[-1] for row in command("test")} == {"true"}
-    assert command("models", "--sql", "SELECT count(*) FROM mart_education_features") == [["3"]]
+    assert len(command("models")) == len(MODELS)
+    assert command("sql", "--statement", "SELECT count(*) FROM stock_summary") == [["8"]]
     assert command("growth")[0] == ["2020", "high education", "30.0", "25.0", "5.0", "0.2", "1"]
     assert command("preview", "--limit", "1") == [["2010", "high education", "20.0", "0.5", "0.5"]]
     with pytest.raises(FileNotFoundError, match="outflow_forest"):
