@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corridora.functions.paths import copy_name
 from corridora.jobs import names
 from corridora.operators.inference import infer_types, with_typed_values
-from corridora.operators.joins import attach
+from corridora.operators.joins import attach, matching
 from corridora.session import cached
 from corridora.sources.archives import is_archive, unpack
 from corridora.sources.exports import cleaned_copies, export_records, export_summary, record_cells
@@ -52,21 +52,20 @@ def clean_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     A copy counts only once the report lists it, with its place in ``stored_at``; one that a stopped
     run left behind is never used. A file is redone only if it is newer than its copy's source.
     """
-    plain = files.where(~is_archive())
     report = warehouse.table(names.CLEANING_REPORT)
     if not report.exists():
         with warehouse.publishing(names.CLEANED_FILES) as folder:
-            return report.replace(_write_copies(plain, folder))
+            return report.replace(_write_copies(files, folder))
     copied = report.read().select("path", F.col("modified_at").alias("copied_at"))
-    is_current = F.coalesce(F.col("copied_at") >= F.col("modified_at"), F.lit(False))
-    stale = plain.select("path", "modified_at").join(copied, "path", "left").where(~is_current)
-    with cached(stale.select("path")) as paths:
-        if paths.count():
+    listed = files.select("path", "modified_at").join(copied, "path", "left")
+    with cached(listed.where("copied_at IS NULL OR copied_at < modified_at")) as stale:
+        if stale.count():
             with warehouse.publishing(names.CLEANED_FILES) as folder:
-                copies = _write_copies(plain.join(paths, "path", "left_semi"), folder)
-                report.upsert(copies, ["path"], replacing=paths)
-    return report.read().join(plain, "path", "left_semi")
+                copies = _write_copies(matching(files, stale, ["path"]), folder)
+                report.upsert(copies, ["path"], replacing=stale)
+    return matching(report.read(), files, ["path"])
 
 
 def _write_copies(files: DataFrame, folder: str) -> DataFrame:
-    return write_files(cleaned_copies(files).withColumn("target", copy_name("path")), folder)
+    copies = cleaned_copies(files.where(~is_archive()))
+    return write_files(copies.withColumn("target", copy_name("path")), folder)

@@ -22,8 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Good and quarantined rows are written side by side instead of being sorted apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # A few partitions, such as good and quarantined rows, are written without sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.checkpoint.compress": "true",
     # Recording the Python line behind every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -49,6 +49,12 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """Return ``folder`` as an absolute path with its scheme, meaning the same on every node."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every node can reach, as named by ``spark.checkpoint.dir``.
 
@@ -57,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return qualified(spark, folder)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="corridora-"))
@@ -71,9 +77,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared folder and cut its lineage, so it outlives any executor."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if not (context.getCheckpointDir() or "").startswith(folder):
+        context.setCheckpointDir(folder)
     return df.checkpoint()
 
 

@@ -5,37 +5,54 @@ from pyspark.sql import functions as F
 
 from corridora.operators.inference import inferred_type, readings
 from corridora.sources.archives import is_archive
-from corridora.sources.exports import explode_records, open_exports, record_cells
+from corridora.sources.exports import (
+    explode_records,
+    open_exports,
+    open_large_exports,
+    record_cells,
+)
 from corridora.sources.files import read_files, require_files
+from corridora.sources.large_csv import SPLIT_ABOVE_BYTES, read_lines
 from corridora.storage.quarantine import rejection
 
 CSV_PATTERN = "*.[cC][sS][vV]"
-CSV_OR_ZIP_PATTERN = "*.{[cC][sS][vV],[zZ][iI][pP]}"
+ZIP_PATTERN = "*.[zZ][iI][pP]"
 MAX_COLUMNS = 2_000
 
 
 def scan_zipped_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the first CSV member of the archives at ``path``, as text."""
-    return csv_table(read_files(spark, path, CSV_OR_ZIP_PATTERN).where(is_archive()))
+    files = read_files(spark, path, ZIP_PATTERN).union(read_files(spark, path, CSV_PATTERN))
+    return csv_table(open_exports(require_files(files.where(is_archive()), "archives")))
 
 
-def scan_csv_skip_blanks(spark: SparkSession, path: str) -> DataFrame:
-    """Read the plain CSV files at ``path`` as text, past blank preambles and empty lines."""
-    return csv_table(read_files(spark, path, CSV_PATTERN).where(~is_archive()))
+def scan_csv_skip_blanks(
+    spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """Read the plain CSV files at ``path`` as text, past blank preambles and empty lines.
+
+    A file of more than ``split_above`` bytes is read in blocks by many tasks.
+    """
+    small = read_files(spark, path, CSV_PATTERN, split_above).where(~is_archive())
+    return csv_table(_open_all(small, read_lines(spark, path, CSV_PATTERN, split_above)))
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_inferred(
+    spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Read the plain and zipped CSV files at ``path``, with types inferred from all values."""
-    return csv_table(read_files(spark, path, CSV_OR_ZIP_PATTERN), infer=True)
+    small = read_files(spark, path, CSV_PATTERN, split_above)
+    whole = small.union(read_files(spark, path, ZIP_PATTERN))
+    lines = read_lines(spark, path, CSV_PATTERN, split_above)
+    return csv_table(_open_all(whole, lines), infer=True)
 
 
-def csv_table(files: DataFrame, infer: bool = False) -> DataFrame:
-    """Unite the records of a file table by column name, in any case, in first-seen order.
+def csv_table(opened: DataFrame, infer: bool = False) -> DataFrame:
+    """Unite the records of opened files by column name, in any case, in first-seen order.
 
     Empty cells and absent columns are null. A blank or repeated name gets its position appended.
-    A file that cannot be opened gives a rejection.
+    A file that could not be opened gives a rejection.
     """
-    opened = open_exports(require_files(files, "CSV files"))
     opened = opened.withColumn("header", F.transform("header", _distinct_name))
     columns = _columns(opened, infer)
     lowered = F.transform("header", lambda name: F.lower(name))
@@ -49,6 +66,13 @@ def csv_table(files: DataFrame, infer: bool = False) -> DataFrame:
     return records.select(*values, rejection("problem", file="path"))
 
 
+def _open_all(whole_files: DataFrame, lines: DataFrame) -> DataFrame:
+    if lines.isEmpty():
+        return open_exports(require_files(whole_files, "CSV files"))
+    large = open_large_exports(lines)
+    return open_exports(whole_files).select(*large.columns).union(large)
+
+
 def _distinct_name(name: Column, index: Column) -> Column:
     earlier = F.slice("header", 1, index)
     is_taken = F.exists(earlier, lambda other: F.lower(other) == F.lower(name))

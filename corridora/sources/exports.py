@@ -9,10 +9,13 @@ from corridora.functions.columns import ColumnLike, record, with_costly
 from corridora.functions.delimited import Dialect, utf8_text
 from corridora.functions.numbers import nearest_int, parse_decimal
 from corridora.functions.text import strip_text
+from corridora.operators.joins import attach, broadcast_if_small
 from corridora.operators.roles import STOCK_ROLES, missing_roles, role_positions
 from corridora.schemas import MEASURES, PLACE_COLUMNS
+from corridora.session import checkpoint
 from corridora.sources.archives import unpack
 from corridora.sources.files import one_row_per_record
+from corridora.sources.large_csv import bundle_records
 from corridora.storage.quarantine import rejection
 
 # The delimiters that a header line is searched for; the earlier wins a tie.
@@ -29,26 +32,20 @@ def open_text(files: DataFrame) -> DataFrame:
     the ``records`` after the header and the number of ``empty_lines`` left out between them.
     """
     body, lines = F.col("body"), F.col("lines")
-    first_line = F.substring_index(body, "\n", 1)
-    counts = F.array(*(F.regexp_count(first_line, F.lit(mark)) for mark in DELIMITERS))
-    commonest = F.array_position(counts, F.array_max(counts)).cast("int")
     trimmed = (
         files.withColumn("text", utf8_text("content"))
         .withColumn("preamble", F.regexp_extract("text", _PREAMBLE, 0))
         .withColumn("body", F.substr("text", F.length("preamble") + 1))
     )
-    sniffed = with_costly(
-        trimmed,
-        delimiter=F.element_at(F.lit(list(DELIMITERS)), commonest),
-        problem=F.when(body.isNull(), "unreadable").when(body == "", "no_header"),
-    )
+    problem = F.when(body.isNull(), "unreadable").when(body == "", "no_header")
+    sniffed = with_costly(trimmed, delimiter=_delimiter(body), problem=problem)
     records = F.array_remove(F.slice(lines, 2, F.array_size(lines)), "")
     return (
         sniffed.withColumn("lines", _by_delimiter(lambda dialect: dialect.records(body)))
         .withColumns({"header_line": F.get(lines, 0), "records": records})
         .withColumns(
             {
-                "header": F.transform(_cells("header_line"), strip_text),
+                "header": _header_names(),
                 "preamble_lines": F.regexp_count("preamble", F.lit("\n")),
                 "empty_lines": F.size(lines) - F.size("records") - 1,
             }
@@ -63,6 +60,25 @@ def open_exports(files: DataFrame) -> DataFrame:
     return opened.withColumn("problem", F.coalesce(F.nullif("status", F.lit("ok")), "problem"))
 
 
+def open_large_exports(lines: DataFrame) -> DataFrame:
+    """Do as :func:`open_text` for files that come as lines, giving many rows for each."""
+
+    def can_be_header(text: Column) -> Column:
+        return text.rlike(r"(?U)[^,\s]")
+
+    def has_open_quote(text: Column) -> Column:
+        return _by_delimiter(lambda dialect: dialect.has_open_quote(text))
+
+    first = F.min_by("text", F.struct("block", "line"))
+    filled = lines.where(can_be_header(F.col("text"))).groupBy("path")
+    delimiters = broadcast_if_small(checkpoint(filled.agg(_delimiter(first).alias("delimiter"))))
+    return (
+        bundle_records(attach(lines, delimiters, ["path"], "left"), has_open_quote, can_be_header)
+        .withColumn("delimiter", _delimiter(F.col("header_line")))
+        .withColumns({"header": _header_names(), "records": F.array_remove("records", "")})
+    )
+
+
 def export_records(files: DataFrame) -> DataFrame:
     """Return each record as ``path``, ``record_no``, ``header`` and ``cells``.
 
@@ -169,6 +185,18 @@ def explode_records(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
     return with_costly(one_row_per_record(opened, keep_empty), cells=_cells("record"))
 
 
+def _delimiter(text: Column) -> Column:
+    """Return the delimiter that is most frequent in the first line of ``text``."""
+    first_line = F.substring_index(text, "\n", 1)
+    counts = F.array(*(F.regexp_count(first_line, F.lit(mark)) for mark in DELIMITERS))
+    commonest = F.array_position(counts, F.array_max(counts)).cast("int")
+    return F.element_at(F.lit(list(DELIMITERS)), commonest)
+
+
+def _header_names() -> Column:
+    return F.transform(_cells("header_line"), strip_text)
+
+
 def _cells(line: ColumnLike) -> Column:
     return _by_delimiter(lambda dialect: dialect.cells(line))
 

@@ -9,8 +9,8 @@ from corridora.functions.paths import file_name, parent_name, scanned_path
 from corridora.session import spread
 
 BYTES_PER_BATCH = 64 << 30
+RECORDS_PER_BUNDLE = 2_000
 
-_RECORDS_PER_BUNDLE = 2_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -69,8 +69,8 @@ def one_row_per_record(opened: DataFrame, keep_empty: bool = False) -> DataFrame
     records = F.when(F.col("problem").isNull(), F.col("records"))
     last = F.greatest(F.array_size(records), F.lit(1))
     bundles = F.transform(
-        F.sequence(F.lit(1), last, F.lit(_RECORDS_PER_BUNDLE)),
-        lambda first: record(first_no=first, bundle=F.slice(records, first, _RECORDS_PER_BUNDLE)),
+        F.sequence(F.lit(1), last, F.lit(RECORDS_PER_BUNDLE)),
+        lambda first: record(first_no=first, bundle=F.slice(records, first, RECORDS_PER_BUNDLE)),
     )
     others = [name for name in opened.columns if name != "records"]
     rows = (

@@ -6,15 +6,21 @@ are summed up in parallel, their few summaries are chained per file, and each bl
 it starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import with_costly
-from corridora.functions.delimited import Dialect, utf8_text
+from corridora.functions.delimited import utf8_text
 from corridora.functions.paths import scanned_path
+from corridora.operators.joins import attach, broadcast_if_small
 from corridora.session import checkpoint
+from corridora.sources.files import RECORDS_PER_BUNDLE
+
+SPLIT_ABOVE_BYTES = 64 << 20
+
+TextTest = Callable[[Column], Column]
 
 _BLOCK = ["path", "block"]
 
@@ -34,15 +40,41 @@ def read_lines(spark: SparkSession, root: str, pattern: str, min_bytes: int = 0)
     )
 
 
-def assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join lines into ``path``, ``position``, ``record`` and ``problem``.
+def bundle_records(
+    lines: DataFrame, has_open_quote: TextTest, can_be_header: TextTest
+) -> DataFrame:
+    """Turn lines into bundles of whole ``records``, each with its ``path`` and ``header_line``.
 
-    A file that is not UTF-8 or ends inside a quoted cell gives only one row, with its problem.
+    A file that is not UTF-8, ends inside a quoted cell or has no header gives only one row, with
+    that as its ``problem``.
     """
+    records = checkpoint(_assemble_records(lines, has_open_quote))
+    header_at = F.when(can_be_header(F.col("record")), F.col("position"))
+    lacks_header = F.when(F.min(header_at).isNull(), "no_header")
+    files = checkpoint(
+        records.groupBy("path").agg(
+            F.min(header_at).alias("header_at"),
+            F.min_by("record", header_at).alias("header_line"),
+            F.coalesce(F.max("problem"), lacks_header).alias("problem"),
+        )
+    )
+    bundle = F.floor(F.col("position.line") / RECORDS_PER_BUNDLE).alias("bundle")
+    bundles = (
+        attach(records.drop("problem"), broadcast_if_small(files), ["path"])
+        .where(F.col("position") > F.col("header_at"))
+        .groupBy("path", "header_line", "position.block", bundle)
+        .agg(F.collect_list("record").alias("records"))
+    )
+    both = bundles.unionByName(files, allowMissingColumns=True)
+    return both.select("path", "header_line", "records", "problem")
+
+
+def _assemble_records(lines: DataFrame, has_open_quote: TextTest) -> DataFrame:
+    """Join lines into ``path``, ``position`` and ``record``, or give their file's ``problem``."""
     text = F.col("text")
     has_quote = text.contains('"')
-    opens = has_quote & dialect.has_open_quote(text)
-    stays_open = ~has_quote | dialect.has_open_quote(F.concat(F.lit('"'), text))
+    opens = has_quote & has_open_quote(text)
+    stays_open = ~has_quote | has_open_quote(F.concat(F.lit('"'), text))
     effects = with_costly(lines, if_outside=opens, if_inside=stays_open)
     so_far = checkpoint(_chain_effects(effects, _BLOCK, "line"))
     blocks = checkpoint(_describe_blocks(so_far))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corridora.storage.versions import qualified
+from corridora.session import qualified
 
 _CSV_OPTIONS = {
     "header": True,

@@ -54,9 +54,3 @@ class Versions:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"Another job has written {target.toString()} in the meantime")
-
-
-def qualified(spark: SparkSession, folder: str) -> str:
-    """Return ``folder`` as an absolute path with its scheme, meaning the same on every node."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()

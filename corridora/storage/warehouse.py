@@ -7,9 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corridora.session import scratch_folder
+from corridora.session import qualified, scratch_folder
 from corridora.storage.table import Table
-from corridora.storage.versions import Version, Versions, qualified
+from corridora.storage.versions import Version, Versions
 
 
 class Warehouse:

@@ -197,6 +197,7 @@ def test_summary_quarantines_files_and_records(spark, warehouse):
 
 
 def test_members_are_extracted_byte_for_byte_and_replace_earlier_extracts(spark, warehouse):
+    # The invalid bytes and the paths that try to leave the folder are made up for the test.
     data = b"\xef\xbb\xbfa,b\r\n\xff\x00"
     jobs.extract_archives(file_table(spark, {"old.zip": archive({"a.csv": "old"})}), warehouse)
     files = {
@@ -214,6 +215,7 @@ def test_members_are_extracted_byte_for_byte_and_replace_earlier_extracts(spark,
 
 
 def test_only_changed_files_are_cleaned_again(spark, warehouse):
+    # The file that is not UTF-8 is made up for the test.
     kept = file_table(spark, {"kept": '\n,\na,b\n\n"x\n\ny",2\n,\n\n', "latin": b"\xe9"})
     first = stored(jobs.clean_exports(kept.union(file_table(spark, {"new": "a\n1"})), warehouse))
     changed = kept.union(file_table(spark, {"new": "a\n1\n2"}, day=1))
@@ -247,6 +249,18 @@ def test_csv_files_become_one_typed_table(spark, tmp_path):
     assert accepted_or_fail(csv_tables.scan_csv_skip_blanks(spark, root)).count() == 2
 
 
+def test_large_csv_files_give_the_same_table_when_read_in_blocks(spark, tmp_path, configure):
+    records = "".join(f'{number};"a;\r\n""b"" ,";5",x\r\n\r\n;;\r\n' for number in range(20))
+    content = f"\ufeff\n , \nn;note;size\r\n{records}"
+    root = write_tree(tmp_path, {"a.csv": content, "b.csv": "only\tnames", "c.csv": ",\n"})
+    whole = csv_tables.scan_csv_inferred(spark, root)
+    configure("spark.sql.files.maxPartitionBytes", "50")
+    in_blocks = csv_tables.scan_csv_inferred(spark, root, split_above=0)
+    assert in_blocks.dtypes == whole.dtypes and accepted(whole).count() == 40
+    assert_rows(accepted(in_blocks), accepted(whole))
+    assert_rows(rejected(in_blocks), rejected(whole))
+
+
 @pytest.mark.parametrize(
     "files, reason",
     [({"a.zip": archive({"r.txt": "x"})}, "no_csv"), ({"a.csv": ",\n"}, "no_header")],

@@ -96,6 +96,7 @@ def test_costly_columns_are_not_copied_into_filters(spark):
 
 
 def test_utf8_text(spark):
+    # The invalid byte is made up for the test.
     check(spark, utf8_text("x"), {b"\xef\xbb\xbfa\xc3\xa9": "aé", b"\xff": None, b"": ""}, "binary")
 
 

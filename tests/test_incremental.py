@@ -34,6 +34,7 @@ LATE = [
 ]
 MERGED = [("a", None, 4), ("new", 30, 6), ("c", 1, None), ("c", 1, None), (None, 1, None)]
 
+# Made-up drops; one record and one file are faulty on purpose.
 FIRST_DROP = {
     "1/2010/a.csv": "number\n1\n2\n1,too long",
     "1/2010/b.csv": "number\n5",

@@ -65,6 +65,7 @@ def test_a_census_folder_is_loaded_once_despite_a_stop_and_an_old_file(spark, wa
 def test_a_refused_workbook_does_not_stop_the_stream(spark, warehouse, inbox):
     brazil = sheet_row(measures=[4] * 8 + [1] * 8 + [3] * 8)
     book = workbook({12: brazil, 13: sheet_row(origin="Peru")})
+    # The cut-off workbook is made up for the test.
     for files in ({"a": book, "cut": book[:99]}, {"b": book}):
         deliver(file_table(spark, files), inbox, "stock_workbooks")
         totals = streams.stream_workbook_outflow(spark, inbox, warehouse.root)
