@@ -16,10 +16,14 @@ def summarize_stock(stock: DataFrame, warehouse: Warehouse, run_id: str | None =
 
 
 def summarize_census(
-    census: DataFrame, warehouse: Warehouse, run_id: str | None = None
+    census: DataFrame, warehouse: Warehouse, run_id: str | None = None, all_columns: bool = False
 ) -> DataFrame:
-    """Replace the census summary: counts added up over identical descriptions."""
-    records = known_census_columns(require_column(census, "number"))
+    """Replace the census summary: counts added up over identical descriptions.
+
+    With ``all_columns``, records that differ only in columns of unknown names are kept apart too.
+    """
+    carry = ["other_columns"] if all_columns else []
+    records = known_census_columns(require_column(census, "number"), carry)
     return warehouse.table(names.CENSUS_SUMMARY).replace(sum_by_all_columns(records), run_id)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import record
 from corridora.functions.numbers import or_zero, sum_if
 from corridora.operators.corridors import figures
-from corridora.operators.joins import attach
+from corridora.operators.joins import attach, matching
 from corridora.schemas import FIGURE
 from corridora.session import checkpoint
 
@@ -65,18 +65,12 @@ def net_outflow(stock: DataFrame, parents: DataFrame) -> DataFrame:
     for that origin and year.
     """
     published = figures(stock)
-    enclosing = published.select(
-        "origin_code",
-        "year",
-        F.col("destination_code").alias("ancestor"),
-        F.col("total").alias("ancestor_total"),
-    )
-    surrounded = _around_destination(published, ancestors(parents), "left")
-    marked = (
-        attach(surrounded, enclosing, ["origin_code", "year", "ancestor"], "left")
-        .groupBy(*FIGURE)
-        .agg(F.first("total").alias("total"), (F.count("ancestor_total") > 0).alias("covered"))
-    )
+    wider_figure = ["origin_code", "ancestor", "year"]
+    keys = published.select(*FIGURE)
+    surrounded = _around_destination(keys, ancestors(parents))
+    covered = matching(surrounded, keys.toDF(*wider_figure), wider_figure)
+    flagged = covered.select(*FIGURE).distinct().withColumn("covered", F.lit(True))
+    marked = published.join(flagged, list(FIGURE), "left").fillna({"covered": False})
     return marked.groupBy("origin_code", "year").agg(
         F.sum("total").alias("plain_total"),
         or_zero(sum_if(~F.col("covered"), "total")).alias("net_total"),

@@ -1,5 +1,7 @@
 """The staging layer: loaded tables with settled names and types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from corridora.functions.numbers import strict_cast
@@ -31,10 +33,10 @@ def stage_stock(stock: DataFrame) -> DataFrame:
     return require_not_null(stock, ["destination", "origin"]).select(*typed)
 
 
-def known_census_columns(census: DataFrame) -> DataFrame:
-    """Select the known census columns and the lineage. Those that no file had are null."""
+def known_census_columns(census: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Select the known census columns, the lineage and ``carry``. What no file had is null."""
     names = (*CENSUS_COLUMNS, *LINEAGE_COLUMNS)
-    return with_absent_as_null(census, names).select(*names)
+    return with_absent_as_null(census, names).select(*names, *carry)
 
 
 def stage_census(census: DataFrame) -> DataFrame:

@@ -14,38 +14,41 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_BYTES_PER_SCAN_TASK = 128 << 20
-_SETTINGS = {
+_MIN_TASKS = 16
+_MIN_BYTES_PER_TASK = 64 << 10
+_MAX_BYTES_PER_TASK = 128 << 20
+
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column operation makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A few partitions, such as good and quarantined rows, are written without sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    "spark.checkpoint.compress": "true",
-    # Recording the Python line behind every column operation makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's preferred settings, overridden by ``settings``."""
+    """Return a session with ``settings``, and the library's SQL defaults where none are given."""
     builder = SparkSession.builder.appName("corridora")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_if_unset(spark, _SQL_DEFAULTS)
+    return spark
 
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a ``with`` block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_if_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
@@ -97,7 +100,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
+    """Share a small input out over the cores before costly per-row work.
 
     An input that is large enough to be scanned by all cores anyway is not shuffled.
     """
@@ -105,7 +108,10 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size < cores * _BYTES_PER_SCAN_TASK else df
+    if size >= cores * _MAX_BYTES_PER_TASK:
+        return df
+    # The size is that of compressed data, so even a tiny input may be worth several tasks.
+    return df.repartition(min(cores, max(_MIN_TASKS, size // _MIN_BYTES_PER_TASK)))
 
 
 def concurrently(
@@ -115,3 +121,10 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

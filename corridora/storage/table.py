@@ -77,20 +77,6 @@ class Table:
                 rows = survivors.drop(_WRITE, _QUARANTINED).unionByName(rows)
             self._write(current, rows, keep=sorted(_relative(stored.inputFiles()) - affected))
 
-    def unused_files(self) -> DataFrame:
-        """List the data files that are not part of the current table, with size and time.
-
-        They stem from earlier versions and from stopped or still running writes. The library never
-        deletes them; whoever does should spare those newer than the longest running job.
-        """
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        files = reader.format("binaryFile").load(self.folder).drop("content")
-        in_use = self.spark.createDataFrame(zip(self._versions.current().paths), "listed string")
-        file = F.regexp_extract("path", f".*/({_WRITE}=.*)", 1)
-        for listed_as in (file, F.substring_index(file, "/", 1)):
-            files = files.join(in_use, listed_as == F.col("listed"), "left_anti")
-        return files
-
     def _add(self, rows: DataFrame, label: str | None, keep_stored: bool) -> DataFrame:
         version = self._versions.current()
         if label is None or label != version.label:
@@ -104,6 +90,8 @@ class Table:
         if REJECTION in rows.columns:
             rows = rows.withColumn(_QUARANTINED, F.col(REJECTION).isNotNull())
             levels = (_QUARANTINED, *levels)
+        if keep and set(rows.columns) != set(StructType.fromJson(current.schema).names):
+            raise ValueError(f"The table at {self.folder} has other columns than {rows.columns}")
         path = f"{_WRITE}={uuid.uuid4().hex}"
         rows.write.partitionBy(*levels).parquet(f"{self.folder}/{path}")
         version = Version(current.number + 1, [*keep, path], rows.schema.jsonValue(), label)

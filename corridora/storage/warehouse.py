@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corridora.session import qualified, scratch_folder
 from corridora.storage.table import Table
@@ -63,8 +64,24 @@ class Warehouse:
             raise FileNotFoundError(f"Nothing has been saved as {name} in {self.root}")
         return f"{self.folder(name)}/{paths[0]}"
 
+    def unused_files(self, name: str) -> DataFrame:
+        """List the files in an output's folder that are not part of it, with time and size.
+
+        They stem from earlier versions and from stopped or still running writes. The library never
+        deletes them; whoever does should spare those newer than the longest running job.
+        """
+        folder = self.folder(name)
+        current = zip(Versions(self.spark, folder).current().paths)
+        in_use = self.spark.createDataFrame(current, "listed string")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(folder).drop("content")
+        relative = F.substr("path", F.lit(len(folder) + 2))
+        for file_or_folder in (relative, F.substring_index(relative, "/", 1)):
+            files = files.join(in_use, file_or_folder == F.col("listed"), "left_anti")
+        return files
+
 
 def expose(rows: DataFrame, view: str) -> DataFrame:
-    """Register ``rows`` as a view of the session and return that view."""
+    """Register ``rows`` as a view of their session and return them."""
     rows.createOrReplaceTempView(view)
-    return rows.sparkSession.table(view)
+    return rows

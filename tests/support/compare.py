@@ -4,12 +4,13 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
-def rows(df: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
+def rows(result: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _computed(result).columns)))
 
 
 def table(data_dir: str, name: str) -> list[dict]:
@@ -44,10 +45,12 @@ def assert_rows(actual, expected, ordered: bool = False) -> None:
     assert differing[:3] == []
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
-    expected = run_sql(data_dir, sql)
-    assert df.columns == expected.columns
-    assert_rows(df, expected.fetchall(), ordered)
+def assert_matches_sql(
+    result: DataFrame | pa.Table, data_dir: str, sql: str, ordered: bool = False
+) -> None:
+    actual, expected = _computed(result), run_sql(data_dir, sql)
+    assert actual.column_names == expected.columns
+    assert_rows(rows(actual), expected.fetchall(), ordered)
 
 
 def final_plan(df: DataFrame) -> str:
@@ -56,6 +59,10 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple, doubles: set[int]) -> list:
     exact = [value for i, value in enumerate(row) if i not in doubles]
     rounded = [row[i] and round(row[i], 5) for i in sorted(doubles)]

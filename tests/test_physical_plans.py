@@ -100,7 +100,9 @@ def test_a_hot_figure_is_split_when_validating(crowded, as_if_large):
 @pytest.mark.parametrize("operator", [hierarchy.roll_up, hierarchy.net_outflow])
 def test_a_hot_destination_is_split_in_the_hierarchy(spark, crowded, as_if_large, operator):
     parents = spark.range(100).selectExpr("string(id) AS place", "'world' AS parent")
-    assert "skew=true" in final_plan(operator(crowded, parents))
+    # Without a figure for the world, the joins would find nothing and vanish from the final plan.
+    world = crowded.where("origin_code = '0'").withColumn("destination_code", F.lit("world"))
+    assert "skew=true" in final_plan(operator(crowded.union(world), parents))
 
 
 def test_only_what_was_measured_as_small_is_broadcast(spark, crowded, as_if_large):

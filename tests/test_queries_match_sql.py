@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB: on the samples, a roughened copy and no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corridora.plans import (
@@ -90,10 +92,32 @@ UNORDERED = {
 }
 
 STATEMENTS = ORDERED | UNORDERED
+FOLDERS = ("data_dir", "rough_dir", "empty_dir")
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, request):
+    """Give each folder a session of its own, so that their views cannot get mixed up."""
+    return {folder: (spark.newSession(), request.getfixturevalue(folder)) for folder in FOLDERS}
+
+
+@pytest.fixture(scope="module", params=STATEMENTS, ids=lambda query: query.__name__)
+def query(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(query, inputs):
+    """Run the query on all folders at the same time."""
+
+    def run(session, data_dir):
+        return query(session, data_dir).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        return {folder: pool.submit(run, *inputs[folder]) for folder in FOLDERS}
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "rough_dir", "empty_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query], query in ORDERED)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_query_returns_what_its_sql_states(query, folder, inputs, results):
+    _, data_dir = inputs[folder]
+    assert_matches_sql(results[folder].result(), data_dir, STATEMENTS[query], query in ORDERED)

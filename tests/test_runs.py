@@ -1,16 +1,17 @@
 """Whole runs: from files to models, after stops, and through the command line."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from corridora import cli
 from corridora.jobs import names
-from corridora.jobs.ingest import ingest
+from corridora.jobs.ingest import ingest, load_census
 from corridora.jobs.models import MODELS, build_models, open_models
 from corridora.jobs.refresh import refresh, run_all
 from corridora.plans import loading, models, summaries
-from corridora.sources.census_tree import scan_period_csvs
+from corridora.sources.census_tree import read_census, scan_period_csvs
 from corridora.sources.inputs import scan_stock
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
@@ -164,7 +165,7 @@ def test_command_line_from_files_to_a_prediction(command, folder):
     assert command("sql", "--statement", "SELECT count(*) FROM stock_summary") == [["8"]]
     assert command("growth")[0] == ["2020", "high education", "30.0", "25.0", "5.0", "0.2", "1"]
     assert command("preview", "--limit", "1") == [["2010", "high education", "20.0", "0.5", "0.5"]]
-    with pytest.raises(FileNotFoundError, match="outflow_forest"):
+    with pytest.raises(SystemExit, match="Nothing has been saved as models.outflow_forest"):
         command("predict")
     assert len(command("train")) == 3
     ((*_, status, predicted),) = command("predict", "--male-ratio", "0.6")
@@ -179,6 +180,19 @@ def test_command_line_loads_stock_from_a_zipped_csv(command, folder, tmp_path):
     assert command("transform") == ["Peru NULL Brazil NULL 2020 5.0 NULL NULL".split()]
 
 
+def test_command_line_follows_a_folder(command, folder):
+    assert dict(command("follow", "--data", folder)) == {"live.census": "6", "live.stock": "8"}
+    write_tree(Path(folder), {"2024/late.csv": "number\n1"})
+    assert dict(command("follow", "--data", folder)) == {"live.census": "7", "live.stock": "8"}
+
+
+def test_unknown_census_columns_separate_records_only_on_request(spark, command, warehouse):
+    files = file_table(spark, {"2020/a.csv": "number,remark\n1,x\n2,y\n4,x"})
+    load_census(read_census(files), warehouse)
+    assert [row[-1] for row in command("year-summary")] == ["7.0"]
+    assert sorted(row[-1] for row in command("year-summary", "--all-columns")) == ["2.0", "5.0"]
+
+
 def test_command_line_on_packed_tables(spark, command, tiny_dir, tmp_path):
     assert len(command("refresh", "--packed", "--data", tiny_dir)) == len(RELATIONS)
     assert len(command("test", "--places", f"{tiny_dir}/locations.parquet", status=1)) == 6

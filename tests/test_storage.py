@@ -50,6 +50,13 @@ def test_a_repeated_label_is_not_written_again(warehouse, pairs):
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
+def test_rows_of_another_shape_cannot_be_added(warehouse, pairs):
+    table = warehouse.table("test.pairs")
+    table.append(pairs((1, "a")))
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(pairs((2, "b")).drop("value"))
+
+
 def test_upsert_updates_inserts_deletes_and_spares_other_files(warehouse, pairs):
     table = warehouse.table("test.pairs")
     untouched = table.append(pairs((1, "stays"))).inputFiles()
@@ -67,7 +74,7 @@ def test_only_files_outside_the_current_table_are_listed_as_unused(warehouse, pa
     table.replace(pairs((2, "b")))
     rewritten = table.append(pairs((3, "c"))).inputFiles()
     table.upsert(pairs((3, "d")), ["key"])
-    unused = [row.path for row in table.unused_files().collect()]
+    unused = [row.path for row in warehouse.unused_files("test.pairs").collect()]
     assert {Path(path).name for path in unused} == {Path(p).name for p in replaced + rewritten}
 
 
@@ -107,7 +114,7 @@ def test_files_cannot_leave_their_folder(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-_CELLS = st.none() | st.text('aé ,"\\#\t\r\n\ufeff', max_size=5)
+_CELLS = st.none() | st.text('aé ,"\\#\0\t\r\n\ufeff', max_size=5)
 
 
 @given(st.lists(st.tuples(_CELLS, _CELLS, st.none() | st.floats(-1e300, 1e300)), min_size=150))
