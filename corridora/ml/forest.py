@@ -1,6 +1,5 @@
 """The outflow forest: total migrants from an education group and the shares of the sexes."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from corridora.ml.features import CODE, LABEL, RATIOS, alphabetical_codes, apply_codes
 from corridora.ml.splits import SEED
 from corridora.operators.reshape import require_not_null
-from corridora.session import cached
+from corridora.session import cached, task_count
 
 # Every task sends a histogram for every open node, so tasks should be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 4_000
@@ -101,10 +100,10 @@ def examples(
     if not count:
         raise NothingToLearn("No row has a label and both ratios to train on")
     cores = df.sparkSession.sparkContext.defaultParallelism
-    busy = math.ceil(min(cores / fits_at_once, count / _MIN_ROWS_PER_TASK))
-    tasks = max(busy, math.ceil(count / _MAX_ROWS_PER_TASK))
+    tasks = task_count(count, cores / fits_at_once, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
     placed = vectorise(complete, codes).repartition(tasks, *df.columns)
-    with cached(placed.sortWithinPartitions(*df.columns).select("features", LABEL, *carry)) as rows:
+    in_order = placed.sortWithinPartitions(*df.columns)
+    with cached(in_order.select("features", LABEL, *carry)) as rows:
         yield rows
 
 

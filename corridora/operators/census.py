@@ -87,7 +87,7 @@ def heavy_corridors(census: DataFrame, share: float = 0.002) -> DataFrame:
     """Find the pairs of countries that hold at least ``share`` of all migrants.
 
     Summing per pair inside each task already shrinks the data as much as a sketch would, so the
-    estimates are exact. The bar sits a hair lower, lest rounding hide a pair that just meets it.
+    estimates are exact. The threshold allows for rounding, so a pair that just meets it is kept.
     """
     pairs = migrants(census).groupBy("origin", "destination")
     weights = pairs.agg(F.sum("people").alias("people_estimate"))

@@ -1,6 +1,8 @@
 """Corridors seen as a network: which places pull, which belong together, and how it rebalances."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import record
@@ -36,23 +38,19 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     corridors = checkpoint(corridors)
-    session = loop_session(corridors, entries_per_task)
-    steps = _shares(corridors, "total", "total", per="origin_code")
     places = checkpoint(_ends(corridors).select("place").distinct())
+    moves = _shares(corridors, "total", "total", per="origin_code")
     # A weightless entry from each place to itself keeps those nobody moves to in the vector.
     stays = places.select("place", "place", F.lit(0.0))
-    entries = steps.select(*CORRIDOR, F.col("share") * damping).union(stays)
-    inflow = F.sum(F.col("value") * F.col("weight"))
-    loss = (sum_if(F.col("place") == F.col("target"), "value") - inflow).alias("loss")
+    entries = moves.select(*CORRIDOR, F.col("share") * damping).union(stays)
     scores = places.withColumn("value", F.lit(1.0))
-    with SparseMatrix(session, entries, entries_per_task) as walk:
+    with SparseMatrix(loop_session(corridors, entries_per_task), entries, entries_per_task) as walk:
         while True:
-            losses = walk.times(scores, loss)
-            jump, least, most = losses.agg(F.avg("loss"), F.min("loss"), F.max("loss")).first()
+            jump, largest_change = _look_ahead(walk, scores)
             # Scaling the scores to a sum of 1 can double their relative error.
-            if jump is None or max(most - jump, jump - least) <= jump * tolerance / (2 + tolerance):
+            if largest_change <= jump * tolerance / (2 + tolerance):
                 break
-            step = (inflow + jump).alias("value")
+            step = (_weighted_sum() + jump).alias("value")
             for _ in range(_STEPS_PER_CHECKPOINT):
                 scores = walk.times(scores, step)
             scores = checkpoint(scores)
@@ -104,7 +102,7 @@ def balance_matrix(
         shares = _shares(cells, "base_total", "actual_total", per=end)
         return SparseMatrix(session, shares.select(other_end, end, "share"), entries_per_task)
 
-    factor = (1 / F.sum(F.col("value") * F.col("weight"))).alias("value")
+    factor = (1 / _weighted_sum()).alias("value")
     by_destination = cells.select(destination, F.lit(1.0)).distinct().toDF("place", "value")
     with (
         towards(origin, destination) as to_origins,
@@ -131,6 +129,21 @@ def _ends(corridors: DataFrame) -> DataFrame:
     return corridors.select("destination_code", F.inline(ends))
 
 
+def _weighted_sum() -> Column:
+    return F.sum(F.col("value") * F.col("weight"))
+
+
+def _look_ahead(walk: SparseMatrix, scores: DataFrame) -> tuple[float, float]:
+    """Return the jump that keeps the scores' sum, and the most that a step with it changes one."""
+    own_score = F.max(F.when(F.col("place") == F.col("target"), F.col("value")))
+    losses = walk.times(scores, (own_score - _weighted_sum()).alias("loss"))
+    summary = losses.agg(F.avg("loss"), F.min("loss"), F.max("loss")).first()
+    jump, least, most = (value or 0.0 for value in summary)
+    if not math.isfinite(jump):
+        raise OverflowError("The totals are too large to be added up")
+    return jump, max(most - jump, jump - least)
+
+
 def _follow_to_the_end(places: DataFrame) -> DataFrame:
     """Add as ``end`` the smallest code on the loop or dead end where a place's links lead.
 

@@ -1,16 +1,17 @@
 """Multiplying a sparse matrix by a vector again and again."""
 
-import math
 import uuid
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridora.session import checkpoint
+from corridora.session import checkpoint, task_count
 
 ENTRIES_PER_TASK = 250_000
 
+_MIN_ENTRIES_PER_TASK = 5_000
+
 
 def loop_session(entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> SparkSession:
     """Return a sibling session in which a chain of multiplications runs as one job.
@@ -19,7 +20,8 @@ def loop_session(entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -
     after each shuffle would only cost time. The caller's session keeps its own settings.
     """
     session = entries.sparkSession.newSession()
-    tasks = max(1, math.ceil(entries.count() / entries_per_task))
+    cores = session.sparkContext.defaultParallelism
+    tasks = task_count(entries.count(), cores, _MIN_ENTRIES_PER_TASK, entries_per_task)
     session.conf.set("spark.sql.shuffle.partitions", tasks)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.codegen.useIdInClassName", False)

@@ -1,5 +1,6 @@
 """Session set-up, the cluster's shared folder, and small helpers for running Spark jobs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -114,6 +115,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(min(cores, max(_MIN_TASKS, size // _MIN_BYTES_PER_TASK)))
 
 
+def task_count(rows: int, cores: float, min_rows: int, max_rows: int) -> int:
+    """Choose enough tasks to keep ``cores`` busy, within limits on the rows of each."""
+    return math.ceil(max(1, min(cores, rows / min_rows), rows / max_rows))
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4
 ) -> list[T]:

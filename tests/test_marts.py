@@ -11,6 +11,7 @@ from corridora.operators.quality import validate_stock
 from corridora.operators.roles import conform_summary
 from corridora.operators.staging import stage_census, stage_stock
 from corridora.operators.totals import grand_total, sum_by_all_columns
+from corridora.sources.tables import read_table
 from corridora.storage.quarantine import accepted, rejected
 from tests.support.builders import figure_rows
 from tests.support.compare import assert_rows
@@ -154,3 +155,12 @@ def test_validation_lists_every_broken_rule_and_loses_no_row(spark):
         "missing_total",
         "negative,sex_mismatch,conflict",
     ]
+
+
+def test_finer_totals_add_up_to_coarser_ones(spark, rough_dir):
+    staged = stage_stock(read_table(spark, rough_dir, "stock_rows"))
+    destinations = marts.outflow_by_destination(staged).groupBy("year").sum(*marts.SEX_TOTALS)
+    assert_rows(destinations, marts.outflow_by_year(staged).select("year", *marts.SEX_TOTALS))
+    census = read_table(spark, rough_dir, "census_records")
+    descriptions = accepted(sum_by_all_columns(census)).groupBy().sum("total")
+    assert_rows(descriptions, grand_total(census).select("total"))
