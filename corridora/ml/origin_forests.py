@@ -68,11 +68,7 @@ def fit_origin_forests(
     sized = rows.groupBy("origin").agg(F.count("*").alias("train_rows"), *edges)
     origins = checkpoint(sized.where(F.col("train_rows") >= min_rows))
     cells = (
-        _binned(rows, codes, origins)
-        .select("origin", *_CELL, LABEL, key)
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees))))
-        .withColumn("weight", _times_drawn(F.xxhash64(F.lit(settings.seed), "tree", key)))
-        .where(F.col("weight") > 0)
+        _bootstrap(_binned(rows, codes, origins), key, settings)
         .groupBy("origin", "tree", *_CELL)
         .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col(LABEL)).alias("sum"))
     )
@@ -100,11 +96,19 @@ def _binned(rows: DataFrame, codes: DataFrame, origins: DataFrame) -> DataFrame:
     return attach(apply_codes(rows, codes), origins, ["origin"]).withColumns(dict(zip(_CELL, bins)))
 
 
-def _times_drawn(hashed: Column) -> Column:
-    """Turn a hash into a Poisson(1) count: how often a bootstrap sample holds a row."""
-    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(10))
-    uniform = hashed / 2.0**64 + 0.5
-    return sum((uniform >= chance).cast("int") for chance in chances)
+def _bootstrap(rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
+    """Repeat each row for every ``tree`` that draws it, with how often it does as ``weight``.
+
+    The counts are Poisson(1), read off a hash of the row's key, so a retried task draws the same.
+    """
+    chances = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
+    uniform = F.xxhash64(F.lit(settings.seed), "tree", key) / 2.0**64 + 0.5
+    return (
+        rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees))))
+        .withColumn("draw", uniform)
+        .where(F.col("draw") >= chances[0])
+        .withColumn("weight", sum((F.col("draw") >= chance).cast("int") for chance in chances))
+    )
 
 
 def _by_origin(df: DataFrame) -> GroupedData:

@@ -180,6 +180,12 @@ def test_command_line_loads_stock_from_a_zipped_csv(command, folder, tmp_path):
     assert command("transform") == ["Peru NULL Brazil NULL 2020 5.0 NULL NULL".split()]
 
 
+def test_a_stock_csv_inside_the_tree_is_no_census_file(command, folder):
+    write_tree(Path(folder), {"long.csv": "destination,origin,year,total\nPeru,Brazil,1990,5\n"})
+    report = command("ingest", "--data", folder, "--stock", f"{folder}/long.csv")
+    assert [period for _, period, *_ in report] == ["2010", "2015", "2020", "1990"]
+
+
 def test_command_line_follows_a_folder(command, folder):
     assert dict(command("follow", "--data", folder)) == {"live.census": "6", "live.stock": "8"}
     write_tree(Path(folder), {"2024/late.csv": "number\n1"})
