@@ -1,6 +1,6 @@
 """Ways to refer to, combine and add columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """Return ``wanted``, lengthened until SQL can tell it from all names in ``taken``."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def lookup(value: ColumnLike, mapping: Mapping) -> Column:
     """Translate ``value`` through a small constant mapping; null where it has no entry."""
     entries = [F.lit(item) for entry in mapping.items() for item in entry]

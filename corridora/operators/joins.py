@@ -11,13 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corridora.functions.columns import column, unused_name
+
 BROADCAST_BYTES = 16 << 20
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has few rows per key, to ``rows``; its other columns come last."""
-    twins = {key: f"other_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
+    taken = [*rows.columns, *facts.columns]
+    twins = {key: unused_name(f"other_key_{index}", taken) for index, key in enumerate(keys)}
+    same_key = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
     return rows.join(facts.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 

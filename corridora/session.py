@@ -32,6 +32,7 @@ _SQL_DEFAULTS = {
     # A few partitions, such as good and quarantined rows, are written without sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -84,7 +85,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
     if not (context.getCheckpointDir() or "").startswith(folder):
         context.setCheckpointDir(folder)
-    return df.checkpoint()
+    # Nothing needs the shuffle files afterwards, and in a loop they would pile up.
+    with preferring(df.sparkSession, _DROP_SHUFFLE_FILES):
+        return df.select("*").checkpoint()
 
 
 @contextmanager
@@ -100,16 +103,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, bytes_per_task: int = _MAX_BYTES_PER_TASK) -> DataFrame:
     """Share a small input out over the cores before costly per-row work.
 
-    An input that is large enough to be scanned by all cores anyway is not shuffled.
+    An input with ``bytes_per_task`` for every core is scanned by all of them and is not shuffled.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= cores * _MAX_BYTES_PER_TASK:
+    if size >= cores * bytes_per_task:
         return df
     # The size is that of compressed data, so even a tiny input may be worth several tasks.
     return df.repartition(min(cores, max(_MIN_TASKS, size // _MIN_BYTES_PER_TASK)))

@@ -1,9 +1,11 @@
-"""Sinks for plain files: byte-exact copies and CSV folders that read back unchanged."""
+"""Plain files: folders that tasks open themselves, and CSV folders that read back unchanged."""
 
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 
@@ -24,6 +26,59 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READ_AHEAD_BYTES = 1 << 20
+
+
+class TaskFolder:
+    """A folder whose files are opened by Python tasks rather than by Spark's readers and writers.
+
+    Tasks cannot use Hadoop's settings and credentials. Where the folder needs any, pass an Arrow
+    ``file_system`` that has them. The folder is tried at once, so that a job which cannot reach it
+    fails before it starts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, file_system: arrow_fs.FileSystem | None = None
+    ):
+        self.uri = qualified(spark, str(folder))
+        scheme, bucket, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", self.uri).groups("")
+        try:
+            if file_system is None:
+                uri = quote(re.sub(r"^s3[an]:", "s3:", self.uri), safe="/:@")
+                file_system, path = arrow_fs.FileSystem.from_uri(uri)
+            elif scheme.startswith(("s3", "gs", "abfs")):
+                path = bucket.partition("@")[0] + path
+            file_system.get_file_info(path)
+        except (OSError, pa.ArrowException) as error:
+            raise OSError(f"Tasks cannot open {self.uri}; pass a file system: {error}") from error
+        self._files, self._root = file_system, path.rstrip("/")
+
+    def make_new(self) -> None:
+        """Create the folder, or raise ``FileExistsError`` if it holds anything."""
+        if self._files.get_file_info(arrow_fs.FileSelector(self._root, allow_not_found=True)):
+            raise FileExistsError(f"{self.uri} is not empty")
+        self._files.create_dir(self._root)
+
+    def open(self, name: str) -> io.BufferedReader:
+        """Open a file, given by its path inside the folder, for reading at any position."""
+        return io.BufferedReader(self._files.open_input_file(self._path(name)), _READ_AHEAD_BYTES)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file that appears under its name only when complete, so retries do no harm."""
+        path = self._path(name)
+        parent = posixpath.dirname(path)
+        draft = f"{parent}/.{uuid.uuid4().hex}"
+        self._files.create_dir(parent)
+        with self._files.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        self._files.move(draft, path)
+
+    def _path(self, name: str) -> str:
+        path = posixpath.normpath(f"{self._root}/{name}")
+        if not path.startswith(f"{self._root}/"):
+            raise ValueError(f"{name!r} points outside {self.uri}")
+        return path
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -38,38 +93,27 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.schema(schema).csv(folder)
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
+def write_files(
+    files: DataFrame, folder: str, file_system: arrow_fs.FileSystem | None = None
+) -> DataFrame:
     """Write each row's ``content``, byte for byte, to the relative path in ``target``.
 
     The files are written by the tasks that compute the result, which has the other columns and the
-    full path as ``stored_at``. Rows without content pass through with a null there. A file appears
-    under its name only when complete, so retried tasks do no harm.
+    full path as ``stored_at``. Rows without content pass through with a null there. See
+    :class:`TaskFolder` for ``file_system``.
     """
-    folder = qualified(files.sparkSession, folder)
-    stored_at = F.when(F.col("content").isNotNull(), F.concat(F.lit(f"{folder}/"), "target"))
+    place = TaskFolder(files.sparkSession, folder, file_system)
+    stored_at = F.when(F.col("content").isNotNull(), F.concat(F.lit(f"{place.uri}/"), "target"))
     files = files.withColumns({"content": F.col("content").cast("binary"), "stored_at": stored_at})
-    return files.mapInArrow(partial(_write_batches, folder), files.drop("content", "target").schema)
+    return files.mapInArrow(partial(_write_batches, place), files.drop("content", "target").schema)
 
 
-def _write_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uri = quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@")
-    file_system, root = arrow_fs.FileSystem.from_uri(uri)
+def _write_batches(
+    folder: TaskFolder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for target, content in zip(batch["target"], batch["content"]):
             if content.is_valid:
-                _write_file(file_system, root, target.as_py(), content.as_buffer())
+                with folder.create(target.as_py()) as stream:
+                    stream.write(content.as_buffer())
         yield batch.drop_columns(["content", "target"])
-
-
-def _write_file(
-    file_system: arrow_fs.FileSystem, root: str, target: str, content: pa.Buffer
-) -> None:
-    path = posixpath.normpath(f"{root}/{target}")
-    if not path.startswith(f"{root}/"):
-        raise ValueError(f"{target!r} points outside {root}")
-    parent = posixpath.dirname(path)
-    draft = f"{parent}/.{uuid.uuid4().hex}"
-    file_system.create_dir(parent)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    file_system.move(draft, path)
