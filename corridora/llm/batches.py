@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from corridora.functions.columns import ColumnLike
 from corridora.llm.expressions import whole_text
@@ -19,7 +20,7 @@ _BYTES_PER_BATCH = 4 << 20
 def map_texts(
     text: ColumnLike,
     function: Callable[[pa.Array], pa.Array],
-    result_type: str,
+    result_type: DataType | str,
     slice_bytes: int = BYTES_PER_SLICE,
 ) -> Column:
     """Compute one value per text with a function of an Arrow array of texts, none of them null.
@@ -60,7 +61,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into lists at ``offsets``."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def flattened(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +71,7 @@ def flattened(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Build a column of structs whose fields are named by the keywords."""
-    return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def record_batches(rows: Iterable[dict], schema: pa.Schema, bulk: str) -> Iterator[pa.RecordBatch]:

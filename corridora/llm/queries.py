@@ -1,9 +1,14 @@
 """Ready-made queries: each applies one operator to whole tables in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridora.llm import neighbours, packing, simhash, token_store, warc
+from corridora.functions.columns import with_costly
+from corridora.llm import neighbours, packing, pii, simhash, token_store, toxicity, warc
+from corridora.llm.decontamination import with_benchmark_matches
+from corridora.llm.language_model import fit_language_model, pseudo_likelihood
+from corridora.llm.licences import licence_terms
+from corridora.llm.pii_finders import BASE_KINDS
 from corridora.llm.tokens import ID_TYPE, encode_documents
 from corridora.session import checkpoint, scratch_folder, spread
 from corridora.sources.tables import read_table
@@ -34,6 +39,23 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, with counts and a checksum of the well-formed part."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    found = with_costly(docs, spans=pii.personal_spans(pii.fit_span_classifier(docs)))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(pii.spans_as_text(base), 256).alias("base_sha256"),
+        pii.spans_as_text("spans").alias("spans"),
+    )
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index ``embeddings`` and find the 20 nearest for each row whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -47,6 +69,41 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by :func:`toxicity_model`, and tell whether its label was held out."""
+    verdict = toxicity.toxicity(toxicity_model(spark, data_dir)).alias("verdict")
+    spans = F.transform("verdict.spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return (
+        read_corpus(spark, data_dir)
+        .select("doc_id", verdict)
+        .select(
+            "doc_id",
+            _is_held_out().alias("held_out"),
+            "verdict.score",
+            (F.col("verdict.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+            F.array_join(spans, ",").alias("spans"),
+        )
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from three quarters of ``labels``; the rest is held out for evaluation."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels.where(~_is_held_out()))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how many items of ``benchmark`` it holds, and where the closest is."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    matched = with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
+    return matched.withColumn("closest", F.get("matches", 0)).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").alias("n_items"),
+        "closest.*",
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply :func:`packing_layout` to ``documents``."""
     return packing_layout(read_corpus(spark, data_dir))
@@ -58,6 +115,25 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document states, and how restrictive the strictest is."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return with_costly(docs, terms=licence_terms()).select(
+        "doc_id",
+        F.array_join("terms.licences", ",").alias("licences"),
+        "terms.category",
+        F.array_join("terms.sentences", ",").alias("sentences"),
+        F.size("terms.unknown").alias("n_unknown"),
+    )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on ``documents`` and score each of them with it."""
+    docs = read_corpus(spark, data_dir)
+    score = pseudo_likelihood(fit_language_model(docs)).alias("score")
+    return docs.select("doc_id", score).select("doc_id", "score.*")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the token ids of ``documents`` in order of id, read them back, and describe each."""
     folder = folder or scratch_folder(spark)
@@ -69,3 +145,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
         F.floor(F.octet_length("ids") / ID_TYPE.itemsize).alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
