@@ -128,7 +128,7 @@ class TokenShard:
             planes = np.frombuffer(b"".join(frames), np.uint8).reshape(self._planes, -1)
             if self._plane_bits == 1:
                 planes = np.packbits(np.unpackbits(planes, axis=1), axis=0, bitorder="little")
-            ids = np.stack(list(planes), axis=1).view(ID_TYPE)[:, 0]
+            ids = np.stack(list(planes), axis=1).view(ID_TYPE)[: self._chunk_ids, 0]
             self._unpacked = (number, ids[: self.n_tokens - number * self._chunk_ids])
         return self._unpacked[1]
 
