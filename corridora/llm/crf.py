@@ -18,6 +18,7 @@ STEM_SIZES = (3, 4, 5, 6, 7)
 _ENDING_SIZES = (-4,)
 _TABLE_BITS = 22
 _LARGEST_SCORE = 20.0
+_TEXTS_PER_BLANKED = 5
 _STEPS = 60
 _STEP_SIZE = 0.6
 
@@ -51,10 +52,12 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.3) -> Tagger:
     tags, follows = tags.astype(float), follows_word(words)
     features = np.array([feature.astype(np.int32) for feature in _features(words)])
     is_used = np.zeros(1 << _TABLE_BITS, bool)
-    is_used[features[:, tags > 0]] = True
-    # Features that no toxic word has share the last weight, which keeps the model small.
+    # Only the features of toxic words and their neighbours get weights, which keeps the model small.
+    is_used[features[:, np.roll(tags, 1) + tags + np.roll(tags, -1) > 0]] = True
     used = np.flatnonzero(is_used)
     features = np.where(is_used, np.cumsum(is_used, dtype=np.int32) - 1, len(used))[features]
+    # In some texts the clean words show no features, so spans do not spread over unknown words.
+    features[:, (words.text_numbers() % _TEXTS_PER_BLANKED == 0) & (tags == 0)] = len(used)
     start = np.log((tags.sum() + 0.5) / (len(tags) + 1000))
     weights, squares = np.zeros((2, len(used) + 2))
     for _ in range(_STEPS):
@@ -95,10 +98,11 @@ def follows_word(words: Words) -> np.ndarray:
 
 
 def _features(words: Words) -> list[np.ndarray]:
-    """Hash the word, its stems, its ending and both its neighbours."""
+    """Hash the word, its stems, its ending, and the pair that it forms with each neighbour."""
     follows = follows_word(words)
     neighbours = (np.roll(words.hashes, 1) * follows, np.roll(words.hashes * follows, -1))
-    views = (words.hashes, *map(words.affix_hashes, STEM_SIZES + _ENDING_SIZES), *neighbours)
+    pairs = (words.hashes + slots(neighbour, 63).view(np.uint64) for neighbour in neighbours)
+    views = (words.hashes, *map(words.affix_hashes, STEM_SIZES + _ENDING_SIZES), *pairs)
     return [slots(hashes, _TABLE_BITS, salt) for salt, hashes in enumerate(views)]
 
 
