@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,6 +15,16 @@ from corridora.llm.expressions import whole_text
 BYTES_PER_SLICE = 1 << 20
 
 _BYTES_PER_BATCH = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session sets a size itself.
+
+    Both processes hold a batch several times over, outside the memory that Spark manages.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * _BYTES_PER_BATCH)
 
 
 def map_texts(
@@ -33,6 +43,7 @@ def map_texts(
         sizes = pc.binary_length(texts).to_numpy()
         return pa.concat_arrays([function(texts[part]) for part in slices(sizes, slice_bytes)])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)(whole_text(text))
 
 

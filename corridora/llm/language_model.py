@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import ColumnLike
-from corridora.llm.batches import BYTES_PER_SLICE, as_list, map_texts, slices, structs
+from corridora.llm.batches import (
+    BYTES_PER_SLICE,
+    as_list,
+    map_texts,
+    prefer_small_batches,
+    slices,
+    structs,
+)
 from corridora.llm.expressions import whole_text
 from corridora.llm.window_network import Learner, WindowNetwork, huffman_tree
 from corridora.llm.words import Words
@@ -73,6 +80,7 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     Words seen only once stay outside the vocabulary, and hashes break ties at its edge. The weights
     depend a little on how ``docs`` is partitioned. An empty corpus gives a model without words.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(whole_text("text").alias("text"))
     counted = texts.mapInArrow(_count_words, "word bigint, count bigint")
     with cached(counted.groupBy("word").agg(F.sum("count").alias("count"))) as counts:

@@ -22,7 +22,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 _SLICE_BYTES = 2 << 20
-_REMEMBERED_FRAGMENTS = 600_000
+_REMEMBERED_FRAGMENTS = 400_000
 _LONGEST_REMEMBERED = 40
 _FRAGMENTS_PER_CALL = 200
 
