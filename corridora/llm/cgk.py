@@ -42,8 +42,8 @@ class WindowIndex:
     """The keys of all items with one window size.
 
     Walks are added until at least the share ``recall`` of trial passages is found, each an item
-    with as many random edits as it allows. Passages with fewer edits are found more often still, and
-    verbatim ones always.
+    with as many random edits as it allows. Passages with fewer edits are found more often still,
+    and verbatim ones always.
     """
 
     def __init__(self, size: int, probes: list[Probe], recall: float, seed: int):
@@ -52,7 +52,7 @@ class WindowIndex:
         stream = np.concatenate([probe.hashes for probe in probes])
         self._known_pairs = np.zeros(1 << _FILTER_BITS, bool)
         self._known_pairs[pair_slots(stream)] = True
-        # One of an item's disjoint windows has at most its share of the edits; each spoils two pairs.
+        # Some window of an item has at most its share of the edits, and each spoils two pairs.
         edits = max(probe.edits // (len(probe.hashes) // size) for probe in probes)
         self._pairs_needed = size - 1 - 2 * edits
         anchors = [
@@ -73,8 +73,8 @@ class WindowIndex:
     def candidates(self, hashes: np.ndarray, pairs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return rows of text, item, and the word at which the item would start.
 
-        A window starts at every word. Those with too few of the items' word pairs to be within reach
-        of any item need no embedding, and leaving them out loses nothing.
+        A window starts at every word. Those with too few of the items' word pairs to be within
+        reach of any item need no embedding, and leaving them out loses nothing.
         """
         known = np.zeros(len(hashes) + self.size, np.int32)
         known[1 : len(pairs) + 1] = self._known_pairs.take(pairs)
@@ -86,7 +86,9 @@ class WindowIndex:
         for first, keys in self._keys(hashes, starts, bounds[texts + 1]):
             windows, columns = np.nonzero(self._known_keys.take(slots(keys, _FILTER_BITS)))
             keys = keys[windows, columns]
-            low, high = (np.searchsorted(self._sorted_keys, keys, side) for side in ("left", "right"))
+            low, high = (
+                np.searchsorted(self._sorted_keys, keys, side) for side in ("left", "right")
+            )
             anchors, width = self._key_anchors[ranges(low, high - low)], len(self._items)
             met = np.unique(np.repeat(windows + first, high - low) * width + anchors)
             windows, anchors = np.divmod(met, width)
@@ -125,7 +127,7 @@ class WindowIndex:
             yield first, keys.reshape(-1, len(windows)).T
 
     def _embed(self, windows: np.ndarray) -> np.ndarray:
-        """Return words by step, walk and window. A window ends in 0, where a walk stays for good."""
+        """Return words by step, walk and window. A window ends in 0, where a walk then stays."""
         pointers = np.tile(np.arange(0, windows.size, windows.shape[1]), (self.walks, 1))
         embedded = np.empty((len(self._coins), *pointers.shape), np.uint64)
         for step, coins in enumerate(self._coins):

@@ -34,7 +34,7 @@ class Tagger:
 
     def marginals(self, words: Words) -> np.ndarray:
         """Return each word's probability of being toxic, given its whole text."""
-        scores = sum(self._table.take(feature) for feature in _features(words)) + np.float64(self.bias)
+        scores = sum(map(self._table.take, _features(words))).astype(float) + self.bias
         return forward_backward(scores, self.cohesion, follows_word(words))[0]
 
     @cached_property
@@ -52,7 +52,7 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.3) -> Tagger:
     tags, follows = tags.astype(float), follows_word(words)
     features = np.array([feature.astype(np.int32) for feature in _features(words)])
     is_used = np.zeros(1 << _TABLE_BITS, bool)
-    # Only the features of toxic words and their neighbours get weights, which keeps the model small.
+    # Only features of toxic words and their neighbours get weights, which keeps the model small.
     is_used[features[:, np.roll(tags, 1) + tags + np.roll(tags, -1) > 0]] = True
     used = np.flatnonzero(is_used)
     features = np.where(is_used, np.cumsum(is_used, dtype=np.int32) - 1, len(used))[features]
@@ -109,7 +109,8 @@ def _features(words: Words) -> list[np.ndarray]:
 def _chained_odds(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Solve ``odds[t] = (a[t] + b[t] * odds[t - 1]) / (1 + c[t] * odds[t - 1])`` from odds of 0.
 
-    Two such steps make one of the same form, so the chain is halved rather than walked word by word.
+    Two such steps make one of the same form, so the chain is halved rather than walked word by
+    word.
     """
     if len(a) < 2:
         return a.copy()

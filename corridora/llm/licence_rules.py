@@ -27,7 +27,7 @@ KEYWORDS = (
     "advertising", "misrepresent", "notice", "domain", "under",
 )
 # A sentence like this that is not known leaves the document's terms in doubt.
-LEGAL_WORDING = r"\b(?:licensed under|license agreement|terms of (?:the|this) .*license|spdx license)\b"
+LEGAL_WORDING = r"licensed under|license agreement|terms of (?:the|this) .{0,80}license|spdx lic"
 UNKNOWN = "Unknown"
 
 
@@ -53,8 +53,8 @@ _CLAUSES = {
     "BsdBinary": r"redistributions in binary form must reproduce the (?:above )?copyright notice",
     "BsdAdvertising": r"all advertising materials mentioning features or use of this software",
     "BsdEndorsement": r"be used to endorse or promote products derived from this software",
-    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
-    "IscNotice": r"provided that the above copyright notice and this permission notice appear in all",
+    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any",
+    "IscNotice": r"the above copyright notice and this permission notice appear in all",
     "IscAsIs": r"software is provided as is and .{1,60} disclaims all warranties",
     "ZlibGrant": r"permission is granted to anyone to use this software for any purpose",
     "ZlibOrigin": r"the origin of this software must not be misrepresented",
@@ -164,7 +164,9 @@ SENTENCES = {**_CLAUSES, **_NOTICE_SENTENCES}
 
 # Rules apply in this order and use up their sentences, so the longer of two alike comes first.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "BsdGrant;BsdSource;BsdBinary;BsdAdvertising;BsdEndorsement;"),
+    Rule(
+        "BSD-4-Clause", "permissive", "BsdGrant;BsdSource;BsdBinary;BsdAdvertising;BsdEndorsement;"
+    ),
     Rule("BSD-3-Clause", "permissive", "BsdGrant;BsdSource;BsdBinary;BsdEndorsement;"),
     Rule("BSD-2-Clause", "permissive", "BsdGrant;BsdSource;BsdBinary;"),
     Rule("BSD-1-Clause", "permissive", "BsdGrant;BsdSource;"),

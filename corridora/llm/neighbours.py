@@ -65,7 +65,9 @@ def build_index(
         }
     )
     linked = nodes.join(build_graph(nodes, degree, max_rounds), "node", "left").select(
-        "shard", "node", "first_id", "vector", F.coalesce("neighbours", F.array()).alias("neighbours")
+        "shard", "node", "first_id", "vector", F.coalesce("neighbours", F.array()).alias(
+            "neighbours"
+        )
     )
     return VectorIndex(checkpoint(linked), checkpoint(members))
 
@@ -131,7 +133,7 @@ class _Graph:
         self._entry_vectors = self._vectors[self._entries]
 
     def walk(self, direction: np.ndarray, beam: int) -> np.ndarray:
-        """Follow the links of the best nodes seen until the best ``beam`` have all been followed."""
+        """Follow the links of the best nodes seen until the best ``beam`` are all followed."""
         seen = np.zeros(len(self._vectors), bool)
         followed, slot = seen.copy(), np.empty(len(seen), np.int64)
         best, scores = self._entries, self._entry_vectors @ direction
@@ -176,6 +178,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, wanted: int, beam: int) ->
             scores = np.cumsum(vectors[best] * query, axis=1)[:, -1] + 0.0
             order = np.lexsort((first_ids[best], -scores))[:wanted]
             best = best[order]
-            found.append((np.full(len(best), query_id), nodes[best], first_ids[best], scores[order]))
+            found.append(
+                (np.full(len(best), query_id), nodes[best], first_ids[best], scores[order])
+            )
     columns = list(map(np.concatenate, zip(*found)))
     return pa.table(columns, names=["query_id", "node", "first_id", "score"])

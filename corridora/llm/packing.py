@@ -55,7 +55,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # The stored serial number orders repeated rows in the same way when a task is run again.
     stored = checkpoint(
         pieces.select(
-            "length", F.struct(*carried).alias("row"), F.monotonically_increasing_id().alias("serial")
+            "length", F.struct(*carried).alias("row"), F.monotonically_increasing_id().alias(
+                "serial"
+            )
         )
     )
     # Lengths out of range are counted together, so at most capacity + 1 counts are collected.
@@ -76,7 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into ``sequence_id``, ``ids`` and the ``pieces`` that attention masks need."""
+    """Join packed pieces into ``sequence_id``, ``ids`` and ``pieces`` with their offsets."""
     part = record(offset="offset", length="length", doc_id="doc_id", piece="piece", ids="ids")
     sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     return sequences.select(

@@ -88,7 +88,9 @@ def personal_spans(classifier: SpanClassifier, text: ColumnLike = "text") -> Col
     def without_enclosed(spans: Column) -> Column:
         wanted = let(
             _covered_up_to(spans),
-            lambda covered: F.filter(spans, lambda own, at: own["is_base"] | (own["end"] > covered[at])),
+            lambda covered: F.filter(
+                spans, lambda own, at: own["is_base"] | (own["end"] > covered[at])
+            ),
         )
         return F.transform(wanted, lambda span: span.dropFields("longest_first", "finder"))
 
@@ -111,14 +113,18 @@ def masked(text: ColumnLike, spans: ColumnLike) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             mask = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(span["end"] > covered[at], F.concat(between(covered[at], span["start"]), mask))
+            return F.when(
+                span["end"] > covered[at], F.concat(between(covered[at], span["start"]), mask)
+            )
 
         rest = between(covered[F.size(spans)], F.length(whole_text(text)))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     # In UTF-32 a cut takes no longer at the end of a long text than at its start.
     wide_text = F.encode(whole_text(text), "UTF-32")
-    result = let(wide_text, lambda wide: let(_covered_up_to(spans), lambda ends: rebuilt(wide, ends)))
+    result = let(
+        wide_text, lambda wide: let(_covered_up_to(spans), lambda ends: rebuilt(wide, ends))
+    )
     return F.when(F.size(spans) > 0, result).otherwise(column(text))
 
 
@@ -136,7 +142,9 @@ def spans_as_text(spans: ColumnLike) -> Column:
         column(spans), lambda span: record(kind=F.array_position(kinds, span["kind"]), span=span)
     )
     labels = F.transform(
-        F.sort_array(keyed)["span"], lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])
+        F.sort_array(keyed)["span"], lambda own: F.concat_ws(
+            ":", own["kind"], own["start"], own["end"]
+        )
     )
     return F.array_join(labels, ",")
 
@@ -191,7 +199,9 @@ def _proposed_by(number: int, text: Column) -> Column:
                 after=F.substring(gaps[at + 1], 1, 2),
             ),
         )
-        return F.transform(F.filter(matches, lambda own: own["value"].rlike(finder.plausible)), judged)
+        return F.transform(
+            F.filter(matches, lambda own: own["value"].rlike(finder.plausible)), judged
+        )
 
     def if_any(values: Column) -> Column:
         gaps = F.split(text, finder.pattern)
@@ -204,7 +214,9 @@ def _votes(finder: Finder, match: Column) -> list[Column]:
     """Return each labeler's vote: 1 for personal data, -1 against, 0 to abstain."""
 
     def vote(part: str, in_favour: str | None, against: str | None) -> Column:
-        hits = [match[part].rlike(own).cast("int") if own else F.lit(0) for own in (in_favour, against)]
+        hits = [
+            match[part].rlike(own).cast("int") if own else F.lit(0) for own in (in_favour, against)
+        ]
         return hits[0] - hits[1]
 
     def shortly_before(words: str, reach: int) -> str:
@@ -216,7 +228,9 @@ def _votes(finder: Finder, match: Column) -> list[Column]:
         "checksum": finder.check(match["value"]).cast("int") * 2 - 1 if finder.check else F.lit(0),
         "shape": vote("value", finder.usual, finder.unusual),
         "gazetteer": vote("value", finder.listed, finder.barred),
-        "cue": vote("before", shortly_before(finder.cues, 14), shortly_before(any_of(IMPERSONAL_CUES), 9)),
+        "cue": vote(
+            "before", shortly_before(finder.cues, 14), shortly_before(any_of(IMPERSONAL_CUES), 9)
+        ),
         "boundary": F.least(glued, runs_on),
     }
     return [votes[name] for name in LABELERS]

@@ -20,15 +20,16 @@ GIVEN_NAMES = """
     Alice Andrew Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David Elizabeth Emily Emma
     Fernando Francisco François Hans Helen Isabel Jacques James Jane Javier Jean Jennifer Jessica
     João John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lucas Luis Manuel Margaret Maria
-    María Marie Mary Matthew Michael Miguel Monika Nancy Nathalie Nicolas Oliver Olivia Patricia Paul
-    Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William
-    Wolfgang
+    María Marie Mary Matthew Michael Miguel Monika Nancy Nathalie Nicolas Oliver Olivia Patricia
+    Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula
+    William Wolfgang
 """.split()
 # Words that come before a name, and words that make a capitalised phrase a thing or a place.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Dear".split()
 NOT_PEOPLE = """
     Airport Avenue Bank Church College Commons Company Corporation Foundation Hospital Inc Institute
-    Lake Licence License Ltd Museum Park Public River Road Saint San School Street University Version
+    Lake Licence License Ltd Museum Park Public River Road Saint San School Street University
+    Version
 """.split()
 STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln Drive Court Place Way".split()
 MAIL_PROVIDERS = "gmail outlook hotmail yahoo icloud protonmail gmx aol".split()
@@ -91,7 +92,7 @@ def _is_phone(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    """Apply the Luhn check, in which every second digit from the right is doubled and cross-summed."""
+    """Apply the Luhn check: every second digit from the right is doubled and cross-summed."""
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 
     def passes(digits: Column) -> Column:

@@ -89,11 +89,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Learn toxicity from three quarters of ``labels``; the rest is held out for evaluation."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels.where(~_is_held_out()))
+    return toxicity.fit_toxicity(
+        read_table(spark, data_dir, "documents"), labels.where(~_is_held_out())
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document how many items of ``benchmark`` it holds, and where the closest is."""
+    """Tell for every document how many ``benchmark`` items it holds, and show the closest."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     matched = with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
     return matched.withColumn("closest", F.get("matches", 0)).select(

@@ -23,7 +23,7 @@ THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 2_500_000
 
-_VERDICT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
+_VERDICT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 _PASSAGE_WORDS = 200
 # A cue occurs in this many toxic documents at least, and this many times more often than elsewhere.
 _CUE_DOCUMENTS, _CUE_LIFT = 3, 8
@@ -93,7 +93,9 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     last = np.flatnonzero(flagged & ~np.roll(continues, -1))
     start, end = words.offsets(first, last)
     mean = np.add.reduceat(marginals * flagged, first) / (last - first + 1)
-    spans = lists(structs(start=start, end=end, probability=mean), np.searchsorted(first, words.bounds))
+    spans = lists(
+        structs(start=start, end=end, probability=mean), np.searchsorted(first, words.bounds)
+    )
     # Rounding removes the last digits, which depend on the other texts of the slice.
     scores = sigmoid(_summaries(marginals, words.bounds) @ model.coefficients).round(6)
     return structs(score=scores, spans=spans)

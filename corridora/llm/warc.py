@@ -141,7 +141,9 @@ def _record(date: str) -> Column:
     """Spell out a page's record. A revisit keeps the HTTP header and leaves the body out."""
 
     def header(first_line: str, fields: dict[str, Column]) -> Column:
-        lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+        lines = (
+            F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()
+        )
         return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n")).cast("binary")
 
     def record_id(page_id: str) -> Column:

@@ -1,9 +1,9 @@
 """Finding the records that start inside one byte range of a compressed web archive.
 
 The three bytes that open a gzip member also occur by chance, so a candidate counts only if it
-inflates to well-formed records with the right checksum. Even that is not enough: an archive that was
-itself crawled lies verbatim inside its record, since it cannot be compressed. But deflate breaks
-such a copy up every 64 KiB, so members that follow each other for longer than that are real.
+inflates to well-formed records with the right checksum. Even that is not enough: an archive that
+was itself crawled lies verbatim inside its record, since it cannot be compressed. But deflate
+breaks such a copy up every 64 KiB, so members that follow each other for longer than that are real.
 """
 
 import re
@@ -105,7 +105,9 @@ def _parse_records(content: bytes) -> list[dict]:
         unfolded = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace"))
         fields = {name.lower(): value.rstrip(" \t") for name, value in _FIELD.findall(unfolded)}
         length = fields.get("content-length", "")
-        if not (re.fullmatch(r"[0-9]{1,18}", length) and {"warc-type", "warc-record-id"} <= set(fields)):
+        if not (
+            re.fullmatch(r"[0-9]{1,18}", length) and {"warc-type", "warc-record-id"} <= set(fields)
+        ):
             return []
         block = content[header.end() : header.end() + int(length)]
         position = header.end() + int(length) + len(_BLANK_LINE)

@@ -50,7 +50,7 @@ def huffman_tree(counts: list[int]) -> Tree:
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """All ``weights`` in one vector. The word after the last of the vocabulary pads a text's ends."""
+    """All ``weights`` in one vector. The word after the vocabulary's last pads a text's ends."""
 
     tree: Tree
     reach: int
@@ -73,7 +73,9 @@ class WindowNetwork:
 
     def layers(self) -> list[np.ndarray]:
         """Return views of the weights: embeddings, the hidden layer's, and one row per fork."""
-        sizes = [(len(self.tree.depths) + 1) * self.width, 2 * self.reach * self.width * self.hidden]
+        sizes = [
+            (len(self.tree.depths) + 1) * self.width, 2 * self.reach * self.width * self.hidden
+        ]
         parts = np.split(self.weights, np.cumsum(sizes))
         widths = (self.width, self.hidden, self.hidden)
         return [part.reshape(-1, width) for part, width in zip(parts, widths)]
@@ -119,7 +121,9 @@ class Learner:
         rows, owners = np.unique(rows, return_inverse=True)
         slopes = _sums_by_row(owners, slopes, len(rows))
         self._squares[layer][rows] += np.einsum("ij,ij->i", slopes, slopes)
-        self._layers[layer][rows] += slopes * (self._rate / np.sqrt(self._squares[layer][rows, None]))
+        self._layers[layer][rows] += slopes * (
+            self._rate / np.sqrt(self._squares[layer][rows, None])
+        )
 
 
 class _Pass:

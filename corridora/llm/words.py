@@ -66,15 +66,16 @@ class Words:
             text = self._texts[number]
             if len(text) + 1 != self._text_starts[number + 1] - self._text_starts[number]:
                 # Folding has made the text longer, as by turning a sharp s into two letters.
-                folded_at, own = offsets_of(list(map(len, map(str.casefold, text)))), numbers == number
+                folded_at = offsets_of(list(map(len, map(str.casefold, text))))
+                own = numbers == number
                 starts[own] = np.searchsorted(folded_at, starts[own], "right") - 1
                 ends[own] = np.searchsorted(folded_at, ends[own])
         return starts, ends
 
     def _hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         last = len(self._powers) - 1
-        shifted = (self._sums.take(ends - 1) - self._sums.take(starts - 1)) * self._powers.take(last - starts)
-        return shifted * np.uint64(pow(_BASE, 1 - last, 1 << 64))
+        stretch = self._sums.take(ends - 1) - self._sums.take(starts - 1)
+        return stretch * self._powers.take(last - starts) * np.uint64(pow(_BASE, 1 - last, 1 << 64))
 
 
 def slots(hashes: np.ndarray, bits: int, salt: int = 0) -> np.ndarray:
