@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corridora.functions.columns import lookup, record
 from corridora.ml.features import FEATURES, GROUP, LABEL, RATIOS
-from corridora.ml.forest import ForestSettings, NothingToLearn, OutflowForest, examples
+from corridora.ml.forest import ForestSettings, NothingToLearn, OutflowForest, examples, group_count
 from corridora.ml.splits import assign_folds
 from corridora.operators.ordering import preview
 from corridora.operators.reshape import require_not_null
@@ -57,7 +57,8 @@ def cross_validate(
         count = rows.count()
         if count < 2:
             raise NothingToLearn("Cross-validation needs at least two complete rows")
-        fits = [partial(_held_out_error, rows, *trial) for trial in trials]
+        groups = group_count(codes)
+        fits = [partial(_held_out_error, rows, groups, *trial) for trial in trials]
         errors = dict(zip(trials, concurrently(df.sparkSession, fits, _FITS_AT_ONCE)))
     return {
         settings: math.sqrt(sum(errors[settings, fold] for fold in range(folds)) / count)
@@ -92,8 +93,8 @@ def feature_importance(model: OutflowForest, df: DataFrame) -> DataFrame:
     )
 
 
-def _held_out_error(rows: DataFrame, settings: ForestSettings, fold: int) -> float:
-    trees = settings.regressor().fit(rows.where(F.col("fold") != fold))
+def _held_out_error(rows: DataFrame, groups: int, settings: ForestSettings, fold: int) -> float:
+    trees = settings.regressor(groups).fit(rows.where(F.col("fold") != fold))
     scored = trees.transform(rows.where(F.col("fold") == fold))
     return scored.agg(F.sum(_squared_error("prediction"))).first()[0] or 0.0
 

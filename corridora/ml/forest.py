@@ -32,13 +32,18 @@ class ForestSettings:
     max_depth: int = 8
     min_leaf_rows: int = 1
     seed: int = SEED
+    bins: int = 32
 
-    def regressor(self) -> RandomForestRegressor:
-        """Return the estimator: bootstrap samples, squared error, all features at every split."""
+    def regressor(self, groups: int = 0) -> RandomForestRegressor:
+        """Return the estimator: bootstrap samples, squared error, all features at every split.
+
+        It has more than ``bins`` bins where needed, so that none of the ``groups`` share one.
+        """
         return RandomForestRegressor(
             labelCol=LABEL,
             numTrees=self.trees,
             maxDepth=self.max_depth,
+            maxBins=max(self.bins, groups),
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
             # Rows remember their nodes, so the growing trees are not sent along with every task.
@@ -82,7 +87,12 @@ def fit_forest(
     """
     codes = alphabetical_codes(df) if codes is None else codes
     with examples(df, codes) as rows:
-        return OutflowForest(codes, settings.regressor().fit(rows))
+        return OutflowForest(codes, settings.regressor(group_count(codes)).fit(rows))
+
+
+def group_count(codes: DataFrame) -> int:
+    """Count the coded groups and the one for null."""
+    return codes.count() + 1
 
 
 @contextmanager
@@ -101,14 +111,23 @@ def examples(
         raise NothingToLearn("No row has a label and both ratios to train on")
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = task_count(count, cores / fits_at_once, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
-    placed = vectorise(complete, codes).repartition(tasks, *df.columns)
+    # Spark refuses more categories than rows, and a fold may have only half of them. With so few
+    # rows the codes count as numbers, each still with a bin of its own.
+    groups = group_count(codes)
+    categories = groups if 2 * groups <= count else None
+    placed = vectorise(complete, codes, categories).repartition(tasks, *df.columns)
     in_order = placed.sortWithinPartitions(*df.columns)
     with cached(in_order.select("features", LABEL, *carry)) as rows:
         yield rows
 
 
-def vectorise(df: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add the ``features`` vector: the group's code and both ratios."""
+def vectorise(df: DataFrame, codes: DataFrame, categories: int | None = None) -> DataFrame:
+    """Add the ``features`` vector: the group's code, from 0 for null, and both ratios.
+
+    Given the number of ``categories``, trees may split off any set of groups rather than a range.
+    """
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": categories}} if categories else {}
+    coded = apply_codes(df, codes).withColumn(CODE, (F.col(CODE) + 1).cast("double"))
     inputs = [CODE, *RATIOS]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    return assembler.transform(apply_codes(df, codes))
+    return assembler.transform(coded.withMetadata(CODE, nominal))

@@ -1,8 +1,8 @@
-"""One outflow forest per origin, all grown in a single Spark job.
+"""One outflow forest per origin, all grown together by Spark aggregations.
 
-No task ever holds an origin's rows. Spark bins the features, draws the bootstrap weights and sums
-rows into cells; an origin, however large, then has at most ``BINS ** 3`` cells per tree, and the
-trees are grown from those.
+Features are binned and bootstrap-weighted rows summed into cells, which under squared error say all
+there is to know about them. Each level of all trees is then one aggregation of the cells into
+histograms and one join that sends them left or right, so no task ever holds an origin or a tree.
 """
 
 import math
@@ -10,38 +10,57 @@ from dataclasses import dataclass, fields
 from itertools import accumulate
 from typing import Self
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corridora.ml import binned_trees
-from corridora.ml.binned_trees import BINS
-from corridora.ml.features import CODE, LABEL, RATIOS, alphabetical_codes, apply_codes
+from corridora.functions.columns import record
+from corridora.ml.features import CODE, GROUP, LABEL, RATIOS
 from corridora.ml.forest import ForestSettings
 from corridora.operators.joins import attach
-from corridora.operators.reshape import require_not_null
+from corridora.operators.reshape import require_not_null, union_by_name
 from corridora.session import checkpoint
 
-_CELL = ["group_bin", "male_bin", "female_bin"]
-_NODES = "origin string, node int, depth int, feature int, threshold int, left int, value double"
-_PREDICTIONS = "origin string, group_bin int, male_bin int, female_bin int, prediction double"
+_NODE = ["origin", "tree", "node"]
+_LABEL_BITS = 30
 
 
 @dataclass(frozen=True)
 class OriginForests:
-    """Three tables: the group ``codes``, the ``origins`` with their bin edges, and ``nodes``."""
+    """Three tables: each origin's group ``codes``, the ``origins`` with bin edges, and ``nodes``.
+
+    The root of a tree is node 1. Node ``n`` sends bins up to its ``threshold`` to node ``2 n`` and
+    the others to ``2 n + 1``; a leaf has no ``feature``.
+    """
 
     codes: DataFrame
     origins: DataFrame
     nodes: DataFrame
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``train_rows`` and ``prediction`` to the rows that have both ratios and a forest."""
+        """Add ``train_rows`` and ``prediction`` to the rows that have both ratios and a forest.
+
+        A group that an origin has not seen is taken for its commonest.
+        """
         rows = _binned(require_not_null(df, RATIOS), self.codes, self.origins)
-        cells = _by_origin(rows.select("origin", *_CELL).distinct())
-        scored = cells.cogroup(_by_origin(self.nodes)).applyInPandas(_predict_cells, _PREDICTIONS)
-        predicted = attach(rows, scored, ["origin", *_CELL])
-        return predicted.select(*df.columns, "train_rows", "prediction")
+        by_number = F.collect_list(F.struct("node", F.struct("feature", "threshold", "value")))
+        trees = self.nodes.groupBy("origin", "tree").agg(
+            F.map_from_entries(F.sort_array(by_number)).alias("nodes"), F.max("depth").alias(
+                "depth"
+            )
+        )
+
+        def descend(number: Column, _: Column) -> Column:
+            node = F.col("nodes")[number]
+            return F.coalesce(_child(number, node["feature"], node["threshold"]), number)
+
+        leaf = F.aggregate(F.array_repeat(F.lit(0), "depth"), F.lit(1).cast("bigint"), descend)
+        cells = attach(rows.select("origin", "bins").distinct(), trees, ["origin"])
+        means = cells.groupBy("origin", "bins").agg(
+            F.avg(F.col("nodes")[leaf]["value"]).alias("mean")
+        )
+        prediction = F.least(F.greatest(F.col("mean") * F.col("unit"), "lowest"), "highest")
+        predicted = attach(rows, means, ["origin", "bins"])
+        return predicted.select(*df.columns, "train_rows", prediction.alias("prediction"))
 
     def save(self, folder: str) -> None:
         """Write the three tables to a new folder."""
@@ -60,40 +79,89 @@ def fit_origin_forests(
     min_rows: int = 10,
     settings: ForestSettings = ForestSettings(),
 ) -> OriginForests:
-    """Fit a forest for each origin with at least ``min_rows`` complete rows, on these alone."""
+    """Fit a forest for each origin with at least ``min_rows`` complete rows, on these alone.
+
+    Every group of an origin has a code of its own, in the order of the groups' mean labels.
+    """
     rows = require_not_null(df, ["origin", LABEL, *RATIOS])
-    codes = _codes_within_bins(rows)
-    quantiles = [edge / BINS for edge in range(1, BINS)]
-    edges = [F.percentile_approx(ratio, quantiles).alias(f"{ratio}_edges") for ratio in RATIOS]
-    sized = rows.groupBy("origin").agg(F.count("*").alias("train_rows"), *edges)
-    origins = checkpoint(sized.where(F.col("train_rows") >= min_rows))
+    # Labels count in whole units, so that sums, and with them ties, do not depend on row order.
+    unit = F.pow(2, F.coalesce(F.ceil(F.log2(F.max(F.abs(LABEL)))), F.lit(0)) - _LABEL_BITS)
+    units = F.rint(F.col(LABEL) / F.col("unit"))
+    quantiles = [edge / settings.bins for edge in range(1, settings.bins)]
+    origins = rows.groupBy("origin").agg(
+        F.count("*").alias("train_rows"),
+        F.min(LABEL).alias("lowest"),
+        F.max(LABEL).alias("highest"),
+        unit.alias("unit"),
+        *(F.percentile_approx(ratio, quantiles).alias(f"{ratio}_edges") for ratio in RATIOS),
+    )
+    origins = checkpoint(origins.where(F.col("train_rows") >= min_rows))
+    groups = attach(rows, origins, ["origin"]).groupBy("origin", GROUP)
+    groups = groups.agg(F.avg(units).alias("mean"), F.count("*").alias("rows"))
+    code = F.row_number().over(Window.partitionBy("origin").orderBy("mean", GROUP))
+    codes = checkpoint(groups.select("origin", GROUP, "rows", code.alias(CODE)))
+    commonest = codes.groupBy("origin").agg(F.max(F.struct("rows", CODE))[CODE].alias("commonest"))
+    codes, origins = codes.drop("rows"), origins.join(commonest, "origin")
     cells = (
         _bootstrap(_binned(rows, codes, origins), key, settings)
-        .groupBy("origin", "tree", *_CELL)
-        .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col(LABEL)).alias("sum"))
+        .groupBy("origin", "tree", "bins")
+        .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * units).alias("sum"))
     )
-    limits = (settings.max_depth, settings.min_leaf_rows)
-
-    def grow(sums: pd.DataFrame) -> pd.DataFrame:
-        arrays = (sums[name].to_numpy() for name in ("tree", _CELL, "weight", "sum"))
-        return binned_trees.grow(*arrays, *limits).assign(origin=sums["origin"].iloc[0])
-
-    return OriginForests(codes, origins, _by_origin(cells).applyInPandas(grow, _NODES))
+    return OriginForests(codes, origins, grow_trees(cells, settings))
+
+
+def grow_trees(cells: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Grow a tree per ``origin`` and ``tree`` from cells of ``bins``, ``weight``, ``sum``."""
+    cells, levels = cells.withColumn("node", F.lit(1).cast("bigint")), []
+    for depth in range(settings.max_depth):
+        cells = checkpoint(cells)
+        level = checkpoint(_best_splits(cells, settings.min_leaf_rows))
+        levels.append(level.withColumn("depth", F.lit(depth)))
+        splits = level.where(F.col("feature").isNotNull())
+        child = _child(*map(F.col, ("node", "feature", "threshold")))
+        cells = attach(cells, splits, _NODE).withColumn("node", child).select(*cells.columns)
+        if splits.isEmpty():
+            break
+    leaves = cells.groupBy(*_NODE).agg((F.sum("sum") / F.sum("weight")).alias("value"))
+    no_split = dict.fromkeys(("feature", "threshold"), F.lit(None).cast("int"))
+    return union_by_name([*levels, leaves.withColumns({**no_split, "depth": F.lit(len(levels))})])
+
+
+def _best_splits(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
+    """Give each node its mean label, and the split that lowers its squared error most, if any."""
+    by_feature = cells.select("*", F.posexplode("bins").alias("feature", "threshold"))
+    histograms = by_feature.groupBy(*_NODE, "feature", "threshold").agg(
+        F.sum("weight").cast("double").alias("weight"), F.sum("sum").alias("sum")
+    )
+    ordered = Window.partitionBy(*_NODE, "feature").orderBy("threshold")
+    up_to = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides = histograms.repartition(*_NODE).withColumns(
+        {
+            f"{side}_{name}": F.sum(name).over(frame)
+            for side, frame in (("left", up_to), ("all", whole))
+            for name in ("weight", "sum")
+        }
+    )
+    left, right = F.col("left_weight"), F.col("all_weight") - F.col("left_weight")
+    gap = F.col("left_sum") / left - F.try_divide(F.col("all_sum") - F.col("left_sum"), right)
+    ranked = record(loss=-gap * gap * left * right, feature="feature", threshold="threshold")
+    best = F.min(F.when((F.least(left, right) >= min_leaf_rows) & (gap != 0), ranked))
+    mean = F.max(F.col("all_sum") / F.col("all_weight"))
+    nodes = sides.groupBy(*_NODE).agg(best.alias("best"), mean.alias("value"))
+    return nodes.select(*_NODE, "best.feature", "best.threshold", "value")
 
 
-def _codes_within_bins(rows: DataFrame) -> DataFrame:
-    """Code the groups alphabetically; neighbours share a code only if the bins do not suffice."""
-    codes = alphabetical_codes(rows)
-    groups_per_code = max(1, math.ceil(codes.count() / (BINS - 1)))
-    return codes.withColumn(CODE, F.floor(F.col(CODE) / groups_per_code).cast("int"))
+def _child(number: Column, feature: Column, threshold: Column) -> Column:
+    return 2 * number + (F.get("bins", feature) > threshold).cast("int")
 
 
 def _binned(rows: DataFrame, codes: DataFrame, origins: DataFrame) -> DataFrame:
     def bin_of(ratio: str) -> Column:
         return F.size(F.filter(f"{ratio}_edges", lambda edge: edge < F.col(ratio)))
 
-    bins = [F.col(CODE) + 1, *map(bin_of, RATIOS)]
-    return attach(apply_codes(rows, codes), origins, ["origin"]).withColumns(dict(zip(_CELL, bins)))
+    coded = attach(attach(rows, codes, ["origin", GROUP], "left"), origins, ["origin"])
+    return coded.withColumn("bins", F.array(F.coalesce(CODE, "commonest"), *map(bin_of, RATIOS)))
 
 
 def _bootstrap(rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
@@ -109,15 +177,3 @@ def _bootstrap(rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame
         .where(F.col("draw") >= chances[0])
         .withColumn("weight", sum((F.col("draw") >= chance).cast("int") for chance in chances))
     )
-
-
-def _by_origin(df: DataFrame) -> GroupedData:
-    """Group by origin over all cores: the rows are few, but each group is much work."""
-    spark = df.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(usual, spark.sparkContext.defaultParallelism)
-    return df.repartition(tasks, "origin").groupBy("origin")
-
-
-def _predict_cells(cells: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-    return cells.assign(prediction=binned_trees.predict(nodes, cells[_CELL].to_numpy()))

@@ -17,9 +17,10 @@ from corridora.ml.features import (
     training_set,
 )
 from corridora.ml.forecast import forecast_latest_year
-from corridora.ml.forest import NothingToLearn
+from corridora.ml.forest import ForestSettings, NothingToLearn
 from corridora.operators.ordering import preview
 from corridora.schemas import HIGH_EDUCATION
+from corridora.session import cached
 from corridora.sources.inputs import packed_census
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
@@ -73,22 +74,37 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_cohorts(spark, data_dir).select("cohort_id", "split")
 
 
-def train_outflow_forest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Train and save the forest, and predict every labelled cohort with the reloaded copy."""
-    split = _split_cohorts(spark, data_dir)
-    model = training.train(split, Warehouse(spark, root))
-    return model.predict(split).select("cohort_id", LABEL, "split", "prediction")
+def train_outflow_forest(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Train and save the forest, and predict every labelled cohort with the reloaded copy.
+
+    If no training row has both ratios, nothing is saved and every prediction is null.
+    """
+    with cached(training_set(_cohorts(spark, data_dir), ["cohort_id"])) as labelled:
+        split = training.hold_out(labelled, ["cohort_id"])
+        try:
+            scored = training.train(split, Warehouse(spark, root), settings).predict(split)
+        except NothingToLearn:
+            scored = split.withColumn("prediction", F.lit(None).cast("double"))
+    return scored.select("cohort_id", LABEL, "split", "prediction")
 
 
 def train_forest_from_census(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Go from census files to a saved forest, and try it on a highly educated, evenly mixed group.
 
     The one result row also tells how much data there was to learn from.
     """
     warehouse = Warehouse(spark, root)
-    census = load_census(packed_census(spark, data_dir), warehouse)
+    census = load_census(packed_census(spark, data_dir), warehouse, settings)
     features = build_model("mart_education_features", census, warehouse)
     split = training.hold_out(features, ["year", GROUP])
     facts = split.agg(
@@ -98,7 +114,7 @@ def train_forest_from_census(
         F.max(LABEL).alias("label_max"),
     )
     try:
-        model = training.train(split, warehouse)
+        model = training.train(split, warehouse, settings)
     except NothingToLearn:
         return facts.withColumn("prediction", F.lit(None).cast("double"))
     example = {GROUP: F.lit(HIGH_EDUCATION), **dict.fromkeys(RATIOS, F.lit(0.5))}
@@ -106,35 +122,50 @@ def train_forest_from_census(
 
 
 def score_scenario_requests(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train and save the forest, then answer every scenario request with the saved copy."""
     warehouse = Warehouse(spark, root)
-    model = training.train(_split_cohorts(spark, data_dir), warehouse)
+    model = training.train(_split_cohorts(spark, data_dir), warehouse, settings)
     requests = read_table(spark, data_dir, "scenario_requests")
     return scoring.score_requests(model, requests, warehouse)
 
 
-def score_scenario_grid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def score_scenario_grid(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Train and save the forest, then store its prediction for every input a user can choose."""
     warehouse = Warehouse(spark, root)
-    return scoring.score_grid(training.train(_split_cohorts(spark, data_dir), warehouse), warehouse)
+    model = training.train(_split_cohorts(spark, data_dir), warehouse, settings)
+    return scoring.score_grid(model, warehouse)
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Tell how much each feature contributes to the saved forest, judged on held-out cohorts."""
     split = _split_cohorts(spark, data_dir)
-    model = training.train(split, Warehouse(spark, root))
+    model = training.train(split, Warehouse(spark, root), settings)
     return feature_importance(model, split.where(F.col("split") == "test"))
 
 
 def evaluate_outflow_forest(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Backtest the forest on the latest year, per group, against always predicting the mean."""
-    return training.backtest(_cohorts(spark, data_dir), Warehouse(spark, root))
+    return training.backtest(_cohorts(spark, data_dir), Warehouse(spark, root), settings)
 
 
 def tune_outflow_forest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -142,9 +173,15 @@ def tune_outflow_forest(spark: SparkSession, data_dir: str, root: str | None = N
     return training.tune(_cohorts(spark, data_dir), ["cohort_id"], Warehouse(spark, root))
 
 
-def forest_per_origin(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def forest_per_origin(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Fit and save a forest for every origin, and predict that origin's latest year with it."""
-    predicted = training.train_per_origin(_cohorts(spark, data_dir), Warehouse(spark, root))
+    cohorts = _cohorts(spark, data_dir)
+    predicted = training.train_per_origin(cohorts, Warehouse(spark, root), settings)
     return predicted.select("cohort_id", "origin", "train_rows", LABEL, "prediction")
 
 

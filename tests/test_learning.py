@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from corridora.jobs import names, scoring, training
-from corridora.ml import binned_trees
 from corridora.ml.clustering import cluster_rows
 from corridora.ml.features import FEATURES, GROUP, LABEL, RATIOS, encode_alphabetical
 from corridora.ml.forecast import forecast_latest_year
 from corridora.ml.forest import ForestSettings, NothingToLearn, fit_forest
-from corridora.ml.origin_forests import OriginForests
+from corridora.ml.origin_forests import OriginForests, fit_origin_forests, grow_trees
 from corridora.ml.scenarios import predict_totals, score_scenarios
 from corridora.ml.splits import assign_folds, split_train_test
 from corridora.plans import census, learning, models, streams
+from corridora.plans.sql_fragments import COUNTED_PEOPLE
 from corridora.schemas import EDUCATION_GROUPS
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
@@ -221,11 +221,16 @@ def test_tuning_saves_the_setting_with_the_lowest_error(spark, tiny_dir, warehou
     (best,) = (row for row in report if row.is_best)
     assert best == min(report, key=lambda row: (row.cv_rmse, row.max_depth, -row.min_leaf_rows))
     assert best.cv_rmse <= 0.75 * best.label_stddev
+    usable = pd.read_parquet(f"{tiny_dir}/education_cohorts.parquet").dropna(
+        subset=[LABEL, *RATIOS]
+    )
+    facts = [(row.row_count, row.label_stddev) for row in report]
+    assert_rows(facts, [(len(usable), usable[LABEL].std(ddof=0))] * 6)
     saved = training.load_model(warehouse).trees
     assert (saved.getMaxDepth(), saved.getMinInstancesPerNode()) == best[:2]
 
 
-def test_binned_trees_make_the_splits_that_trying_them_all_finds():
+def test_binned_trees_make_the_splits_that_trying_them_all_finds(spark):
     chance = np.random.default_rng(5)
     bins, labels = chance.integers(0, 32, (80, 3)), chance.random(80)
     weights = chance.integers(1, 4, 80)
@@ -240,8 +245,52 @@ def test_binned_trees_make_the_splits_that_trying_them_all_finds():
         best = max(allowed, key=lambda parts: sum(weights @ fitted(part, 0) ** 2 for part in parts))
         return sum(fitted(part, depth - 1) for part in best)
 
-    nodes = binned_trees.grow(np.zeros(80), bins, weights, weights * labels, 3, 4)
-    assert binned_trees.predict(nodes, bins) == pytest.approx(fitted(np.ones(80, bool), 3))
+    def walked(cell, number=1):
+        node = nodes[number]
+        if node.feature is None:
+            return node.value
+        return walked(cell, 2 * number + (cell[node.feature] > node.threshold))
+
+    cells = zip(["a"] * 80, [1] * 80, bins.tolist(), weights.tolist(), (weights * labels).tolist())
+    cells = spark.createDataFrame(
+        cells, "origin string, tree int, bins array<int>, weight int, sum double"
+    )
+    grown = grow_trees(cells, ForestSettings(max_depth=3, min_leaf_rows=4))
+    nodes = {node.node: node for node in grown.collect()}
+    assert list(map(walked, bins)) == pytest.approx(fitted(np.ones(80, bool), 3))
+
+
+def separable(spark, origin, groups):
+    """Cohorts whose groups alternate between 10 and 1000 people."""
+    return spark.range(12 * groups).select(
+        F.xxhash64(F.lit(origin), "id").alias("cohort_id"),
+        F.lit(origin).alias("origin"),
+        F.format_string("group %03d", F.col("id") % groups).alias(GROUP),
+        (10.0 + 990 * (F.col("id") % 2)).alias(LABEL),
+        *(F.lit(0.5).alias(ratio) for ratio in RATIOS),
+    )
+
+
+@pytest.mark.parametrize("fit", [fit_forest, fit_origin_forests])
+def test_sixty_groups_are_told_apart(spark, fit):
+    cohorts = separable(spark, "BRA", 60)
+    predicted = fit(cohorts, settings=SMALL_FOREST).predict(cohorts)
+    assert_rows(predicted.select(LABEL, "prediction").distinct(), [(10, 10), (1000, 1000)])
+
+
+def test_many_groups_in_one_origin_leave_another_alone(spark):
+    brazil = separable(spark, "BRA", 2)
+    forests = fit_origin_forests(brazil.union(separable(spark, "PER", 100)), settings=SMALL_FOREST)
+    predicted = forests.predict(brazil).select(LABEL, "prediction")
+    assert_rows(predicted.distinct(), [(10, 10), (1000, 1000)])
+    assert forests.predict(brazil.withColumn(GROUP, F.lit("new"))).dropna().count() == 24
+
+
+def test_cohorts_with_nothing_to_learn_from_get_no_predictions(spark, empty_dir, tmp_path):
+    assert learning.train_outflow_forest(spark, empty_dir).isEmpty()
+    cohorts = separable(spark, "BRA", 1).withColumn(RATIOS[0], F.lit(None).cast("double"))
+    cohorts.write.parquet(f"{tmp_path}/education_cohorts.parquet")
+    assert_rows(learning.train_outflow_forest(spark, tmp_path).select("prediction"), [(None,)] * 12)
 
 
 def test_each_origins_forest_beats_that_origins_mean(spark, data_dir, cohorts, warehouse):
@@ -300,6 +349,18 @@ def test_the_forecast_copes_with_a_short_history(rough_cohorts, since):
 
 def test_communities_lie_nearest_to_their_own_clusters_mean(spark, data_dir):
     communities = census.cluster_corridor_profiles(spark, data_dir).toPandas()
+    profiles = f"""
+        SELECT origin, destination,
+               sum(people * (education_group = 'high education')::INTEGER) / sum(people),
+               sum(people * (education_group = 'low education')::INTEGER) / sum(people),
+               sum(people * (sex = 'female')::INTEGER) / sum(people)
+        FROM {COUNTED_PEOPLE}
+        WHERE origin <> destination AND people > 0 AND education_group <> 'unknown'
+          AND sex IN ('male', 'female')
+        GROUP BY ALL
+    """
+    found = communities.drop(columns="cluster").itertuples(index=False)
+    assert_rows(found, run_sql(data_dir, profiles).fetchall())
     shares = communities.filter(like="_share")
     means = shares.groupby(communities["cluster"]).mean()
     distances = ((shares.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
