@@ -64,7 +64,8 @@ def net_outflow(stock: DataFrame, parents: DataFrame) -> DataFrame:
     A destination is covered, and left out of ``net_total``, if a place around it also has a figure
     for that origin and year.
     """
-    published = figures(stock)
+    # This filter passes all rows, but makes every use need the totals and so share one scan.
+    published = figures(stock).where(F.col("total").isNotNull())
     wider_figure = ["origin_code", "ancestor", "year"]
     keys = published.select(*FIGURE)
     surrounded = _around_destination(keys, ancestors(parents))

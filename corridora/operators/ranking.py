@@ -50,18 +50,21 @@ def top_destinations_in_year(
 def top_destinations_per_origin(stock: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Rank the destinations of every origin and year, with their share of all its people.
 
-    Spark applies the rank limit in each task before the window's shuffle, so a large origin sends
-    only ``limit`` rows per task to it.
+    One aggregation gives the figures and, as a row without a destination, their sum. Spark applies
+    the rank limit in each task before the window's shuffle, so a large origin sends only about
+    ``limit`` rows per task to it.
     """
-    largest_first = Window.partitionBy(*_ORIGIN_YEAR).orderBy(F.desc("total"), "destination_code")
-    ranked = figures(stock, MEASURES).withColumn("rank", F.row_number().over(largest_first))
     usable = require_not_null(stock, [*FIGURE, "total"])
-    everyone = usable.groupBy(*_ORIGIN_YEAR).agg(F.sum("total").alias("everyone"))
+    groups = usable.groupingSets([FIGURE, _ORIGIN_YEAR], *FIGURE)
+    sums = groups.agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
+    order = [F.col("destination_code").isNotNull(), F.desc("total"), "destination_code"]
+    sum_first = Window.partitionBy(*_ORIGIN_YEAR).orderBy(*order)
     return (
-        ranked.where(F.col("rank") <= limit)
-        .join(everyone, _ORIGIN_YEAR)
-        .withColumn("share", safe_ratio("total", "everyone"))
-        .select(*_ORIGIN_YEAR, "rank", "destination_code", *MEASURES, "share")
+        sums.withColumn("place", F.row_number().over(sum_first))
+        .where(F.col("place") <= limit + 1)
+        .withColumn("share", safe_ratio("total", F.first("total").over(sum_first)))
+        .where(F.col("place") > 1)
+        .selectExpr(*_ORIGIN_YEAR, "place - 1 AS rank", "destination_code", *MEASURES, "share")
     )
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corridora.functions.columns import column
+from corridora.functions.columns import column, unused_name
 from corridora.functions.numbers import is_missing, parse_decimal
-from corridora.storage.quarantine import rejection
+from corridora.storage.quarantine import REJECTION, rejection
 
 
 def sum_by_all_columns(df: DataFrame, measure: str = "number") -> DataFrame:
@@ -17,18 +17,27 @@ def sum_by_all_columns(df: DataFrame, measure: str = "number") -> DataFrame:
     join no group: they come out of the same pass as rejections, with their text and their number
     of copies. For a table without other columns, use :func:`grand_total`.
     """
-    keys = [column(name) for name in df.columns if name != measure]
-    unreadable = F.when(F.col("people").isNull() & ~is_missing(measure), column(measure))
-    groups = _with_people(df, measure).groupBy(*keys, unreadable.alias("unreadable"))
-    totals = groups.agg(F.sum("people").alias("total"), F.count("*").alias("copies"))
-    reason = F.when(F.col("unreadable").isNotNull(), "unreadable_number")
-    return totals.select(*keys, "total", rejection(reason, text="unreadable", copies="copies"))
+    others = [name for name in require_column(df, measure).columns if name != measure]
+    if clashing := {"total", REJECTION} & {name.lower() for name in others}:
+        raise ValueError(
+            f"Rename {sorted(clashing)} first: the result has such a column of its own"
+        )
+    keys, (text, copies) = list(map(column, others)), (
+        unused_name(n, others) for n in ("text", "n")
+    )
+    people = unused_name("people", df.columns)
+    unreadable = F.when(F.col(people).isNull() & ~is_missing(measure), column(measure))
+    groups = df.withColumn(people, parse_decimal(measure)).groupBy(*keys, unreadable.alias(text))
+    totals = groups.agg(F.sum(people).alias("total"), F.count("*").alias(copies))
+    reason = F.when(F.col(text).isNotNull(), "unreadable_number")
+    return totals.select(*keys, "total", rejection(reason, text=text, copies=copies))
 
 
 def grand_total(df: DataFrame, measure: str = "number") -> DataFrame:
     """Return one row: the sum of all counts, and how many were read, missing and unreadable."""
-    counted, missing = F.count("people"), F.count_if(is_missing(measure))
-    return _with_people(df, measure).agg(
+    counted, missing = F.count("people"), F.count_if("missing")
+    cells = require_column(df, measure).select(parse_decimal(measure), is_missing(measure))
+    return cells.toDF("people", "missing").agg(
         F.sum("people").alias("total"),
         counted.alias("counted_rows"),
         missing.alias("missing_rows"),
@@ -42,10 +51,12 @@ def cube_totals(df: DataFrame, dimensions: Sequence[str], measure: str = "number
     ``level`` has a bit set for each dimension that is summed over, the last being the lowest, and
     so tells a subtotal from a real null. Only the finest totals are multiplied by the cube.
     """
+    people = unused_name("people", df.columns)
     finest = (
-        _with_people(df, measure)
+        require_column(df, measure)
+        .withColumn(people, parse_decimal(measure))
         .groupBy(*dimensions)
-        .agg(F.sum("people").alias("total"), F.count("people").alias("record_count"))
+        .agg(F.sum(people).alias("total"), F.count(people).alias("record_count"))
         .where(F.col("record_count") > 0)
     )
     cube = finest.cube(*dimensions).agg(
@@ -61,7 +72,3 @@ def require_column(df: DataFrame, name: str) -> DataFrame:
     if name not in df.columns:
         raise ValueError(f"No column is named {name!r} among {df.columns}")
     return df
-
-
-def _with_people(df: DataFrame, measure: str) -> DataFrame:
-    return require_column(df, measure).withColumn("people", parse_decimal(measure))
