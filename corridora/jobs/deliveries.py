@@ -24,7 +24,8 @@ def load_deliveries(files: DataFrame, warehouse: Warehouse) -> None:
     new once more and replace their own rows. Refused files are listed with their ``problem``.
     """
     ledger = warehouse.table(names.DELIVERY_LEDGER)
-    census = warehouse.table(names.DELIVERED_CENSUS, ["period_id"])
+    # Period names are free text, so the table's own folders are named by a checksum.
+    census = warehouse.table(names.DELIVERED_CENSUS, bucket="crc32(data_period)")
     new = census_files(files)
     if ledger.exists():
         new = new.join(ledger.read(), _VERSION, "left_anti")
@@ -33,9 +34,7 @@ def load_deliveries(files: DataFrame, warehouse: Warehouse) -> None:
     with cached(_winners(known).join(entries, _VERSION, "left_semi")) as winners:
         if winners.count() or not census.exists():
             records = census_records(files.join(winners, _VERSION, "left_semi"))
-            # Folder names are free text, so the table's own folders are named by a checksum.
-            by_period = records.withColumn("period_id", F.crc32("data_period"))
-            census.upsert(by_period.hint("rebalance", "period_id"), _DELIVERY, replacing=winners)
+            census.upsert(records, _DELIVERY, replacing=winners)
     ledger.append(entries)
 
 

@@ -1,71 +1,120 @@
 """Jobs for stock deliveries that come as plain or zipped CSV."""
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.paths import copy_name
 from corridora.jobs import names
-from corridora.operators.inference import infer_types, with_typed_values
-from corridora.operators.joins import attach, matching
+from corridora.operators.inference import inferred_type, with_typed_values
+from corridora.operators.joins import attach, broadcast_if_small, matching
+from corridora.operators.linking import link_places, resolve_places
 from corridora.session import cached
-from corridora.sources.archives import is_archive, unpack
-from corridora.sources.exports import cleaned_copies, export_records, export_summary, record_cells
-from corridora.storage.files import write_files
+from corridora.sources.archives import extract, is_archive
+from corridora.sources.exports import (
+    LargeFiles,
+    cleaned_copies,
+    export_records,
+    export_summary,
+    record_cells,
+)
+from corridora.storage.files import TaskFolder, write_files
+from corridora.storage.table import hash_bucket
 from corridora.storage.warehouse import Warehouse
 
+_REPORT_BUCKETS = 16
 
-def load_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored deliveries and return their cells, as text and in their column's type.
 
-    Files are decoded once, into a table of records; types are then inferred from all its values.
+def load_exports(
+    files: DataFrame, warehouse: Warehouse, large: LargeFiles = LargeFiles()
+) -> DataFrame:
+    """Replace the stored deliveries and return their :func:`export_cells`.
+
+    Files are decoded once, into a table of records. A second table has each file's header and the
+    types inferred from all its values.
     """
-    records = warehouse.table(names.EXPORT_RECORDS).replace(export_records(files))
-    by_position = F.map_from_entries(F.collect_list(F.struct("position", "inferred_type")))
-    columns = infer_types(record_cells(records), ["path", "position"])
+    header_once = F.when(F.col("record_no") == 1, F.col("header"))
+    records = export_records(files, large).withColumn("header", header_once)
+    # Until the new headers are stored, the old ones must not be paired with the new records.
+    warehouse.discard(names.EXPORT_HEADERS)
+    records = warehouse.table(names.EXPORT_RECORDS).replace(records)
+    values = records.select("path", F.posexplode("cells").alias("index", "value"))
+    columns = values.where("value <> ''").groupBy("path", "index").agg(
+        inferred_type("value").alias("type")
+    )
+    by_position = F.map_from_entries(F.collect_list(F.struct(F.col("index") + 1, "type")))
     types = columns.groupBy("path").agg(by_position.alias("types"))
-    cells = record_cells(attach(records, types, ["path"]))
-    typed = cells.withColumn("inferred_type", F.col("types")[F.col("position")]).drop("types")
-    return warehouse.table(names.EXPORT_CELLS).replace(with_typed_values(typed))
+    headers = records.where("record_no = 1").select("path", "header")
+    warehouse.table(names.EXPORT_HEADERS).replace(headers.join(types, "path", "left"))
+    return export_cells(warehouse)
+
 
+def export_cells(warehouse: Warehouse) -> DataFrame:
+    """Show the stored deliveries cell by cell, as text and in their column's type."""
+    headers = broadcast_if_small(warehouse.table(names.EXPORT_HEADERS).read())
+    records = warehouse.table(names.EXPORT_RECORDS).read().drop("header")
+    cells = record_cells(attach(records, headers, ["path"]))
+    own_type = F.coalesce(F.col("types")[F.col("position")], F.lit("string"))
+    return with_typed_values(cells.withColumn("inferred_type", own_type).drop("types"))
 
-def summarize_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+
+def summarize_exports(
+    files: DataFrame, warehouse: Warehouse, large: LargeFiles = LargeFiles()
+) -> DataFrame:
     """Replace the table that holds the records of all deliveries under the summary's columns."""
-    return warehouse.table(names.EXPORT_SUMMARY).replace(export_summary(files))
+    return warehouse.table(names.EXPORT_SUMMARY).replace(export_summary(files, large))
 
 
-def extract_archives(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the folder of extracted data files and report what each archive gave."""
-    members = unpack(files.where(is_archive())).withColumns(
-        {
-            "member_bytes": F.octet_length("content").cast("bigint"),
-            "sha256": F.sha2("content", 256),
-            "target": copy_name("path"),
-        }
-    )
+def link_exports(files: DataFrame, places: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the delivered rows under their places' own codes, and tell how each place was found.
+
+    A row with an ambiguous or unknown place goes to that table's quarantine.
+    """
+    summary = summarize_exports(files, warehouse)
+    resolved = warehouse.table(names.PLACE_SPELLINGS).replace(resolve_places(summary, places))
+    warehouse.table(names.LINKED_EXPORTS).replace(link_places(summary, resolved))
+    return resolved
+
+
+def extract_archives(
+    files: DataFrame, warehouse: Warehouse, file_system: FileSystem | None = None
+) -> DataFrame:
+    """Replace the folder of extracted data files and report what each archive gave.
+
+    Pass ``file_system`` if tasks need settings or credentials to write to the warehouse.
+    """
     with warehouse.publishing(names.EXTRACTED_FILES) as folder:
-        return warehouse.table(names.ARCHIVE_REPORT).replace(write_files(members, folder))
+        target = TaskFolder(warehouse.spark, folder, file_system)
+        report = (
+            extract(files.where(is_archive()), target)
+            .withColumn("name", F.concat(F.lit(f"{folder}/"), "name"))
+            .withColumnsRenamed({"length": "member_bytes", "name": "stored_at"})
+        )
+        return warehouse.table(names.ARCHIVE_REPORT).replace(report)
 
 
-def clean_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def clean_exports(
+    files: DataFrame, warehouse: Warehouse, file_system: FileSystem | None = None
+) -> DataFrame:
     """Bring the cleaned copies of the plain CSV files up to date and report on each file.
 
     A copy counts only once the report lists it, with its place in ``stored_at``; one that a stopped
     run left behind is never used. A file is redone only if it is newer than its copy's source.
     """
-    report = warehouse.table(names.CLEANING_REPORT)
+    report = warehouse.table(names.CLEANING_REPORT, bucket=hash_bucket(["path"], _REPORT_BUCKETS))
     if not report.exists():
         with warehouse.publishing(names.CLEANED_FILES) as folder:
-            return report.replace(_write_copies(files, folder))
+            return report.replace(_write_copies(files, folder, file_system))
     copied = report.read().select("path", F.col("modified_at").alias("copied_at"))
     listed = files.select("path", "modified_at").join(copied, "path", "left")
     with cached(listed.where("copied_at IS NULL OR copied_at < modified_at")) as stale:
         if stale.count():
             with warehouse.publishing(names.CLEANED_FILES) as folder:
-                copies = _write_copies(matching(files, stale, ["path"]), folder)
+                copies = _write_copies(matching(files, stale, ["path"]), folder, file_system)
                 report.upsert(copies, ["path"], replacing=stale)
     return matching(report.read(), files, ["path"])
 
 
-def _write_copies(files: DataFrame, folder: str) -> DataFrame:
+def _write_copies(files: DataFrame, folder: str, file_system: FileSystem | None) -> DataFrame:
     copies = cleaned_copies(files.where(~is_archive()))
-    return write_files(copies.withColumn("target", copy_name("path")), folder)
+    return write_files(copies.withColumn("target", copy_name("path")), folder, file_system)

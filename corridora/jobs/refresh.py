@@ -24,14 +24,15 @@ def refresh(
     """Load both sources, then build summaries and models; return each result by its job's name.
 
     Nothing is built until both loads are complete. Started again with the same ``run_id``, a
-    stopped run keeps the tables it had finished; without one, it builds them all anew.
+    stopped run keeps the tables it had finished; without one, it builds them all anew. The census
+    summary tells records apart by all delivered columns, those of unknown names too.
     """
     census, stock = load_both(census, stock, warehouse, run_id)
     stock_summary, census_summary, models = concurrently(
         warehouse.spark,
         [
             lambda: summarize_stock(stock, warehouse, run_id),
-            lambda: summarize_census(census, warehouse, run_id),
+            lambda: summarize_census(census, warehouse, run_id, all_columns=True),
             lambda: build_models(stock, census, warehouse, run_id),
         ],
     )

@@ -1,9 +1,10 @@
 """Applying corrections to stored figures, and keeping their history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corridora.jobs import names
-from corridora.operators.joins import matching
+from corridora.operators.joins import matching, not_matching
 from corridora.operators.reshape import require_not_null
 from corridora.operators.revisions import (
     as_unrevised,
@@ -12,38 +13,54 @@ from corridora.operators.revisions import (
     revision_history,
     unkeyed_revisions,
 )
-from corridora.schemas import FIGURE
+from corridora.schemas import CORRIDOR, FIGURE
 from corridora.session import cached
-from corridora.storage.table import Table
+from corridora.storage.table import hash_bucket
 from corridora.storage.warehouse import Warehouse
 
+ROWS_PER_BUCKET = 40_000_000
 
-def store_stock(stock: DataFrame, warehouse: Warehouse) -> None:
-    """Start the revised stock table afresh from rows that no correction has touched."""
-    warehouse.table(names.REVISED_STOCK).replace(as_unrevised(stock))
+# Ids rise over time, so a batch tends to touch only the latest of these buckets.
+_RECENT_IDS = "pmod(revision_id DIV 1000000, 1024)"
+
+
+def store_stock(
+    stock: DataFrame, warehouse: Warehouse, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Start the revised stock table afresh from rows that no correction has touched.
+
+    Each year is cut by corridor into buckets of at most about ``rows_per_bucket`` rows.
+    """
+    largest_year = stock.groupBy("year").count().agg(F.max("count")).first()[0] or 0
+    per_year = largest_year // rows_per_bucket + 1
+    bucket = f"coalesce(year, 0) * {per_year}L + {hash_bucket(CORRIDOR, per_year)}"
+    return warehouse.table(names.REVISED_STOCK, bucket=bucket).replace(as_unrevised(stock))
 
 
 def merge_revisions(revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply corrections to the revised stock table and return its live rows.
 
     The rows of a corrected figure give way to its latest revision, whether new or already stored,
-    so repeating or reordering batches changes nothing. Only files with such a figure are rewritten.
+    so repeating or reordering batches changes nothing. The feed alone tells which buckets have such
+    a figure, and no others are read or written.
     """
-    set_aside_unkeyed(revisions, warehouse.table(names.UNKEYED_REVISIONS))
+    set_aside_unkeyed(revisions, warehouse, names.UNKEYED_REVISIONS)
     table = warehouse.table(names.REVISED_STOCK)
     with cached(latest_revisions(revisions)) as offered:
-        if offered.count():
-            applied = matching(require_not_null(table.read(), ["revision_id"]), offered, FIGURE)
-            table.upsert(latest_revisions(applied.union(offered)), FIGURE, replacing=offered)
+        if buckets := table.buckets_of(offered):
+            stored = table.read(buckets)
+            applied = matching(require_not_null(stored, ["revision_id"]), offered, FIGURE)
+            winners = latest_revisions(applied.union(offered))
+            table.replace_buckets(not_matching(stored, offered, FIGURE).union(winners), buckets)
     return live_figures(table.read())
 
 
 def write_history(revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the table of all versions of the revised figures."""
-    set_aside_unkeyed(revisions, warehouse.table(names.UNKEYED_REVISIONS))
+    set_aside_unkeyed(revisions, warehouse, names.UNKEYED_REVISIONS)
     return warehouse.table(names.REVISION_HISTORY).replace(revision_history(revisions))
 
 
-def set_aside_unkeyed(revisions: DataFrame, quarantine: Table) -> None:
+def set_aside_unkeyed(revisions: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Keep each revision that names no figure once, however often it is delivered."""
-    quarantine.upsert(unkeyed_revisions(revisions), ["revision_id"])
+    warehouse.table(table, bucket=_RECENT_IDS).upsert(unkeyed_revisions(revisions), ["revision_id"])

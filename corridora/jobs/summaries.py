@@ -1,18 +1,22 @@
 """The two summary tables, and the questions answered from them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corridora.jobs import names
 from corridora.operators.ranking import DEFAULT_LIMIT, top_destinations, top_destinations_in_year
 from corridora.operators.roles import conform_summary
 from corridora.operators.staging import known_census_columns
 from corridora.operators.totals import require_column, sum_by_all_columns
+from corridora.schemas import LINEAGE_COLUMNS
 from corridora.storage.warehouse import Warehouse
 
 
 def summarize_stock(stock: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Replace the stock summary, which is partitioned by year for questions about one snapshot."""
-    return warehouse.table(names.STOCK_SUMMARY, ["year"]).replace(conform_summary(stock), run_id)
+    # Otherwise every task would write a file for every year.
+    summary = conform_summary(stock).hint("rebalance", "year")
+    return warehouse.table(names.STOCK_SUMMARY, ["year"]).replace(summary, run_id)
 
 
 def summarize_census(
@@ -24,6 +28,12 @@ def summarize_census(
     """
     carry = ["other_columns"] if all_columns else []
     records = known_census_columns(require_column(census, "number"), carry)
+    if all_columns:
+        # A cell that a record lacks must equal a column that a file lacks.
+        filled = F.map_filter(
+            "other_columns", lambda name, cell: cell.isNotNull() & ~name.isin(*LINEAGE_COLUMNS)
+        )
+        records = records.withColumn("other_columns", filled)
     return warehouse.table(names.CENSUS_SUMMARY).replace(sum_by_all_columns(records), run_id)
 
 

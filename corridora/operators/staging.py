@@ -8,7 +8,7 @@ from corridora.functions.numbers import strict_cast
 from corridora.operators.reshape import require_not_null, with_absent_as_null
 from corridora.schemas import CENSUS_COLUMNS, LINEAGE_COLUMNS, STAGED_CENSUS_NAMES
 
-_STAGED_STOCK_TYPES = {
+STAGED_STOCK_TYPES = {
     "destination": "string",
     "origin": "string",
     "destination_code": "string",
@@ -28,7 +28,7 @@ def stage_stock(stock: DataFrame) -> DataFrame:
     types = dict(stock.dtypes)
     typed = [
         name if types.get(name) == wanted else strict_cast(name, wanted).alias(name)
-        for name, wanted in _STAGED_STOCK_TYPES.items()
+        for name, wanted in STAGED_STOCK_TYPES.items()
     ]
     return require_not_null(stock, ["destination", "origin"]).select(*typed)
 

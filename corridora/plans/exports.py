@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corridora.jobs import exports
 from corridora.operators.inference import infer_types
+from corridora.operators.linking import all_places
 from corridora.sources.exports import column_values, header_roles
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
@@ -22,6 +23,14 @@ def summarize_stock_exports(
     return exports.summarize_exports(_deliveries(spark, data_dir), Warehouse(spark, root))
 
 
+def link_exports_to_places(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Store the delivered rows under proper place codes, and show how each spelling was read."""
+    places = all_places(*(read_table(spark, data_dir, name) for name in ("locations", "districts")))
+    return exports.link_exports(_deliveries(spark, data_dir), places, Warehouse(spark, root))
+
+
 def unpack_export_archives(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

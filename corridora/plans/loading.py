@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridora.jobs import deliveries, ingest, names
+from corridora.jobs import deliveries, ingest, names, wide_census
 from corridora.jobs.models import row_counts
 from corridora.jobs.refresh import refresh, run_all
 from corridora.operators.marts import outflow_by_destination
@@ -42,6 +42,14 @@ def census_header_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_union(census_files(read_table(spark, data_dir, "census_files")))
 
 
+def widen_census_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store screened and unscreened census files with all their columns; total the unknown ones."""
+    warehouse = Warehouse(spark, root)
+    tables = [read_table(spark, data_dir, name) for name in ("census_files", "census_inbox")]
+    wide_census.widen_census(union_by_name(tables), warehouse)
+    return wide_census.extra_column_totals(warehouse)
+
+
 def upsert_census_deliveries(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

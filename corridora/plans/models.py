@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corridora.functions.columns import lookup
+from corridora.jobs import catalog, names
 from corridora.jobs.models import MODELS, build_model, build_models, check_models, row_counts
 from corridora.operators import staging
 from corridora.operators.growth import growth_report
@@ -179,6 +180,17 @@ def build_model_layers(spark: SparkSession, data_dir: str, root: str | None = No
     return row_counts(built, "model").select("model", *traits, "row_count")
 
 
+def publish_sql_catalog(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Publish sources, summaries and models by name, and list what a second session finds there."""
+    warehouse = Warehouse(spark, root)
+    stock, census = (read_table(spark, data_dir, name) for name in ("stock_rows", "census_records"))
+    catalog.build_and_publish(stock, census, warehouse, run_id)
+    found = catalog.describe_catalog(spark.newSession())
+    return warehouse.table(names.CATALOG_REPORT).replace(found)
+
+
 MODEL_QUALITY_SQL = f"""
 WITH codes AS (SELECT location_code FROM locations UNION SELECT location_code FROM districts),
 stock AS (

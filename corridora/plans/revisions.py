@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corridora.jobs import revisions
+from corridora.jobs import restatement, revisions
 from corridora.operators.revisions import stock_as_of
 from corridora.plans.sql_fragments import HAS_FULL_KEY
 from corridora.sources.tables import read_table
@@ -32,6 +32,31 @@ def merge_stock_revisions(spark: SparkSession, data_dir: str, root: str | None =
     return revisions.merge_revisions(read_table(spark, data_dir, "stock_revisions"), warehouse)
 
 
+_OUTFLOW = """
+SELECT destination, year, sum(total) AS total, sum(male) AS male, sum(female) AS female
+FROM ({rows}) WHERE destination IS NOT NULL AND lower(origin) LIKE '%brazil%' GROUP BY ALL
+"""
+
+RESTATED_OUTFLOW_SQL = f"""
+SELECT coalesce(old.destination, new.destination) AS destination,
+       coalesce(old.year, new.year) AS year, old.total AS previous_total,
+       new.total AS total_migrants, new.male AS total_male, new.female AS total_female,
+       CASE WHEN old.destination IS NULL THEN 'added' WHEN new.destination IS NULL THEN 'removed'
+            WHEN (old.total IS NULL) <> (new.total IS NULL) OR abs(old.total - new.total) > 1e-6
+            THEN 'revised' ELSE 'unchanged' END AS change
+FROM ({_OUTFLOW.format(rows="FROM stock_rows")}) AS old
+FULL JOIN ({_OUTFLOW.format(rows=MERGED_STOCK_SQL)}) AS new
+  ON old.destination = new.destination AND old.year IS NOT DISTINCT FROM new.year
+"""
+
+
+def restate_outflow_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish summary and outflow marts, correct them, and show each figure before and after."""
+    warehouse = Warehouse(spark, root)
+    restatement.publish_unrevised(read_table(spark, data_dir, "stock_rows"), warehouse)
+    return restatement.restate(read_table(spark, data_dir, "stock_revisions"), warehouse)
+
+
 REVISION_HISTORY_SQL = f"""
 SELECT *, valid_to IS NULL AND NOT withdrawn AS is_current
 FROM (

@@ -1,16 +1,21 @@
-"""ZIP archives that hold a delivery's CSV file."""
+"""ZIP archives that hold a delivery's CSV file: their first member, in archive order, named so."""
 
+import hashlib
 import io
 import lzma
 import struct
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+
+from corridora.functions.paths import copy_name
+from corridora.storage.files import TaskFolder, map_rows
 
 # What the standard library raises for a cut-off, corrupt, encrypted or exotic archive.
 DAMAGE = (
@@ -26,56 +31,99 @@ DAMAGE = (
     zlib.error,
 )
 
-# The largest value that Spark can hold.
-MAX_MEMBER_BYTES = 2**31 - 16
-
-_BYTES_PER_BATCH = 32 << 20
-_UNPACKED = pa.schema(
-    {"path": pa.string(), "status": pa.string(), "member_name": pa.string(), "content": pa.binary()}
+_BYTES_PER_CHUNK = 4 << 20
+_EXTRACTED = (
+    "path string, status string, member_name string, length bigint, sha256 string, name string"
 )
 
 
+class _Refused(Exception):
+    """An archive gives no data file. The argument is the status to report."""
+
+
 def is_archive() -> Column:
     """Tell whether a row of a file table is an archive, by its suffix or its first bytes."""
     has_signature = F.substring(F.col("content").cast("binary"), 1, 2) == F.lit(b"PK")
     return F.lower("path").endswith(".zip") | has_signature
 
 
-def unpack(files: DataFrame) -> DataFrame:
-    """Replace each archive's content by its first member, in archive order, named ``*.csv``.
+def unpack(files: DataFrame, up_to: int) -> DataFrame:
+    """Replace each archive's content by that of its data file. Other files pass as they are.
 
-    The result has ``path``, ``status``, ``member_name`` and ``content``. Content is null unless the
-    status is ``ok`` rather than ``no_csv``, ``unreadable`` or ``too_large``. Other files pass as
-    they are.
+    The result has ``path``, ``status`` and ``content``, which is null unless the status is ``ok``
+    rather than ``no_csv`` or ``unreadable``. Data files of over ``up_to`` bytes are left to
+    :func:`extract` and give no row here.
     """
     flagged = files.select("path", F.col("content").cast("binary"), is_archive().alias("zipped"))
-    return flagged.mapInArrow(_unpack_batches, from_arrow_schema(_UNPACKED))
+    return map_rows(
+        flagged, partial(_unpacked, up_to), "path string, status string, content binary"
+    )
+
+
+def extract(
+    archives: DataFrame, target: TaskFolder, source: TaskFolder | None = None, above: int = -1
+) -> DataFrame:
+    """Copy the data files, of any size and chunk by chunk, into the folder ``target``.
+
+    Archives come with their ``content``, or by their ``name`` in the folder ``source``. The result
+    has ``path`` and ``status`` and, if that is ``ok``, ``member_name``, ``length``, ``sha256`` and
+    the copy's ``name``. With ``above``, only the archives that :func:`unpack` leaves get a row.
+    """
+    given = F.col("name") if source else F.col("content").cast("binary")
+    archives = archives.select("path", given, copy_name("path").alias("copy"))
+    return map_rows(archives, partial(_extracted, target, source, above), _EXTRACTED)
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand on output by its own size, which can be many times that of the input."""
-    rows, size = [], 0
-    for batch in batches:
-        for path, content, zipped in zip(*batch.columns):
-            data = content.as_py()
-            row = _first_csv_member(data) if zipped.as_py() else {"status": "ok", "content": data}
-            if size + len(row.get("content", b"")) > _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
-                rows, size = [], 0
-            rows.append({"path": path.as_py(), **row})
-            size += len(row.get("content", b""))
-    yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+class _DataFile:
+    """The data file of an open archive."""
 
+    def __init__(self, file: BinaryIO):
+        with _damage_refused():
+            self._archive = ZipFile(file)
+        tables = (own for own in self._archive.infolist() if own.filename.lower().endswith(".csv"))
+        self.member = next(tables, None)
+        if self.member is None:
+            raise _Refused("no_csv")
 
-def _first_csv_member(content: bytes) -> dict:
+    def chunks(self) -> Iterator[bytes]:
+        """Yield the content piece by piece."""
+        with _damage_refused(), self._archive.open(self.member) as stream:
+            yield from iter(partial(stream.read, _BYTES_PER_CHUNK), b"")
+
+
+@contextmanager
+def _damage_refused() -> Iterator[None]:
     try:
-        with ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                if member.filename.lower().endswith(".csv"):
-                    if member.file_size > MAX_MEMBER_BYTES:
-                        return {"status": "too_large"}
-                    data = archive.read(member)
-                    return {"status": "ok", "member_name": member.filename, "content": data}
-    except DAMAGE:
-        return {"status": "unreadable"}
-    return {"status": "no_csv"}
+        yield
+    except DAMAGE as error:
+        raise _Refused("unreadable") from error
+
+
+def _unpacked(up_to: int, file: dict) -> Iterator[dict]:
+    try:
+        if not file["zipped"]:
+            yield {**file, "status": "ok"}
+        elif (data := _DataFile(io.BytesIO(file["content"]))).member.file_size <= up_to:
+            yield {**file, "status": "ok", "content": b"".join(data.chunks())}
+    except _Refused as refusal:
+        yield {"path": file["path"], "status": refusal.args[0]}
+
+
+def _extracted(
+    target: TaskFolder, source: TaskFolder | None, above: int, archive: dict
+) -> Iterator[dict]:
+    declared, length, digest = 0, 0, hashlib.sha256()
+    with source.open(archive["name"]) if source else io.BytesIO(archive["content"]) as file:
+        try:
+            data = _DataFile(file)
+            if (declared := data.member.file_size) > above:
+                with target.create(archive["copy"]) as copy:
+                    for chunk in data.chunks():
+                        digest.update(chunk)
+                        length += copy.write(chunk)
+            facts = {"member_name": data.member.filename, "length": length, "name": archive["copy"]}
+            outcome = {"status": "ok", "sha256": digest.hexdigest(), **facts}
+        except _Refused as refusal:
+            outcome = {"status": refusal.args[0]}
+    if declared > above:
+        yield {"path": archive["path"], **outcome}

@@ -1,60 +1,64 @@
 """Plain or zipped CSV files as one table whose columns are named by the files' headers."""
 
+from dataclasses import dataclass
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridora.operators.inference import inferred_type, readings
 from corridora.sources.archives import is_archive
-from corridora.sources.exports import (
-    explode_records,
-    open_exports,
-    open_large_exports,
-    record_cells,
-)
-from corridora.sources.files import read_files, require_files
-from corridora.sources.large_csv import SPLIT_ABOVE_BYTES, read_lines
+from corridora.sources.exports import LargeFiles, explode_records, open_listed_exports, record_cells
+from corridora.sources.files import list_files, require_files
 from corridora.storage.quarantine import rejection
 
-CSV_PATTERN = "*.[cC][sS][vV]"
-ZIP_PATTERN = "*.[zZ][iI][pP]"
 MAX_COLUMNS = 2_000
 
 
-def scan_zipped_csv(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class ScanOptions:
+    """How to read ``large`` files, and the ``file_system`` that tasks need for the folder, if any.
+
+    A scan fails on more than ``max_columns`` header names, which usually means that files lack a
+    header; ``None`` allows any number.
+    """
+
+    large: LargeFiles = LargeFiles()
+    file_system: FileSystem | None = None
+    max_columns: int | None = MAX_COLUMNS
+
+
+def scan_zipped_csv(
+    spark: SparkSession, path: str, options: ScanOptions = ScanOptions()
+) -> DataFrame:
     """Read the first CSV member of the archives at ``path``, as text."""
-    files = read_files(spark, path, ZIP_PATTERN).union(read_files(spark, path, CSV_PATTERN))
-    return csv_table(open_exports(require_files(files.where(is_archive()), "archives")))
+    return _scan(spark, path, is_archive(), options)
 
 
 def scan_csv_skip_blanks(
-    spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, options: ScanOptions = ScanOptions()
 ) -> DataFrame:
-    """Read the plain CSV files at ``path`` as text, past blank preambles and empty lines.
-
-    A file of more than ``split_above`` bytes is read in blocks by many tasks.
-    """
-    small = read_files(spark, path, CSV_PATTERN, split_above).where(~is_archive())
-    return csv_table(_open_all(small, read_lines(spark, path, CSV_PATTERN, split_above)))
+    """Read the plain CSV files at ``path`` as text, past blank preambles and empty lines."""
+    return _scan(spark, path, ~is_archive(), options)
 
 
 def scan_csv_inferred(
-    spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, options: ScanOptions = ScanOptions()
 ) -> DataFrame:
     """Read the plain and zipped CSV files at ``path``, with types inferred from all values."""
-    small = read_files(spark, path, CSV_PATTERN, split_above)
-    whole = small.union(read_files(spark, path, ZIP_PATTERN))
-    lines = read_lines(spark, path, CSV_PATTERN, split_above)
-    return csv_table(_open_all(whole, lines), infer=True)
+    return _scan(spark, path, F.lit(True), options, infer=True)
 
 
-def csv_table(opened: DataFrame, infer: bool = False) -> DataFrame:
+def csv_table(
+    opened: DataFrame, infer: bool = False, max_columns: int | None = MAX_COLUMNS
+) -> DataFrame:
     """Unite the records of opened files by column name, in any case, in first-seen order.
 
     Empty cells and absent columns are null. A blank or repeated name gets its position appended.
     A file that could not be opened gives a rejection.
     """
     opened = opened.withColumn("header", F.transform("header", _distinct_name))
-    columns = _columns(opened, infer)
+    columns = _columns(opened, infer, max_columns)
     lowered = F.transform("header", lambda name: F.lower(name))
     wanted = F.lit([name for name, _ in columns]).cast("array<string>")
     positions = F.transform(wanted, lambda name: F.array_position(lowered, F.lower(name)) - 1)
@@ -66,11 +70,14 @@ def csv_table(opened: DataFrame, infer: bool = False) -> DataFrame:
     return records.select(*values, rejection("problem", file="path"))
 
 
-def _open_all(whole_files: DataFrame, lines: DataFrame) -> DataFrame:
-    if lines.isEmpty():
-        return open_exports(require_files(whole_files, "CSV files"))
-    large = open_large_exports(lines)
-    return open_exports(whole_files).select(*large.columns).union(large)
+def _scan(
+    spark: SparkSession, path: str, wanted: Column, options: ScanOptions, infer: bool = False
+) -> DataFrame:
+    listing = list_files(spark, path, file_system=options.file_system)
+    listing = listing.where(F.col("name").rlike(r"(?i)\.(?:csv|zip)\z"))
+    require_files(listing.contents(first_bytes=2).where(wanted), "CSV files of this kind")
+    opened = open_listed_exports(listing, wanted, options.large)
+    return csv_table(opened, infer, options.max_columns)
 
 
 def _distinct_name(name: Column, index: Column) -> Column:
@@ -80,11 +87,11 @@ def _distinct_name(name: Column, index: Column) -> Column:
     return F.when((name == "") | is_taken, numbered).otherwise(name)
 
 
-def _columns(opened: DataFrame, infer: bool) -> list[tuple[str, str]]:
+def _columns(opened: DataFrame, infer: bool, most: int | None) -> list[tuple[str, str]]:
     """List the name and type of each column. Without ``infer`` only the headers are looked at."""
     headers_only = opened.withColumn("cells", F.array().cast("array<string>"))
     records = explode_records(opened, keep_empty=True) if infer else headers_only
-    found = (
+    columns = (
         record_cells(records.select("path", "header", "cells"))
         .groupBy(F.lower("column_name"))
         .agg(
@@ -93,8 +100,8 @@ def _columns(opened: DataFrame, infer: bool) -> list[tuple[str, str]]:
         )
         .orderBy("first_seen")
         .select("first_seen.column_name", "type")
-        .take(MAX_COLUMNS + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have over {MAX_COLUMNS} column names; load them as cells")
+    found = columns.collect() if most is None else columns.take(most + 1)
+    if most is not None and len(found) > most:
+        raise ValueError(f"The files have over {most} column names; raise max_columns to load them")
     return [tuple(row) for row in found]

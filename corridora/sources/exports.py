@@ -1,7 +1,9 @@
 """Stock deliveries as plain or zipped CSV, with blank preambles and loose headers."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,37 @@ from corridora.functions.delimited import Dialect, utf8_text
 from corridora.functions.numbers import nearest_int, parse_decimal
 from corridora.functions.text import strip_text
 from corridora.operators.joins import attach, broadcast_if_small
+from corridora.operators.reshape import union_by_name
 from corridora.operators.roles import STOCK_ROLES, missing_roles, role_positions
 from corridora.schemas import MEASURES, PLACE_COLUMNS
-from corridora.session import checkpoint
-from corridora.sources.archives import unpack
-from corridora.sources.files import one_row_per_record
-from corridora.sources.large_csv import bundle_records
+from corridora.session import checkpoint, scratch_folder
+from corridora.sources.archives import extract, is_archive, unpack
+from corridora.sources.files import Listing, one_row_per_record
+from corridora.sources.large_csv import SPLIT_ABOVE_BYTES, bundle_records
+from corridora.storage.files import TaskFolder
 from corridora.storage.quarantine import rejection
 
 # The delimiters that a header line is searched for; the earlier wins a tie.
 DELIMITERS = (",", ";", "\t")
 
+_OPENED = ("path", "delimiter", "header", "records", "earlier_records", "problem")
+
 # Leading lines that hold only commas and white space.
 _PREAMBLE = r"(?U)\A(?:[,\s&&[^\n]]*+(?:\n|\z))*+"
 
 
+@dataclass(frozen=True)
+class LargeFiles:
+    """How to read CSV files of over ``split_above`` bytes. The rows are the same at any setting.
+
+    They are read in blocks by many tasks. Those inside archives are first extracted into the shared
+    folder, through ``shared_file_system`` if tasks need one to reach it.
+    """
+
+    split_above: int = SPLIT_ABOVE_BYTES
+    shared_file_system: FileSystem | None = None
+
+
 def open_text(files: DataFrame) -> DataFrame:
     """Replace the content of CSV files by their parts, and add a ``problem`` if they have none.
 
@@ -54,37 +72,41 @@ def open_text(files: DataFrame) -> DataFrame:
     )
 
 
-def open_exports(files: DataFrame) -> DataFrame:
-    """Unpack the archives among ``files`` and apply :func:`open_text` to all of them."""
-    opened = open_text(unpack(files))
-    return opened.withColumn("problem", F.coalesce(F.nullif("status", F.lit("ok")), "problem"))
+def open_exports(files: DataFrame, large: LargeFiles = LargeFiles()) -> DataFrame:
+    """Unpack the archives in a file table and open all files, as by :func:`open_text`.
 
+    The result has ``path``, ``delimiter``, ``header``, ``records`` and ``problem``. A large data
+    file has its records in further rows, which tell the number of ``earlier_records``.
+    """
+    opened = open_text(unpack(files, large.split_above)).withColumns(
+        {
+            "problem": F.coalesce(F.nullif("status", F.lit("ok")), "problem"),
+            "earlier_records": F.lit(None).cast("bigint"),
+        }
+    )
+    extracted = _open_extracted(files.where(is_archive()), large, above=large.split_above)
+    return union_by_name([opened.select(*_OPENED), *extracted])
 
-def open_large_exports(lines: DataFrame) -> DataFrame:
-    """Do as :func:`open_text` for files that come as lines, giving many rows for each."""
 
-    def can_be_header(text: Column) -> Column:
-        return text.rlike(r"(?U)[^,\s]")
+def open_listed_exports(
+    listing: Listing, wanted: Column, large: LargeFiles = LargeFiles()
+) -> DataFrame:
+    """Do as :func:`open_exports` for listed files, if ``wanted`` by name and first bytes."""
+    is_large = F.col("length") > large.split_above
+    parts = [open_exports(listing.where(~is_large).contents().where(wanted), large)]
+    if not listing.files.where(is_large).isEmpty():
+        starts = checkpoint(listing.where(is_large).contents(first_bytes=2).where(wanted))
+        parts += _open_in_blocks(Listing(listing.folder, starts.where(~is_archive())))
+        parts += _open_extracted(starts.where(is_archive()), large, source=listing.folder)
+    return union_by_name(parts)
 
-    def has_open_quote(text: Column) -> Column:
-        return _by_delimiter(lambda dialect: dialect.has_open_quote(text))
 
-    first = F.min_by("text", F.struct("block", "line"))
-    filled = lines.where(can_be_header(F.col("text"))).groupBy("path")
-    delimiters = broadcast_if_small(checkpoint(filled.agg(_delimiter(first).alias("delimiter"))))
-    return (
-        bundle_records(attach(lines, delimiters, ["path"], "left"), has_open_quote, can_be_header)
-        .withColumn("delimiter", _delimiter(F.col("header_line")))
-        .withColumns({"header": _header_names(), "records": F.array_remove("records", "")})
-    )
-
-
-def export_records(files: DataFrame) -> DataFrame:
+def export_records(files: DataFrame, large: LargeFiles = LargeFiles()) -> DataFrame:
     """Return each record as ``path``, ``record_no``, ``header`` and ``cells``.
 
     A file that cannot be opened gives one rejection instead.
     """
-    records = explode_records(open_exports(files))
+    records = explode_records(open_exports(files, large))
     return records.select("path", "record_no", "header", "cells", rejection("problem"))
 
 
@@ -112,7 +134,8 @@ def column_values(files: DataFrame) -> DataFrame:
 
 def header_roles(files: DataFrame) -> DataFrame:
     """Tell for each file with a header which column plays each role, and if the file is usable."""
-    matched = open_exports(files).withColumn("roles", role_positions("header"))
+    headers = open_exports(files).where("earlier_records IS NULL")
+    matched = headers.withColumn("roles", role_positions("header"))
     roles = F.when(F.col("problem").isNull(), F.col("roles"))
     return matched.select("*", F.explode(roles).alias("role", "position")).select(
         "path",
@@ -123,7 +146,7 @@ def header_roles(files: DataFrame) -> DataFrame:
     )
 
 
-def export_summary(files: DataFrame) -> DataFrame:
+def export_summary(files: DataFrame, large: LargeFiles = LargeFiles()) -> DataFrame:
     """Bind each file's columns to the stock roles and type the records that have a total.
 
     Files that cannot be opened or lack a required role, and records with an unreadable number,
@@ -132,7 +155,7 @@ def export_summary(files: DataFrame) -> DataFrame:
     lacking = F.array_join(missing_roles("roles"), ",")
     lacks_role = F.when(lacking != "", F.concat(F.lit("missing_role:"), lacking))
     matched = (
-        open_exports(files)
+        open_exports(files, large)
         .withColumn("roles", role_positions("header"))
         .withColumn("problem", F.coalesce("problem", lacks_role))
     )
@@ -185,6 +208,39 @@ def explode_records(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
     return with_costly(one_row_per_record(opened, keep_empty), cells=_cells("record"))
 
 
+def _open_extracted(
+    archives: DataFrame, large: LargeFiles, source: TaskFolder | None = None, above: int = -1
+) -> list[DataFrame]:
+    """Extract data files into the shared folder and open them there; nothing if there are none."""
+    spark = archives.sparkSession
+    target = TaskFolder(spark, scratch_folder(spark), large.shared_file_system)
+    copies = checkpoint(extract(archives, target, source, above))
+    if copies.isEmpty():
+        return []
+    refused = copies.where("status <> 'ok'").selectExpr("path", "status AS problem")
+    return [*_open_in_blocks(Listing(target, copies.where("status = 'ok'"))), refused]
+
+
+def _open_in_blocks(listing: Listing) -> list[DataFrame]:
+    """Open plain CSV files line by line; nothing if there are none."""
+
+    def can_be_header(text: Column) -> Column:
+        return text.rlike(r"(?U)[^,\s]")
+
+    def has_open_quote(text: Column) -> Column:
+        return _by_delimiter(lambda dialect: dialect.has_open_quote(text))
+
+    if listing.files.isEmpty():
+        return []
+    lines, first = listing.lines(), F.min_by("text", F.struct("block", "line"))
+    filled = lines.where(can_be_header(F.col("text"))).groupBy("path")
+    delimiters = broadcast_if_small(checkpoint(filled.agg(_delimiter(first).alias("delimiter"))))
+    lines = attach(lines, delimiters, ["path"], "left")
+    bundles = bundle_records(lines, has_open_quote, can_be_header, lambda text: text != "", False)
+    delimited = bundles.withColumn("delimiter", _delimiter(F.col("header_line")))
+    return [delimited.withColumn("header", _header_names()).select(*_OPENED)]
+
+
 def _delimiter(text: Column) -> Column:
     """Return the delimiter that is most frequent in the first line of ``text``."""
     first_line = F.substring_index(text, "\n", 1)

@@ -1,39 +1,108 @@
-"""Folders of deliveries as file tables."""
-
-from pyspark.sql import DataFrame, SparkSession
+"""Folders of deliveries as file tables.
+
+Spark's file sources pass over empty files and names that start with ``_`` or ``.`` without a word.
+Deliveries may be named anything, so they are listed and opened by tasks of their own.
+"""
+
+import posixpath
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
+from functools import partial
+from typing import Self
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from corridora.functions.columns import ColumnLike, record
+from corridora.functions.delimited import utf8_text
 from corridora.functions.paths import file_name, parent_name, scanned_path
-from corridora.session import spread
+from corridora.session import checkpoint, spread, task_count
+from corridora.storage.files import TaskFolder, map_rows
 
 BYTES_PER_BATCH = 64 << 30
 RECORDS_PER_BUNDLE = 2_000
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_files(
-    spark: SparkSession, root: str, pattern: str = "*", max_bytes: int | None = None
-) -> DataFrame:
-    """Read the files at any depth below ``root`` whose names match ``pattern`` as a file table.
-
-    Spark passes over empty files and names that start with ``_`` or ``.``, and fails on a file of
-    over 2 GiB. Callers that read large files another way leave them out with ``max_bytes``.
+_ENTRIES = "name string, is_folder boolean, length bigint, modified_at timestamp_ntz"
+_BYTES_TO_OPEN_A_FILE = 256 << 10
+_BYTES_PER_ROW_OF_LINES = 1 << 20
+
+
+@dataclass(frozen=True)
+class Listing:
+    """``files`` with a ``length``, a ``name`` inside ``folder`` and the ``path`` to report."""
+
+    folder: TaskFolder
+    files: DataFrame
+
+    def where(self, condition: Column) -> Self:
+        """Keep some of the files."""
+        return replace(self, files=self.files.where(condition))
+
+    def contents(self, first_bytes: int = -1) -> DataFrame:
+        """Add each file's ``content``, or only its start. One value holds up to 2 GiB."""
+        files = self._shared_out(
+            self.files, F.lit(first_bytes) if first_bytes >= 0 else F.col("length")
+        )
+        schema = files.withColumn("content", F.lit(b"")).schema
+        return map_rows(files, partial(_with_content, self.folder, first_bytes), schema)
+
+    def lines(self) -> DataFrame:
+        """Read files of any size, in blocks, as ``path``, ``block``, ``line`` and ``text``.
+
+        ``line`` rises within a block. ``text`` keeps its line end and is null if it is not UTF-8.
+        """
+        size = _bytes_per_task(self.files.sparkSession)
+        starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(size))
+        blocks = self.files.select("path", "name", "length", F.explode(starts).alias("block"))
+        blocks = self._shared_out(blocks, F.least(F.col("length") - F.col("block"), F.lit(size)))
+        schema = "path string, block bigint, first bigint, texts array<binary>"
+        lines = map_rows(blocks, partial(_lines_of_block, self.folder, size), schema)
+        lines = lines.select("*", F.posexplode("texts")).withColumn("line", F.expr("first + pos"))
+        later_text = F.try_validate_utf8(F.col("col").cast("string"))
+        text = F.when(F.expr("block + line = 0"), utf8_text("col")).otherwise(later_text)
+        return lines.select("path", "block", "line", text.alias("text"))
+
+    @staticmethod
+    def _shared_out(rows: DataFrame, size: Column) -> DataFrame:
+        spark = rows.sparkSession
+        total = rows.agg(F.sum(size + _BYTES_TO_OPEN_A_FILE)).first()[0] or 0
+        most = max(_bytes_per_task(spark), 64 * _BYTES_TO_OPEN_A_FILE)
+        cores = spark.sparkContext.defaultParallelism
+        return rows.repartition(task_count(total, cores, _BYTES_TO_OPEN_A_FILE, most))
+
+
+def list_files(
+    spark: SparkSession, root: str, pattern: str = "*", file_system: FileSystem | None = None
+) -> Listing:
+    """List the files at any depth below ``root`` whose names match ``pattern``.
+
+    ``root`` may also be a file, or have wildcards. See :class:`TaskFolder` for ``file_system``.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = reader.format("binaryFile").load(str(root))
-    return _as_file_table(files if max_bytes is None else files.where(F.col("length") <= max_bytes))
+    fixed = re.split(r"[*?\[]", str(root))[0]
+    wild = str(root)[len(fixed) :]
+    parent, last = posixpath.split(fixed if wild else TaskFolder(spark, root, file_system).uri)
+    folder = TaskFolder(spark, parent or ".", file_system)
+    wanted = (last + wild).strip("/").split("/")
+    entries = spark.range(0, 1, 1, 1).selectExpr("'' AS name", "true AS is_folder")
+    # Each of the first levels is shared out before the next is listed.
+    for is_last in [False] * len(wanted) + [True]:
+        entries = map_rows(entries, partial(_entries, folder, wanted, is_last), _ENTRIES)
+        entries = entries if is_last else entries.repartition(spark.sparkContext.defaultParallelism)
+    path = F.concat(F.lit(folder.uri.rstrip("/") + "/"), "name").alias("path")
+    named = entries.where(file_name("name").rlike(_as_regex(pattern)))
+    return Listing(folder, checkpoint(named.select(path, "name", "length", "modified_at")))
 
 
-def stream_files(
-    spark: SparkSession, root: str, pattern: str = "*", bytes_per_batch: int = BYTES_PER_BATCH
+def read_files(
+    spark: SparkSession, root: str, pattern: str = "*", file_system: FileSystem | None = None
 ) -> DataFrame:
-    """Read the files that are or will be below ``root`` as a stream, each path once."""
-    reader = file_stream(spark, _BINARY_FILE_SCHEMA, bytes_per_batch)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _as_file_table(reader.format("binaryFile").load(str(root)))
+    """Read the files that :func:`list_files` finds as a file table."""
+    files = list_files(spark, root, pattern, file_system).contents()
+    return files.select("path", "modified_at", "content")
 
 
 def file_stream(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
@@ -73,14 +142,56 @@ def one_row_per_record(opened: DataFrame, keep_empty: bool = False) -> DataFrame
         lambda first: record(first_no=first, bundle=F.slice(records, first, RECORDS_PER_BUNDLE)),
     )
     others = [name for name in opened.columns if name != "records"]
+    earlier = "coalesce(earlier_records, 0)" if "earlier_records" in others else "0L"
     rows = (
         spread(opened.select(*others, F.inline(bundles)))
         .select("*", F.posexplode_outer("bundle").alias("offset", "record"))
-        .selectExpr(*others, "CAST(first_no + offset AS BIGINT) AS record_no", "record")
+        .selectExpr(*others, f"{earlier} + first_no + offset AS record_no", "record")
     )
     return rows if keep_empty else rows.where("coalesce(record, problem) IS NOT NULL")
 
 
-def _as_file_table(files: DataFrame) -> DataFrame:
-    modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return files.select("path", modified_at.alias("modified_at"), "content")
+def _bytes_per_task(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _as_regex(pattern: str) -> str:
+    return "(?s)^" + pattern.replace(".", r"\.").replace("*", ".*").replace("?", ".") + r"\z"
+
+
+def _entries(folder: TaskFolder, wanted: list[str], is_last: bool, entry: dict) -> Iterable[dict]:
+    """Replace a folder by what it holds; at the last level, by its files at any depth."""
+    if not entry["is_folder"]:
+        return [entry]
+    is_plain_root = not entry["name"] and not re.search(r"[*?\[]", wanted[0])
+    return (
+        {
+            "name": name,
+            "is_folder": not found.is_file,
+            "length": found.size,
+            "modified_at": found.mtime,
+        }
+        for name, found in folder.list(wanted[0] if is_plain_root else entry["name"], is_last)
+        if all(map(fnmatchcase, name.split("/"), wanted))
+        and (name.count("/") + 1 >= len(wanted) if found.is_file else not is_last)
+    )
+
+
+def _with_content(folder: TaskFolder, first_bytes: int, file: dict) -> Iterator[dict]:
+    with folder.open(file["name"]) as stream:
+        yield {**file, "content": stream.read(first_bytes)}
+
+
+def _lines_of_block(folder: TaskFolder, size: int, block: dict) -> Iterator[dict]:
+    """Yield the lines that start inside a block. An empty file has one empty line."""
+    with folder.open(block["name"]) as stream:
+        if block["block"]:
+            stream.seek(block["block"] - 1)
+            stream.readline(size + 1)
+        first, end = 0, min(block["block"] + size, block["length"])
+        while (left := end - stream.tell()) > 0 or (end, first) == (0, 0):
+            data = stream.read(min(left, _BYTES_PER_ROW_OF_LINES))
+            data += b"" if data.endswith(b"\n") else stream.readline()
+            texts = re.findall(rb"[^\n]*+\n|[^\n]++", data) or [b""]
+            yield {**block, "first": first, "texts": texts}
+            first += len(texts)

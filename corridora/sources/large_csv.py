@@ -8,12 +8,10 @@ it starts.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import with_costly
-from corridora.functions.delimited import utf8_text
-from corridora.functions.paths import scanned_path
 from corridora.operators.joins import attach, broadcast_if_small
 from corridora.session import checkpoint
 from corridora.sources.files import RECORDS_PER_BUNDLE
@@ -25,30 +23,20 @@ TextTest = Callable[[Column], Column]
 _BLOCK = ["path", "block"]
 
 
-def read_lines(spark: SparkSession, root: str, pattern: str, min_bytes: int = 0) -> DataFrame:
-    """Read the matching files of over ``min_bytes`` as ``path``, ``block``, ``line``, ``text``.
-
-    ``line`` rises within a block. ``text`` is null where a line is not UTF-8.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    lines = reader.text(str(root), lineSep="\n").where(F.col("_metadata.file_size") > min_bytes)
-    return lines.select(
-        scanned_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        utf8_text("value").alias("text"),
-    )
-
-
 def bundle_records(
-    lines: DataFrame, has_open_quote: TextTest, can_be_header: TextTest
+    lines: DataFrame,
+    has_open_quote: TextTest,
+    can_be_header: TextTest,
+    is_record: TextTest,
+    must_close: bool,
 ) -> DataFrame:
-    """Turn lines into bundles of whole ``records``, each with its ``path`` and ``header_line``.
+    """Turn lines into bundles of whole ``records``, each after so many ``earlier_records``.
 
-    A file that is not UTF-8, ends inside a quoted cell or has no header gives only one row, with
-    that as its ``problem``.
+    Every bundle has its file's ``path`` and ``header_line``, and every file has one more row
+    without records. That is its only row, and names its ``problem``, if it is not UTF-8, has no
+    header, or ends inside a quoted cell although it ``must_close`` them.
     """
-    records = checkpoint(_assemble_records(lines, has_open_quote))
+    records = checkpoint(_assemble_records(lines, has_open_quote, must_close))
     header_at = F.when(can_be_header(F.col("record")), F.col("position"))
     lacks_header = F.when(F.min(header_at).isNull(), "no_header")
     files = checkpoint(
@@ -59,25 +47,36 @@ def bundle_records(
         )
     )
     bundle = F.floor(F.col("position.line") / RECORDS_PER_BUNDLE).alias("bundle")
-    bundles = (
-        attach(records.drop("problem"), broadcast_if_small(files), ["path"])
-        .where(F.col("position") > F.col("header_at"))
-        .groupBy("path", "header_line", "position.block", bundle)
-        .agg(F.collect_list("record").alias("records"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))["record"]
+    body = attach(records.drop("problem"), broadcast_if_small(files), ["path"]).where(
+        (F.col("position") > F.col("header_at")) & is_record(F.col("record"))
     )
-    both = bundles.unionByName(files, allowMissingColumns=True)
-    return both.select("path", "header_line", "records", "problem")
+    bundles = body.groupBy("path", "header_line", "position.block", bundle).agg(
+        in_order.alias("records")
+    )
+    sizes = body.groupBy("path", "position.block").count()
+    before_block = _sum_before(F.col("count"), ["path"], "block").alias("before_block")
+    earlier = F.col("before_block") + _sum_before(F.size("records"), _BLOCK, "bundle")
+    numbered = bundles.join(sizes.select(*_BLOCK, before_block), _BLOCK).withColumn(
+        "earlier_records", earlier
+    )
+    both = numbered.unionByName(files, allowMissingColumns=True)
+    return both.select("path", "header_line", "records", "earlier_records", "problem")
+
+
+def _sum_before(value: Column, scope: Sequence[str], order: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*scope).orderBy(order)) - value
 
 
-def _assemble_records(lines: DataFrame, has_open_quote: TextTest) -> DataFrame:
+def _assemble_records(lines: DataFrame, has_open_quote: TextTest, must_close: bool) -> DataFrame:
     """Join lines into ``path``, ``position`` and ``record``, or give their file's ``problem``."""
-    text = F.col("text")
-    has_quote = text.contains('"')
+    text = F.regexp_replace("text", r"\r?\n\z", "")
+    has_quote = F.col("text").contains('"')
     opens = has_quote & has_open_quote(text)
     stays_open = ~has_quote | has_open_quote(F.concat(F.lit('"'), text))
     effects = with_costly(lines, if_outside=opens, if_inside=stays_open)
     so_far = checkpoint(_chain_effects(effects, _BLOCK, "line"))
-    blocks = checkpoint(_describe_blocks(so_far))
+    blocks = checkpoint(_describe_blocks(so_far, must_close))
 
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
     ends_inside = F.when(F.col("entered_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
@@ -88,8 +87,9 @@ def _assemble_records(lines: DataFrame, has_open_quote: TextTest) -> DataFrame:
         F.coalesce(F.lag(ends_inside).over(in_block), "entered_inside").alias("starts_inside"),
         ends_inside.alias("ends_inside"),
     )
+    record = F.when(F.col("ends_inside"), F.col("text")).otherwise(text).alias("record")
     records = _join_pieces(_join_pieces(pieces, _BLOCK), ["path"]).select(
-        "path", "position", F.regexp_replace("text", r"\r\z", "").alias("record")
+        "path", "position", record
     )
     refused = blocks.where("problem IS NOT NULL").select("path", "problem").distinct()
     return records.unionByName(refused, allowMissingColumns=True)
@@ -113,7 +113,7 @@ def _chain_effects(steps: DataFrame, scope: Sequence[str], order: str) -> DataFr
     return chained.drop("flips")
 
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
+def _describe_blocks(lines: DataFrame, must_close: bool) -> DataFrame:
     """Tell for each block whether it is ``entered_inside`` quotes, and its file's ``problem``."""
     blocks = lines.groupBy(*_BLOCK).agg(
         *(F.max_by(effect, "line").alias(effect) for effect in ("if_outside", "if_inside")),
@@ -121,7 +121,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     )
     file = Window.partitionBy("path")
     problem = F.when(F.bool_or("unreadable").over(file), "unreadable").when(
-        F.max_by("if_outside", "block").over(file), "unclosed_quote"
+        F.max_by("if_outside", "block").over(file) & must_close, "unclosed_quote"
     )
     return _chain_effects(blocks, ["path"], "block").select(
         *_BLOCK,
@@ -141,7 +141,7 @@ def _join_pieces(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
         .groupBy(*scope, "begun")
         .agg(
             F.min("position").alias("position"),
-            F.array_join(in_order["text"], "\n").alias("text"),
+            F.array_join(in_order["text"], "").alias("text"),
             F.min_by("starts_inside", "position").alias("starts_inside"),
             F.max_by("ends_inside", "position").alias("ends_inside"),
         )

@@ -9,6 +9,7 @@ from functools import partial
 from itertools import batched
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -51,10 +52,13 @@ class SheetLayout:
 
 
 def scan_workbooks(
-    spark: SparkSession, root: str, layout: SheetLayout = SheetLayout()
+    spark: SparkSession,
+    root: str,
+    layout: SheetLayout = SheetLayout(),
+    file_system: FileSystem | None = None,
 ) -> DataFrame:
     """Return :func:`sheet_cells` for the workbooks below a folder."""
-    return sheet_cells(read_files(spark, root, WORKBOOK_PATTERN), layout)
+    return sheet_cells(read_files(spark, root, WORKBOOK_PATTERN, file_system), layout)
 
 
 def sheet_cells(files: DataFrame, layout: SheetLayout = SheetLayout()) -> DataFrame:

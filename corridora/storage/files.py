@@ -4,7 +4,7 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from corridora.session import qualified
@@ -27,6 +28,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _READ_AHEAD_BYTES = 1 << 20
+_BYTES_PER_BATCH = 4 << 20
 
 
 class TaskFolder:
@@ -59,6 +61,14 @@ class TaskFolder:
             raise FileExistsError(f"{self.uri} is not empty")
         self._files.create_dir(self._root)
 
+    def list(self, name: str, recursive: bool) -> Iterator[tuple[str, arrow_fs.FileInfo]]:
+        """Yield what lies in the subfolder ``name``, or that file itself, by its path inside."""
+        path = f"{self._root}/{name}".rstrip("/") or "/"
+        found = [self._files.get_file_info(path)]
+        if not found[0].is_file:
+            found = self._files.get_file_info(arrow_fs.FileSelector(path, True, recursive))
+        return ((entry.path.removeprefix(self._root).lstrip("/"), entry) for entry in found)
+
     def open(self, name: str) -> io.BufferedReader:
         """Open a file, given by its path inside the folder, for reading at any position."""
         return io.BufferedReader(self._files.open_input_file(self._path(name)), _READ_AHEAD_BYTES)
@@ -70,8 +80,13 @@ class TaskFolder:
         parent = posixpath.dirname(path)
         draft = f"{parent}/.{uuid.uuid4().hex}"
         self._files.create_dir(parent)
-        with self._files.open_output_stream(draft, compression=None) as stream:
-            yield stream
+        stream = self._files.open_output_stream(draft, compression=None)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            self._files.delete_file(draft)
+            raise
         self._files.move(draft, path)
 
     def _path(self, name: str) -> str:
@@ -81,6 +96,17 @@ class TaskFolder:
         return path
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[dict], Iterable[dict]], schema: StructType | str
+) -> DataFrame:
+    """Replace each row, which stands for a file or part of one, by those that ``function`` yields.
+
+    Output is handed on by its own size, which can be many times that of the input.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return rows.mapInArrow(partial(_map_batches, function, to_arrow_schema(schema)), schema)
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files in which null is an empty cell and ``''`` is ``""``."""
     rows.write.options(**_CSV_OPTIONS).csv(folder)
@@ -105,15 +131,32 @@ def write_files(
     place = TaskFolder(files.sparkSession, folder, file_system)
     stored_at = F.when(F.col("content").isNotNull(), F.concat(F.lit(f"{place.uri}/"), "target"))
     files = files.withColumns({"content": F.col("content").cast("binary"), "stored_at": stored_at})
-    return files.mapInArrow(partial(_write_batches, place), files.drop("content", "target").schema)
+    return map_rows(files, partial(_written, place), files.drop("content", "target").schema)
+
+
+def _written(folder: TaskFolder, file: dict) -> Iterator[dict]:
+    if (content := file.pop("content")) is not None:
+        with folder.create(file["target"]) as stream:
+            stream.write(content)
+    yield file
 
 
-def _write_batches(
-    folder: TaskFolder, batches: Iterator[pa.RecordBatch]
+def _map_batches(
+    function: Callable[[dict], Iterable[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    results, size = [], 0
     for batch in batches:
-        for target, content in zip(batch["target"], batch["content"]):
-            if content.is_valid:
-                with folder.create(target.as_py()) as stream:
-                    stream.write(content.as_buffer())
-        yield batch.drop_columns(["content", "target"])
+        for row in batch.to_pylist():
+            for result in function(row):
+                results.append(result)
+                size += sum(map(_rough_size, result.values()))
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(results, schema)
+                    results, size = [], 0
+    yield pa.RecordBatch.from_pylist(results, schema)
+
+
+def _rough_size(value: object) -> int:
+    if isinstance(value, list):
+        return sum(map(len, value))
+    return len(value) if isinstance(value, bytes | str) else 64

@@ -1,22 +1,22 @@
-"""A Parquet table that can be replaced, appended to and upserted, each all at once."""
+"""Parquet folders that change all at once: as a whole, by a batch, or bucket by bucket."""
 
-import uuid
-from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corridora.functions.columns import quoted
-from corridora.operators.joins import matching, not_matching
-from corridora.session import cached
+from corridora.operators.joins import not_matching
 from corridora.storage.quarantine import REJECTION, rejected
-from corridora.storage.versions import Version, Versions
+from corridora.storage.versions import WRITES, Version, Versions, new_write
 
-# Folder levels below a table: one per write, then good and bad rows apart.
-_WRITE = "write_id"
-_QUARANTINED = "quarantined"
+# Folder levels inside a write.
+_BATCH, _BUCKET, _QUARANTINED = "batch_id", "bucket_id", "quarantined"
+
+RESERVED_NAMES = ("write_id", _BATCH, _BUCKET, _QUARANTINED, REJECTION)
 
 
 class Table:
@@ -25,103 +25,143 @@ class Table:
     Rows that carry a ``rejection`` are filed apart by the same write and can be read through
     :meth:`quarantined`. A change may carry a ``label``, such as a run or batch id: repeating the
     latest change under the same label does nothing, which makes restarts safe.
+
+    ``bucket`` is SQL for a whole number, never null, that a table keeps from its creation on. Rows
+    with the same number share a folder, and a change reads and writes only the folders it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.folder = folder
-        self._partition_by = tuple(partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        bucket: str | None = None,
+    ):
+        self.spark, self.folder = spark, folder
+        self._partition_by, self._bucket = tuple(partition_by), bucket
         self._versions = Versions(spark, folder)
 
+    def version(self) -> Version:
+        """Return what the last complete change has left."""
+        return self._versions.current()
+
     def exists(self) -> bool:
         """Tell whether a complete write has been published and not discarded since."""
-        return bool(self._versions.current().paths)
+        return bool(self.version().paths)
 
-    def read(self) -> DataFrame:
-        """Return the current rows. Later changes to the table do not affect the result."""
-        return _good_rows(self._scan(self._versions.current()))
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """Return the current rows, or those of some buckets. Later changes do not affect them."""
+        return _good_rows(self._scan(self.version(), buckets))
 
     def quarantined(self) -> DataFrame:
         """Return the rows that were refused, each with its ``reason``."""
-        stored = self._scan(self._versions.current())
+        stored = self._scan(self.version())
         if REJECTION not in stored.columns:
             raise ValueError(f"The table at {self.folder} has no quarantine")
-        return rejected(stored.where(_QUARANTINED).drop(_WRITE, _QUARANTINED))
+        return rejected(stored.where(_QUARANTINED).drop(_QUARANTINED))
+
+    def location(self) -> str:
+        """Return the folder that holds just the current good rows of a table written as a whole."""
+        version = self.version()
+        if version.bucket or version.batches:
+            raise ValueError(f"The table at {self.folder} is written in parts")
+        good_rows = f"/{_QUARANTINED}=false" * (REJECTION in self._scan(version).columns)
+        return f"{self.folder}/{version.paths[0]}{good_rows}"
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """Return the buckets that rows belong to."""
+        buckets = rows.selectExpr(self.version().bucket or self._bucket).distinct()
+        return {bucket for (bucket,) in buckets.collect()}
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return the good ones as stored."""
-        return self._add(rows, label, keep_stored=False)
+        version = self.version()
+        if label is None or label != version.label:
+            version = self._write(Version(version.number, label=label, bucket=self._bucket), rows)
+        return _good_rows(self._scan(version))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` and return the good ones among them as stored."""
-        return self._add(rows, label, keep_stored=True)
+        """Add a batch to a table that only ever grows, and return its good rows as stored."""
+        version = self.version()
+        if version.paths and not version.batches:
+            raise ValueError(f"The table at {self.folder} was not started by appending")
+        if label is None or label != version.label:
+            (root,) = version.paths or [new_write()]
+            *earlier, (first, last) = version.batches or [(1, 0)]
+            # Batches are listed as ranges; the number of a stopped one is skipped for good.
+            batch = next(
+                n for n in count(last + 1) if not self._versions.exists(f"{root}/{_BATCH}={n}")
+            )
+            newest = [[first, batch]] if batch == last + 1 else [[first, last], [batch, batch]]
+            grown = replace(version, paths=[root], label=label, batches=[*earlier, *newest])
+            version = self._write(grown, rows, f"{root}/{_BATCH}={batch}")
+        last_batch = f"{version.paths[0]}/{_BATCH}={version.batches[-1][1]}"
+        return _good_rows(self._scan(replace(version, paths=[last_batch], batches=[])))
+
+    def replace_buckets(self, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make ``rows``, which must all belong to ``buckets``, the whole content of these."""
+        version = self.version()
+        kept = [path for path in version.paths if _bucket_at(path) not in {None, *buckets}]
+        self._write(replace(version, paths=kept, label=None), rows)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
         """Remove the stored rows whose keys occur in ``replacing``, and add ``rows``.
 
-        ``replacing`` defaults to ``rows``; keys that occur only there are deletions. Only the
-        files that hold a removed row are written again.
+        The keys must decide the bucket. ``replacing`` defaults to ``rows``; it must have all their
+        keys, and those that occur only there are deletions.
         """
-        current = self._versions.current()
-        if not current.paths:
-            self._write(current, rows)
-            return
-        stored = self._scan(current)
-        with cached((rows if replacing is None else replacing).select(*keys).distinct()) as stale:
-            # Counting fills the cache, so that the joins are planned on the keys' real size.
-            affected = self._files_holding(stored, stale) if stale.count() else set()
-            if affected:
-                survivors = not_matching(self._scan(current, sorted(affected)), stale, keys)
-                rows = survivors.drop(_WRITE, _QUARANTINED).unionByName(rows)
-            self._write(current, rows, keep=sorted(_relative(stored.inputFiles()) - affected))
-
-    def _add(self, rows: DataFrame, label: str | None, keep_stored: bool) -> DataFrame:
-        version = self._versions.current()
-        if label is None or label != version.label:
-            version = self._write(version, rows, version.paths if keep_stored else (), label)
-        return _good_rows(self._scan(version, version.paths[-1:]))
-
-    def _write(
-        self, current: Version, rows: DataFrame, keep: Sequence[str] = (), label: str | None = None
-    ) -> Version:
-        levels = self._partition_by
+        version, stale = self.version(), (rows if replacing is None else replacing).select(*keys)
+        if not version.paths:
+            self.replace(rows)
+        elif buckets := self.buckets_of(stale):
+            survivors = not_matching(self._scan(version, buckets).drop(_QUARANTINED), stale, keys)
+            self.replace_buckets(survivors.unionByName(rows), buckets)
+
+    def _write(self, version: Version, rows: DataFrame, batch_path: str | None = None) -> Version:
+        """Write ``rows`` and publish them together with the paths that ``version`` lists."""
+        levels, path = self._partition_by, batch_path or new_write()
         if REJECTION in rows.columns:
             rows = rows.withColumn(_QUARANTINED, F.col(REJECTION).isNotNull())
             levels = (_QUARANTINED, *levels)
-        if keep and set(rows.columns) != set(StructType.fromJson(current.schema).names):
+        schema = rows.schema.jsonValue()
+        if version.schema and set(rows.columns) != set(StructType.fromJson(version.schema).names):
             raise ValueError(f"The table at {self.folder} has other columns than {rows.columns}")
-        path = f"{_WRITE}={uuid.uuid4().hex}"
+        if version.bucket:
+            rows = rows.withColumn(_BUCKET, F.expr(version.bucket)).hint("rebalance", _BUCKET)
+            levels = (_BUCKET, *levels)
         rows.write.partitionBy(*levels).parquet(f"{self.folder}/{path}")
-        version = Version(current.number + 1, [*keep, path], rows.schema.jsonValue(), label)
+        buckets = self._versions.names(f"{path}/{_BUCKET}=*") if version.bucket else []
+        paths = [*version.paths, *(f"{path}/{name}" for name in buckets)] or [path]
+        version = replace(version, number=version.number + 1, paths=paths, schema=schema)
         self._versions.publish(version)
         return version
 
-    def _scan(self, version: Version, paths: Sequence[str] | None = None) -> DataFrame:
+    def _scan(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
         if not version.paths:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        schema = StructType.fromJson(version.schema).add(_WRITE, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        stored = reader.parquet(*(f"{self.folder}/{path}" for path in paths or version.paths))
-        if stored.columns == schema.names:
-            return stored
+        schema = StructType.fromJson(version.schema)
+        paths = [path for path in version.paths if buckets is None or _bucket_at(path) in buckets]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{WRITES}")
+        stored = reader.parquet(*(f"{self.folder}/{path}" for path in paths))
+        if version.batches and _BATCH in stored.columns:
+            ranges = (f"{_BATCH} BETWEEN {first} AND {last}" for first, last in version.batches)
+            stored = stored.where(" OR ".join(ranges))
         return stored.selectExpr(*map(quoted, schema.names))
 
-    @staticmethod
-    def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
-        """List the files with a row for any of ``keys``: never more than the scan itself lists."""
-        located = stored.select(*keys.columns, "_metadata.file_path")
-        files = matching(located, keys, keys.columns).select("file_path").distinct()
-        return _relative(row.file_path for row in files.collect())
+
+def hash_bucket(columns: Sequence[str], buckets: int) -> str:
+    """Return SQL that deals rows into so many ``buckets`` by the values of ``columns``."""
+    return f"pmod(xxhash64({', '.join(map(quoted, columns))}), {buckets})"
+
+
+def _bucket_at(path: str) -> int | None:
+    _, found, number = path.partition(f"/{_BUCKET}=")
+    return int(number) if found else None
 
 
 def _good_rows(stored: DataFrame) -> DataFrame:
     if REJECTION in stored.columns:
         stored = stored.where(~F.col(_QUARANTINED))
-    return stored.drop(_WRITE, _QUARANTINED, REJECTION)
-
-
-def _relative(uris: Iterable[str]) -> set[str]:
-    paths = map(unquote, uris)
-    return {path[path.rindex(f"{_WRITE}=") :] for path in paths}
+    return stored.drop(_QUARANTINED, REJECTION)

@@ -1,4 +1,4 @@
-"""The pointer that says which written files are current.
+"""The pointer that says which written folders are current.
 
 Output always goes to a new folder. Only when it is complete does a small numbered JSON file point
 at it, so readers see the old state or the new one and a stopped job damages nothing.
@@ -6,38 +6,46 @@ at it, so readers see the old state or the new one and a stopped job damages not
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
+# Readers skip a folder of such a name, so a plain read of an output cannot unite its versions.
+WRITES = "_writes"
+
 
 @dataclass(frozen=True)
 class Version:
-    """The current files of an output, relative to its folder. Number 0 was never written."""
+    """The current folders of an output, relative to its own. Number 0 was never written."""
 
     number: int = 0
     paths: list[str] = field(default_factory=list)
     schema: dict | None = None
     label: str | None = None
+    bucket: str | None = None
+    batches: list[list[int]] = field(default_factory=list)
 
 
 class Versions:
     """The numbered pointer files of one output, on any file system that Hadoop can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path(f"{folder}/_versions")
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder = folder
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def current(self) -> Version:
-        """Return the newest version."""
-        if not self._files.exists(self._folder):
-            return Version()
-        in_order = self._files.globStatus(self._path(self._folder, "*.json"))
-        if not in_order:
+        """Return the newest version. Numbers have no gaps, so it is found without a listing."""
+        limit = 1
+        while self.exists(_pointer(limit)):
+            limit *= 2
+        unused = bisect_left(
+            range(limit), True, limit // 2 + 1, key=lambda n: not self.exists(_pointer(n))
+        )
+        if unused == 1:
             return Version()
-        stream = self._files.open(in_order[len(in_order) - 1].getPath())
+        stream = self._files.open(self._path(_pointer(unused - 1)))
         try:
             return Version(**json.loads(bytes(stream.readAllBytes())))
         finally:
@@ -45,12 +53,31 @@ class Versions:
 
     def publish(self, version: Version) -> None:
         """Make ``version`` current, unless another writer has taken its number meanwhile."""
-        draft = self._path(self._folder, f"{uuid.uuid4().hex}.draft")
-        target = self._path(self._folder, f"{version.number:012d}.json")
+        draft, target = self._path(f"_versions/{uuid.uuid4().hex}.draft"), _pointer(version.number)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(asdict(version)).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise RuntimeError(f"Another job has written {target.toString()} in the meantime")
+        if self.exists(target) or not self._files.rename(draft, self._path(target)):
+            raise RuntimeError(f"Another job has written {self.folder}/{target} in the meantime")
+
+    def exists(self, path: str) -> bool:
+        """Tell whether the output's folder has a file or folder at ``path``."""
+        return self._files.exists(self._path(path))
+
+    def names(self, pattern: str) -> list[str]:
+        """Return the last segment of each path in the output's folder that matches ``pattern``."""
+        return [found.getPath().getName() for found in self._files.globStatus(self._path(pattern))]
+
+    def _path(self, path: str):
+        return self._hadoop_path(f"{self.folder}/{path}")
+
+
+def new_write() -> str:
+    """Return an unused path for a write."""
+    return f"{WRITES}/write_id={uuid.uuid4().hex}"
+
+
+def _pointer(number: int) -> str:
+    return f"_versions/{number:012d}.json"

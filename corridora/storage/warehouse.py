@@ -1,7 +1,6 @@
 """The folder in which jobs keep their tables, models, exports and stream checkpoints."""
 
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corridora.session import qualified, scratch_folder
 from corridora.storage.table import Table
-from corridora.storage.versions import Version, Versions
+from corridora.storage.versions import WRITES, Version, Versions, new_write
 
 
 class Warehouse:
@@ -30,9 +29,11 @@ class Warehouse:
             raise ValueError(f"Expected a name of the form schema.name, got {name!r}")
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        """Return a table, whether or not it exists yet. ``partition_by`` matters to writers."""
-        return Table(self.spark, self.folder(name), partition_by)
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), bucket: str | None = None
+    ) -> Table:
+        """Return a table, whether or not it exists yet. The options matter only to writers."""
+        return Table(self.spark, self.folder(name), partition_by, bucket)
 
     def holds(self, name: str) -> bool:
         """Tell whether an output has been completed and not discarded since."""
@@ -53,7 +54,7 @@ class Warehouse:
     def publishing(self, name: str) -> Iterator[str]:
         """Yield a new folder for files, which replaces the earlier one if the block succeeds."""
         versions = Versions(self.spark, self.folder(name))
-        version = Version(versions.current().number + 1, [uuid.uuid4().hex])
+        version = Version(versions.current().number + 1, [new_write()])
         yield f"{self.folder(name)}/{version.paths[0]}"
         versions.publish(version)
 
@@ -74,10 +75,11 @@ class Warehouse:
         current = zip(Versions(self.spark, folder).current().paths)
         in_use = self.spark.createDataFrame(current, "listed string")
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(folder).drop("content")
+        files = reader.load(f"{folder}/{WRITES}/*").drop("content")
         relative = F.substr("path", F.lit(len(folder) + 2))
-        for file_or_folder in (relative, F.substring_index(relative, "/", 1)):
-            files = files.join(in_use, file_or_folder == F.col("listed"), "left_anti")
+        for depth in (2, 3):
+            write_or_bucket = F.substring_index(relative, "/", depth)
+            files = files.join(in_use, write_or_bucket == F.col("listed"), "left_anti")
         return files
 
 

@@ -4,6 +4,7 @@ Each batch is decoded once and appended with its rejections; the totals then gro
 stored. Both steps carry the batch's label, so a stop between them loses and doubles nothing.
 """
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from corridora.functions.numbers import parse_decimal
 from corridora.operators.marts import filter_origin, sex_totals
 from corridora.schemas import HOME_NAME
-from corridora.sources.census_tree import census_files, census_records
+from corridora.sources.census_tree import (
+    census_files,
+    census_records,
+    is_census_file,
+    listed_census_records,
+)
+from corridora.sources.files import Listing, list_files
+from corridora.sources.large_csv import SPLIT_ABOVE_BYTES
 from corridora.sources.workbooks import stock_rows
 from corridora.storage.warehouse import Warehouse
 from corridora.streaming.sinks import add_to_totals, start
@@ -20,20 +28,16 @@ CENSUS = "live.census"
 CENSUS_TOTALS = "live.census_totals"
 STOCK = "live.stock"
 YEARLY_OUTFLOW = "live.yearly_outflow"
+SEEN_FILES = "live.seen_files"
 
 
 def follow_census(
     files: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Load a stream of census files and keep totals per period and birth country."""
-    keys = ["data_period", "coub"]
 
     def store(batch: DataFrame, label: str) -> None:
-        records = warehouse.table(CENSUS).append(census_records(batch), label)
-        sums = records.groupBy(*keys).agg(
-            F.count("*").alias("record_count"), F.sum(parse_decimal("number")).alias("total")
-        )
-        add_to_totals(warehouse.table(CENSUS_TOTALS), sums, keys, label)
+        _store_census(census_records(batch), warehouse, label)
 
     return start(census_files(files), warehouse, "census_files", store, every)
 
@@ -44,8 +48,54 @@ def follow_workbooks(
     """Load a stream of workbooks and keep one origin's totals per year."""
 
     def store(batch: DataFrame, label: str) -> None:
-        rows = warehouse.table(STOCK).append(stock_rows(batch), label)
-        sums = filter_origin(rows, origin).groupBy("year").agg(*sex_totals())
-        add_to_totals(warehouse.table(YEARLY_OUTFLOW), sums, ["year"], label)
+        _store_stock(stock_rows(batch), warehouse, label, origin)
 
     return start(files, warehouse, "workbooks", store, every)
+
+
+def follow_folder(
+    root: str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    origin: str = HOME_NAME,
+    split_above: int = SPLIT_ABOVE_BYTES,
+    file_system: FileSystem | None = None,
+) -> StreamingQuery:
+    """Do as the two jobs above for the files that are or will be below a folder, each path once.
+
+    Spark's file stream would miss some names and fail on very large files. So the stream is only a
+    clock, and at each tick the folder is listed and compared with the paths seen before.
+    """
+    spark, seen = warehouse.spark, warehouse.table(SEEN_FILES)
+    is_workbook = F.lower("path").endswith(".xlsx")
+
+    def store(_: DataFrame, label: str) -> None:
+        listing = list_files(spark, root, file_system=file_system)
+        new = listing.files.where(is_census_file() | is_workbook)
+        if seen.exists():
+            new = new.join(seen.read(), "path", "left_anti")
+        if seen.version().label != label and new.isEmpty():
+            return
+        arrived = Listing(listing.folder, seen.append(new, label))
+        census, workbooks = arrived.where(is_census_file()), arrived.where(is_workbook)
+        if not census.files.isEmpty():
+            _store_census(listed_census_records(census, split_above), warehouse, label)
+        if not workbooks.files.isEmpty():
+            _store_stock(stock_rows(workbooks.contents()), warehouse, label, origin)
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(clock, warehouse, "folder", store, every)
+
+
+def _store_census(records: DataFrame, warehouse: Warehouse, label: str) -> None:
+    keys = ["data_period", "coub"]
+    groups = warehouse.table(CENSUS).append(records, label).groupBy(*keys)
+    total = F.sum(parse_decimal("number")).alias("total")
+    sums = groups.agg(F.count("*").alias("record_count"), total)
+    add_to_totals(warehouse.table(CENSUS_TOTALS), sums, keys, label)
+
+
+def _store_stock(rows: DataFrame, warehouse: Warehouse, label: str, origin: str) -> None:
+    stored = warehouse.table(STOCK).append(rows, label)
+    sums = filter_origin(stored, origin).groupBy("year").agg(*sex_totals())
+    add_to_totals(warehouse.table(YEARLY_OUTFLOW), sums, ["year"], label)

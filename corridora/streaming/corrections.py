@@ -10,32 +10,45 @@ from corridora.jobs.revisions import set_aside_unkeyed
 from corridora.operators.joins import matching
 from corridora.operators.revisions import daily_activity, latest_revisions, revised_outflow
 from corridora.session import cached
+from corridora.storage.table import hash_bucket
 from corridora.storage.warehouse import Warehouse
 from corridora.streaming.sinks import start
 
-REVISION_LOG = "live.revision_log"
+REVISED_FIGURES = "live.revised_figures"
 REVISED_OUTFLOW = "live.revised_outflow"
 UNKEYED_REVISIONS = "live.unkeyed_revisions"
 REVISION_ACTIVITY = "live.revision_activity"
 
 
 def follow_revised_outflow(
-    revisions: DataFrame, warehouse: Warehouse, every: str | None = None
+    revisions: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep the totals of the currently valid figures per origin and year.
 
-    Each batch's latest revisions are appended to a log, which is never rewritten. The totals that
-    they touch are summed afresh from it rather than adjusted, so a superseded value leaves no
-    rounding error behind and a replayed batch changes nothing.
+    Each figure's current revision is kept in one of so many ``buckets``, fixed at the first start
+    and by default one per shuffle partition. A batch reads and writes only those it touches,
+    however old the stream is. Its totals are summed afresh rather than adjusted, so a superseded
+    value leaves no rounding error behind and a replayed batch changes nothing.
     """
     keys = ["origin_code", "year"]
+    buckets = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    figures, totals = (
+        warehouse.table(name, bucket=hash_bucket(keys, buckets))
+        for name in (REVISED_FIGURES, REVISED_OUTFLOW)
+    )
 
-    def store(batch: DataFrame, label: str) -> None:
-        set_aside_unkeyed(batch, warehouse.table(UNKEYED_REVISIONS))
-        log = warehouse.table(REVISION_LOG)
-        touched = log.append(latest_revisions(batch), label).select(*keys).distinct()
-        current = latest_revisions(matching(log.read(), touched, keys))
-        warehouse.table(REVISED_OUTFLOW).upsert(revised_outflow(current), keys, replacing=touched)
+    def store(batch: DataFrame, _: str) -> None:
+        set_aside_unkeyed(batch, warehouse, UNKEYED_REVISIONS)
+        with cached(latest_revisions(batch)) as offered:
+            touched = figures.buckets_of(offered)
+            if not figures.exists():
+                figures.replace(offered)
+            elif touched:
+                figures.replace_buckets(
+                    latest_revisions(figures.read(touched).union(offered)), touched
+                )
+            current = matching(figures.read(touched), offered, keys)
+            totals.upsert(revised_outflow(current), keys, replacing=offered)
 
     return start(revisions, warehouse, "revised_outflow", store, every)
 
@@ -47,6 +60,7 @@ def follow_revision_activity(
 
     def store(changed_days: DataFrame, _: str) -> None:
         with cached(changed_days) as days:
-            warehouse.table(REVISION_ACTIVITY).upsert(days, ["published_on"])
+            activity = warehouse.table(REVISION_ACTIVITY, bucket="year(published_on)")
+            activity.upsert(days, ["published_on"])
 
     return start(daily_activity(revisions), warehouse, "revision_activity", store, every)

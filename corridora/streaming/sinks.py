@@ -42,16 +42,6 @@ def start(
         return writer.start()
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def add_to_totals(totals: Table, sums: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Add a batch's sums to the stored ones, once per ``label``, and return the new totals."""
     parts = totals.read().unionByName(sums) if totals.exists() else sums

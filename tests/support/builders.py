@@ -120,7 +120,7 @@ def stopped_before_publishing(name: str):
     publish = Versions.publish
 
     def failing(versions, version):
-        if version.paths and f"/{name.replace('.', '/')}/" in versions._folder.toString():
+        if version.paths and versions.folder.endswith(f"/{name.replace('.', '/')}"):
             raise RuntimeError("stopped by the test")
         publish(versions, version)
 

@@ -4,12 +4,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from corridora.jobs import ingest, names
+from corridora.jobs import ingest, names, wide_census
 from corridora.operators.staging import known_census_columns
 from corridora.plans import loading
-from corridora.schemas import LINEAGE_COLUMNS
+from corridora.schemas import CENSUS_COLUMNS, LINEAGE_COLUMNS
 from corridora.sources.census_tree import header_union, read_census, scan_period_csvs
-from corridora.sources.files import with_lineage
+from corridora.sources.files import list_files, with_lineage
 from corridora.storage.quarantine import accepted, rejected
 from tests.support import plain_readers
 from tests.support.builders import file_table, write_tree
@@ -85,6 +85,52 @@ def test_a_cell_may_span_many_blocks(spark, tmp_path, configure):
     assert rejected(records).isEmpty()
 
 
+@pytest.mark.parametrize("split_above", [-1, 1000])
+def test_no_file_is_lost_to_its_name_or_for_being_empty(spark, tmp_path, split_above):
+    files = {path: "number\n1" for path in ("1/a.csv", "1/_b.csv", "_2015/c.csv", "1/.d.csv")}
+    root = write_tree(tmp_path, files | {"1/empty.csv": ""})
+    records = scan_period_csvs(spark, root, split_above=split_above)
+    assert_rows(accepted(records).select(*LINEAGE_COLUMNS), [path.split("/") for path in files])
+    assert_rows(rejected(records).select("source_file", "reason"), [("empty.csv", "no_header")])
+
+
+def test_a_root_may_be_a_folder_a_file_or_a_pattern(spark, tmp_path):
+    write_tree(tmp_path, dict.fromkeys(["a/x.csv", "a/deep/er/y.csv", "ab/z.csv", "ab/z.txt"], "1"))
+    for root, expected in {"a": "xy", "a/x.csv": "x", "a*/*.csv": "xz", "a?": "z", "b": ""}.items():
+        listed = list_files(spark, tmp_path / root, "*.csv").files.collect()
+        assert sorted(row.path[-5] for row in listed) == list(expected)
+
+
+def test_every_header_becomes_a_column_that_sql_can_tell_apart(spark, warehouse):
+    # The unclosed quote is made up for the test.
+    files = {
+        "1/a.csv": 'Remark,remark,income.band,number,quarantined\nA,a,5" wide,1,q\nB,,,2',
+        "1/b.csv": "only,source_file",
+        "1/c.csv": 'never\n"',
+    }
+    wide = wide_census.widen_census(file_table(spark, files), warehouse)
+    shown = spark.sql("SELECT remark, Remark_, `income.band`, quarantined_ FROM {w}", w=wide)
+    assert_rows(shown, [("a", "A", '5" wide', "q"), ("", "B", "", None)])
+    totals = wide_census.extra_column_totals(warehouse)
+    assert_rows(totals.where("column_name IN ('only', 'never')"), [("only", "1", None, 2, 3)])
+    wide_census.widen_census(file_table(spark, {"1/a.csv": "number\n1"}), warehouse)
+    assert wide_census.extra_column_totals(warehouse).isEmpty()
+
+
+def test_sample_totals_by_unknown_columns(spark, data_dir):
+    extra, records = set(), []
+    for file in table(data_dir, "census_files") + table(data_dir, "census_inbox"):
+        header, rows = plain_readers.census_file(file["path"], file["content"]) or ([], [])
+        extra |= set(header) - {*CENSUS_COLUMNS, *LINEAGE_COLUMNS}
+        records += [(file["path"].split("/")[-2], dict(zip(header, cells))) for cells in rows]
+    counts = defaultdict(list)
+    for period, cells in records:
+        for name in extra:
+            counts[name, period, cells.get(name)].append(plain_readers.number(cells.get("number")))
+    expected = [(*key, len(own), plain_readers.total(own)) for key, own in counts.items()]
+    assert_rows(loading.widen_census_table(spark, data_dir), expected)
+
+
 def test_there_must_be_a_file_with_a_column(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_census(file_table(spark, {"2020/migration_source.csv": "a\n1", "2020/a.txt": "a\n1"}))

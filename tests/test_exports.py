@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -8,10 +9,12 @@ from pyspark.errors import PySparkException
 from corridora.jobs import exports as jobs
 from corridora.jobs import names
 from corridora.operators.inference import infer_types
+from corridora.operators.linking import all_places
 from corridora.operators.roles import STOCK_ROLES
 from corridora.plans import exports
 from corridora.sources import csv_tables
-from corridora.sources.exports import export_records
+from corridora.sources.csv_tables import ScanOptions
+from corridora.sources.exports import LargeFiles, export_records
 from corridora.sources.files import read_files
 from corridora.storage.quarantine import accepted, accepted_or_fail, rejected
 from tests.support import plain_readers
@@ -19,6 +22,8 @@ from tests.support.builders import archive, file_table, stopped_before_publishin
 from tests.support.compare import assert_rows, table
 from tests.support.plain_readers import number, role_columns
 
+ALL_IN_BLOCKS = LargeFiles(split_above=0)
+
 
 @pytest.fixture(scope="module")
 def deliveries(data_dir):
@@ -204,6 +209,7 @@ def test_members_are_extracted_byte_for_byte_and_replace_earlier_extracts(spark,
         "../../up.zip": archive({"../x.csv": data}),
         "e.zip": archive({"e.csv": b""}),
         "plain.csv": "a",
+        "bad checksum.zip": archive({"a.csv": "x"}).replace(b"\x83\x16\xdc\x8c", b"\0" * 4),
     }
     copies = stored(jobs.extract_archives(file_table(spark, files), warehouse))
     assert {path: copy.read_bytes() for path, copy in copies.items()} == {
@@ -255,12 +261,83 @@ def test_large_csv_files_give_the_same_table_when_read_in_blocks(spark, tmp_path
     root = write_tree(tmp_path, {"a.csv": content, "b.csv": "only\tnames", "c.csv": ",\n"})
     whole = csv_tables.scan_csv_inferred(spark, root)
     configure("spark.sql.files.maxPartitionBytes", "50")
-    in_blocks = csv_tables.scan_csv_inferred(spark, root, split_above=0)
+    in_blocks = csv_tables.scan_csv_inferred(spark, root, ScanOptions(ALL_IN_BLOCKS))
     assert in_blocks.dtypes == whole.dtypes and accepted(whole).count() == 40
     assert_rows(accepted(in_blocks), accepted(whole))
     assert_rows(rejected(in_blocks), rejected(whole))
 
 
+def test_the_size_of_a_file_never_changes_its_rows(spark, tmp_path, data_dir, deliveries):
+    # These flaws are made up for the test.
+    odd = {
+        "open.csv": 'origin,year\na,1\nb,2\nc,"3\r\n',
+        "zipped.csv": archive({"a.csv": "origin\n" + "a\n" * 50}),
+        "marks.csv": "\ufefforigin\n\ufeffa\nb\r",
+        "_hidden.csv": "origin\na",
+        "empty.csv": "",
+        "empty.zip": archive({"a.csv": ""}),
+    }
+    samples = deliveries + table(data_dir, "export_inbox")
+    root = write_tree(tmp_path, {file["path"]: file["content"] for file in samples} | odd)
+    in_blocks = csv_tables.scan_csv_inferred(spark, root, ScanOptions(ALL_IN_BLOCKS))
+    assert Counter(in_blocks.collect()) == Counter(
+        csv_tables.scan_csv_inferred(spark, root).collect()
+    )
+
+
+def test_a_large_member_is_read_in_blocks_and_keeps_its_numbering(spark, configure):
+    content = "\nn\n" + "".join(f"{number}\n\n" for number in range(1, 5001))
+    configure("spark.sql.files.maxPartitionBytes", "9000")
+    records = export_records(
+        file_table(spark, {"a.zip": archive({"a.csv": content})}), ALL_IN_BLOCKS
+    )
+    assert_rows(records.select("record_no", "cells"), [(n, [str(n)]) for n in range(1, 5001)])
+
+
+def test_the_limit_on_columns_can_be_lifted(spark, tmp_path):
+    root = write_tree(tmp_path, {"a.csv": "a,b,c\n1,2,3"})
+    with pytest.raises(ValueError, match="max_columns"):
+        csv_tables.scan_csv_skip_blanks(spark, root, ScanOptions(max_columns=2))
+    assert csv_tables.scan_csv_skip_blanks(spark, root, ScanOptions(max_columns=None)).count() == 1
+
+
+def test_places_are_found_by_code_before_name_and_namesakes_multiply_nothing(spark, warehouse):
+    locations = spark.createDataFrame(
+        [("76", "Brazil", "BRA"), ("604", "Perú", None)], ["location_code", "name", "alpha_code"]
+    )
+    towns = [("76", "Shadow"), ("8", "Twin"), ("9", "twin*"), ("0", "")]
+    places = all_places(locations, spark.createDataFrame(towns, ["location_code", "name"]))
+    spellings = ["Twin,076", " PERÚ**,", " PERÚ**,", "Twin,x", "Peru,00", "Shadow,"]
+    lines = ["Destination,Destination Code,Origin,Origin Code,Year,Total"]
+    files = file_table(spark, {"a": "\n".join(lines + [f"{own},,bra,2020,1" for own in spellings])})
+    assert_rows(
+        jobs.link_exports(files, places, warehouse),
+        [
+            ("origin", None, "bra", 6, 1, "by_code", "76"),
+            ("destination", "Twin", "076", 1, 1, "by_code", "76"),
+            ("destination", " PERÚ**", None, 2, 1, "by_name", "604"),
+            ("destination", "Twin", "x", 1, 2, "ambiguous", None),
+            ("destination", "Peru", "00", 1, 0, "unknown", None),
+            ("destination", "Shadow", None, 1, 0, "unknown", None),
+        ],
+    )
+    linked = warehouse.table(names.LINKED_EXPORTS)
+    codes = linked.read().select("destination_code", "origin_code")
+    assert_rows(codes, [("76", "76"), ("604", "76"), ("604", "76")])
+    reasons = linked.quarantined().groupBy("reason").count()
+    assert_rows(reasons, [("ambiguous_destination", 1), ("unknown_destination", 2)])
+
+
+def test_each_side_of_the_sample_links_adds_up_to_the_summary(spark, data_dir, warehouse):
+    resolved = exports.link_exports_to_places(spark, data_dir, warehouse.root)
+    rows = warehouse.table(names.EXPORT_SUMMARY).read().count()
+    assert_rows(
+        resolved.groupBy("side").sum("row_count"), [("destination", rows), ("origin", rows)]
+    )
+    linked = warehouse.table(names.LINKED_EXPORTS)
+    assert linked.read().count() + linked.quarantined().count() == rows
+
+
 @pytest.mark.parametrize(
     "files, reason",
     [({"a.zip": archive({"r.txt": "x"})}, "no_csv"), ({"a.csv": ",\n"}, "no_header")],

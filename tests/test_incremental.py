@@ -2,14 +2,21 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from corridora.jobs import names
 from corridora.jobs.deliveries import delivery_report, load_deliveries
+from corridora.jobs.restatement import publish_unrevised, restate
 from corridora.jobs.revisions import merge_revisions, store_stock, write_history
+from corridora.operators.marts import outflow_by_year
 from corridora.operators.revisions import live_figures
+from corridora.operators.roles import conform_summary
+from corridora.operators.staging import stage_stock
 from corridora.plans import loading
+from corridora.sources.tables import read_table
+from corridora.storage.table import Table
 from tests.support import plain_readers
 from tests.support.builders import (
     START,
@@ -80,6 +87,41 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, stocked):
     assert_rows(merged.select("destination_code", "total", "revision_id"), MERGED)
 
 
+def test_one_correction_reads_and_rewrites_only_its_bucket(spark, tiny_dir, warehouse):
+    unordered = read_table(spark, tiny_dir, "stock_rows").repartition(16)
+    before = set(store_stock(unordered, warehouse, rows_per_bucket=100).inputFiles())
+    with mock.patch.object(Table, "replace_buckets", autospec=True) as spy:
+        merge_revisions(revision_rows(spark, EARLY[:1]), warehouse)
+    merged = merge_revisions(revision_rows(spark, EARLY[:1]), warehouse)
+    rewritten = before - set(merged.inputFiles())
+    assert len(before) >= 16 and len(rewritten) == 1
+    assert set(spy.call_args.args[1].inputFiles()) == rewritten
+
+
+def test_restating_catches_up_on_a_stopped_run_and_equals_a_fresh_build(spark, warehouse):
+    def from_brazil(revisions):
+        return revision_rows(spark, revisions).replace("Place 76", "Brazil")
+
+    publish_unrevised(from_brazil([revision(0, code, 1.0, day=0) for code in "aabc"]), warehouse)
+    with stopped_before_publishing(names.RESTATED_SUMMARY):
+        restate(from_brazil(EARLY + LATE), warehouse)
+    report = restate(from_brazil([revision(9, "c", 5.0, day=3, year=2025)]), warehouse)
+    assert_rows(
+        report.drop("total_male", "total_female"),
+        [
+            ("Place a", 2020, 2, None, "revised"),
+            ("Place b", 2020, 1, None, "removed"),
+            ("Place c", 2020, 1, 1, "unchanged"),
+            ("Place new", 2020, None, 30, "added"),
+            ("Place c", 2025, None, 5, "added"),
+        ],
+    )
+    merged = live_figures(warehouse.table(names.REVISED_STOCK).read())
+    assert_rows(warehouse.table(names.RESTATED_SUMMARY).read(), conform_summary(merged))
+    by_year = outflow_by_year(stage_stock(merged))
+    assert_rows(warehouse.table(names.RESTATED_BY_YEAR).read(), by_year)
+
+
 def test_history_has_no_gaps_and_only_live_last_versions_are_current(spark, warehouse):
     history = write_history(revision_rows(spark, LATE + EARLY), warehouse)
     first, second = (START + timedelta(days=day) for day in (1, 2))

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corridora.jobs.summaries import summarize_stock
 from corridora.ml.features import GROUP, encode_alphabetical
 from corridora.operators import hierarchy, quality
 from corridora.operators.joins import attach, broadcast_if_small
-from corridora.plans import census, corridors, models, sheets, summaries
+from corridora.plans import census, corridors, exports, models, places, sheets, summaries
 from corridora.sources.inputs import packed_census
+from corridora.sources.tables import read_table
 from tests.support.compare import final_plan
 
 
@@ -64,6 +66,7 @@ def test_rank_limits_apply_before_the_shuffle(spark, tiny_dir):
         (summaries.top_flows, 0),
         (corridors.bilateral_balance, 1),
         (corridors.net_stock_by_place, 1),
+        (corridors.top_destinations_per_origin, 2),
         (sheets.compare_stock_editions, 1),
         (census.census_outflow_cube, 2),
         (census.census_column_profile, 2),
@@ -75,12 +78,27 @@ def test_one_scan_and_no_more_shuffles_than_needed(spark, tiny_dir, query, expec
 
 
 @pytest.mark.parametrize(
-    "query", [census.overqualification_gap, corridors.destination_concentration]
+    "query",
+    [
+        census.overqualification_gap,
+        corridors.destination_concentration,
+        places.outflow_without_double_counting,
+    ],
 )
 def test_both_sides_of_a_self_join_share_one_scan(spark, tiny_dir, query):
     assert final_plan(query(spark, tiny_dir)).count("FileScan") == 1
 
 
+def test_the_summary_has_one_file_per_year_however_many_tasks_read_it(spark, tiny_dir, warehouse):
+    summary = summarize_stock(read_table(spark, tiny_dir, "stock_rows").repartition(16), warehouse)
+    assert len(summary.inputFiles()) == summary.select("year").distinct().count()
+
+
+def test_export_cells_are_a_view_of_the_stored_records(spark, tiny_dir):
+    plan = final_plan(exports.ingest_stock_exports(spark, tiny_dir))
+    assert (plan.count("FileScan"), plan.count("Generate"), shuffles(plan)) == (2, 1, 0)
+
+
 def test_census_files_are_cut_once_and_without_python(spark, tiny_dir):
     plan = final_plan(packed_census(spark, tiny_dir))
     assert plan.count(r"(?!\z)") == 1 and not re.search("Python|Arrow", plan)

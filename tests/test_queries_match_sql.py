@@ -67,6 +67,7 @@ UNORDERED = {
     audits.reconcile_stock_with_census: audits.STOCK_AGAINST_CENSUS_SQL,
     revisions.merge_stock_revisions: revisions.MERGED_STOCK_SQL,
     revisions.stock_revision_history: revisions.REVISION_HISTORY_SQL,
+    revisions.restate_outflow_marts: revisions.RESTATED_OUTFLOW_SQL,
     revisions.past_stock: revisions.STOCK_AT_MID_2025_SQL,
     streams.stream_revised_outflow: streams.REVISED_OUTFLOW_SQL,
     streams.stream_revision_activity: streams.REVISION_ACTIVITY_SQL,

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from corridora import cli
-from corridora.jobs import names
+from corridora.jobs import names, training
 from corridora.jobs.ingest import ingest, load_census
 from corridora.jobs.models import MODELS, build_models, open_models
 from corridora.jobs.refresh import refresh, run_all
@@ -15,6 +15,7 @@ from corridora.sources.census_tree import read_census, scan_period_csvs
 from corridora.sources.inputs import scan_stock
 from corridora.sources.tables import read_table
 from corridora.storage.warehouse import Warehouse
+from tests.support import plain_readers
 from tests.support.builders import (
     archive,
     file_table,
@@ -23,7 +24,7 @@ from tests.support.builders import (
     workbook,
     write_tree,
 )
-from tests.support.compare import assert_matches_sql, assert_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql, table
 
 RELATIONS = {
     "ingest_census_tree": "FROM census_records",
@@ -85,8 +86,16 @@ def test_outflow_mart_from_the_sample_workbooks(spark, data_dir, loaded_dir):
 
 
 def test_full_refresh_of_the_samples(spark, data_dir, loaded_dir):
-    expected = [(name, len(run_sql(loaded_dir, sql))) for name, sql in RELATIONS.items()]
-    assert_rows(loading.full_refresh(spark, data_dir), expected)
+    expected = {name: len(run_sql(loaded_dir, sql)) for name, sql in RELATIONS.items()}
+    descriptions = set()
+    for file in table(data_dir, "census_files"):
+        header, records = plain_readers.census_file(file["path"], file["content"]) or ([], [])
+        for cells in (dict(zip(header, record)) for record in records):
+            count = cells.pop("number", "").strip(" ")
+            if not count or plain_readers.number(count) is not None:
+                descriptions.add((*file["path"].split("/")[-2:], frozenset(cells.items())))
+    expected["build_census_summary"] = len(descriptions)
+    assert_rows(loading.full_refresh(spark, data_dir), expected.items())
 
 
 def test_refused_input_is_counted_per_source_and_reason(spark, tmp_path):
@@ -114,7 +123,7 @@ def test_nothing_of_an_earlier_load_survives_even_a_stopped_ingest(sources, ware
     with stopped_before_publishing(names.STOCK):
         ingest(*sources, warehouse)
     assert not warehouse.holds(names.STOCK) and not warehouse.holds(names.STOCK_SUMMARY)
-    assert [table.count() for table in ingest(*sources, warehouse)] == [6, 8]
+    assert [loaded.count() for loaded in ingest(*sources, warehouse)] == [6, 8]
 
 
 def test_a_stopped_refresh_builds_on_nothing_unfinished_and_resumes(sources, warehouse):
@@ -154,7 +163,7 @@ def test_a_new_session_can_query_the_built_models(spark, sources, warehouse):
         assert_rows(later.sql(f"SELECT * FROM {name}"), built[name])
 
 
-def test_command_line_from_files_to_a_prediction(command, folder):
+def test_command_line_from_files_to_a_prediction(command, folder, warehouse):
     assert command("--data", folder, "--limit", "1") == [["Portugal", "Brazil", "2024", "7.0"]]
     assert command("outflow") == [["Portugal", "620", "28.0", "92.0", "156.0"]]
     in_1995 = command("outflow", "--year", "1995")
@@ -167,7 +176,9 @@ def test_command_line_from_files_to_a_prediction(command, folder):
     assert command("preview", "--limit", "1") == [["2010", "high education", "20.0", "0.5", "0.5"]]
     with pytest.raises(SystemExit, match="Nothing has been saved as models.outflow_forest"):
         command("predict")
-    assert len(command("train")) == 3
+    assert len(command("train", "--max-depth", "30", "--publish")) == 3
+    assert training.load_model(warehouse).trees.getMaxDepth() == 30
+    assert warehouse.spark.newSession().table("analytics_marts.mart_outflow_by_year").count() == 8
     ((*_, status, predicted),) = command("predict", "--male-ratio", "0.6")
     assert status == "ok" and 20 <= int(predicted) <= 30
 

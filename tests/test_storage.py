@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow import fs as arrow_fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from corridora.session import checkpoint, shared_folder
 from corridora.storage.files import read_csv, write_csv, write_files
 from corridora.storage.quarantine import rejection
 from corridora.storage.warehouse import Warehouse
+from tests.support.builders import stopped_before_publishing
 from tests.support.compare import assert_rows
 
 
@@ -38,7 +40,7 @@ def test_a_failed_write_changes_nothing(warehouse, pairs):
         table.read()
     table.replace(pairs((1, "a")))
     with pytest.raises(PySparkException):
-        table.append(failing)
+        table.replace(failing)
     assert_rows(table.read(), [(1, "a")])
 
 
@@ -57,25 +59,42 @@ def test_rows_of_another_shape_cannot_be_added(warehouse, pairs):
         table.append(pairs((2, "b")).drop("value"))
 
 
-def test_upsert_updates_inserts_deletes_and_spares_other_files(warehouse, pairs):
+def test_batches_share_one_path_and_a_stopped_one_stays_out(warehouse, pairs):
     table = warehouse.table("test.pairs")
-    untouched = table.append(pairs((1, "stays"))).inputFiles()
-    table.append(pairs((2, "old"), (2, "old"), (None, "old"), (3, "goes"), (4, "neighbour")))
-    changes = pairs((2, "new"), (None, "new"), (5, "added"))
-    table.upsert(changes, ["key"], replacing=changes.union(pairs((3, None))))
-    expected = [(1, "stays"), (2, "new"), (None, "new"), (4, "neighbour"), (5, "added")]
+    for key in range(5):
+        if key == 3:
+            with stopped_before_publishing("test.pairs"):
+                table.append(pairs((key, "stopped")))
+        table.append(pairs((key, "a")))
+    assert_rows(table.read(), [(key, "a") for key in range(5)])
+    assert (len(table.version().paths), table.version().number) == (1, 5)
+
+
+def test_upsert_updates_inserts_deletes_and_spares_other_buckets(warehouse, pairs):
+    table = warehouse.table("test.pairs", bucket="coalesce(key, 2) DIV 2")
+    table.replace(
+        pairs((1, "stays"), (2, "old"), (2, "old"), (None, "old"), (3, "near"), (4, "goes"))
+    )
+    untouched = table.read([0]).inputFiles()
+    changes = pairs((2, "new"), (None, "new"), (7, "added"))
+    table.upsert(changes, ["key"], replacing=changes.union(pairs((4, None))))
+    expected = [(1, "stays"), (2, "new"), (None, "new"), (3, "near"), (7, "added")]
     assert_rows(table.read(), expected)
     assert set(untouched) < set(table.read().inputFiles())
+    table.upsert(pairs(), ["key"], replacing=table.read())
+    assert table.read().isEmpty()
 
 
 def test_only_files_outside_the_current_table_are_listed_as_unused(warehouse, pairs):
-    table = warehouse.table("test.pairs")
+    table = warehouse.table("test.pairs", bucket="key")
     replaced = table.replace(pairs((1, "a"))).inputFiles()
-    table.replace(pairs((2, "b")))
-    rewritten = table.append(pairs((3, "c"))).inputFiles()
+    table.replace(pairs((2, "b"), (3, "c")))
+    rewritten = table.read([3]).inputFiles()
     table.upsert(pairs((3, "d")), ["key"])
     unused = [row.path for row in warehouse.unused_files("test.pairs").collect()]
-    assert {Path(path).name for path in unused} == {Path(p).name for p in replaced + rewritten}
+    assert sorted(Path(path).name for path in unused) == sorted(
+        Path(path).name for path in replaced + rewritten
+    )
 
 
 def test_rejected_rows_are_filed_apart(warehouse, pairs):
@@ -114,6 +133,21 @@ def test_files_cannot_leave_their_folder(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_tasks_write_through_the_file_system_they_are_given(spark, tmp_path):
+    files = spark.createDataFrame([("a.csv", "x")], "target string, content string")
+    jail = arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem())
+    write_files(files, f"{tmp_path}/landing", jail).collect()
+    assert Path(f"{tmp_path}{tmp_path}/landing/a.csv").read_text() == "x"
+    assert not (tmp_path / "landing").exists()
+
+
+def test_a_folder_that_tasks_cannot_reach_fails_before_the_job(spark, monkeypatch):
+    monkeypatch.setattr("corridora.storage.files.qualified", lambda _, folder: folder)
+    files = spark.createDataFrame([("a.csv", "x")], "target string, content string")
+    with pytest.raises(OSError, match="pass a file system"):
+        write_files(files, "made-up://bucket/landing")
+
+
 _CELLS = st.none() | st.text('aé ,"\\#\0\t\r\n\ufeff', max_size=5)
 
 

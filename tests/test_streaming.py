@@ -7,7 +7,6 @@ import pytest
 
 from corridora.plans import models, streams
 from corridora.plans.sql_fragments import NUMBER
-from corridora.sources.files import stream_files
 from corridora.streaming import arrivals, corrections
 from tests.support.builders import (
     file_table,
@@ -45,8 +44,7 @@ def test_streamed_sample_workbooks_equal_the_batch_mart(spark, data_dir, loaded_
 
 def test_a_census_folder_is_loaded_once_despite_a_stop_and_an_old_file(spark, warehouse, tmp_path):
     def catch_up():
-        files = stream_files(spark, tmp_path / "drops", bytes_per_batch=1)
-        arrivals.follow_census(files, warehouse).awaitTermination()
+        arrivals.follow_folder(tmp_path / "drops", warehouse).awaitTermination()
 
     first = {"1/2000 01/a.csv": "coub,number\nBRA,1\n,..", "1/2000 01/b.csv": "number\n2\n3,4"}
     write_tree(tmp_path / "drops", first)
@@ -62,6 +60,36 @@ def test_a_census_folder_is_loaded_once_despite_a_stop_and_an_old_file(spark, wa
     assert (census.read().count(), census.quarantined().count()) == (4, 1)
 
 
+def test_following_loses_no_file_to_its_name_or_size(warehouse, tmp_path):
+    files = {path: "number\n1" for path in ("1/a.csv", "1/_b.csv", "_2015/c.csv", "1/.d.csv")}
+    root = write_tree(
+        tmp_path / "in", files | {"1/empty.csv": "", "1/big.csv": "number" + "\n1" * 30}
+    )
+    for _ in range(2):
+        arrivals.follow_folder(root, warehouse, split_above=20).awaitTermination()
+    census = warehouse.table(arrivals.CENSUS)
+    loaded = [("a.csv", 1), ("_b.csv", 1), ("c.csv", 1), (".d.csv", 1), ("big.csv", 30)]
+    assert_rows(census.read().groupBy("source_file").count(), loaded)
+    assert_rows(census.quarantined().select("source_file", "reason"), [("empty.csv", "no_header")])
+
+
+def test_what_a_batch_reads_does_not_grow_with_the_age_of_the_stream(spark, warehouse, inbox):
+    origins = [f"origin {number}" for number in range(40)]
+    first = [revision(at, "a", 1.0, day=0, origin=origin) for at, origin in enumerate(origins)]
+    deliver(revision_rows(spark, first), inbox, "stock_revisions")
+    streams.stream_revised_outflow(spark, inbox, warehouse.root)
+    figures, rewritten = warehouse.table(corrections.REVISED_FIGURES), []
+    for day in (1, 2, 3):
+        before = set(figures.read().inputFiles())
+        correction = revision(100 + day, "a", 2.0, day, origin=origins[0])
+        deliver(revision_rows(spark, [correction]), inbox, "stock_revisions")
+        assert streams.stream_revised_outflow(spark, inbox, warehouse.root).count() == 40
+        assert len(before - set(figures.read().inputFiles())) == 1
+        touched = figures.buckets_of(revision_rows(spark, [correction]))
+        rewritten.append(figures.read(touched).count())
+    assert rewritten[0] == rewritten[-1] < 15
+
+
 def test_a_refused_workbook_does_not_stop_the_stream(spark, warehouse, inbox):
     brazil = sheet_row(measures=[4] * 8 + [1] * 8 + [3] * 8)
     book = workbook({12: brazil, 13: sheet_row(origin="Peru")})
