@@ -1,6 +1,8 @@
 """Session set-up, the cluster's shared folder, and small helpers for running Spark jobs."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -18,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MIN_TASKS = 16
 _MIN_BYTES_PER_TASK = 64 << 10
 _MAX_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_ROW_GROUP = 16 << 20
 
 _START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,7 +66,8 @@ def qualified(spark: SparkSession, folder: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every node can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder that lasts
+    as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -71,7 +75,9 @@ def shared_folder(spark: SparkSession) -> str:
         return qualified(spark, folder)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="corridora-"))
+    temporary = tempfile.mkdtemp(prefix="corridora-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -90,6 +96,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
         return df.select("*").checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Do as :func:`checkpoint` for bulky rows: compressed, and later read column by column."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.option("parquet.block.size", _BYTES_PER_ROW_GROUP).parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a ``with`` block."""
