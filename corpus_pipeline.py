@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``, whatever
-their names. A null text counts as empty and stays null, and an empty table gives an empty one.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
+whatever their names. A null text counts as empty and stays null, and an empty table gives an empty
+one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from corridora.functions.columns import unused_name
 from corridora.llm.decontamination import drop_contaminated
+from corridora.llm.packing import cut_pieces, pack_pieces
 from corridora.llm.pii import fit_span_classifier, mask_personal_data
-from corridora.llm.queries import packing_layout, read_corpus, toxicity_model
+from corridora.llm.queries import read_corpus, toxicity_model
 from corridora.llm.simhash import drop_near_duplicates
+from corridora.llm.tokens import encode_documents
 from corridora.llm.toxicity import drop_toxic
 from corridora.session import scratch_folder
 from corridora.sources.tables import read_table
@@ -46,8 +49,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing_layout(docs)
+    """Return the token ids of every piece of every document, and its place in a sequence."""
+    return pack_pieces(cut_pieces(encode_documents(docs))).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

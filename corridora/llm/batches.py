@@ -1,6 +1,7 @@
 """Handing columns to NumPy in slices of bounded size, and ragged results back to Spark."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,7 @@ from pyspark.sql.types import DataType
 from corridora.functions.columns import ColumnLike
 from corridora.llm.expressions import whole_text
 
-BYTES_PER_SLICE = 1 << 20
-
+_BYTES_PER_SLICE = 1 << 20
 _BYTES_PER_BATCH = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -28,30 +28,25 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def map_texts(
-    text: ColumnLike,
-    function: Callable[[pa.Array], pa.Array],
-    result_type: DataType | str,
-    slice_bytes: int = BYTES_PER_SLICE,
+    text: ColumnLike, function: Callable[[pa.Array], pa.Array], result_type: DataType | str
 ) -> Column:
-    """Compute one value per text with a function of an Arrow array of texts, none of them null.
-
-    A call gets at most ``slice_bytes`` and one more text, which bounds the memory that a function
-    with large intermediate arrays needs. Texts are never cut.
-    """
+    """Compute one value per text with a function of :func:`text_slices`, none of them null."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([function(texts[part]) for part in slices(sizes, slice_bytes)])
+        return pa.concat_arrays(list(map(function, text_slices(texts))))
 
     prefer_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)(whole_text(text))
 
 
-def slices(sizes: np.ndarray, limit: int) -> list[slice]:
-    """Cut a series of items into runs that each start their items within ``limit`` of size."""
-    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit)) + 1
-    bounds = [0, *cuts.tolist(), len(sizes)]
-    return [slice(first, last) for first, last in zip(bounds, bounds[1:])]
+def text_slices(texts: pa.Array) -> list[pa.Array]:
+    """Deal texts, uncut, into runs of at most a megabyte and one more text.
+
+    This bounds the memory that a function with large intermediate arrays needs.
+    """
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // _BYTES_PER_SLICE)) + 1
+    return [texts[first:last] for first, last in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
 def as_list(values: pa.Array) -> list:

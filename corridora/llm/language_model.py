@@ -17,14 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import ColumnLike
-from corridora.llm.batches import (
-    BYTES_PER_SLICE,
-    as_list,
-    map_texts,
-    prefer_small_batches,
-    slices,
-    structs,
-)
+from corridora.llm.batches import as_list, map_texts, prefer_small_batches, structs, text_slices
 from corridora.llm.expressions import whole_text
 from corridora.llm.window_network import Learner, WindowNetwork, huffman_tree
 from corridora.llm.words import Words
@@ -124,10 +117,7 @@ def _score(model: LanguageModel, texts: pa.Array) -> pa.Array:
 
 
 def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    for batch in batches:
-        texts = batch["text"]
-        for part in slices(pc.binary_length(texts).to_numpy(), BYTES_PER_SLICE):
-            yield Words(as_list(texts[part]))
+    return (Words(as_list(texts)) for batch in batches for texts in text_slices(batch["text"]))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import column, record
 from corridora.llm.packing_plan import Layout, plan_layouts
 from corridora.llm.tokens import ID_TYPE
-from corridora.session import checkpoint
+from corridora.session import written
 
 CAPACITY = 1024
 
@@ -53,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     carried = [column(name) for name in pieces.columns if name.lower() not in _PLACE]
     # The stored serial number orders repeated rows in the same way when a task is run again.
-    stored = checkpoint(
+    stored = written(
         pieces.select(
             "length", F.struct(*carried).alias("row"), F.monotonically_increasing_id().alias(
                 "serial"
@@ -91,7 +91,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _ranked(stored: DataFrame, commonest: int) -> DataFrame:
     """Number the pieces of each length from 0. Salts share a frequent length out over all tasks."""
     tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = 4 * tasks + commonest // _PIECES_PER_SALT
+    salts = 2 * tasks + commonest // _PIECES_PER_SALT
     keys = ["length", "salt"]
     salted = stored.withColumn("salt", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(salts)))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")

@@ -107,13 +107,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply :func:`packing_layout` to ``documents``."""
-    return packing_layout(read_corpus(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences and tell each piece's place, with a checksum for its ids."""
-    pieces = packing.cut_pieces(encode_documents(docs))
+    """Pack all documents into sequences and tell each piece's place, with a checksum of its ids."""
+    pieces = packing.cut_pieces(encode_documents(read_corpus(spark, data_dir)))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

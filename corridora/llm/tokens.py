@@ -7,21 +7,23 @@ those without unpacking them, and ``numpy.frombuffer(ids, "<u4")`` reads them.
 import json
 import os
 import re
+from collections.abc import Callable
 from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from corridora.llm.batches import as_list, map_texts, offsets_of
 
+TextEncoder = Callable[[pa.Array], pa.Array]
+
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
-_SLICE_BYTES = 2 << 20
 _REMEMBERED_FRAGMENTS = 400_000
 _LONGEST_REMEMBERED = 40
 _FRAGMENTS_PER_CALL = 200
@@ -31,21 +33,21 @@ _UNKNOWN, _SPACE, _LINE_FEED, _WIDE, _ALPHANUMERIC, _PUNCTUATION = range(6)
 _STARTS_OF_WIDE_SPACES = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def encode_documents(
-    docs: DataFrame,
+def text_encoder(
+    spark: SparkSession,
     tokenizer_file: str | None = None,
     end_id: int = END_ID,
     special_as_text: bool = False,
-) -> DataFrame:
-    """Return ``doc_id`` and ``ids``: those of the whole text, then ``end_id``. Order is kept.
+) -> TextEncoder:
+    """Return a function for tasks that gives the ids of each whole text, followed by ``end_id``.
 
-    A null or empty text has only the end id. The tokenizer adds no special tokens; with
-    ``special_as_text`` it does not recognise those that a text spells out either. The file, by
-    default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``, is read here and sent to the executors.
+    The tokenizer adds no special tokens; with ``special_as_text`` it does not recognise those that
+    a text spells out either. The file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``, is
+    read here and sent to the executors.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     # A worker keeps a broadcast value between tasks, and with it the encoder that it puts there.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
+    shared = spark.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
     def encode(texts: pa.Array) -> pa.Array:
         own = shared.value
@@ -53,7 +55,13 @@ def encode_documents(
             own["encoder"] = Encoder(own["definition"], special_as_text)
         return own["encoder"].encode(as_list(texts.cast(pa.binary())), end_id)
 
-    return docs.select("doc_id", map_texts("text", encode, "binary", _SLICE_BYTES).alias("ids"))
+    return encode
+
+
+def encode_documents(docs: DataFrame, encode: TextEncoder | None = None) -> DataFrame:
+    """Return ``doc_id`` and ``ids``. A null or empty text has only the end id."""
+    encode = encode or text_encoder(docs.sparkSession)
+    return docs.select("doc_id", map_texts("text", encode, "binary").alias("ids"))
 
 
 class Encoder:
@@ -119,7 +127,7 @@ class Encoder:
         return [new[fragment] if own is None else own for fragment, own in zip(fragments, ids)]
 
     def _ask(self, fragments: list[bytes]) -> dict[bytes, bytes]:
-        """Encode fragments. Those that start a word split again when joined, so they share calls."""
+        """Encode fragments. Those that start a word split again if joined, so they share calls."""
         result, words = {}, []
         for fragment in fragments:
             if self._is_plain_word(fragment):

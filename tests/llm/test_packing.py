@@ -99,4 +99,4 @@ def test_places_ignore_row_order_and_other_columns(frame):
 
 
 def test_no_documents_need_no_sequences(frame, tokenizer_dir):
-    assert queries.packing_layout(frame([])).isEmpty()
+    assert pack_pieces(cut_pieces(encode_documents(frame([])))).isEmpty()
