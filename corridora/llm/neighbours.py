@@ -21,7 +21,7 @@ from corridora.operators.joins import attach
 from corridora.session import checkpoint, task_count
 
 SHARD_SIZE = 32_768
-BEAM = 160
+BEAM = 384
 
 _VALUES_PER_SHARD = 16 << 20
 _FEWEST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK = 64, 8_192
