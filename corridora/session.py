@@ -131,6 +131,14 @@ def spread(df: DataFrame, bytes_per_task: int = _MAX_BYTES_PER_TASK) -> DataFram
     return df.repartition(min(cores, max(_MIN_TASKS, size // _MIN_BYTES_PER_TASK)))
 
 
+def of_unknown_size(df: DataFrame) -> DataFrame:
+    """Keep Spark from taking what is made of ``df`` for small, as when its rows stand for files.
+
+    Otherwise it would broadcast the files' content, judging it by the size of their list.
+    """
+    return df.union(df.sparkSession.createDataFrame([], df.schema))
+
+
 def task_count(rows: int, cores: float, min_rows: int, max_rows: int) -> int:
     """Choose enough tasks to keep ``cores`` busy, within limits on the rows of each."""
     return math.ceil(max(1, min(cores, rows / min_rows), rows / max_rows))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 from corridora.functions.columns import ColumnLike, record
 from corridora.functions.delimited import utf8_text
 from corridora.functions.paths import file_name, parent_name, scanned_path
-from corridora.session import checkpoint, spread, task_count
+from corridora.session import checkpoint, of_unknown_size, spread, task_count
 from corridora.storage.files import TaskFolder, map_rows
 
 BYTES_PER_BATCH = 64 << 30
@@ -72,6 +72,7 @@ class Listing:
         total = rows.agg(F.sum(size + _BYTES_TO_OPEN_A_FILE)).first()[0] or 0
         most = max(_bytes_per_task(spark), 64 * _BYTES_TO_OPEN_A_FILE)
         cores = spark.sparkContext.defaultParallelism
+        rows = of_unknown_size(rows) if total > most else rows
         return rows.repartition(task_count(total, cores, _BYTES_TO_OPEN_A_FILE, most))
 
 
@@ -86,7 +87,7 @@ def list_files(
     wild = str(root)[len(fixed) :]
     parent, last = posixpath.split(fixed if wild else TaskFolder(spark, root, file_system).uri)
     folder = TaskFolder(spark, parent or ".", file_system)
-    wanted = (last + wild).strip("/").split("/")
+    wanted = re.findall("[^/]+", last + wild)
     entries = spark.range(0, 1, 1, 1).selectExpr("'' AS name", "true AS is_folder")
     # Each of the first levels is shared out before the next is listed.
     for is_last in [False] * len(wanted) + [True]:
@@ -163,7 +164,7 @@ def _entries(folder: TaskFolder, wanted: list[str], is_last: bool, entry: dict)
     """Replace a folder by what it holds; at the last level, by its files at any depth."""
     if not entry["is_folder"]:
         return [entry]
-    is_plain_root = not entry["name"] and not re.search(r"[*?\[]", wanted[0])
+    is_plain_root = wanted and not entry["name"] and not re.search(r"[*?\[]", wanted[0])
     return (
         {
             "name": name,
@@ -191,6 +192,8 @@ def _lines_of_block(folder: TaskFolder, size: int, block: dict) -> Iterator[dict
         first, end = 0, min(block["block"] + size, block["length"])
         while (left := end - stream.tell()) > 0 or (end, first) == (0, 0):
             data = stream.read(min(left, _BYTES_PER_ROW_OF_LINES))
+            if left and not data:
+                raise EOFError(f"{block['path']} has become shorter since it was listed")
             data += b"" if data.endswith(b"\n") else stream.readline()
             texts = re.findall(rb"[^\n]*+\n|[^\n]++", data) or [b""]
             yield {**block, "first": first, "texts": texts}

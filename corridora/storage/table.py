@@ -70,7 +70,7 @@ class Table:
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """Return the buckets that rows belong to."""
-        buckets = rows.selectExpr(self.version().bucket or self._bucket).distinct()
+        buckets = rows.selectExpr(self.version().bucket or self._bucket or "0").distinct()
         return {bucket for (bucket,) in buckets.collect()}
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -101,6 +101,8 @@ class Table:
     def replace_buckets(self, rows: DataFrame, buckets: Collection[int]) -> None:
         """Make ``rows``, which must all belong to ``buckets``, the whole content of these."""
         version = self.version()
+        if not version.bucket:
+            raise ValueError(f"The table at {self.folder} has no buckets")
         kept = [path for path in version.paths if _bucket_at(path) not in {None, *buckets}]
         self._write(replace(version, paths=kept, label=None), rows)
 

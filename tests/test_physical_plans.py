@@ -10,8 +10,11 @@ from corridora.ml.features import GROUP, encode_alphabetical
 from corridora.operators import hierarchy, quality
 from corridora.operators.joins import attach, broadcast_if_small
 from corridora.plans import census, corridors, exports, models, places, sheets, summaries
+from corridora.session import spread
+from corridora.sources.files import read_files
 from corridora.sources.inputs import packed_census
 from corridora.sources.tables import read_table
+from tests.support.builders import write_tree
 from tests.support.compare import final_plan
 
 
@@ -99,6 +102,12 @@ def test_export_cells_are_a_view_of_the_stored_records(spark, tiny_dir):
     assert (plan.count("FileScan"), plan.count("Generate"), shuffles(plan)) == (2, 1, 0)
 
 
+def test_a_large_folder_is_not_judged_by_the_size_of_its_listing(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    files = read_files(spark, write_tree(tmp_path, {f"{n}.csv": "a" for n in range(400)}))
+    assert spread(files) is files and files.rdd.getNumPartitions() > 3
+
+
 def test_census_files_are_cut_once_and_without_python(spark, tiny_dir):
     plan = final_plan(packed_census(spark, tiny_dir))
     assert plan.count(r"(?!\z)") == 1 and not re.search("Python|Arrow", plan)
