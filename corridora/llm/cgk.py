@@ -82,6 +82,9 @@ class WindowIndex:
         in_window = known[self.size - 1 : self.size - 1 + len(hashes)] - known[: len(hashes)]
         starts = np.flatnonzero(in_window >= self._pairs_needed)
         texts = np.searchsorted(bounds, starts, "right") - 1
+        # Pairs of the next text must not count, or results would depend on the order of the rows.
+        inside = known[bounds[texts + 1] - 1] - known[starts] >= self._pairs_needed
+        starts, texts = starts[inside], texts[inside]
         found = [np.empty((0, 3), np.int64)]
         for first, keys in self._keys(hashes, starts, bounds[texts + 1]):
             windows, columns = np.nonzero(self._known_keys.take(slots(keys, _FILTER_BITS)))

@@ -43,14 +43,17 @@ def fit_toxicity(
     labels: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
     sample_characters: int = SAMPLE_CHARACTERS,
+    spans: str | None = None,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` with a ``toxic`` of 0 or 1.
 
     The sample holds, of each class, whole texts up to ``sample_documents`` and
-    ``sample_characters``. Labels may also have ``spans``, structs of ``start`` and ``end``. Null
-    labels are ignored and of conflicting ones the toxic counts. Without toxic examples the model
-    finds nothing.
+    ``sample_characters``. ``spans`` may name a column of the labels with arrays of ``start`` and
+    ``end``. Null labels are ignored and of conflicting ones the toxic counts. Without toxic
+    examples the model finds nothing.
     """
+    annotated = F.col(spans) if spans else F.lit(None).cast("string")
+    labels = labels.select("doc_id", "toxic", annotated.alias("spans"))
     sample, class_sizes = _sample(docs, labels, sample_documents, sample_characters)
     sample = _without_near_copies(sample)
     words = Words([row.text for row in sample])
@@ -120,11 +123,10 @@ def _sample(
     docs: DataFrame, labels: DataFrame, most_documents: int, most_characters: int
 ) -> tuple[list[Row], dict[bool, int]]:
     """Return labelled texts in an order given by hashes, and how many labels each class has."""
-    spans = F.col("spans") if "spans" in labels.columns else F.lit(None).cast("string")
     known = (
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), F.max(spans).alias("spans"))
+        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), F.max("spans").alias("spans"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     order = [F.xxhash64("doc_id"), F.xxhash64("text")]

@@ -82,7 +82,7 @@ def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_alone(spark, fr
         docs.append((doc_id, text))
         labels.append((doc_id, is_toxic, [(len(before) + 1, len(before) + 12)] * is_toxic))
     schema = "doc_id bigint, toxic int, spans array<struct<start: int, end: int>>"
-    model = fit_toxicity(frame(docs), spark.createDataFrame(labels, schema))
+    model = fit_toxicity(frame(docs), spark.createDataFrame(labels, schema), spans="spans")
     tried = frame([(1, "a wet blanket here"), (2, "wet paint on a blanket")])
     phrase, apart = (row[0] for row in tried.select(toxicity(model)).collect())
     assert [span[:2] for span in phrase.spans] == [(2, 13)] and apart.spans == []
@@ -90,7 +90,7 @@ def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_alone(spark, fr
 
 
 @pytest.mark.parametrize("labels", [[], [(9_000, 0), (9_001, None), (9_003, 0), (None, 1)] * 2])
-def test_without_toxic_examples_nothing_is_dropped(spark, frame, odd_rows, labels):
+def test_without_toxic_examples_nothing_is_dropped(frame, odd_rows, labels):
     docs = frame(odd_rows)
-    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    model = fit_toxicity(docs, frame(labels, "doc_id bigint, toxic int"))
     assert drop_toxic(docs, model).count() == len(odd_rows)
