@@ -11,21 +11,25 @@ from corridora.jobs import names
 from corridora.schemas import LINEAGE_COLUMNS
 from corridora.session import cached, checkpoint
 from corridora.sources.census_tree import census_files, census_records, open_files
+from corridora.storage.table import hash_bucket
 from corridora.storage.warehouse import Warehouse
 
 _DELIVERY = list(LINEAGE_COLUMNS)
 _VERSION = ["modified_at", "path"]
 
 
-def load_deliveries(files: DataFrame, warehouse: Warehouse) -> None:
+def load_deliveries(files: DataFrame, warehouse: Warehouse, buckets_per_period: int = 4) -> None:
     """Load the census files that the ledger does not list yet.
 
     The table changes before the ledger does. After a stop between the two, the same files count as
     new once more and replace their own rows. Refused files are listed with their ``problem``.
+    The first load fixes ``buckets_per_period``; later ones rewrite only the buckets of their files.
     """
     ledger = warehouse.table(names.DELIVERY_LEDGER)
     # Period names are free text, so the table's own folders are named by a checksum.
-    census = warehouse.table(names.DELIVERED_CENSUS, bucket="crc32(data_period)")
+    by_name = hash_bucket(["source_file"], buckets_per_period)
+    bucket = f"crc32(data_period) * {buckets_per_period} + {by_name}"
+    census = warehouse.table(names.DELIVERED_CENSUS, bucket=bucket)
     new = census_files(files)
     if ledger.exists():
         new = new.join(ledger.read(), _VERSION, "left_anti")

@@ -39,9 +39,8 @@ def load_exports(
     warehouse.discard(names.EXPORT_HEADERS)
     records = warehouse.table(names.EXPORT_RECORDS).replace(records)
     values = records.select("path", F.posexplode("cells").alias("index", "value"))
-    columns = values.where("value <> ''").groupBy("path", "index").agg(
-        inferred_type("value").alias("type")
-    )
+    filled = values.where("value <> ''").groupBy("path", "index")
+    columns = filled.agg(inferred_type("value").alias("type"))
     by_position = F.map_from_entries(F.collect_list(F.struct(F.col("index") + 1, "type")))
     types = columns.groupBy("path").agg(by_position.alias("types"))
     headers = records.where("record_no = 1").select("path", "header")

@@ -44,9 +44,8 @@ class OriginForests:
         rows = _binned(require_not_null(df, RATIOS), self.codes, self.origins)
         by_number = F.collect_list(F.struct("node", F.struct("feature", "threshold", "value")))
         trees = self.nodes.groupBy("origin", "tree").agg(
-            F.map_from_entries(F.sort_array(by_number)).alias("nodes"), F.max("depth").alias(
-                "depth"
-            )
+            F.map_from_entries(F.sort_array(by_number)).alias("nodes"),
+            F.max("depth").alias("depth"),
         )
 
         def descend(number: Column, _: Column) -> Column:

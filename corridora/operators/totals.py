@@ -19,13 +19,9 @@ def sum_by_all_columns(df: DataFrame, measure: str = "number") -> DataFrame:
     """
     others = [name for name in require_column(df, measure).columns if name != measure]
     if clashing := {"total", REJECTION} & {name.lower() for name in others}:
-        raise ValueError(
-            f"Rename {sorted(clashing)} first: the result has such a column of its own"
-        )
-    keys, (text, copies) = list(map(column, others)), (
-        unused_name(n, others) for n in ("text", "n")
-    )
-    people = unused_name("people", df.columns)
+        raise ValueError(f"Rename {sorted(clashing)} first: the result has such a column itself")
+    keys = list(map(column, others))
+    people, text, copies = (unused_name(name, df.columns) for name in ("people", "text", "n"))
     unreadable = F.when(F.col(people).isNull() & ~is_missing(measure), column(measure))
     groups = df.withColumn(people, parse_decimal(measure)).groupBy(*keys, unreadable.alias(text))
     totals = groups.agg(F.sum(people).alias("total"), F.count("*").alias(copies))

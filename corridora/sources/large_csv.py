@@ -51,15 +51,13 @@ def bundle_records(
     body = attach(records.drop("problem"), broadcast_if_small(files), ["path"]).where(
         (F.col("position") > F.col("header_at")) & is_record(F.col("record"))
     )
-    bundles = body.groupBy("path", "header_line", "position.block", bundle).agg(
-        in_order.alias("records")
-    )
+    groups = body.groupBy("path", "header_line", "position.block", bundle)
+    bundles = groups.agg(in_order.alias("records"))
     sizes = body.groupBy("path", "position.block").count()
     before_block = _sum_before(F.col("count"), ["path"], "block").alias("before_block")
     earlier = F.col("before_block") + _sum_before(F.size("records"), _BLOCK, "bundle")
-    numbered = bundles.join(sizes.select(*_BLOCK, before_block), _BLOCK).withColumn(
-        "earlier_records", earlier
-    )
+    placed = bundles.join(sizes.select(*_BLOCK, before_block), _BLOCK)
+    numbered = placed.withColumn("earlier_records", earlier)
     both = numbered.unionByName(files, allowMissingColumns=True)
     return both.select("path", "header_line", "records", "earlier_records", "problem")
 

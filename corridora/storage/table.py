@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +88,9 @@ class Table:
             (root,) = version.paths or [new_write()]
             *earlier, (first, last) = version.batches or [(1, 0)]
             # Batches are listed as ranges; the number of a stopped one is skipped for good.
-            batch = next(
-                n for n in count(last + 1) if not self._versions.exists(f"{root}/{_BATCH}={n}")
-            )
+            batch = last + 1
+            while self._versions.exists(f"{root}/{_BATCH}={batch}"):
+                batch += 1
             newest = [[first, batch]] if batch == last + 1 else [[first, last], [batch, batch]]
             grown = replace(version, paths=[root], label=label, batches=[*earlier, *newest])
             version = self._write(grown, rows, f"{root}/{_BATCH}={batch}")
@@ -103,7 +102,8 @@ class Table:
         version = self.version()
         if not version.bucket:
             raise ValueError(f"The table at {self.folder} has no buckets")
-        kept = [path for path in version.paths if _bucket_at(path) not in {None, *buckets}]
+        replaced = {None, *buckets}
+        kept = [path for path in version.paths if _bucket_at(path) not in replaced]
         self._write(replace(version, paths=kept, label=None), rows)
 
     def upsert(

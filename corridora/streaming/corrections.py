@@ -44,9 +44,8 @@ def follow_revised_outflow(
             if not figures.exists():
                 figures.replace(offered)
             elif touched:
-                figures.replace_buckets(
-                    latest_revisions(figures.read(touched).union(offered)), touched
-                )
+                winners = latest_revisions(figures.read(touched).union(offered))
+                figures.replace_buckets(winners, touched)
             current = matching(figures.read(touched), offered, keys)
             totals.upsert(revised_outflow(current), keys, replacing=offered)
 
