@@ -1,11 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUTPUT``.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
-whatever their names. A null text counts as empty and stays null, and an empty table gives an empty
-one.
+whatever their names. A null text counts as empty and stays null, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from corridora.llm.queries import read_corpus, toxicity_model
 from corridora.llm.simhash import drop_near_duplicates
 from corridora.llm.tokens import encode_documents
 from corridora.llm.toxicity import drop_toxic
-from corridora.session import scratch_folder
+from corridora.session import build_session, scratch_folder
 from corridora.sources.tables import read_table
 
 
@@ -74,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, mask and pack a corpus.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)

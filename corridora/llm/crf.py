@@ -109,8 +109,7 @@ def _features(words: Words) -> list[np.ndarray]:
 def _chained_odds(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Solve ``odds[t] = (a[t] + b[t] * odds[t - 1]) / (1 + c[t] * odds[t - 1])`` from odds of 0.
 
-    Two such steps make one of the same form, so the chain is halved rather than walked word by
-    word.
+    Two such steps make one of the same form, so the chain is halved rather than walked.
     """
     if len(a) < 2:
         return a.copy()

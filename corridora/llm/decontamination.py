@@ -7,7 +7,7 @@ equal. Candidates come from :mod:`corridora.llm.cgk`, and each is verified exact
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -112,9 +112,7 @@ class _Matcher:
     def __init__(self, items: list[tuple[int | None, str]], settings: MatchSettings):
         words = Words([text for _, text in items])
         self._items, by_size = [], {}
-        for (item_id, _), first, stop in zip(
-            items, words.bounds.tolist(), words.bounds[1:].tolist()
-        ):
+        for (item_id, _), (first, stop) in zip(items, pairwise(words.bounds.tolist())):
             if stop > first:
                 edits = int((stop - first) * settings.edit_share + 1e-9)
                 probe = Probe(len(self._items), words.hashes[first:stop], edits)
@@ -132,9 +130,8 @@ class _Matcher:
         for index in self.indexes:
             candidates = sorted(index.candidates(words.hashes, pairs, words.bounds).tolist())
             for (text, item), rows in groupby(candidates, key=lambda row: row[:2]):
-                found[text] += self._verified(
-                    words, text, item, [row[2] for row in rows], index.size
-                )
+                starts = [start for *_, start in rows]
+                found[text] += self._verified(words, text, item, starts, index.size)
         for own in found:
             own.sort(key=lambda match: (match[0], match[1] is not None, match[1] or 0, *match[2:]))
         return pa.array(found, _MATCHES)

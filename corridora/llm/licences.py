@@ -51,9 +51,8 @@ def licence_terms(text: ColumnLike = "text") -> Column:
         )
 
     sentences = let(F.lower(whole_text(text)), _legal_sentences)
-    return let(
-        F.transform(sentences, lambda own: record(text=own, names=_identify(own))), described
-    )
+    identified = F.transform(sentences, lambda own: record(text=own, names=_identify(own)))
+    return let(identified, described)
 
 
 def _has_keyword(lowered: Column) -> Column:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corridora.llm.batches import as_list, flattened, lists, offsets_of
+from corridora.llm.batches import as_list, flattened, lists, offsets_of, structs
 from corridora.operators.joins import attach
 from corridora.session import checkpoint
 
@@ -31,8 +31,7 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE, max_rounds: int = MAX_RO
 
     ``nodes`` has ``node``, ``vector``, ``shard`` and ``shard_size``. The first round compares
     random groups of a shard, so links never leave it and no node has more visitors than a shard has
-    nodes. Rounds end when fewer than one link in twenty is new. A node alone in its shard has no
-    row.
+    nodes. Rounds end once under a twentieth of the links is new. A lone node gets no row.
     """
     direction = F.arrow_udf(_directions, "struct<direction: binary, norm: double>")("vector")
     compact = nodes.select("node", "shard", "shard_size", direction.alias("compact"))
@@ -71,7 +70,7 @@ def _directions(vectors: pa.Array) -> pa.Array:
     parts = [unit_rows(vector) for vector in np.split(values, offsets_of(sizes)[1:])[:-1]]
     directions = pa.array([own.astype("<f2").tobytes() for own, _ in parts], pa.binary())
     norms = pa.array([float(norm) for _, norm in parts], pa.float64())
-    return pa.StructArray.from_arrays([directions, norms], ["direction", "norm"])
+    return structs(direction=directions, norm=norms)
 
 
 def _visitor(host: Column, floor: Column, fresh: Column) -> list[Column | str]:
@@ -89,9 +88,8 @@ def _random_visits(compact: DataFrame, degree: int) -> DataFrame:
 def _visits(graph: DataFrame, compact: DataFrame, degree: int) -> DataFrame:
     """Join the graph with its own reverse, and send each node both ways along its links."""
     outgoing = F.arrays_zip("neighbours", "fresh").cast("array<struct<host:bigint, fresh:boolean>>")
-    graph = graph.select(
-        "node", outgoing.alias("outgoing"), F.get("scores", degree - 1).alias("last")
-    )
+    last = F.get("scores", degree - 1).alias("last")
+    graph = graph.select("node", outgoing.alias("outgoing"), last)
     links = graph.select(F.col("node").alias("host"), F.inline("outgoing").alias("node", "fresh"))
     reverse = links.groupBy("node").agg(F.collect_list(F.struct("host", "fresh")).alias("incoming"))
     both = attach(graph, reverse, ["node"], "left").withColumn("own", F.col("outgoing.host"))
@@ -133,9 +131,8 @@ def _meet(degree: int, visits: pa.Table) -> pa.Table:
 def _keep_best(degree: int, offers: pa.Table) -> pa.Table:
     neighbours, sizes = flattened(offers["neighbours"])
     scores, fresh = (flattened(offers[name])[0] for name in ("scores", "fresh"))
-    return _best_lists(
-        degree, np.repeat(offers["node"].to_numpy(), sizes), neighbours, scores, fresh
-    )
+    nodes = np.repeat(offers["node"].to_numpy(), sizes)
+    return _best_lists(degree, nodes, neighbours, scores, fresh)
 
 
 def _best_lists(
@@ -147,9 +144,8 @@ def _best_lists(
     links = by_pair.aggregate([("score", "max"), ("fresh", "all")]).sort_by(
         [("node", "ascending"), ("score_max", "descending"), ("neighbour", "ascending")]
     )
-    nodes, starts, sizes = np.unique(
-        links["node"].to_numpy(), return_index=True, return_counts=True
-    )
+    owners = links["node"].to_numpy()
+    nodes, starts, sizes = np.unique(owners, return_index=True, return_counts=True)
     links = links.filter(np.arange(len(links)) - np.repeat(starts, sizes) < degree)
     offsets = offsets_of(np.minimum(sizes, degree))
     names = {"neighbours": "neighbour", "scores": "score_max", "fresh": "fresh_all"}

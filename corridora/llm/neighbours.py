@@ -32,8 +32,8 @@ _STEPS_AT_ONCE = 16
 class VectorIndex:
     """Two plain tables, which may be stored and read back like any other.
 
-    ``nodes`` has ``shard``, ``node``, ``vector`` and ``neighbours`` for each distinct vector, and
-    ``members`` the ``node`` of each ``vec_id``.
+    ``nodes`` has ``node``, ``shard``, ``first_id``, ``vector`` and ``neighbours`` for each distinct
+    vector, and ``members`` the ``node`` of each ``vec_id``.
     """
 
     nodes: DataFrame
@@ -64,10 +64,10 @@ def build_index(
             "shard_size": F.col("count") / F.col("shards"),
         }
     )
-    linked = nodes.join(build_graph(nodes, degree, max_rounds), "node", "left").select(
-        "shard", "node", "first_id", "vector", F.coalesce("neighbours", F.array()).alias(
-            "neighbours"
-        )
+    linked = (
+        nodes.select("node", "shard", "first_id", "vector")
+        .join(build_graph(nodes, degree, max_rounds), "node", "left")
+        .withColumn("neighbours", F.coalesce("neighbours", F.array()))
     )
     return VectorIndex(checkpoint(linked), checkpoint(members))
 
@@ -177,9 +177,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, wanted: int, beam: int) ->
             best = graph.walk(unit_rows(query)[0].astype(np.float32), beam)
             scores = np.cumsum(vectors[best] * query, axis=1)[:, -1] + 0.0
             order = np.lexsort((first_ids[best], -scores))[:wanted]
-            best = best[order]
-            found.append(
-                (np.full(len(best), query_id), nodes[best], first_ids[best], scores[order])
-            )
+            best, scores = best[order], scores[order]
+            found.append((np.full(len(best), query_id), nodes[best], first_ids[best], scores))
     columns = list(map(np.concatenate, zip(*found)))
     return pa.table(columns, names=["query_id", "node", "first_id", "score"])

@@ -53,13 +53,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     carried = [column(name) for name in pieces.columns if name.lower() not in _PLACE]
     # The stored serial number orders repeated rows in the same way when a task is run again.
-    stored = written(
-        pieces.select(
-            "length", F.struct(*carried).alias("row"), F.monotonically_increasing_id().alias(
-                "serial"
-            )
-        )
-    )
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = written(pieces.select("length", F.struct(*carried).alias("row"), serial))
     # Lengths out of range are counted together, so at most capacity + 1 counts are collected.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = dict(stored.groupBy(length).count().collect())

@@ -86,12 +86,10 @@ def personal_spans(classifier: SpanClassifier, text: ColumnLike = "text") -> Col
         return record(start=span["start"], longest_first=-span["end"], **fields)
 
     def without_enclosed(spans: Column) -> Column:
-        wanted = let(
-            _covered_up_to(spans),
-            lambda covered: F.filter(
-                spans, lambda own, at: own["is_base"] | (own["end"] > covered[at])
-            ),
-        )
+        def reaching_past(covered: Column) -> Column:
+            return F.filter(spans, lambda own, at: own["is_base"] | (own["end"] > covered[at]))
+
+        wanted = let(_covered_up_to(spans), reaching_past)
         return F.transform(wanted, lambda span: span.dropFields("longest_first", "finder"))
 
     personal = F.filter(_proposals(text), is_personal)
@@ -113,18 +111,15 @@ def masked(text: ColumnLike, spans: ColumnLike) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             mask = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(
-                span["end"] > covered[at], F.concat(between(covered[at], span["start"]), mask)
-            )
+            with_mask = F.concat(between(covered[at], span["start"]), mask)
+            return F.when(span["end"] > covered[at], with_mask)
 
         rest = between(covered[F.size(spans)], F.length(whole_text(text)))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     # In UTF-32 a cut takes no longer at the end of a long text than at its start.
-    wide_text = F.encode(whole_text(text), "UTF-32")
-    result = let(
-        wide_text, lambda wide: let(_covered_up_to(spans), lambda ends: rebuilt(wide, ends))
-    )
+    wide_text, reach = F.encode(whole_text(text), "UTF-32"), _covered_up_to(spans)
+    result = let(wide_text, lambda wide: let(reach, lambda covered: rebuilt(wide, covered)))
     return F.when(F.size(spans) > 0, result).otherwise(column(text))
 
 
@@ -137,16 +132,13 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
 def spans_as_text(spans: ColumnLike) -> Column:
     """Write spans as ``kind:start:end`` with commas between, ordered by kind and then by start."""
-    kinds = F.lit(list(KINDS))
-    keyed = F.transform(
-        column(spans), lambda span: record(kind=F.array_position(kinds, span["kind"]), span=span)
-    )
-    labels = F.transform(
-        F.sort_array(keyed)["span"], lambda own: F.concat_ws(
-            ":", own["kind"], own["start"], own["end"]
-        )
-    )
-    return F.array_join(labels, ",")
+
+    def labelled(span: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        kind = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return record(kind=kind, start=span["start"], label=label)
+
+    return F.array_join(F.sort_array(F.transform(column(spans), labelled))["label"], ",")
 
 
 def _covered_up_to(spans: Column) -> Column:
@@ -175,7 +167,7 @@ def _proposed_by(number: int, text: Column) -> Column:
     """Cut a text into matches and the gaps around them, whose lengths add up to the offsets."""
     finder = FINDERS[number]
 
-    def judged(match: Column) -> Column:
+    def voted_on(match: Column) -> Column:
         value = match["value"]
         passes = finder.check(value) if finder.check else F.lit(True)
         traits = (match[part].rlike(pattern).cast("int") for part, pattern in _TRAITS)
@@ -199,9 +191,8 @@ def _proposed_by(number: int, text: Column) -> Column:
                 after=F.substring(gaps[at + 1], 1, 2),
             ),
         )
-        return F.transform(
-            F.filter(matches, lambda own: own["value"].rlike(finder.plausible)), judged
-        )
+        plausible = F.filter(matches, lambda own: own["value"].rlike(finder.plausible))
+        return F.transform(plausible, voted_on)
 
     def if_any(values: Column) -> Column:
         gaps = F.split(text, finder.pattern)
@@ -213,24 +204,23 @@ def _proposed_by(number: int, text: Column) -> Column:
 def _votes(finder: Finder, match: Column) -> list[Column]:
     """Return each labeler's vote: 1 for personal data, -1 against, 0 to abstain."""
 
+    def has(part: str, pattern: str | None) -> Column:
+        return match[part].rlike(pattern).cast("int") if pattern else F.lit(0)
+
     def vote(part: str, in_favour: str | None, against: str | None) -> Column:
-        hits = [
-            match[part].rlike(own).cast("int") if own else F.lit(0) for own in (in_favour, against)
-        ]
-        return hits[0] - hits[1]
+        return has(part, in_favour) - has(part, against)
 
     def shortly_before(words: str, reach: int) -> str:
         return rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})[^0-9]{{0,{reach}}}\z"
 
+    impersonal = shortly_before(any_of(IMPERSONAL_CUES), 9)
     glued = vote("before", None, r"(?:[\p{L}0-9]|[0-9][.,-])\z")
     runs_on = vote("after", None, r"^(?:[\p{L}0-9]|[.,-][0-9])")
     votes = {
         "checksum": finder.check(match["value"]).cast("int") * 2 - 1 if finder.check else F.lit(0),
         "shape": vote("value", finder.usual, finder.unusual),
         "gazetteer": vote("value", finder.listed, finder.barred),
-        "cue": vote(
-            "before", shortly_before(finder.cues, 14), shortly_before(any_of(IMPERSONAL_CUES), 9)
-        ),
+        "cue": vote("before", shortly_before(finder.cues, 14), impersonal),
         "boundary": F.least(glued, runs_on),
     }
     return [votes[name] for name in LABELERS]

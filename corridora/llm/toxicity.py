@@ -23,7 +23,7 @@ THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 2_500_000
 
-_VERDICT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
+_ASSESSMENT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 _PASSAGE_WORDS = 200
 # A cue occurs in this many toxic documents at least, and this many times more often than elsewhere.
 _CUE_DOCUMENTS, _CUE_LIFT = 3, 8
@@ -79,7 +79,7 @@ def toxicity(model: ToxicityModel, text: ColumnLike = "text") -> Column:
     A span is a run of words that are each more likely toxic than not, with ``start`` and ``end`` in
     code points and their mean ``probability``. Null, empty and wordless texts score as clean.
     """
-    return map_texts(text, partial(_judge, model), _VERDICT)
+    return map_texts(text, partial(_assess, model), _ASSESSMENT)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -87,7 +87,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(toxicity(model)["score"] < threshold)
 
 
-def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
+def _assess(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     words = Words(as_list(texts))
     marginals = model.tagger.marginals(words)
     flagged = marginals > 0.5
@@ -96,17 +96,16 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     last = np.flatnonzero(flagged & ~np.roll(continues, -1))
     start, end = words.offsets(first, last)
     mean = np.add.reduceat(marginals * flagged, first) / (last - first + 1)
-    spans = lists(
-        structs(start=start, end=end, probability=mean), np.searchsorted(first, words.bounds)
-    )
+    spans = structs(start=start, end=end, probability=mean)
     # Rounding removes the last digits, which depend on the other texts of the slice.
     scores = sigmoid(_summaries(marginals, words.bounds) @ model.coefficients).round(6)
-    return structs(score=scores, spans=spans)
+    return structs(score=scores, spans=lists(spans, np.searchsorted(first, words.bounds)))
 
 
 def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Describe each text by the toxic words expected in its worst passage and per passage overall,
-    and by the odds of its worst word. So one toxic passage is not lost in a long text.
+    """Describe each text by its worst passage, its average passage and its worst word.
+
+    Passages count by their expected toxic words. With the worst, none is lost in a long text.
     """
     sizes, sums = np.diff(bounds), np.append(0, np.cumsum(marginals))
     ends = np.minimum(np.arange(len(marginals)) + _PASSAGE_WORDS, np.repeat(bounds[1:], sizes))

@@ -27,6 +27,7 @@ _LONGEST_VERBATIM = 65_535
 _READ_BYTES = 16 << 10
 _HEADER = re.compile(rb"WARC/\d+\.\d+\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _FIELD = re.compile(r"^([^\s:]+):[ \t]*([^\r]*)\r$", re.MULTILINE)
+_REQUIRED_FIELDS = {"warc-type", "warc-record-id"}
 _BLANK_LINE = b"\r\n\r\n"
 
 
@@ -105,9 +106,7 @@ def _parse_records(content: bytes) -> list[dict]:
         unfolded = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace"))
         fields = {name.lower(): value.rstrip(" \t") for name, value in _FIELD.findall(unfolded)}
         length = fields.get("content-length", "")
-        if not (
-            re.fullmatch(r"[0-9]{1,18}", length) and {"warc-type", "warc-record-id"} <= set(fields)
-        ):
+        if not re.fullmatch(r"[0-9]{1,18}", length) or not _REQUIRED_FIELDS <= set(fields):
             return []
         block = content[header.end() : header.end() + int(length)]
         position = header.end() + int(length) + len(_BLANK_LINE)

@@ -73,10 +73,9 @@ class WindowNetwork:
 
     def layers(self) -> list[np.ndarray]:
         """Return views of the weights: embeddings, the hidden layer's, and one row per fork."""
-        sizes = [
-            (len(self.tree.depths) + 1) * self.width, 2 * self.reach * self.width * self.hidden
-        ]
-        parts = np.split(self.weights, np.cumsum(sizes))
+        embeddings = (len(self.tree.depths) + 1) * self.width
+        mixing = 2 * self.reach * self.width * self.hidden
+        parts = np.split(self.weights, [embeddings, embeddings + mixing])
         widths = (self.width, self.hidden, self.hidden)
         return [part.reshape(-1, width) for part, width in zip(parts, widths)]
 
@@ -121,9 +120,8 @@ class Learner:
         rows, owners = np.unique(rows, return_inverse=True)
         slopes = _sums_by_row(owners, slopes, len(rows))
         self._squares[layer][rows] += np.einsum("ij,ij->i", slopes, slopes)
-        self._layers[layer][rows] += slopes * (
-            self._rate / np.sqrt(self._squares[layer][rows, None])
-        )
+        step_sizes = self._rate / np.sqrt(self._squares[layer][rows, None])
+        self._layers[layer][rows] += step_sizes * slopes
 
 
 class _Pass:
