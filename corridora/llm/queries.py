@@ -134,8 +134,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the token ids of ``documents`` in order of id, read them back, and describe each."""
     folder = folder or scratch_folder(spark)
-    docs = token_store.in_id_order(read_table(spark, data_dir, "documents"))
-    token_store.write_tokens(encode_documents(docs), folder)
+    token_store.write_tokens(read_table(spark, data_dir, "documents"), folder)
     return token_store.read_tokens(spark, folder).select(
         "doc_id",
         "start",

@@ -15,7 +15,9 @@ All numbers are little-endian. High planes are nearly constant, so they take nex
 import io
 import struct
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
@@ -27,11 +29,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from corridora.llm.batches import as_list, offsets_of, record_batches
-from corridora.llm.tokens import ID_TYPE
+from corridora.llm.batches import (
+    as_list,
+    offsets_of,
+    prefer_small_batches,
+    record_batches,
+    text_slices,
+)
+from corridora.llm.expressions import whole_text
+from corridora.llm.tokens import ID_TYPE, TextEncoder, text_encoder
 from corridora.storage.files import TaskFolder
 
-IDS_PER_CHUNK = 1 << 18
 IDS_PER_TASK = 64 << 20
 
 _MAGIC = b"TOKPLAN1"
@@ -42,34 +50,39 @@ _SHARDS = pa.schema({"file": pa.string(), "n_documents": pa.int64(), "n_tokens":
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 
 
-def in_id_order(docs: DataFrame) -> DataFrame:
-    """Sort ``doc_id`` and ``text`` by id, null last; a hash of the text breaks ties.
+@dataclass(frozen=True)
+class ChunkLayout:
+    """``plane_bits`` is 8 for byte planes or 1 for bit planes; ``level`` is Zstandard's."""
 
-    Texts are smaller than their ids, so it pays to sort before encoding.
-    """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("tie_breaker"))
-    return docs.orderBy(F.asc_nulls_last("doc_id"), "tie_breaker").drop("tie_breaker")
+    plane_bits: int = 8
+    ids: int = 1 << 18
+    level: int = 3
+
+    def __post_init__(self) -> None:
+        if self.plane_bits not in (1, 8) or self.ids < 1:
+            raise ValueError("Planes have 1 or 8 bits, and a chunk holds at least one id")
 
 
 def write_tokens(
-    encoded: DataFrame,
+    docs: DataFrame,
     folder: str,
-    plane_bits: int = 8,
-    ids_per_chunk: int = IDS_PER_CHUNK,
-    level: int = 3,
+    encode: TextEncoder | None = None,
+    layout: ChunkLayout = ChunkLayout(),
     file_system: FileSystem | None = None,
 ) -> None:
-    """Write ``doc_id`` and ``ids``, sorted as by :func:`in_id_order`, as a new store.
+    """Encode documents and write their ids as a new store, in order of ``doc_id``, null last.
 
-    Each partition becomes a shard. ``plane_bits`` is 8 for byte planes or 1 for bit planes. Every
-    row is stored, repeated ones too, and an empty table gives a store without shards.
+    Texts are smaller than their ids, so they are sorted first, and each range is encoded and
+    written as one shard by the same task. Every row is stored; a hash of the text orders those with
+    the same id. A null or empty text has only the end id, and an empty table gives a store without
+    shards.
     """
-    if plane_bits not in (1, 8) or ids_per_chunk < 1:
-        raise ValueError("Planes have 1 or 8 bits, and a chunk holds at least one id")
-    place = TaskFolder(encoded.sparkSession, folder, file_system)
+    place = TaskFolder(docs.sparkSession, folder, file_system)
     place.make_new()
-    write = partial(_write_shard, place, plane_bits, ids_per_chunk, level)
-    rows = encoded.select(F.col("doc_id").cast("bigint"), "ids")
+    prefer_small_batches(docs.sparkSession)
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    rows = in_order.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    write = partial(_write_shard, place, encode or text_encoder(docs.sparkSession), layout)
     shards = rows.mapInArrow(write, from_arrow_schema(_SHARDS))
     # This window sees one row per task.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -141,49 +154,48 @@ def _planes(chunk: bytes, plane_bits: int) -> np.ndarray:
 
 
 def _write_shard(
-    folder: TaskFolder,
-    plane_bits: int,
-    ids_per_chunk: int,
-    level: int,
-    batches: Iterator[pa.RecordBatch],
+    folder: TaskFolder, encode: TextEncoder, layout: ChunkLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition under its own number, so that a retry replaces it with the same bytes."""
+    if (first := next(batches, None)) is None:
+        return
     doc_ids, sizes = [], []
 
-    def chunks() -> Iterator[bytes]:
-        waiting, size = b"", ids_per_chunk * ID_TYPE.itemsize
-        for batch in batches:
-            ids = as_list(batch["ids"])
-            doc_ids.extend(batch["doc_id"].to_pylist())
-            sizes.extend(len(own) // ID_TYPE.itemsize for own in ids)
-            waiting = b"".join([waiting, *ids])
-            whole = len(waiting) - len(waiting) % size
-            yield from (waiting[first : first + size] for first in range(0, whole, size))
-            waiting = waiting[whole:]
-        if waiting:
-            yield waiting
-
-    remaining = chunks()
-    chunk = next(remaining, None)
-    if not sizes:
-        return
+    def encoded() -> Iterator[bytes]:
+        for batch in chain([first], batches):
+            doc_ids.extend(batch["doc_id"].drop_null().to_pylist())
+            for texts in text_slices(batch["text"]):
+                ids = as_list(encode(texts))
+                sizes.extend(len(own) // ID_TYPE.itemsize for own in ids)
+                yield b"".join(ids)
+
     name = f"shard-{TaskContext.get().partitionId():010d}.tokens"
-    compressor = zstandard.ZstdCompressor(level, write_checksum=True)
+    compress = zstandard.ZstdCompressor(layout.level, write_checksum=True).compress
     with folder.create(name) as file:
-        frames = []
-        while chunk:
-            frames += [file.write(compressor.compress(own)) for own in _planes(chunk, plane_bits)]
-            chunk = next(remaining, None)
-        named = len(doc_ids) - doc_ids.count(None)
-        if None in doc_ids[:named]:
-            raise ValueError("Documents without an id must come last")
-        for numbers in (offsets_of(frames), offsets_of(sizes), doc_ids[:named]):
+        frames = [
+            file.write(compress(plane))
+            for chunk in _chunks(encoded(), layout.ids * ID_TYPE.itemsize)
+            for plane in _planes(chunk, layout.plane_bits)
+        ]
+        for numbers in (offsets_of(frames), offsets_of(sizes), doc_ids):
             file.write(np.asarray(numbers, "<i8").tobytes())
-        counts = (sum(frames), len(sizes), named, sum(sizes))
-        file.write(struct.pack(_FOOTER, *counts, ids_per_chunk, plane_bits, _MAGIC))
+        counts = (sum(frames), len(sizes), len(doc_ids), sum(sizes))
+        file.write(struct.pack(_FOOTER, *counts, layout.ids, layout.plane_bits, _MAGIC))
     yield pa.record_batch([[name], [len(sizes)], [sum(sizes)]], schema=_SHARDS)
 
 
+def _chunks(parts: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Cut a stream into chunks of ``size`` bytes; the last may be shorter."""
+    waiting = b""
+    for part in parts:
+        waiting += part
+        whole = len(waiting) - len(waiting) % size
+        yield from (waiting[first : first + size] for first in range(0, whole, size))
+        waiting = waiting[whole:]
+    if waiting:
+        yield waiting
+
+
 def _read_parts(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch.to_pylist():
