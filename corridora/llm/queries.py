@@ -71,16 +71,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by :func:`toxicity_model`, and tell whether its label was held out."""
-    verdict = toxicity.toxicity(toxicity_model(spark, data_dir)).alias("verdict")
-    spans = F.transform("verdict.spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    found = toxicity.toxicity(toxicity_model(spark, data_dir)).alias("found")
+    spans = F.transform("found.spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return (
         read_corpus(spark, data_dir)
-        .select("doc_id", verdict)
+        .select("doc_id", found)
         .select(
             "doc_id",
             _is_held_out().alias("held_out"),
-            "verdict.score",
-            (F.col("verdict.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+            "found.score",
+            (F.col("found.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
             F.array_join(spans, ",").alias("spans"),
         )
     )
@@ -88,10 +88,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Learn toxicity from three quarters of ``labels``; the rest is held out for evaluation."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.fit_toxicity(
-        read_table(spark, data_dir, "documents"), labels.where(~_is_held_out())
-    )
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(docs, labels.where(~_is_held_out()))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ from corridora.llm.batches import (
 )
 from corridora.llm.expressions import whole_text
 from corridora.llm.tokens import ID_TYPE, TextEncoder, text_encoder
+from corridora.session import of_unknown_size
 from corridora.storage.files import TaskFolder
 
 IDS_PER_TASK = 64 << 20
@@ -102,7 +103,7 @@ def read_tokens(
         .withColumn("parts", F.floor(F.col("n_tokens") / ids_per_task) + 1)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    tasks = parts.repartition(max(1, parts.count()))
+    tasks = of_unknown_size(parts).repartition(max(1, parts.count()))
     return tasks.mapInArrow(partial(_read_parts, place), from_arrow_schema(_DOCUMENTS))
 
 

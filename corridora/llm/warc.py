@@ -18,7 +18,7 @@ from corridora.llm.batches import record_batches
 from corridora.llm.expressions import let
 from corridora.llm.warc_ranges import RECORDS, read_range
 from corridora.operators.joins import attach, broadcast_if_small
-from corridora.session import checkpoint
+from corridora.session import checkpoint, of_unknown_size
 from corridora.storage.files import TaskFolder
 
 _SMALLEST_RANGE, _LARGEST_RANGE = 64 << 10, 128 << 20
@@ -79,7 +79,8 @@ def read_warc(
     per_task = total // (4 * spark.sparkContext.defaultParallelism)
     size = range_bytes or min(max(per_task, _SMALLEST_RANGE), _LARGEST_RANGE)
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(size))).alias("start")
-    ranges = files.select("file", start).repartition(total // max(size, _SMALLEST_RANGE) + 1)
+    ranges = of_unknown_size(files.select("file", start))
+    ranges = ranges.repartition(total // max(size, _SMALLEST_RANGE) + 1)
     headers = F.col("headers")
     return ranges.mapInArrow(partial(_read_ranges, place, size), from_arrow_schema(RECORDS)).select(
         "file",

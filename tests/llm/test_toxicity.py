@@ -65,6 +65,7 @@ def test_held_out_labels_never_reach_the_model(spark, data_dir, model, tmp_path)
 
 
 def test_odd_rows_are_clean_and_an_insult_ending_a_long_text_is_found(frame, odd_rows, model):
+    # The insult is made up for the test.
     text = "Maße the and of " * 20_000 + "you STUPID, worthless idiot"
     docs = frame([*odd_rows, (1, text)])
     assert drop_toxic(docs, model).collect() == frame(odd_rows).collect()

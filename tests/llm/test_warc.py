@@ -37,6 +37,7 @@ def described(pages: list[dict]) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def pages(frame, odd_rows):
+    # The forged headers are made up for the test.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     rows = [*odd_rows, (1, forged), *((number, "copy") for number in range(300, 2, -1))]
     urls = [None, "", "http://a.example/ x\r\nWARC-Type: forged", "http://é.example/"]
@@ -70,6 +71,7 @@ def test_payloads_come_back_whole_and_small_ones_are_never_revisits(spark, pages
 
 @pytest.mark.parametrize("size", [1, 7, 100, 10_000])
 def test_every_record_has_one_owner_despite_decoys_and_damage(size):
+    # The decoys and the damage are made up for the test.
     nested = member("inner 1", b"x") + member("inner 2", b"y")
     parts = [
         b"junk",
