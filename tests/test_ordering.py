@@ -44,7 +44,7 @@ def test_report_files_keep_the_order_and_share_out_identical_rows(spark, tiny_di
     alike = {"year": 2020, "total": 1.0, "destination": "A", "origin": "B"}
     copies = stock.withColumns({name: F.lit(value) for name, value in alike.items()})
     count = publish_sorted(stock.union(copies), warehouse).count()
-    folder = f"{warehouse.folder(names.SORTED_REPORT)}/write_id=*"
+    folder = warehouse.table(names.SORTED_REPORT).location()
     place = ["_metadata.file_name", "_metadata.row_index"]
     stored = spark.read.parquet(folder).select(*place, "position")
     assert [row.position for row in sorted(stored.collect())] == list(range(1, count + 1))
