@@ -78,7 +78,10 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     counted = texts.mapInArrow(_count_words, "word bigint, count bigint")
     with cached(counted.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
         distinct, total = counts.agg(F.count("*"), F.sum("count")).first()
-        known = counts.where("count > 1").orderBy(F.desc("count"), "word").take(settings.vocabulary)
+        frequent = counts.where("count > 1").orderBy(F.desc("count"), "word")
+        # As an aggregate, only the final list is collected and not that of every partition.
+        listed = F.sort_array(F.collect_list(F.struct("word", "count")))
+        (known,) = frequent.limit(settings.vocabulary).agg(listed).first()
     hashes, frequencies = np.array(known, np.int64).reshape(-1, 2).T
     tree = huffman_tree([*frequencies.tolist(), (total or 0) - int(frequencies.sum()) + 1])
     shape = (settings.reach, settings.width, settings.hidden)
