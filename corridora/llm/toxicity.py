@@ -25,6 +25,7 @@ SAMPLE_CHARACTERS = 2_500_000
 
 _ASSESSMENT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 _PASSAGE_WORDS = 200
+_LONG_TEXT_SHARE = 0.05
 # A cue occurs in this many toxic documents at least, and this many times more often than elsewhere.
 _CUE_DOCUMENTS, _CUE_LIFT = 3, 8
 _CHANCE_CUES = 0.2
@@ -121,7 +122,10 @@ def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _sample(
     docs: DataFrame, labels: DataFrame, most_documents: int, most_characters: int
 ) -> tuple[list[Row], dict[bool, int]]:
-    """Return labelled texts in an order given by hashes, and how many labels each class has."""
+    """Return labelled texts in an order given by hashes, and how many labels each class has.
+
+    Very long texts come last, so that a few of them cannot take the room of all others.
+    """
     known = (
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
@@ -133,7 +137,8 @@ def _sample(
         known.where(F.col("toxic") == label).orderBy(order[0]).limit(most_documents)
         for label in (False, True)
     )
-    so_far = F.sum(F.length("text") + 1).over(Window.partitionBy("toxic").orderBy(*order))
+    is_long = F.length("text") > _LONG_TEXT_SHARE * most_characters
+    so_far = F.sum(F.length("text") + 1).over(Window.partitionBy("toxic").orderBy(is_long, *order))
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")

@@ -90,6 +90,18 @@ def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_alone(spark, fr
     assert apart.score < THRESHOLD < phrase.score
 
 
+def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(frame):
+    # The insult is made up for the test.
+    chance, docs = random.Random(6), []
+    for doc_id in range(400):
+        words = chance.choices(FILLER, k=12 if doc_id < 80 else 1_200)
+        docs.append((doc_id, " ".join(words + ["blockhead"] * (doc_id % 2))))
+    labels = frame([(doc_id, doc_id % 2) for doc_id, _ in docs], "doc_id bigint, toxic int")
+    model = fit_toxicity(frame(docs), labels, sample_characters=10_000)
+    tried = frame([(1, "plain1 blockhead plain2"), (2, "plain1 plain2")])
+    assert [row.doc_id for row in drop_toxic(tried, model).collect()] == [2]
+
+
 @pytest.mark.parametrize("labels", [[], [(9_000, 0), (9_001, None), (9_003, 0), (None, 1)] * 2])
 def test_without_toxic_examples_nothing_is_dropped(frame, odd_rows, labels):
     docs = frame(odd_rows)
