@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, through greedy search on neighbour graphs.
 
-Vectors are dealt into shards small enough for one task's memory, each with a graph of its own. A
-query walks every shard's graph, so recall does not fall as the table grows.
+Vectors are divided into regions by direction, and a region into shards small enough for one task's
+memory, each with a graph of its own. A query walks the graphs of its nearest regions. How many it
+needs is measured against brute force: few where vectors form clusters, all where they do not.
 
 Vectors that are null, all zero, or have a null or non-finite component take no part, and neither
 do rows without an id. Vectors are compared only with those of the same length.
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 
 from corridora.llm.batches import flattened, offsets_of, ranges
 from corridora.llm.neighbour_graph import DEGREE, MAX_ROUNDS, build_graph, unit_rows
+from corridora.llm.regions import FEWEST_MEMBERS, MOST_REGIONS, Regions, fit_regions
 from corridora.operators.joins import attach
-from corridora.session import checkpoint, task_count
+from corridora.session import checkpoint
 
 SHARD_SIZE = 32_768
 BEAM = 384
+TRIAL_QUERIES = 256
 
+_PLACE = ["width", "region"]
+_REACHED_SHARE = 0.99
 _VALUES_PER_SHARD = 16 << 20
 _FEWEST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK = 64, 8_192
 _STEPS_AT_ONCE = 16
@@ -30,14 +35,15 @@ _STEPS_AT_ONCE = 16
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Two plain tables, which may be stored and read back like any other.
+    """Two plain tables, which may be stored and read back like any other, and the ``regions``.
 
-    ``nodes`` has ``node``, ``shard``, ``first_id``, ``vector`` and ``neighbours`` for each distinct
-    vector, and ``members`` the ``node`` of each ``vec_id``.
+    ``nodes`` has ``node``, ``width``, ``region``, ``shard``, ``first_id``, ``vector`` and
+    ``neighbours`` for each distinct vector, and ``members`` the ``node`` of each ``vec_id``.
     """
 
     nodes: DataFrame
     members: DataFrame
+    regions: Regions
 
 
 def build_index(
@@ -45,65 +51,134 @@ def build_index(
     degree: int = DEGREE,
     max_rounds: int = MAX_ROUNDS,
     shard_size: int = SHARD_SIZE,
+    most_regions: int = MOST_REGIONS,
 ) -> VectorIndex:
     """Index every usable row of ``vec_id`` and ``embedding``.
 
     Copies of a vector share one node, so they cannot crowd out each other's links. Repeated rows
-    count once, and other columns are ignored.
+    count once, and other columns are ignored. Only the regions are fitted on a sample.
     """
     vectors = _usable(embeddings)
     distinct = vectors.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
     distinct = checkpoint(distinct.withColumn("node", F.xxhash64("first_id", "vector")))
     members = attach(vectors, distinct, ["vector"]).select("node", "vec_id").distinct()
-    sized = distinct.withColumn("width", F.size("vector"))
+    regions = fit_regions(distinct, shard_size, most_regions)
+    place = {"width": F.size("vector"), "region": regions.nearest("vector", 1)[0]}
+    placed = checkpoint(distinct.withColumns(place))
     most = F.least(F.lit(shard_size), F.ceil(_VALUES_PER_SHARD / F.col("width")))
-    layout = sized.groupBy("width").count().withColumn("shards", F.ceil(F.col("count") / most))
-    nodes = attach(sized, layout, ["width"]).withColumns(
+    layout = placed.groupBy(*_PLACE).count().withColumn("shards", F.ceil(F.col("count") / most))
+    nodes = attach(placed, layout, _PLACE).withColumns(
         {
-            "shard": F.xxhash64("width", F.pmod("node", "shards")),
+            "shard": F.xxhash64(*_PLACE, F.pmod("node", "shards")),
             "shard_size": F.col("count") / F.col("shards"),
         }
     )
     linked = (
-        nodes.select("node", "shard", "first_id", "vector")
+        nodes.select("node", *_PLACE, "shard", "first_id", "vector")
         .join(build_graph(nodes, degree, max_rounds), "node", "left")
         .withColumn("neighbours", F.coalesce("neighbours", F.array()))
     )
-    return VectorIndex(checkpoint(linked), checkpoint(members))
+    return VectorIndex(checkpoint(linked), checkpoint(members), regions)
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int = 20, beam: int = BEAM) -> DataFrame:
+def search(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = BEAM,
+    visits: int | None = None,
+) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found.
 
     ``queries`` has ``vec_id`` and ``embedding``; the row with a query's own id is left out. Scores
-    are exact inner products in double precision, and ties go to the smaller id. A wider ``beam``
-    finds more of the true neighbours. Different queries under one id share one list.
+    are exact inner products in double precision, and ties go to the smaller id. Different queries
+    under one id share one list. A wider ``beam`` finds more of the true neighbours, and so do
+    ``visits`` to more regions than :func:`visits_needed`.
     """
-    queries = checkpoint(_usable(queries).distinct().toDF("query_id", "vector"))
-    shards = index.nodes.select("shard", F.size("vector").alias("width")).distinct()
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = task_count(queries.count(), cores, _FEWEST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK)
-    blocked = queries.withColumns(
-        {"width": F.size("vector"), "block": F.pmod(F.hash("query_id"), F.lit(blocks))}
+    visits = max(visits or visits_needed(index, queries, k), math.ceil((k + 1) / FEWEST_MEMBERS))
+    nearest = _nearest_nodes(index, _asked(queries), k + 1, visits, max(beam, k + 1))
+    return _ranked_members(index, nearest, k)
+
+
+def exact_search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
+    """Do as :func:`search` by brute force: every block of queries against every shard in full."""
+    nearest = _nearest_nodes(index, _asked(queries), k + 1, len(index.regions), beam=None)
+    return _ranked_members(index, nearest, k)
+
+
+def measure_recall(found: DataFrame, exact: DataFrame) -> float:
+    """Return the share of an :func:`exact_search` that a :func:`search` found; 1 if it is empty."""
+    keys = ["query_id", "vec_id"]
+    hits = found.select(*keys, F.lit(1).alias("hit")).distinct()
+    due, met = exact.join(hits, keys, "left").agg(F.count("*"), F.count("hit")).first()
+    return met / due if due else 1.0
+
+
+def visits_needed(
+    index: VectorIndex, queries: DataFrame, k: int = 20, trial_queries: int = TRIAL_QUERIES
+) -> int:
+    """Return how many of a query's nearest regions hold 99% of the true neighbours.
+
+    That is measured on ``trial_queries`` of the queries, by brute force against all rows.
+    """
+    everywhere = len(index.regions)
+    if everywhere == 1:
+        return 1
+    lot = F.xxhash64("query_id", "vector")
+    trial = checkpoint(_asked(queries).orderBy(lot).limit(trial_queries))
+    routes = trial.select("query_id", index.regions.nearest("vector", everywhere).alias("route"))
+    (needed,) = (
+        _nearest_nodes(index, trial, k + 1, everywhere, beam=None)
+        .join(index.nodes.select("node", "region"), "node")
+        .join(routes, "query_id")
+        .agg(F.percentile(F.array_position("route", F.col("region")), _REACHED_SHARE))
+        .first()
+    )
+    return math.ceil(needed or everywhere)
+
+
+def _nearest_nodes(
+    index: VectorIndex, asked: DataFrame, wanted: int, visits: int, beam: int | None
+) -> DataFrame:
+    """Send queries to the shards of their regions. A much-visited shard is copied to many tasks."""
+    route = index.regions.nearest("vector", min(visits, len(index.regions)))
+    routed = asked.withColumn("width", F.size("vector")).withColumn("region", F.explode(route))
+    routed = checkpoint(routed)
+    spare_cores = 2 * asked.sparkSession.sparkContext.defaultParallelism / len(index.regions)
+    worthwhile = F.least(F.lit(spare_cores), F.count("*") / _FEWEST_QUERIES_PER_TASK)
+    blocks = F.ceil(F.greatest(worthwhile, F.count("*") / _MOST_QUERIES_PER_TASK))
+    demand = routed.groupBy(*_PLACE).agg(blocks.alias("blocks"))
+    shards = attach(index.nodes.select("shard", *_PLACE).distinct(), demand, _PLACE)
+    block = F.pmod(F.xxhash64("query_id"), "blocks").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    graphs = attach(index.nodes, demand, _PLACE).select(
+        "shard", every_block, "node", "first_id", "vector", "neighbours"
     )
-    graphs = index.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     found = (
-        attach(blocked, shards, ["width"])
+        attach(routed, shards, _PLACE)
+        .select("shard", block, "query_id", "vector")
         .groupBy("shard", "block")
         .cogroup(graphs.toDF(*graphs.columns).groupBy("shard", "block"))
         .applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k + 1, max(beam, k + 1)),
+            lambda block, shard: _search_shard(block, shard, wanted, beam),
             "query_id bigint, node bigint, first_id bigint, score double",
         )
     )
+    return _first(found, "query_id", [F.desc("score"), "first_id"], wanted).drop("rank")
+
+
+def _ranked_members(index: VectorIndex, nearest: DataFrame, k: int) -> DataFrame:
     # One of k + 1 nodes, or of a node's k + 1 first members, may be the query itself.
-    nearest = _first(found, "query_id", [F.desc("score"), "first_id"], k + 1).drop("rank")
     members = _first(index.members, "node", ["vec_id"], k + 1).drop("rank")
     rows = attach(nearest, members, ["node"]).where(F.col("vec_id") != F.col("query_id"))
     ranked = _first(rows, "query_id", [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _asked(queries: DataFrame) -> DataFrame:
+    return _usable(queries).distinct().toDF("query_id", "vector")
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>").alias("vector")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), vector)
@@ -165,16 +240,27 @@ class _Graph:
         return np.array(entries)
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, wanted: int, beam: int) -> pa.Table:
+def _leading(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """Return the places of the best scores, and of all that only rounding may keep from tying."""
+    last = -min(wanted, len(scores))
+    return np.flatnonzero(scores >= np.partition(scores, last)[last] - 1e-9 * np.abs(scores).max())
+
+
+def _search_shard(queries: pa.Table, shard: pa.Table, wanted: int, beam: int | None) -> pa.Table:
+    """Walk the graph for each query; without a ``beam``, compare it with every node instead."""
     nothing = np.empty(0, np.int64)
     found = [(nothing, nothing, nothing, np.empty(0))]
     if len(queries):
         shard = shard.sort_by("node")
         nodes, first_ids = shard["node"].to_numpy(), shard["first_id"].to_numpy()
         vectors, asked = (flattened(t["vector"])[0].reshape(len(t), -1) for t in (shard, queries))
-        graph = _Graph(nodes, vectors, shard["neighbours"])
+        graph = _Graph(nodes, vectors, shard["neighbours"]) if beam else None
         for query_id, query in zip(queries["query_id"].to_numpy(), asked):
-            best = graph.walk(unit_rows(query)[0].astype(np.float32), beam)
+            direction = unit_rows(query)[0]
+            if graph:
+                best = graph.walk(direction.astype(np.float32), beam)
+            else:
+                best = _leading(vectors @ direction, wanted)
             scores = np.cumsum(vectors[best] * query, axis=1)[:, -1] + 0.0
             order = np.lexsort((first_ids[best], -scores))[:wanted]
             best, scores = best[order], scores[order]

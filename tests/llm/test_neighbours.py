@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from corridora.llm import queries
-from corridora.llm.neighbours import build_index, search
+from corridora.llm.neighbours import (
+    build_index,
+    exact_search,
+    measure_recall,
+    search,
+    visits_needed,
+)
 from tests.support.compare import assert_rows, rows, table
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -46,6 +52,23 @@ def test_recall_over_shards_with_clusters_uneven_lengths_and_many_copies(frame):
     assert_recall(rows(search(index, embeddings.where("vec_id % 20 = 0"), beam=60)), vectors)
 
 
+@pytest.mark.parametrize("scatter, expected_visits", [(0.1, range(1, 4)), (100, range(7, 11))])
+def test_queries_visit_only_as_many_regions_as_recall_takes(frame, scatter, expected_visits):
+    chance = np.random.default_rng(5)
+    points = chance.normal(size=(50, 32)).repeat(40, axis=0) + chance.normal(0, scatter, (2000, 32))
+    vectors = {**dict(enumerate(points.tolist())), 5_000: [1.0, 2.0], 5_001: [3.0, 4.0]}
+    embeddings = frame(vectors.items(), SCHEMA)
+    asked = embeddings.where("vec_id % 20 = 0")
+    index = build_index(embeddings, max_rounds=1, shard_size=200)
+    assert len(index.regions) == 10 and visits_needed(index, asked) in expected_visits
+    assert_recall(rows(search(index, asked)), vectors)
+    exact, hasty = exact_search(index, asked), search(index, asked, visits=1)
+    expected = brute_force(vectors, [i for i in vectors if i % 20 == 0])
+    assert_rows(exact, expected)
+    met = {row[::2] for row in rows(hasty)} & {row[::2] for row in expected}
+    assert measure_recall(hasty, exact) == len(met) / len(expected)
+
+
 def test_descent_finds_the_true_graph_from_a_random_one(frame):
     points = np.random.default_rng(4).normal(size=(1500, 6))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -67,7 +90,9 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     odd = [*enumerate(unusable, 20), (None, [9.0, 9.0]), (1, usable[1])]
     embeddings = frame([*usable.items(), *odd], SCHEMA)
-    assert_rows(search(build_index(embeddings), embeddings), brute_force(usable, usable))
+    index = build_index(embeddings)
+    for find in (search, exact_search):
+        assert_rows(find(index, embeddings), brute_force(usable, usable))
 
 
 def test_no_vectors(frame):
