@@ -1,7 +1,9 @@
 """Scoring documents by masked pseudo-likelihood, under a model trained on the corpus itself.
 
 Every document takes part in the word counts and in training. Tasks train copies of the network on
-their own partitions, and Spark averages what they have learned between rounds.
+their own partitions, and Spark averages what they have learned between rounds. The network has a
+fixed size, so it predicts rare words as one class; a table of their counts, which grows with the
+corpus and is joined rather than collected, shares that class's probability out.
 """
 
 import math
@@ -16,14 +18,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corridora.functions.columns import ColumnLike
-from corridora.llm.batches import as_list, map_texts, prefer_small_batches, structs, text_slices
+from corridora.llm.batches import (
+    as_list,
+    lists,
+    map_texts,
+    prefer_small_batches,
+    structs,
+    text_slices,
+)
 from corridora.llm.expressions import whole_text
 from corridora.llm.window_network import Learner, WindowNetwork, huffman_tree
 from corridora.llm.words import Words
-from corridora.session import cached
+from corridora.session import checkpoint, written
 
-_SCORE = "struct<n_words: bigint, log_likelihood: double, perplexity: double>"
+_PREDICTED = "n_words bigint, log_likelihood double, rare array<struct<word: bigint, times: int>>"
 _CHANGES = "block bigint, examples bigint, change binary"
 _WEIGHTS_PER_BLOCK = 8_192
 _TASKS_PER_AVERAGE = 1_024
@@ -51,14 +59,10 @@ class ModelSettings:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The hashes of the ``known`` words, and a network that has one more word for all others.
-
-    The ``rare_words`` that were counted but left out share that word's probability equally.
-    """
+class Predictor:
+    """The hashes of the ``known`` words, and a network that has one more word for all others."""
 
     known: np.ndarray
-    rare_words: int
     network: WindowNetwork
 
     def ids(self, words: Words) -> np.ndarray:
@@ -67,6 +71,19 @@ class LanguageModel:
         return places.fill_null(len(self.known)).to_numpy()
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A ``predictor``, and the ``counts`` by hashed ``word`` of all words seen more than once.
+
+    A word outside the predictor's vocabulary gets ``count / rare_total`` of the probability of its
+    class. One that is not in the table counts as seen once.
+    """
+
+    predictor: Predictor
+    counts: DataFrame
+    rare_total: int
+
+
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count the words of all texts and train on all of them.
 
@@ -76,47 +93,77 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(whole_text("text").alias("text"))
     counted = texts.mapInArrow(_count_words, "word bigint, count bigint")
-    with cached(counted.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
-        distinct, total = counts.agg(F.count("*"), F.sum("count")).first()
-        frequent = counts.where("count > 1").orderBy(F.desc("count"), "word")
-        # As an aggregate, only the final list is collected and not that of every partition.
-        listed = F.sort_array(F.collect_list(F.struct("word", "count")))
-        (known,) = frequent.limit(settings.vocabulary).agg(listed).first()
+    counts = checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    total, repeated = counts.agg(F.sum("count")).first()[0] or 0, counts.where("count > 1")
+    frequent = repeated.orderBy(F.desc("count"), "word").limit(settings.vocabulary)
+    # As an aggregate, only the final list is collected and not that of every partition.
+    (known,) = frequent.agg(F.sort_array(F.collect_list(F.struct("word", "count")))).first()
     hashes, frequencies = np.array(known, np.int64).reshape(-1, 2).T
-    tree = huffman_tree([*frequencies.tolist(), (total or 0) - int(frequencies.sum()) + 1])
+    rare_total = total - int(frequencies.sum()) + 1
+    tree = huffman_tree([*frequencies.tolist(), rare_total])
     shape = (settings.reach, settings.width, settings.hidden)
-    network = WindowNetwork.initial(tree, *shape, settings.seed)
-    model = LanguageModel(hashes.copy(), distinct - len(known) + 1, network)
-    if not known:
-        return model
-    masked = max(settings.masked, min(settings.least_examples / total, _MOST_MASKS_PER_WORD))
-    for number in range(settings.rounds):
-        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
-        rate = settings.rate / math.sqrt(number + 1)
-        train = partial(_train, model, masked, rate, (settings.seed, number))
-        weights = model.network.weights + _mean_change(own.mapInArrow(train, _CHANGES))
-        model = replace(model, network=replace(network, weights=weights))
-    return model
+    predictor = Predictor(hashes.copy(), WindowNetwork.initial(tree, *shape, settings.seed))
+    if known:
+        masked = max(settings.masked, min(settings.least_examples / total, _MOST_MASKS_PER_WORD))
+        predictor = _trained(predictor, texts, masked, settings)
+    return LanguageModel(predictor, repeated, rare_total)
 
 
-def pseudo_likelihood(model: LanguageModel, text: ColumnLike = "text") -> Column:
-    """Return a struct of a text's ``n_words``, ``log_likelihood`` and ``perplexity``.
+def pseudo_likelihoods(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Return ``doc_id``, ``n_words``, ``log_likelihood`` and ``perplexity`` for every row.
 
     The likelihood sums the natural log-probability of every word given its neighbours on both
     sides. Perplexity is per word, and lower for more typical text. A null text or one without words
-    has 0 words, a log-likelihood of 0 and a null perplexity.
+    has 0 words, a log-likelihood of 0 and a null perplexity. Rows that repeat an id or have none
+    are each scored on their own, and other columns are ignored.
     """
-    return map_texts(text, partial(_score, model), _SCORE)
+    predicted = map_texts("text", partial(_predict, model.predictor, model.rare_total), _PREDICTED)
+    rows = docs.select("doc_id", predicted.alias("predicted")).select("doc_id", "predicted.*")
+    # Once stored, the serial number stays with its row when a task is run again.
+    rows = written(rows.withColumn("serial", F.monotonically_increasing_id()))
+    gains = (
+        rows.select("serial", F.inline("rare"))
+        .join(model.counts, "word")
+        .groupBy("serial")
+        .agg(F.sum(F.col("times") * F.log("count")).alias("gain"))
+    )
+    likelihood = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return rows.join(gains, "serial", "left").select(
+        "doc_id",
+        "n_words",
+        likelihood.alias("log_likelihood"),
+        F.exp(F.try_divide(-likelihood, "n_words")).alias("perplexity"),
+    )
+
+
+def _predict(predictor: Predictor, rare_total: int, texts: pa.Array) -> pa.Array:
+    """Score texts as if each rare word had been seen once, and list those words."""
+    words, network = Words(as_list(texts)), predictor.network
+    ids, numbers = predictor.ids(words), words.text_numbers()
+    is_rare = ids == len(predictor.known)
+    by_word = network.log_probabilities(*network.padded(ids, numbers))
+    sums = np.bincount(numbers, by_word - is_rare * math.log(rare_total), len(texts))
+    sightings = pa.table({"text": numbers[is_rare], "word": words.hashes[is_rare].view(np.int64)})
+    by_text = sightings.group_by(["text", "word"], use_threads=False).aggregate([([], "count_all")])
+    text, word, times = (own.to_numpy() for own in by_text.sort_by("text").columns)
+    rare = structs(word=word, times=times.astype(np.int32))
+    return structs(
+        n_words=np.diff(words.bounds),
+        log_likelihood=sums.astype(float),
+        rare=lists(rare, np.searchsorted(text, np.arange(len(texts) + 1))),
+    )
 
 
-def _score(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    words = Words(as_list(texts))
-    ids, numbers, sizes = model.ids(words), words.text_numbers(), np.diff(words.bounds)
-    by_word = model.network.log_probabilities(*model.network.padded(ids, numbers))
-    by_word -= (ids == len(model.known)) * math.log(model.rare_words)
-    sums = np.bincount(numbers, by_word, len(texts)).astype(float)
-    perplexity = pa.array(np.exp(-sums / np.maximum(sizes, 1)), mask=sizes == 0)
-    return structs(n_words=sizes, log_likelihood=sums, perplexity=perplexity)
+def _trained(
+    predictor: Predictor, texts: DataFrame, masked: float, settings: ModelSettings
+) -> Predictor:
+    for number in range(settings.rounds):
+        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
+        rate = settings.rate / math.sqrt(number + 1)
+        train = partial(_train, predictor, masked, rate, (settings.seed, number))
+        weights = predictor.network.weights + _mean_change(own.mapInArrow(train, _CHANGES))
+        predictor = replace(predictor, network=replace(predictor.network, weights=weights))
+    return predictor
 
 
 def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -130,24 +177,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(
-    model: LanguageModel,
+    predictor: Predictor,
     masked: float,
     rate: float,
     seed: tuple[int, int],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Train on one partition and return the change of the weights in blocks."""
-    network = replace(model.network, weights=model.network.weights.copy())
+    network = replace(predictor.network, weights=predictor.network.weights.copy())
     learner, examples = Learner(network, rate), 0
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
     for words in _word_slices(batches):
-        stream, positions = network.padded(model.ids(words), words.text_numbers())
+        stream, positions = network.padded(predictor.ids(words), words.text_numbers())
         hidden = np.resize(random.permutation(positions), math.ceil(len(words) * masked))
         for first in range(0, len(hidden), _EXAMPLES_PER_STEP):
             learner.step(stream, hidden[first : first + _EXAMPLES_PER_STEP])
         examples += len(hidden)
     if examples:
-        change = (network.weights - model.network.weights).astype("<f2")
+        change = (network.weights - predictor.network.weights).astype("<f2")
         blocks = np.split(change, range(_WEIGHTS_PER_BLOCK, len(change), _WEIGHTS_PER_BLOCK))
         yield pa.RecordBatch.from_pylist(
             [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import with_costly
 from corridora.llm import neighbours, packing, pii, simhash, token_store, toxicity, warc
 from corridora.llm.decontamination import with_benchmark_matches
-from corridora.llm.language_model import fit_language_model, pseudo_likelihood
+from corridora.llm.language_model import fit_language_model, pseudo_likelihoods
 from corridora.llm.licences import licence_terms
 from corridora.llm.pii_finders import BASE_KINDS
 from corridora.llm.tokens import ID_TYPE, encode_documents
@@ -125,8 +125,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on ``documents`` and score each of them with it."""
     docs = read_corpus(spark, data_dir)
-    score = pseudo_likelihood(fit_language_model(docs)).alias("score")
-    return docs.select("doc_id", score).select("doc_id", "score.*")
+    return pseudo_likelihoods(docs, fit_language_model(docs))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,17 +1,24 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from corridora.llm import queries
-from corridora.llm.language_model import ModelSettings, fit_language_model, pseudo_likelihood
+from corridora.llm.language_model import ModelSettings, fit_language_model, pseudo_likelihoods
 from corridora.llm.window_network import WindowNetwork, huffman_tree
 
 
 def scores(model, docs) -> list:
-    return [row[0] for row in docs.select(pseudo_likelihood(model)).collect()]
+    """Return the scores in the order of ``docs``, which must each have got exactly one."""
+    scored = pseudo_likelihoods(docs, model)
+    found = scored.select("doc_id", F.struct(*scored.columns[1:])).collect()
+    ids = [row.doc_id for row in docs.collect()]
+    assert Counter(doc_id for doc_id, _ in found) == Counter(ids)
+    return list(map(dict(found).get, ids))
 
 
 @pytest.fixture
@@ -54,6 +61,16 @@ def test_held_out_text_scores_far_better_than_its_words_shuffled(frame):
     assert fluent.perplexity < 10 and 60 < shuffled.perplexity < unknown.perplexity
 
 
+def test_words_beyond_the_vocabulary_share_their_class_by_their_counts(frame):
+    counts = {"the": 40, "mill": 6, "weir": 3, "sluice": 1}
+    corpus = frame((1, f"{word} " * count) for word, count in counts.items())
+    model = fit_language_model(corpus, ModelSettings(vocabulary=1, rounds=0))
+    texts = [*counts, "unseen", "mill the weir mill"]
+    found = [math.exp(own.log_likelihood) for own in scores(model, frame(enumerate(texts)))]
+    expected = [count / 51 for count in (40, 6, 3, 1, 1)] + [6 * 40 * 3 * 6 / 51**4]
+    assert found == pytest.approx(expected, 1e-5)
+
+
 def test_sample_documents_all_get_a_consistent_score(spark, tiny_dir):
     scored = queries.language_scores(spark, tiny_dir).toPandas()
     docs = pd.read_parquet(f"{tiny_dir}/documents.parquet").merge(scored, "left", validate="1:1")
