@@ -1,6 +1,6 @@
 """Inferring column types from all of a column's values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +25,22 @@ def readings(value: ColumnLike) -> dict[str, Column]:
     }
 
 
+def type_fits(value: str) -> dict[str, Column]:
+    """Aggregate texts into whether each type fits them all; null where there are no texts."""
+    return {
+        name: F.bool_and(F.when(F.col(value).isNotNull(), reading.isNotNull()))
+        for name, reading in readings(value).items()
+    }
+
+
+def first_fitting(fits: Mapping[str, Column]) -> Column:
+    """Name the first type that fits, else ``string``."""
+    return F.coalesce(*(F.when(fit, name) for name, fit in fits.items()), F.lit("string"))
+
+
 def inferred_type(value: str) -> Column:
     """Aggregate texts into the name of the first type that fits them all, else ``string``."""
-    filled = F.count(value)
-    fitting = [
-        F.when((filled > 0) & (F.count(reading) == filled), name)
-        for name, reading in readings(value).items()
-    ]
-    return F.coalesce(*fitting, F.lit("string"))
+    return first_fitting(type_fits(value))
 
 
 def infer_types(cells: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:

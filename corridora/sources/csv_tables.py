@@ -6,7 +6,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridora.operators.inference import inferred_type, readings
+from corridora.operators.inference import first_fitting, readings, type_fits
 from corridora.sources.archives import is_archive
 from corridora.sources.exports import LargeFiles, explode_records, open_listed_exports, record_cells
 from corridora.sources.files import list_files, require_files
@@ -91,12 +91,16 @@ def _columns(opened: DataFrame, infer: bool, most: int | None) -> list[tuple[str
     """List the name and type of each column. Without ``infer`` only the headers are looked at."""
     headers_only = opened.withColumn("cells", F.array().cast("array<string>"))
     records = explode_records(opened, keep_empty=True) if infer else headers_only
+    fits = type_fits("value")
+    # Finding a name's first place sorts its rows, so cells are first reduced to a row per file.
     columns = (
         record_cells(records.select("path", "header", "cells"))
+        .groupBy("path", "position", "column_name")
+        .agg(*(fit.alias(name) for name, fit in fits.items()))
         .groupBy(F.lower("column_name"))
         .agg(
             F.min(F.struct("path", "position", "column_name")).alias("first_seen"),
-            inferred_type("value").alias("type"),
+            first_fitting({name: F.bool_and(name) for name in fits}).alias("type"),
         )
         .orderBy("first_seen")
         .select("first_seen.column_name", "type")

@@ -15,11 +15,12 @@ from corridora.plans import exports
 from corridora.sources import csv_tables
 from corridora.sources.csv_tables import ScanOptions
 from corridora.sources.exports import LargeFiles, export_records
-from corridora.sources.files import read_files
+from corridora.sources.files import list_files, read_files
 from corridora.storage.quarantine import accepted, accepted_or_fail, rejected
 from tests.support import plain_readers
 from tests.support.builders import archive, file_table, stopped_before_publishing, write_tree
 from tests.support.compare import assert_rows, table
+from tests.support.metrics import stages_run
 from tests.support.plain_readers import number, role_columns
 
 ALL_IN_BLOCKS = LargeFiles(split_above=0)
@@ -255,6 +256,29 @@ def test_csv_files_become_one_typed_table(spark, tmp_path):
     assert accepted_or_fail(csv_tables.scan_csv_skip_blanks(spark, root)).count() == 2
 
 
+def test_a_type_must_fit_the_values_of_every_file(spark, tmp_path):
+    files = {"a.csv": "a,b,c,d\n1,true,,", "b.csv": "D,C,B,A\n,7,1,0.5", "c.csv": "a,b,c,d"}
+    typed = accepted(csv_tables.scan_csv_inferred(spark, write_tree(tmp_path, files)))
+    assert typed.dtypes == [("a", "double"), ("b", "string"), ("c", "bigint"), ("d", "string")]
+
+
+def test_inferring_types_takes_no_more_memory_for_more_records(spark, tmp_path):
+    def peak_memory(records):
+        root = write_tree(tmp_path / str(records), {"a.csv": "a,b,c,d\n" + "1,,,\n" * records})
+        with stages_run(spark) as stages:
+            csv_tables.scan_csv_inferred(spark, root)
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert peak_memory(400_000) < 1.5 * peak_memory(20_000)
+
+
+def test_a_block_of_lines_stays_small_when_tasks_may_read_much(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1g")
+    root = write_tree(tmp_path, {"a.csv": ("x" * 1023 + "\n") * 20_000})
+    blocks = list_files(spark, root).lines().groupBy("block").count()
+    assert_rows(blocks, [(0, 16_384), (16 << 20, 3_616)])
+
+
 def test_large_csv_files_give_the_same_table_when_read_in_blocks(spark, tmp_path, configure):
     records = "".join(f'{number};"a;\r\n""b"" ,";5",x\r\n\r\n;;\r\n' for number in range(20))
     content = f"\ufeff\n , \nn;note;size\r\n{records}"
