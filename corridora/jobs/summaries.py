@@ -9,6 +9,7 @@ from corridora.operators.roles import conform_summary
 from corridora.operators.staging import known_census_columns
 from corridora.operators.totals import require_column, sum_by_all_columns
 from corridora.schemas import LINEAGE_COLUMNS
+from corridora.session import UNSORTED_WRITES, preferring
 from corridora.storage.warehouse import Warehouse
 
 
@@ -34,7 +35,8 @@ def summarize_census(
             "other_columns", lambda name, cell: cell.isNotNull() & ~name.isin(*LINEAGE_COLUMNS)
         )
         records = records.withColumn("other_columns", filled)
-    return warehouse.table(names.CENSUS_SUMMARY).replace(sum_by_all_columns(records), run_id)
+    with preferring(census.sparkSession, UNSORTED_WRITES):
+        return warehouse.table(names.CENSUS_SUMMARY).replace(sum_by_all_columns(records), run_id)
 
 
 def outflow(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corridora.functions.columns import column, unused_name
 from corridora.functions.numbers import is_missing, parse_decimal
+from corridora.operators.compact import aggregate_compactly
 from corridora.storage.quarantine import REJECTION, rejection
 
 
@@ -23,8 +24,9 @@ def sum_by_all_columns(df: DataFrame, measure: str = "number") -> DataFrame:
     keys = list(map(column, others))
     people, text, copies = (unused_name(name, df.columns) for name in ("people", "text", "n"))
     unreadable = F.when(F.col(people).isNull() & ~is_missing(measure), column(measure))
-    groups = df.withColumn(people, parse_decimal(measure)).groupBy(*keys, unreadable.alias(text))
-    totals = groups.agg(F.sum(people).alias("total"), F.count("*").alias(copies))
+    parsed = df.withColumn(people, parse_decimal(measure)).withColumn(text, unreadable)
+    sums = {"total": F.sum(people), copies: F.count("*")}
+    totals = aggregate_compactly(parsed, [*others, text], **sums)
     reason = F.when(F.col(text).isNotNull(), "unreadable_number")
     return totals.select(*keys, "total", rejection(reason, text=text, copies=copies))
 
