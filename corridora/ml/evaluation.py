@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridora.functions.columns import lookup, record
+from corridora.ml.cell_forests import has_few_cells, held_out_errors
 from corridora.ml.features import FEATURES, GROUP, LABEL, RATIOS
 from corridora.ml.forest import ForestSettings, NothingToLearn, OutflowForest, examples, group_count
 from corridora.ml.splits import assign_folds
@@ -47,23 +48,20 @@ def cross_validate(
 ) -> dict[ForestSettings, float]:
     """Return each candidate's error over all rows, each predicted by a forest that did not see it.
 
-    All candidates share one cached copy of the folds, and several forests grow at a time.
+    Where many rows share their group and bins, the forests grow from sums of these rows. Otherwise
+    sums would save nothing, and they grow from the rows themselves. The forests are of the same
+    kind either way, but draw other bootstrap samples.
     """
     complete = require_not_null(df, [LABEL, *RATIOS])
     folded = assign_folds(complete, keys, folds)
-    # The deepest forests take longest, so they start first.
-    trials = sorted(product(candidates, range(folds)), key=lambda trial: -trial[0].max_depth)
-    with examples(folded, codes, ["fold"], _FITS_AT_ONCE) as rows:
-        count = rows.count()
-        if count < 2:
-            raise NothingToLearn("Cross-validation needs at least two complete rows")
-        groups = group_count(codes)
-        fits = [partial(_held_out_error, rows, groups, *trial) for trial in trials]
-        errors = dict(zip(trials, concurrently(df.sparkSession, fits, _FITS_AT_ONCE)))
-    return {
-        settings: math.sqrt(sum(errors[settings, fold] for fold in range(folds)) / count)
-        for settings in candidates
-    }
+    count, groups = complete.count(), group_count(codes)
+    if count < 2:
+        raise NothingToLearn("Cross-validation needs at least two complete rows")
+    if all(has_few_cells(count, groups, settings) for settings in candidates):
+        errors = held_out_errors(folded, keys, candidates, codes, groups, folds)
+    else:
+        errors = _errors_from_rows(folded, candidates, codes, groups, folds)
+    return {settings: math.sqrt(errors[settings] / count) for settings in candidates}
 
 
 def feature_importance(model: OutflowForest, df: DataFrame) -> DataFrame:
@@ -93,6 +91,23 @@ def feature_importance(model: OutflowForest, df: DataFrame) -> DataFrame:
     )
 
 
+def _errors_from_rows(
+    folded: DataFrame,
+    candidates: Sequence[ForestSettings],
+    codes: DataFrame,
+    groups: int,
+    folds: int,
+) -> dict[ForestSettings, float]:
+    """Sum each candidate's squared errors, growing several forests at a time on cached folds."""
+    # The deepest forests take longest, so they start first.
+    trials = sorted(product(candidates, range(folds)), key=lambda trial: -trial[0].max_depth)
+    with examples(folded, codes, ["fold"], _FITS_AT_ONCE) as rows:
+        rows.count()
+        fits = [partial(_held_out_error, rows, groups, *trial) for trial in trials]
+        errors = dict(zip(trials, concurrently(folded.sparkSession, fits, _FITS_AT_ONCE)))
+    return {tried: sum(errors[tried, fold] for fold in range(folds)) for tried in candidates}
+
+
 def _held_out_error(rows: DataFrame, groups: int, settings: ForestSettings, fold: int) -> float:
     trees = settings.regressor(groups).fit(rows.where(F.col("fold") != fold))
     scored = trees.transform(rows.where(F.col("fold") == fold))

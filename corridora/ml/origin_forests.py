@@ -102,7 +102,7 @@ def fit_origin_forests(
     commonest = codes.groupBy("origin").agg(F.max(F.struct("rows", CODE))[CODE].alias("commonest"))
     codes, origins = codes.drop("rows"), origins.join(commonest, "origin")
     cells = (
-        _bootstrap(_binned(rows, codes, origins), key, settings)
+        bootstrap(_binned(rows, codes, origins), key, settings)
         .groupBy("origin", "tree", "bins")
         .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * units).alias("sum"))
     )
@@ -163,7 +163,7 @@ def _binned(rows: DataFrame, codes: DataFrame, origins: DataFrame) -> DataFrame:
     return coded.withColumn("bins", F.array(F.coalesce(CODE, "commonest"), *map(bin_of, RATIOS)))
 
 
-def _bootstrap(rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
+def bootstrap(rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
     """Repeat each row for every ``tree`` that draws it, with how often it does as ``weight``.
 
     The counts are Poisson(1), read off a hash of the row's key, so a retried task draws the same.
