@@ -4,19 +4,22 @@ Any session that shares the catalog can query them without this library. The tab
 a name points at the folder of a table's current rows, and dropping it deletes nothing.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridora.functions.columns import column, quoted
+from corridora.functions.columns import column, quoted, record
 from corridora.jobs import names
 from corridora.jobs.ingest import load_both
 from corridora.jobs.models import MODELS, build_models
 from corridora.jobs.summaries import summarize_census, summarize_stock
 from corridora.operators.reshape import union_by_name
 from corridora.operators.staging import STAGED_STOCK_TYPES
-from corridora.schemas import HOME_NAME, LINEAGE_COLUMNS, STAGED_CENSUS_NAMES
+from corridora.schemas import CENSUS_COLUMNS, HOME_NAME, LINEAGE_COLUMNS, STAGED_CENSUS_NAMES
 from corridora.session import concurrently
 from corridora.storage.warehouse import Warehouse
 
@@ -35,20 +38,51 @@ _TABLES = {
     },
 }
 
+
+@dataclass(frozen=True)
+class _Selection:
+    """The rows of ``source`` that meet ``condition``, whole or with only some ``columns``.
+
+    ``columns`` gives for each selected name the source's name for it.
+    """
+
+    source: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+    condition: str = "true"
+
+    def sql(self) -> str:
+        columns = ", ".join(f"{quoted(old)} AS {quoted(new)}" for new, old in self.columns.items())
+        return f"SELECT {columns or '*'} FROM {self.source} WHERE {self.condition}"
+
+
+# The views that only pick rows and columns of a loaded table.
+_RAW_STOCK, _STAGE_STOCK = "analytics_raw.raw_stock", "analytics_staging.stage_stock"
+_RAW_CENSUS, _STAGE_CENSUS = "analytics_raw.raw_census", "analytics_staging.stage_census"
+_SELECTIONS = {
+    _RAW_STOCK: _Selection("analytics.stock"),
+    _RAW_CENSUS: _Selection("analytics.census"),
+    _STAGE_STOCK: _Selection(
+        _RAW_STOCK,
+        {name: name for name in STAGED_STOCK_TYPES},
+        "destination IS NOT NULL AND origin IS NOT NULL",
+    ),
+    _STAGE_CENSUS: _Selection(
+        _RAW_CENSUS,
+        {STAGED_CENSUS_NAMES.get(raw, raw): raw for raw in (*CENSUS_COLUMNS, *LINEAGE_COLUMNS)},
+        "number IS NOT NULL",
+    ),
+}
+
 _TOTALS = "sum(total) AS total_migrants, sum(male) AS total_male, sum(female) AS total_female"
 _RATIOS = """
     try_divide(sum(male), sum(total)) AS male_ratio,
     try_divide(sum(female), sum(total)) AS female_ratio
 """
 _FROM_HOME = f"FROM analytics_staging.stage_stock WHERE contains(lower(origin), '{HOME_NAME}')"
-_RENAMED = (f"{quoted(raw)} AS {quoted(staged)}" for raw, staged in STAGED_CENSUS_NAMES.items())
 
 # A catalog keeps a view as text, so these state in SQL what the models do with DataFrames.
 _STOCK_VIEWS = {
-    "analytics_staging.stage_stock": f"""
-        SELECT {", ".join(STAGED_STOCK_TYPES)} FROM analytics_raw.raw_stock
-        WHERE destination IS NOT NULL AND origin IS NOT NULL
-    """,
+    _STAGE_STOCK: _SELECTIONS[_STAGE_STOCK].sql(),
     "analytics_marts.mart_outflow_by_year": f"""
         SELECT year, {_TOTALS}, {_RATIOS} {_FROM_HOME} GROUP BY year
     """,
@@ -60,13 +94,7 @@ _STOCK_VIEWS = {
         FROM analytics_staging.stage_stock GROUP BY coalesce(data_type, 'unknown'), year
     """,
 }
-_CENSUS_VIEWS = {
-    "analytics_raw.raw_census": "SELECT * FROM analytics.census",
-    "analytics_staging.stage_census": f"""
-        SELECT {", ".join([*_RENAMED, *LINEAGE_COLUMNS])} FROM analytics_raw.raw_census
-        WHERE number IS NOT NULL
-    """,
-}
+_CENSUS_VIEWS = {name: _SELECTIONS[name].sql() for name in (_RAW_CENSUS, _STAGE_CENSUS)}
 
 
 def build_and_publish(
@@ -107,7 +135,7 @@ def publish(warehouse: Warehouse) -> None:
                 spark.catalog.recoverPartitions(name)
     stock = spark.table("analytics.stock").dtypes if warehouse.holds(names.STOCK) else []
     for views, is_possible in (
-        ({"analytics_raw.raw_stock": "SELECT * FROM analytics.stock"}, bool(stock)),
+        ({_RAW_STOCK: _SELECTIONS[_RAW_STOCK].sql()}, bool(stock)),
         (_STOCK_VIEWS, set(stock) >= STAGED_STOCK_TYPES.items()),
         (_CENSUS_VIEWS, warehouse.holds(names.CENSUS)),
     ):
@@ -119,32 +147,60 @@ def publish(warehouse: Warehouse) -> None:
 
 
 def describe_catalog(spark: SparkSession) -> DataFrame:
-    """List every column of the published relations, with counts, going by their names alone."""
-    published = [*_TABLES, "analytics_raw.raw_stock", *_STOCK_VIEWS, *_CENSUS_VIEWS]
-    found = list(filter(spark.catalog.tableExists, published))
-    if not found:
+    """List every column of the published relations, with counts, going by their names alone.
+
+    A loaded table and the views that only select from it are counted in one pass.
+    """
+    published = [*_TABLES, _RAW_STOCK, *_STOCK_VIEWS, *_CENSUS_VIEWS]
+    passes = defaultdict(dict)
+    for name in filter(spark.catalog.tableExists, published):
+        selection = _as_selection(spark, name)
+        passes[selection.source][name] = selection
+    if not passes:
         raise FileNotFoundError("Nothing has been published in this catalog")
-    return union_by_name([_describe(spark, name) for name in found])
+    return union_by_name([_describe(spark, source, found) for source, found in passes.items()])
 
 
-def _describe(spark: SparkSession, name: str) -> DataFrame:
-    rows, (schema, relation) = spark.table(name), name.split(".")
-    is_view = spark.catalog.getTable(name).tableType == "VIEW"
-    counts = F.array(*(F.count(column(own)) for own in rows.columns))
-    columns = F.arrays_zip(*(F.lit(list(part)) for part in zip(*rows.dtypes)), counts)
-    counted = rows.agg(F.count("*").alias("row_count"), columns.alias("columns"))
+def _as_selection(spark: SparkSession, name: str) -> _Selection:
+    """Trace a view to its source if the catalog defines it so; any other name stands for itself."""
+    selection = _SELECTIONS.get(name)
+    if selection is None or not spark.table(name).sameSemantics(spark.sql(selection.sql())):
+        return _Selection(name)
+    # Only a raw view can lie in between, and that changes nothing.
+    return replace(selection, source=_as_selection(spark, selection.source).source)
+
+
+def _describe(spark: SparkSession, source: str, relations: Mapping[str, _Selection]) -> DataFrame:
+    counts = [_counts(spark, name, selection) for name, selection in relations.items()]
+    counted = spark.table(source).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
     per_column = F.inline("columns").alias("column_name", "column_type", "value_count")
-    return counted.select("row_count", per_column).select(
-        F.lit(schema).alias("schema_name"),
-        F.lit(relation).alias("relation"),
+    return counted.select("*", per_column).select(
+        "schema_name",
+        "relation",
         "column_name",
-        F.lit("view" if is_view else "table").alias("materialization"),
+        "materialization",
         "column_type",
         "row_count",
         "value_count",
     )
 
 
+def _counts(spark: SparkSession, name: str, selection: _Selection) -> Column:
+    """Count a relation's rows and values among the rows of the source that it selects from."""
+    types, (schema, relation) = spark.table(name).dtypes, name.split(".")
+    is_view = spark.catalog.getTable(name).tableType == "VIEW"
+    kept = F.expr(selection.condition)
+    values = (F.when(kept, column(selection.columns.get(own, own))) for own, _ in types)
+    counts = F.array(*map(F.count, values))
+    return record(
+        schema_name=F.lit(schema),
+        relation=F.lit(relation),
+        materialization=F.lit("view" if is_view else "table"),
+        row_count=F.count_if(kept),
+        columns=F.arrays_zip(*(F.lit(list(part)) for part in zip(*types)), counts),
+    )
+
+
 def _withdraw_table(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -6,11 +6,12 @@ from pyspark.errors import PySparkException
 from corridora.jobs import catalog, names
 from corridora.jobs.ingest import ingest
 from corridora.jobs.models import MODELS, open_models
+from corridora.operators.staging import known_census_columns
 from corridora.plans import models
 from corridora.sources.inputs import packed_sources
 from corridora.storage.warehouse import Warehouse
 from tests.support.builders import stopped_before_publishing
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, final_plan, run_sql
 from tests.test_runs import RELATIONS
 
 STATEMENTS = {
@@ -34,6 +35,56 @@ def expected_report(data_dir):
             yield schema, name, column, kind, TYPES[str(data_type)], len(rows), values
 
 
+def read_one_by_one(spark, report):
+    """Return a report's rows with the counts that a plain read of each name gives."""
+    found = {}
+    for schema, relation, column, kind, data_type, *_ in report:
+        if relation not in found:
+            found[relation] = spark.table(f"{schema}.{relation}").collect()
+        values = sum(row[column] is not None for row in found[relation])
+        yield schema, relation, column, kind, data_type, len(found[relation]), values
+
+
+@pytest.fixture
+def second_session(spark, warehouse):
+    """Publish made-up rows with nulls, empty texts and repeats, and open another session."""
+    stock = spark.createDataFrame(
+        [
+            *[("Peru", "604", "Brazil", "76", None, "B", 2020, 5.0, 2.0, 3.0)] * 2,
+            ("", None, "BRAZIL*", "76", "", None, None, None, 1.0, None),
+            ("Chile", "152", "Brazil", None, None, "C", 2015, 0.0, 0.0, 0.0),
+            (None, "604", "Brazil", "76", "partial", "B", 2020, 7.0, 3.0, 4.0),
+            ("Peru", "604", None, "BRA", None, "B", 2020, 1.0, None, None),
+            ("Peru", "604", "Chile", "152", None, "unknown", 2020, 9.0, 4.0, 5.0),
+        ],
+        "destination string, destination_code string, origin string, origin_code string, "
+        "coverage string, data_type string, year int, total double, male double, female double",
+    )
+    records = [("BRA", "male", "4")] * 2 + [("BRA", "male", None), (None, "", ""), ("", None, "..")]
+    census = spark.createDataFrame(
+        [(*cells, "2020", "2020/a.csv") for cells in records],
+        "coub string, sex string, number string, data_period string, source_file string",
+    )
+    catalog.build_and_publish(stock, known_census_columns(census), warehouse)
+    return spark.newSession()
+
+
+def test_a_table_and_its_raw_and_staged_views_are_counted_in_one_scan(second_session):
+    report = catalog.describe_catalog(second_session)
+    assert final_plan(report).count("FileScan parquet spark_catalog.analytics.census[") == 1
+    assert_rows(report, read_one_by_one(second_session, report.collect()))
+
+
+def test_a_redefined_view_is_counted_as_the_catalog_has_it(second_session):
+    for name, query in {
+        "analytics_raw.raw_stock": "SELECT * FROM analytics.stock WHERE year = 2020",
+        "analytics_staging.stage_census": "SELECT DISTINCT sex FROM analytics_raw.raw_census",
+    }.items():
+        second_session.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    report = catalog.describe_catalog(second_session).collect()
+    assert_rows(report, read_one_by_one(second_session, report))
+
+
 def test_publishing_replaces_an_earlier_publication_despite_a_stop(
     spark, empty_dir, rough_dir, warehouse
 ):
