@@ -78,17 +78,26 @@ _RATIOS = """
     try_divide(sum(male), sum(total)) AS male_ratio,
     try_divide(sum(female), sum(total)) AS female_ratio
 """
-_FROM_HOME = f"FROM analytics_staging.stage_stock WHERE contains(lower(origin), '{HOME_NAME}')"
+_HOME_ROWS = f"{_STAGE_STOCK} WHERE contains(lower(origin), '{HOME_NAME}')"
+_STORED_HOME_ROWS = "analytics_marts.mart_stock_features"
+
+
+def _outflow_views(home_rows: str) -> dict[str, str]:
+    return {
+        f"analytics_marts.{mart}": f"""
+            SELECT {keys}, {_TOTALS}, {_RATIOS} FROM {home_rows} GROUP BY {keys}
+        """
+        for mart, keys in (
+            ("mart_outflow_by_year", "year"),
+            ("mart_outflow_by_destination", "destination, year"),
+        )
+    }
+
 
 # A catalog keeps a view as text, so these state in SQL what the models do with DataFrames.
 _STOCK_VIEWS = {
     _STAGE_STOCK: _SELECTIONS[_STAGE_STOCK].sql(),
-    "analytics_marts.mart_outflow_by_year": f"""
-        SELECT year, {_TOTALS}, {_RATIOS} {_FROM_HOME} GROUP BY year
-    """,
-    "analytics_marts.mart_outflow_by_destination": f"""
-        SELECT destination, year, {_TOTALS}, {_RATIOS} {_FROM_HOME} GROUP BY destination, year
-    """,
+    **_outflow_views(_HOME_ROWS),
     "analytics_marts.mart_sex_totals_by_type": f"""
         SELECT year, {_TOTALS}, count(*) AS row_count, {_RATIOS}
         FROM analytics_staging.stage_stock GROUP BY coalesce(data_type, 'unknown'), year
@@ -111,14 +120,17 @@ def build_and_publish(
         partial(build_models, stock, census, warehouse, run_id),
     ]
     concurrently(warehouse.spark, steps)
-    publish(warehouse)
+    publish(warehouse, models_are_current=True)
 
 
-def publish(warehouse: Warehouse) -> None:
+def publish(warehouse: Warehouse, models_are_current: bool = False) -> None:
     """Make the catalog show the warehouse as it is now. This moves no data and can be repeated.
 
     Names whose table has not been built or was discarded are withdrawn. So are the staged stock and
     its marts if the stock came from a CSV file with other columns.
+
+    ``models_are_current`` says that the models were built from the stock as it is now. The outflow
+    views then read the rows from Brazil in ``mart_stock_features`` instead of the whole stock.
     """
     spark = warehouse.spark
     for schema in SCHEMAS:
@@ -134,9 +146,10 @@ def publish(warehouse: Warehouse) -> None:
             if partitions:
                 spark.catalog.recoverPartitions(name)
     stock = spark.table("analytics.stock").dtypes if warehouse.holds(names.STOCK) else []
+    outflow = _outflow_views(_STORED_HOME_ROWS) if models_are_current else {}
     for views, is_possible in (
         ({_RAW_STOCK: _SELECTIONS[_RAW_STOCK].sql()}, bool(stock)),
-        (_STOCK_VIEWS, set(stock) >= STAGED_STOCK_TYPES.items()),
+        (_STOCK_VIEWS | outflow, set(stock) >= STAGED_STOCK_TYPES.items()),
         (_CENSUS_VIEWS, warehouse.holds(names.CENSUS)),
     ):
         for name, query in views.items():

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from corridora.jobs import catalog, names
-from corridora.jobs.ingest import ingest
+from corridora.jobs.ingest import ingest, load_stock
 from corridora.jobs.models import MODELS, open_models
 from corridora.operators.staging import known_census_columns
 from corridora.plans import models
@@ -85,6 +85,21 @@ def test_a_redefined_view_is_counted_as_the_catalog_has_it(second_session):
     assert_rows(report, read_one_by_one(second_session, report))
 
 
+def test_outflow_views_read_only_the_stored_rows_from_brazil(spark, second_session, warehouse):
+    built = open_models(Warehouse(spark.newSession(), warehouse.root))
+    for name in ("mart_outflow_by_year", "mart_outflow_by_destination"):
+        view = second_session.table(f"analytics_marts.{name}")
+        assert set(view.inputFiles()) == set(built["mart_stock_features"].inputFiles())
+        assert_rows(view, built[name])
+
+
+def test_outflow_views_follow_a_stock_that_is_newer_than_the_models(second_session, warehouse):
+    load_stock(warehouse.table(names.STOCK).read().where("year = 2015"), warehouse)
+    catalog.publish(warehouse)
+    by_year = second_session.table("analytics_marts.mart_outflow_by_year")
+    assert_rows(by_year, [(2015, 0.0, 0.0, 0.0, None, None)])
+
+
 def test_publishing_replaces_an_earlier_publication_despite_a_stop(
     spark, empty_dir, rough_dir, warehouse
 ):
