validate_stock_rows: shuffle only rows that may be in conflict

Symptom: Every stock row, with all its columns, was shuffled and sorted just to mark the few whose figure has conflicting totals.
Evidence: At 10 x sf0.1 that join moved 1,599,794 rows to meet 9,007 conflicts, and wrote 80 of the 107 shuffle MB.
Fix: Figures are hashed into a fixed number of buckets, and only rows in a bucket with a conflict enter the exact join; the rest are written straight from the scan, unsorted. Only bucket numbers are broadcast, 1,048,576 at most, so the saving fades as conflicts approach that number.
Effect: at 1 GB of input CPU 282 -> 247 s, shuffle 1.42 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 373 -> 201 MB; at 6 GB of input CPU 1171 -> 966 s, shuffle 8.47 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.68 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 329 -> 336 s, shuffle 1.38 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 437 -> 201 MB.

@@ -9,6 +9,7 @@ from corridora.operators.quality import validate_stock
 from corridora.operators.reshape import pivot_measures
 from corridora.operators.staging import stage_stock
 from corridora.schemas import PLACE_COLUMNS
+from corridora.session import UNSORTED_WRITES, preferring
 from corridora.storage.files import read_csv, write_csv
 from corridora.storage.warehouse import Warehouse
 
@@ -38,5 +39,7 @@ def publish_wide(stock: DataFrame, warehouse: Warehouse) -> DataFrame:
 def separate_faulty(stock: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the clean stock rows, quarantine the others, and return those with their reason."""
     table = warehouse.table(names.VALID_STOCK)
-    table.replace(validate_stock(stock))
+    # Otherwise each task would sort all the rows it has scanned.
+    with preferring(stock.sparkSession, UNSORTED_WRITES):
+        table.replace(validate_stock(stock))
     return table.quarantined()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import column, unused_name
 
 BROADCAST_BYTES = 16 << 20
+KEY_BUCKETS = 1 << 20
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,6 +25,23 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(facts.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def attach_rare(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], buckets: int = KEY_BUCKETS
+) -> DataFrame:
+    """Left-join stored ``facts`` that few rows match. The keys must have the same types in both.
+
+    Keys are hashed into ``buckets``, and only rows that share a bucket with a fact are shuffled.
+    What is broadcast is the numbers of those buckets, a bounded list however many facts there are.
+    The saving fades once there are about as many facts as buckets.
+    """
+    bucket = F.pmod(F.xxhash64(*map(column, keys)), buckets)
+    name = unused_name("bucket", rows.columns)
+    occupied = F.broadcast(facts.select(bucket.alias(name)).distinct())
+    candidates = rows.join(occupied, bucket == column(name), "left_semi")
+    others = rows.join(occupied, bucket == column(name), "left_anti")
+    return attach(candidates, facts, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in ``other``."""
     return attach(rows, other.select(*keys), keys, "left_semi")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from corridora.functions.columns import record
 from corridora.functions.numbers import or_zero, parse_decimal, sum_if
 from corridora.functions.text import period_year
-from corridora.operators.joins import attach
+from corridora.operators.joins import attach, attach_rare
 from corridora.operators.reshape import require_not_null
 from corridora.schemas import FIGURE, MEASURES
+from corridora.session import checkpoint
 from corridora.storage.quarantine import rejection
 
 
@@ -18,9 +19,10 @@ def validate_stock(stock: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Mark impossible and conflicting stock rows with a rejection that lists every broken rule.
 
     Conflicts are found by aggregation and only they are joined back, so a figure with very many
-    rows never has to fit into one window.
+    rows never has to fit into one window. They are found and stored when this is called, so that
+    rows which cannot be in conflict can skip the join's shuffle.
     """
-    conflicts = (
+    conflicts = checkpoint(
         require_not_null(stock, [*FIGURE, "total"])
         .groupBy(*FIGURE)
         .agg((F.min("total") < F.max("total")).alias("in_conflict"))
@@ -35,7 +37,7 @@ def validate_stock(stock: DataFrame, tolerance: float = 0.5) -> DataFrame:
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     return (
-        attach(stock, conflicts, FIGURE, "left")
+        attach_rare(stock, conflicts, FIGURE)
         .withColumn("reasons", F.nullif(reasons, F.lit("")))
         .select(*stock.columns, rejection("reasons"))
     )

@@ -13,4 +13,6 @@ def stages_run(spark):
     jobs = range(first, context.dagScheduler().numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
     numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
-    stages.extend(map(context.statusStore().lastStageAttempt, numbers))
+    # In a long session, Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, numbers)
+    stages.extend(map(context.statusStore().lastStageAttempt, known))

@@ -5,17 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corridora.jobs import names
+from corridora.jobs.reports import separate_faulty
 from corridora.jobs.summaries import summarize_stock
 from corridora.ml.features import GROUP, encode_alphabetical
 from corridora.operators import hierarchy, quality
-from corridora.operators.joins import attach, broadcast_if_small
+from corridora.operators.joins import KEY_BUCKETS, attach, attach_rare, broadcast_if_small
 from corridora.plans import census, corridors, exports, models, places, sheets, summaries
 from corridora.session import spread
 from corridora.sources.files import read_files
 from corridora.sources.inputs import packed_census
 from corridora.sources.tables import read_table
 from tests.support.builders import write_tree
-from tests.support.compare import final_plan
+from tests.support.compare import assert_rows, final_plan
+from tests.support.metrics import stages_run
 
 
 def shuffles(plan: str) -> int:
@@ -124,6 +127,31 @@ def test_a_hot_figure_is_split_when_validating(crowded, as_if_large):
     assert "skew=true" in final_plan(quality.validate_stock(one_origin))
 
 
+def test_validating_shuffles_the_figures_but_not_the_clean_rows(
+    spark, crowded, warehouse, as_if_large
+):
+    rival = crowded.where("origin_code = '1'").withColumn("total", F.lit(2.0))
+    stock = crowded.union(rival).withColumns({"male": F.col("total"), "female": F.lit(0.0)})
+    with stages_run(spark) as stages:
+        faulty = separate_faulty(stock, warehouse)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * stock.count()
+    assert_rows(faulty.select("total", "reason"), [(1.0, "conflict"), (2.0, "conflict")])
+    assert_rows(warehouse.table(names.VALID_STOCK).read(), stock.where("origin_code != '1'"))
+
+
+@pytest.mark.parametrize("buckets", [1, 3, KEY_BUCKETS])
+def test_sharing_a_bucket_with_a_rare_fact_changes_no_row(spark, buckets):
+    pairs = [(code, other) for code in ("a", "", None) for other in ("a", "b", None)]
+    rows = spark.createDataFrame(pairs * 2, "code string, bucket string")
+    facts = spark.createDataFrame(
+        [("a", None, 1), ("", "b", 2), ("", "b", 3), ("z", "z", 4)],
+        "code string, bucket string, fact int",
+    )
+    for sides in ((rows, facts), (rows, facts.limit(0)), (rows.limit(0), facts)):
+        expected = attach(*sides, rows.columns, "left")
+        assert_rows(attach_rare(*sides, rows.columns, buckets), expected)
+
+
 @pytest.mark.parametrize("operator", [hierarchy.roll_up, hierarchy.net_outflow])
 def test_a_hot_destination_is_split_in_the_hierarchy(spark, crowded, as_if_large, operator):
     parents = spark.range(100).selectExpr("string(id) AS place", "'world' AS parent")
