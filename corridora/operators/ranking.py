destination_concentration: shuffle sizes into their bands only once

Symptom: Destination sizes were counted and shuffled separately for each side of a self-join, then shuffled again to be ordered.
Evidence: At 10 x sf0.1, 11 MB of input went through eight shuffles that wrote 154 MB and read 176 MB; one stage ran twice.
Fix: Sizes are partitioned once by origin, year and size band, which serves the band sums, the join and the final ordering. Band rows travel without the values that follow from their largest size. Large origins are still spread over their bands, and no broadcast is added.
Effect: at 1 GB of input CPU 396 -> 294 s, shuffle 1.45 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1107 -> 865 s, shuffle 7.97 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 350 -> 288 s, shuffle 1.27 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,6 @@
 """The largest flows and destinations, and how much of an origin's people they hold."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from corridora.functions.numbers import or_zero, safe_ratio
@@ -13,6 +13,7 @@ from corridora.schemas import FIGURE, HOME_CODE, HOME_NAME, MEASURES
 DEFAULT_LIMIT = 20
 
 _ORIGIN_YEAR = ["origin_code", "year"]
+_ORIGIN_YEAR_BAND = [*_ORIGIN_YEAR, "band"]
 _BANDS_PER_DOUBLING = 256
 
 
@@ -80,51 +81,71 @@ def destination_concentration(stock: DataFrame) -> DataFrame:
         .where(F.col("total") > 0)
         .groupBy(*_ORIGIN_YEAR, F.col("total").alias("size"))
         .agg(F.count("*").alias("places"))
-        .withColumn("band", F.floor(F.log2("size") * _BANDS_PER_DOUBLING))
+        # This one shuffle serves the sums per band, the join and the ordering within a band.
+        .repartition(*_ORIGIN_YEAR, _band())
+        .withColumn("band", _band())
     )
-    halfway = _halfway_bands(sizes)
-    in_band = sizes.join(halfway, [*_ORIGIN_YEAR, "band"])
-    still_short = F.col("short_of_half") - _sum_of_larger(F.col("size") * F.col("places"), "size")
+    in_band = sizes.join(_halfway_bands(sizes), _ORIGIN_YEAR_BAND)
+    by_size = Window.partitionBy(*_ORIGIN_YEAR_BAND).orderBy(F.desc("size"))
+    still_short = F.col("short_of_half") - _sum_before(F.col("size") * F.col("places"), by_size)
     needed = F.least(F.ceil(F.greatest(still_short, F.lit(0.0)) / F.col("size")), F.col("places"))
-    return (
-        in_band.withColumn("needed", needed)
-        .groupBy(*_ORIGIN_YEAR)
-        .agg(
-            *(
-                F.first(name).alias(name)
-                for name in ("destination_count", "total", "top_share", "concentration")
-            ),
-            (F.first("larger_places") + F.sum("needed")).alias("destinations_for_half"),
-        )
+    return _sum_per_band(in_band.withColumn("needed", needed), "needed").select(
+        *_ORIGIN_YEAR,
+        "destination_count",
+        "total",
+        "top_share",
+        "concentration",
+        (F.col("larger_places") + F.col("needed")).alias("destinations_for_half"),
     )
 
 
 def _halfway_bands(sizes: DataFrame) -> DataFrame:
     """Return per origin and year its overall measures and the band in which half is reached."""
     people = F.col("size") * F.col("places")
-    bands = sizes.groupBy(*_ORIGIN_YEAR, "band").agg(
-        F.sum("places").alias("places"),
-        F.sum(people).alias("people"),
-        F.sum(people * F.col("size")).alias("squares"),
-        F.max("size").alias("largest"),
+    terms = {"people": people, "squares": people * F.col("size")}
+    # What follows from a band's largest size is left out of the shuffle and restored after it:
+    # its number, and its sums if it has no other size.
+    bands = (
+        _sum_per_band(sizes.withColumns(terms), "places", *terms)
+        .withColumns({name: F.nullif(name, term) for name, term in terms.items()})
+        .repartition(*_ORIGIN_YEAR)
+        .withColumns({name: F.coalesce(name, term) for name, term in terms.items()})
+        .withColumn("band", _band())
     )
-    origin = Window.partitionBy(*_ORIGIN_YEAR)
+    # Windows in the same order share one sort.
+    by_band = Window.partitionBy(*_ORIGIN_YEAR).orderBy(F.desc("band"))
+    origin = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("people").over(origin)
     measured = bands.select(
-        *_ORIGIN_YEAR,
-        "band",
+        *_ORIGIN_YEAR_BAND,
         F.sum("places").over(origin).alias("destination_count"),
         total.alias("total"),
-        safe_ratio(F.max("largest").over(origin), total).alias("top_share"),
+        safe_ratio(F.max("size").over(origin), total).alias("top_share"),
         safe_ratio(F.sum("squares").over(origin), total * total).alias("concentration"),
-        _sum_of_larger(F.col("places"), "band").alias("larger_places"),
-        (total / 2 - _sum_of_larger(F.col("people"), "band")).alias("short_of_half"),
+        _sum_before(F.col("places"), by_band).alias("larger_places"),
+        (total / 2 - _sum_before(F.col("people"), by_band)).alias("short_of_half"),
     )
     short = measured.where(F.col("short_of_half") > 0)
     last_short = short.withColumn("last_band", F.min("band").over(origin))
     return last_short.where(F.col("band") == F.col("last_band"))
 
 
-def _sum_of_larger(value: Column, size: str) -> Column:
-    larger = Window.partitionBy(*_ORIGIN_YEAR).orderBy(F.desc(size))
-    return or_zero(F.sum(value).over(larger.rowsBetween(Window.unboundedPreceding, -1)))
+def _band() -> Column:
+    # Sizes are positive, so this is never null. Unless Spark can tell, it adds a null check to one
+    # side of the join, and the two sides no longer share their shuffles.
+    return or_zero(F.floor(F.log2("size") * _BANDS_PER_DOUBLING))
+
+
+def _sum_per_band(sizes: DataFrame, *names: str) -> DataFrame:
+    """Keep the row of each band's largest size, with the named columns summed over the band.
+
+    The rows of a band are already together, so one sort holds less than grouping's hash tables.
+    """
+    band = Window.partitionBy(*_ORIGIN_YEAR_BAND)
+    sums = {name: F.sum(name).over(band) for name in names}
+    summed = sizes.withColumns({**sums, "largest": F.max("size").over(band)})
+    return summed.where(F.col("size") == F.col("largest"))
+
+
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    return or_zero(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))

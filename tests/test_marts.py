@@ -143,6 +143,24 @@ def test_half_of_an_origin_may_be_reached_among_equal_or_close_destinations(spar
     )
 
 
+def test_concentration_adds_up_repeats_and_skips_incomplete_rows(spark):
+    repeats = [("a", "x", 2020, 3)] * 2 + [("a", "y", 2020, total) for total in (5, -3, None)]
+    incomplete = [("a", None, 2020, 9), (None, "x", 2020, 9), ("a", "x", None, 9)]
+    not_positive = [("a", "z", 2020, 0), ("b", "x", 2020, -1)]
+    close = [1000.5, 1000.25, 1000.25, 1000, 0.5]
+    fractions = [("", str(i), 2020, size) for i, size in enumerate(close)]
+    stock = figure_rows(spark, repeats + incomplete + not_positive + fractions)
+    shares = [size / sum(close) for size in close]
+    assert_rows(
+        ranking.destination_concentration(stock),
+        [
+            ("a", 2020, 2, 8.0, 0.75, 0.625, 1),
+            ("", 2020, 5, sum(close), max(shares), sum(share**2 for share in shares), 2),
+        ],
+    )
+    assert ranking.destination_concentration(stock.limit(0)).isEmpty()
+
+
 def test_validation_lists_every_broken_rule_and_loses_no_row(spark):
     figures = [("a", "other", 2020, total) for total in (2, -1, None)]
     figures += [("a", "same", 2020, 2), ("a", "same", 2020, 2), ("a", None, 2020, 2)]

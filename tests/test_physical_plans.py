@@ -95,6 +95,10 @@ def test_both_sides_of_a_self_join_share_one_scan(spark, tiny_dir, query):
     assert final_plan(query(spark, tiny_dir)).count("FileScan") == 1
 
 
+def test_concentration_shuffles_its_sizes_once_for_both_sides(spark, tiny_dir, as_if_large):
+    assert shuffles(final_plan(corridors.destination_concentration(spark, tiny_dir))) == 5
+
+
 def test_the_summary_has_one_file_per_year_however_many_tasks_read_it(spark, tiny_dir, warehouse):
     summary = summarize_stock(read_table(spark, tiny_dir, "stock_rows").repartition(16), warehouse)
     assert len(summary.inputFiles()) == summary.select("year").distinct().count()
